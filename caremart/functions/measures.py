@@ -1,0 +1,13 @@
+"""Aggregates that reports share."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from caremart.functions import ColumnOrName, as_column
+
+
+def share(condition: ColumnOrName) -> Column:
+    """The part of a group's rows that meet a condition."""
+    return F.avg(as_column(condition).cast("int"))

@@ -1,0 +1,15 @@
+"""The size up to which an operator lets a single task sort its whole input."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+SINGLE_TASK_ROWS_SETTING = "spark.caremart.singleTaskRows"
+_DEFAULT_SINGLE_TASK_ROWS = 200_000
+
+
+def fits_one_task(spark: SparkSession, row_count: int) -> bool:
+    """Whether so few rows are cheaper to sort in one task than to split up."""
+    return row_count <= int(
+        spark.conf.get(SINGLE_TASK_ROWS_SETTING, str(_DEFAULT_SINGLE_TASK_ROWS))
+    )

@@ -1,0 +1,55 @@
+"""Small file operations through Hadoop, so that they work on every path Spark can write to."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder on any file system that the session is configured for."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._path_class(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._path).isFile()
+
+    def size(self) -> int:
+        """Total bytes at or below this location; 0 if there is nothing."""
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
+
+    def count(self, pattern: str) -> int:
+        """The number of children whose name matches a wildcard pattern."""
+        return len(self._matches(pattern))
+
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names of the children that match a wildcard pattern."""
+        return sorted(status.getPath().getName() for status in self._matches(pattern))
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, text: str) -> None:
+        """Create this file so that readers see all of it or nothing. It must be new."""
+        draft = self._path_class(self._path.getParent(), f"_draft-{uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists() or not self._files.rename(draft, self._path):
+            raise FileExistsError(f"{self._path.toString()} was written by another process")
+
+    def _matches(self, pattern: str):
+        return self._files.globStatus(self._path_class(self._path, pattern)) or ()

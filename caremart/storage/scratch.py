@@ -1,0 +1,59 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
+
+from __future__ import annotations
+
+import tempfile
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from caremart.functions import aliased
+
+SCRATCH_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A new, unused path below the session's checkpoint folder."""
+    return f"{_scratch_root(spark)}/{purpose}-{uuid4().hex}"
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {SCRATCH_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="caremart-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/caremart-{context.applicationId}"
+
+
+def write_measured(
+    rows: DataFrame, path: str, partition_by: str | None = None, **measures: Column
+) -> dict[str, Any]:
+    """Write a new Parquet folder; return `rows` (the count) and the given aggregates.
+
+    The aggregates are taken during the write, so they cost no further pass.
+    """
+    observation = Observation()
+    observed = rows.observe(observation, F.count("*").alias("rows"), *aliased(measures))
+    observed.write.parquet(path, partitionBy=partition_by)
+    return observation.get
+
+
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialize`, but also return what `write_measured` does."""
+    path = scratch_path(rows.sparkSession, "step")
+    measured = write_measured(rows, path, **measures)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), measured
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and cut their lineage.
+
+    A written table is used rather than a checkpoint because later passes can prune its columns
+    and Spark knows its true size when it chooses a join.
+    """
+    return materialize_measured(rows)[0]
