@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caremart.functions import aliased
 from caremart.sources.tables import Sources
 from caremart.storage.warehouse import Table, Warehouse
 
@@ -87,18 +88,19 @@ def approx_heavy_lab_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Frequent-item sketches are merged in two levels, so no task receives those of all the others.
     """
-
-    def sketches(function: str) -> list[Column]:
-        return [F.expr(f"{function}({name}, {_HEAVY_COUNTERS}) AS {name}") for name in _HEAVY_COLUMNS]
-
+    sketches = {
+        name: F.expr(f"approx_top_k_accumulate({name}, {_HEAVY_COUNTERS})")
+        for name in _HEAVY_COLUMNS
+    }
+    merged = F.expr(f"approx_top_k_combine(sketch, {_HEAVY_COUNTERS})")
     return (
         Sources(spark, source_dir)
         .read("lab_events")
         .groupBy(F.spark_partition_id() % _MERGE_TASKS)
-        .agg(F.count("*").alias("rows"), *sketches("approx_top_k_accumulate"))
-        .agg(F.sum("rows").alias("total_rows"), *sketches("approx_top_k_combine"))
-        .where("total_rows > 0")
-        .unpivot("total_rows", list(_HEAVY_COLUMNS), "key_column", "sketch")
+        .agg(F.count("*").alias("rows"), *aliased(sketches))
+        .unpivot("rows", list(sketches), "key_column", "sketch")
+        .groupBy("key_column")
+        .agg(F.sum("rows").alias("total_rows"), merged.alias("sketch"))
         .selectExpr("*", f"inline(approx_top_k_estimate(sketch, {_MOST_HEAVY_VALUES}))")
         .where(F.col("item").isNotNull() & (F.col("count") >= F.col("total_rows") * _HEAVY_SHARE))
         .selectExpr("key_column", "item AS key_value", "count AS approx_count", "total_rows")
