@@ -8,13 +8,10 @@ from caremart.domain.diagnoses import known_diagnoses
 from caremart.operators.baskets import frequent_pairs, frequent_sets
 from caremart.sources.tables import Sources
 
-_MIN_ADMISSIONS = 5
-_SET_IN_ONE_OF = 200
 
-
-def comorbidity_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Pairs of diagnoses shared by five or more admissions; `lift` compares them with chance."""
-    return frequent_pairs(_baskets(Sources(spark, source_dir)), _MIN_ADMISSIONS).selectExpr(
+def comorbidity_pairs(spark: SparkSession, source_dir: str, min_admissions: int = 5) -> DataFrame:
+    """Pairs of known diagnoses that admissions share; `lift` compares each with chance."""
+    return frequent_pairs(_baskets(Sources(spark, source_dir)), min_admissions).selectExpr(
         "item_a AS code_a",
         "item_b AS code_b",
         "pair_count",
@@ -25,10 +22,14 @@ def comorbidity_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def frequent_diagnosis_sets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sets of diagnoses, of any size, found in five or more admissions and in one of 200."""
-    baskets = _baskets(Sources(spark, source_dir))
-    return frequent_sets(baskets, _MIN_ADMISSIONS, _SET_IN_ONE_OF).selectExpr(
+def frequent_diagnosis_sets(
+    spark: SparkSession, source_dir: str, min_admissions: int = 5, one_in: int = 200
+) -> DataFrame:
+    """Sets of known diagnoses, of any size, that recur across admissions.
+
+    A set must be found in `min_admissions` admissions, and in at least one of every `one_in`.
+    """
+    return frequent_sets(_baskets(Sources(spark, source_dir)), min_admissions, one_in).selectExpr(
         "array_join(items, ',') AS codes",
         "size(items) AS set_size",
         "count AS admission_count",

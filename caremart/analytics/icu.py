@@ -7,130 +7,137 @@ from pyspark.sql import functions as F
 
 from caremart.domain.fluids import daily_fluids
 from caremart.domain.treatments import VENTILATION, treatment_events
+from caremart.functions import named
 from caremart.functions.text import care_unit
-from caremart.functions.times import elapsed_hours, just_before, midnight
+from caremart.functions.times import DayRange, elapsed_hours, just_before, midnight
 from caremart.operators.intervals import Intervals
 from caremart.settings import CALENDAR
 from caremart.sources.tables import Sources
 
 
-def cumulative_fluid_balance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each stay's fluid balance day by day, running and over three days, without gaps.
+def cumulative_fluid_balance(
+    spark: SparkSession, source_dir: str, days: DayRange = CALENDAR
+) -> DataFrame:
+    """Each known stay's fluid balance day by day, running and over three days, without gaps.
 
-    Events are summed per day first, so the calendar bounds the rows in a stay's window.
+    Events are summed per day first, so the number of days bounds the rows in a stay's window.
     """
     sources = Sources(spark, source_dir)
-    events = sources.read("icu_events").where(CALENDAR.holds("event_time"))
-    charted = daily_fluids(events, sources.read("d_items"), ["icu_stay_id"]).join(
-        sources.read("icu_stays"), "icu_stay_id", "left_semi"
-    )
+    events = sources.read("icu_events").where(days.holds("event_time"))
     stay = Window.partitionBy("icu_stay_id")
     next_charted = F.lead("event_date").over(stay.orderBy("event_date"))
-    is_charted = F.col("balance_date") == F.col("event_date")
-    days = (
-        charted.withColumn("through", F.coalesce(F.date_sub(next_charted, 1), "event_date"))
-        .withColumn("balance_date", _each_day(F.col("event_date"), F.col("through")))
-        .select(
+    balances = (
+        daily_fluids(events, sources.read("d_items"), ["icu_stay_id"])
+        .withColumn("last_day", F.coalesce(F.date_sub(next_charted, 1), "event_date"))
+        .join(sources.read("icu_stays"), "icu_stay_id", "left_semi")
+        .withColumn("balance_date", F.explode(F.sequence("event_date", "last_day")))
+        .selectExpr(
             "icu_stay_id",
             "balance_date",
-            F.when(is_charted, F.col("event_count")).otherwise(0).alias("event_count"),
-            F.when(is_charted, F.col("net_fluid_ml")).otherwise(0.0).alias("net_ml"),
+            "if(balance_date = event_date, event_count, 0) AS event_count",
+            "if(balance_date = event_date, net_fluid_ml, 0) AS net_ml",
         )
     )
-    by_day = stay.orderBy("balance_date")
-    return days.withColumns(
-        {
-            "cumulative_net_ml": F.sum("net_ml").over(by_day.rowsBetween(Window.unboundedPreceding, 0)),
-            "three_day_net_ml": F.sum("net_ml").over(by_day.rowsBetween(-2, 0)),
-        }
+
+    def net_since(first_row: int) -> Column:
+        return F.sum("net_ml").over(stay.orderBy("balance_date").rowsBetween(first_row, 0))
+
+    totals = named(
+        cumulative_net_ml=net_since(Window.unboundedPreceding), three_day_net_ml=net_since(-2)
     )
+    return balances.select("*", *totals)
+
 
+def infusion_volume_by_day(
+    spark: SparkSession, source_dir: str, days: DayRange = CALENDAR
+) -> DataFrame:
+    """Infused volume per stay and day, with each infusion spread over the time it ran.
 
-def infusion_volume_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Infused volume per stay and day, with each infusion spread over the time it ran."""
-    start, end, day = F.col("event_time"), F.col("end_time"), F.col("infusion_date")
-    takes_time = end > start
-    last_moment = F.when(takes_time, just_before(end)).otherwise(start)
-    first_day = F.greatest(start.cast("date"), F.lit(CALENDAR.first))
-    last_day = F.least(last_moment.cast("date"), F.lit(CALENDAR.last))
-    that_day = elapsed_hours(F.greatest(start, midnight(day)), F.least(end, midnight(day + 1)))
-    part = F.when(takes_time, that_day / elapsed_hours(start, end)).otherwise(1.0)
+    An infusion without a later end counts wholly on the day it began.
+    """
+    takes_time = F.expr("end_time > event_time")
+    last_moment = F.when(takes_time, just_before("end_time")).otherwise(F.col("event_time"))
+    first_day = F.greatest(F.expr("date(event_time)"), F.lit(days.first))
+    last_day = F.least(last_moment.cast("date"), F.lit(days.last))
+    on_that_day = {
+        "began": F.greatest("event_time", midnight("infusion_date")),
+        "ended": F.least("end_time", midnight("infusion_date + 1")),
+    }
+    part = elapsed_hours("began", "ended") / elapsed_hours("event_time", "end_time")
     return (
         Sources(spark, source_dir)
         .read("input_mv")
         .dropna(subset=["icu_stay_id", "event_time", "amount"])
         .where(first_day <= last_day)
-        .withColumn("infusion_date", _each_day(first_day, last_day))
+        .withColumn("infusion_date", F.explode(F.sequence(first_day, last_day)))
+        .withColumns(on_that_day)
+        .withColumn("part", F.when(takes_time, part).otherwise(1.0))
         .groupBy("icu_stay_id", "infusion_date")
-        .agg(F.count("*").alias("infusion_count"), F.sum(F.col("amount") * part).alias("volume"))
+        .agg(*named(infusion_count="count(*)", volume="sum(amount * part)"))
     )
 
 
 def ventilation_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ventilation records merged into episodes, with their length and the pause before each."""
+    """Ventilation records that overlap or touch, merged into episodes with the pauses between."""
     sources = Sources(spark, source_dir)
     records = (
         treatment_events(sources.read("icu_events"), sources.read("d_items"), VENTILATION)
-        .where(F.col("icu_stay_id").isNotNull() & (F.col("end_time") > F.col("event_time")))
+        .where("icu_stay_id IS NOT NULL AND end_time > event_time")
         .select("icu_stay_id", "event_time", "end_time", "row_id")
     )
-    intervals = Intervals(records, ["icu_stay_id"], "event_time", "end_time", ids=["row_id"])
-    start, end = F.min("event_time"), F.max("end_time")
+    measures = named(
+        start_time="min(event_time)",
+        end_time="max(end_time)",
+        record_count="count(*)",
+        duration_hours=elapsed_hours("min(event_time)", "max(end_time)"),
+        pause_hours=elapsed_hours("max(previous_end)", "min(event_time)"),
+    )
     return (
-        intervals.islands(join_touching=True)
-        .groupBy("icu_stay_id", F.col("island_no").cast("int").alias("episode_no"))
-        .agg(
-            start.alias("start_time"),
-            end.alias("end_time"),
-            F.count("*").alias("record_count"),
-            elapsed_hours(start, end).alias("duration_hours"),
-            elapsed_hours(F.max("previous_end"), start).alias("pause_hours"),
-        )
+        Intervals(records, ["icu_stay_id"], "event_time", "end_time", ids=["row_id"])
+        .islands(join_touching=True)
+        .groupBy("icu_stay_id", *named(episode_no="int(island_no)"))
+        .agg(*measures)
     )
 
 
-def icu_daily_census(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Patients at midnight, entries and exits for every care unit and day of the calendar.
+def icu_daily_census(spark: SparkSession, source_dir: str, days: DayRange = CALENDAR) -> DataFrame:
+    """Patients at midnight, entries and exits for every care unit and day.
 
     Each stay becomes a few changes on single days, whatever its length. The census is their
-    running sum, in a window that the calendar bounds.
+    running sum, in a window that the number of days bounds. Stays that were never closed are
+    counted apart.
     """
-    stays = Sources(spark, source_dir).read("icu_stays")
-    is_closed = F.col("out_time").isNotNull()
-
-    def from_next_midnight(time: str) -> Column:
-        return F.greatest(just_before(time).cast("date") + 1, F.lit(CALENDAR.first))
-
-    def change(measure: str, day: Column, amount: Column) -> Column:
-        return F.struct(F.lit(measure).alias("measure"), day.alias("census_date"), amount.alias("by"))
-
-    one, if_closed = F.lit(1), is_closed.cast("int")
-    changes = F.array(
-        change("midnight_census", from_next_midnight("in_time"), if_closed),
-        change("midnight_census", from_next_midnight("out_time"), -if_closed),
-        change("unclosed_stays", from_next_midnight("in_time"), one - if_closed),
-        change("entries", F.col("in_time").cast("date"), one),
-        change("exits", F.col("out_time").cast("date"), one),
-    )
-    units = stays.where(~is_closed | (F.col("out_time") >= F.col("in_time"))).withColumn(
-        "care_unit", care_unit("first_care_unit")
+    first, last = F.lit(days.first), F.lit(days.last)
+
+    def next_midnight(time: str) -> Column:
+        return F.greatest(just_before(time).cast("date") + 1, first)
+
+    stays = (
+        Sources(spark, source_dir)
+        .read("icu_stays")
+        .where("out_time IS NULL OR out_time >= in_time")
+        .withColumn("care_unit", care_unit("first_care_unit"))
     )
-    first, last = F.lit(CALENDAR.first), F.lit(CALENDAR.last)
-    all_days = units.select("care_unit").distinct().withColumn("census_date", _each_day(first, last))
-    sums = (
-        F.sum(F.when(F.col("measure") == measure, F.col("by")).otherwise(0)).alias(measure)
-        for measure in ("midnight_census", "unclosed_stays", "entries", "exits")
+    changes = stays.withColumns(
+        {"first_counted": next_midnight("in_time"), "first_absent": next_midnight("out_time")}
+    ).selectExpr(
+        "care_unit",
+        """stack(4,
+            first_counted, if(out_time IS NULL, 'unclosed_stays', 'midnight_census'), 1,
+            first_absent, 'midnight_census', if(out_time IS NULL, 0, -1),
+            date(in_time), 'entries', 1,
+            date(out_time), 'exits', 1
+        ) AS (census_date, counter, step)""",
     )
+    units = stays.select("care_unit").distinct()
+    all_days = units.withColumn("census_date", F.explode(F.sequence(first, last)))
+    levels, flows = ("midnight_census", "unclosed_stays"), ("entries", "exits")
+    sums = {name: f"sum(if(counter = '{name}', step, 0))" for name in (*levels, *flows)}
     so_far = Window.partitionBy("care_unit").orderBy("census_date")
     return (
-        units.select("care_unit", F.inline(changes))
-        .where(F.col("census_date").between(first, last))
+        changes.where(F.col("census_date").between(first, last))
         .unionByName(all_days, allowMissingColumns=True)
         .groupBy("care_unit", "census_date")
-        .agg(*sums)
-        .withColumns({name: F.sum(name).over(so_far) for name in ("midnight_census", "unclosed_stays")})
+        .agg(*named(**sums))
+        .withColumns({name: F.sum(name).over(so_far) for name in levels})
     )
-
-
-def _each_day(first: Column, last: Column) -> Column:
-    return F.explode(F.sequence(first, last))

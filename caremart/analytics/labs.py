@@ -7,31 +7,35 @@ from pyspark.sql import functions as F
 
 from caremart.domain.labs import abnormal_results
 from caremart.domain.treatments import antibiotic_doses
+from caremart.functions import named
 from caremart.functions.text import is_abnormal
-from caremart.functions.times import DAY, just_after, minutes_between
+from caremart.functions.times import DAY, HOUR, just_after, minutes_between
 from caremart.operators.intervals import Intervals
 from caremart.operators.temporal import asof_join, previous_within, window_summaries
 from caremart.sources.tables import Sources
 
-_DELTA_SECONDS = 2 * DAY
-_DELTA_FACTOR = 2
 
+def icu_first_day_labs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each test's results in the first 24 hours of every ICU stay.
 
-def first_day_labs(stays: DataFrame, results: DataFrame) -> DataFrame:
-    """Each test's results in the first 24 hours of every stay, by patient and time alone."""
-    value = F.col("value_num")
-    timed_value = F.when(value.isNotNull(), F.struct("time", "row_id", "value_num"))
+    Results belong to a stay by patient and time alone, whichever admission they name.
+    """
+    sources = Sources(spark, source_dir)
+    first_days = sources.read("icu_stays").selectExpr(
+        "subject_id AS patient_id", "icu_stay_id AS window_id", "in_time AS time"
+    )
+    timed_value = "if(value_num IS NULL, NULL, struct(time, row_id, value_num))"
     summaries = window_summaries(
-        stays.selectExpr("subject_id AS patient_id", "icu_stay_id AS window_id", "in_time AS time"),
-        results.withColumnRenamed("chart_time", "time"),
+        first_days,
+        sources.read("lab_events").withColumnRenamed("chart_time", "time"),
         key="patient_id",
         groups=["item_id"],
         seconds=DAY,
         measures={
-            "result_count": (F.sum, F.lit(1)),
+            "result_count": (F.sum, "1"),
             "abnormal_count": (F.sum, is_abnormal("flag").cast("int")),
-            "min_value": (F.min, value),
-            "max_value": (F.max, value),
+            "min_value": (F.min, "value_num"),
+            "max_value": (F.max, "value_num"),
             "earliest_value": (F.min, timed_value),
             "latest_value": (F.max, timed_value),
         },
@@ -41,12 +45,6 @@ def first_day_labs(stays: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def icu_first_day_labs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`first_day_labs` of a source folder."""
-    sources = Sources(spark, source_dir)
-    return first_day_labs(sources.read("icu_stays"), sources.read("lab_events"))
-
-
 def lab_before_antibiotic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each antibiotic dose with the patient's most recent abnormal result, however old."""
     sources = Sources(spark, source_dir)
@@ -55,8 +53,11 @@ def lab_before_antibiotic(spark: SparkSession, source_dir: str) -> DataFrame:
     matched = asof_join(
         doses, results, ["patient_id"], ("dose_time", "dose_row_id"), ("lab_time", "lab_row_id")
     )
-    age = minutes_between("lab_time", "dose_time")
-    return matched.select(*doses.columns, *results.columns[1:], age.alias("age_minutes"))
+    return matched.select(
+        *doses.columns,
+        *results.drop("patient_id").columns,
+        *named(age_minutes=minutes_between("lab_time", "dose_time")),
+    )
 
 
 def attribute_labs_to_admissions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,45 +68,51 @@ def attribute_labs_to_admissions(spark: SparkSession, source_dir: str) -> DataFr
     multiply rows, not even on the way.
     """
     sources = Sources(spark, source_dir)
-    stays = (
+    admissions = (
         sources.read("admissions")
         .where("disch_time >= admit_time")
-        .withColumns({"patient_id": F.col("subject_id"), "gone": just_after("disch_time")})
+        .withColumnRenamed("subject_id", "patient_id")
+        .withColumn("gone", just_after("disch_time"))
     )
-    timeline = Intervals(stays, ["patient_id"], "admit_time", "gone", ids=["row_id", "hadm_id"])
+    timeline = Intervals(admissions, ["patient_id"], "admit_time", "gone", ["row_id", "hadm_id"])
     results = (
         sources.read("lab_events")
-        .where(F.isnull("admission_id"))
+        .where("admission_id IS NULL")
         .select("row_id", "patient_id", "chart_time")
     )
     steps = timeline.latest_in_progress()
     matched = asof_join(results, steps, ["patient_id"], ("chart_time", "row_id"), ("time", "rank"))
-    return matched.select(
-        *results.columns, "latest.hadm_id", F.coalesce("count", F.lit(0)).alias("candidate_count")
+    return matched.selectExpr(
+        *results.columns, "latest.hadm_id", "coalesce(count, 0) AS candidate_count"
     )
 
 
-def lab_result_deltas(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Positive values that doubled or halved within two days of the same test's previous one."""
+def lab_result_deltas(
+    spark: SparkSession, source_dir: str, factor: float = 2.0, within_hours: int = 48
+) -> DataFrame:
+    """Positive values that rose or fell by a factor soon after the same test's previous one.
+
+    Of results sent more than once for the same moment, the one with the highest `row_id` counts.
+    """
     series = ["patient_id", "item_id"]
-    value, before = F.col("value_num"), F.col("previous.value_num")
     results = (
         Sources(spark, source_dir)
         .read("lab_events")
-        .where(F.col("chart_time").isNotNull() & (value > 0))
+        .where("chart_time IS NOT NULL AND value_num > 0")
         .groupBy(*series, "chart_time")
-        .agg(F.max("row_id").alias("row_id"), F.max_by(value, "row_id").alias("value_num"))
+        .agg(*named(row_id="max(row_id)", value_num="max_by(value_num, row_id)"))
     )
+    value, before = F.col("value_num"), F.col("previous_value_num")
     return (
-        previous_within(results, series, "chart_time", _DELTA_SECONDS, ["value_num"])
-        .where((value >= before * _DELTA_FACTOR) | (value * _DELTA_FACTOR <= before))
-        .select(
+        previous_within(results, series, "chart_time", within_hours * HOUR, ["value_num"])
+        .where((value >= before * factor) | (value * factor <= before))
+        .selectExpr(
             "row_id",
             *series,
             "chart_time",
-            value,
-            F.col("previous.chart_time").alias("previous_time"),
-            before.alias("previous_value"),
-            (value / before).alias("ratio"),
+            "value_num",
+            "previous_chart_time AS previous_time",
+            "previous_value_num AS previous_value",
+            "value_num / previous_value_num AS ratio",
         )
     )

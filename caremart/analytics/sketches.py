@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremart.functions import aliased
+from caremart.functions import named
 from caremart.sources.tables import Sources
-from caremart.storage.warehouse import Table, Warehouse
+from caremart.storage.table import Table
+from caremart.storage.warehouse import Warehouse
 
 PATIENT_SKETCHES = Table(
     "patients_per_test_and_year",
@@ -60,7 +61,7 @@ def patients_per_test(warehouse: Warehouse) -> DataFrame:
 
 
 def approx_patients_per_test(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`patients_per_test` of a source folder, with the sketches in the scratch folder."""
+    """Estimated distinct patients per lab test, for each year and for all years together."""
     warehouse = Warehouse.in_scratch(spark)
     store_patient_sketches(warehouse, Sources(spark, source_dir).read("lab_events"))
     return patients_per_test(warehouse)
@@ -88,16 +89,13 @@ def approx_heavy_lab_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Frequent-item sketches are merged in two levels, so no task receives those of all the others.
     """
-    sketches = {
-        name: F.expr(f"approx_top_k_accumulate({name}, {_HEAVY_COUNTERS})")
-        for name in _HEAVY_COLUMNS
-    }
+    sketches = {key: f"approx_top_k_accumulate({key}, {_HEAVY_COUNTERS})" for key in _HEAVY_COLUMNS}
     merged = F.expr(f"approx_top_k_combine(sketch, {_HEAVY_COUNTERS})")
     return (
         Sources(spark, source_dir)
         .read("lab_events")
         .groupBy(F.spark_partition_id() % _MERGE_TASKS)
-        .agg(F.count("*").alias("rows"), *aliased(sketches))
+        .agg(F.count("*").alias("rows"), *named(**sketches))
         .unpivot("rows", list(sketches), "key_column", "sketch")
         .groupBy("key_column")
         .agg(F.sum("rows").alias("total_rows"), merged.alias("sketch"))

@@ -3,68 +3,64 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caremart.domain.admissions import died_in_hospital
 from caremart.domain.wards import ward_spells
+from caremart.functions import named
 from caremart.functions.text import care_unit
 from caremart.functions.times import HOUR, elapsed_seconds
 from caremart.operators.graph import connected_components, page_rank
 from caremart.operators.intervals import CELL, Intervals
+from caremart.operators.lookup import Lookup
 from caremart.operators.ordered import previous, scan_in_order
-from caremart.operators.relational import as_share_of_total
+from caremart.operators.relational import with_share_of_total
 from caremart.sources.tables import Sources
 from caremart.storage.scratch import materialize
 
-_TRACED_HOPS = 3
-
 
 def ward_peak_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each ward's highest occupancy, when it was first reached, and its bed time."""
-    occupancy, seconds = F.col("occupancy"), elapsed_seconds("time", "until")
+    measures = named(
+        spell_count="sum(entries)",
+        peak_occupancy="max(occupancy)",
+        peak_time="min_by(time, struct(-occupancy, time))",
+        bed_hours=f"sum(double(length) * occupancy) / {HOUR}",
+        occupied_hours=f"double(sum(length) FILTER (WHERE occupancy > 0)) / {HOUR}",
+    )
     return (
         _spells(Sources(spark, source_dir))
         .occupancy()
+        .withColumn("length", elapsed_seconds("time", "next_time"))
         .groupBy("ward_id")
-        .agg(
-            F.sum("entries").alias("spell_count"),
-            F.max(occupancy).alias("peak_occupancy"),
-            F.min_by("time", F.struct(-occupancy, "time")).alias("peak_time"),
-            (F.sum(seconds.cast("double") * occupancy) / HOUR).alias("bed_hours"),
-            (F.sum(F.when(occupancy > 0, seconds)).cast("double") / HOUR).alias("occupied_hours"),
-        )
+        .agg(*measures)
     )
 
 
 def care_unit_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     """The routes that admissions take through care units, such as 'A>B>A', with their deaths."""
     sources = Sources(spark, source_dir)
-    order = ["in_time", "row_id"]
-    unit = F.coalesce(F.nullif(care_unit("curr_careunit"), F.lit("")), F.lit("UNKNOWN"))
+    unit = care_unit("coalesce(nullif(trim(curr_careunit), ''), 'UNKNOWN')")
     moves = (
         sources.read("transfers")
-        .dropna(subset=["in_time", "curr_ward_id"])
-        .select("hadm_id", *order, unit.alias("unit"))
+        .where("in_time IS NOT NULL AND curr_ward_id IS NOT NULL")
+        .select("hadm_id", "in_time", "row_id", *named(unit=unit))
     )
+    outcomes = sources.read("admissions").select("hadm_id", *named(died=died_in_hospital()))
     # Repeats are dropped before anything is gathered, so a group holds only its own path.
-    route = F.sort_array(F.collect_list(F.struct(*order, "unit")))["unit"]
+    route = "sort_array(collect_list(struct(in_time, row_id, unit))).unit"
     paths = (
-        scan_in_order(moves, ["hadm_id"], order, {"unit_before": previous("unit")})
-        .where(~F.col("unit").eqNullSafe(F.col("unit_before")))
+        scan_in_order(moves, ["hadm_id"], ["in_time", "row_id"], {"unit_before": previous("unit")})
+        .where("unit IS DISTINCT FROM unit_before")
         .groupBy("hadm_id")
-        .agg(F.array_join(route, ">").alias("path"))
-        .join(sources.read("admissions"), "hadm_id")
+        .agg(*named(path=f"array_join({route}, '>')"))
+        .join(outcomes, "hadm_id")
         .groupBy("path")
-        .agg(
-            F.count("*").alias("admission_count"),
-            F.count_if(died_in_hospital()).alias("death_count"),
-            F.count("*").alias("admission_share"),
-        )
+        .agg(*named(admission_count="count(*)", death_count="count_if(died)"))
     )
-    return as_share_of_total(paths, "admission_share")
+    return with_share_of_total(paths, "admission_share", "admission_count")
 
 
-def ward_flow_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+def ward_flow_rank(spark: SparkSession, source_dir: str, damping: float = 0.85) -> DataFrame:
     """Wards ranked by how much patient flow gathers in them, directly and through others."""
     moves = (
         Sources(spark, source_dir)
@@ -73,7 +69,7 @@ def ward_flow_rank(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("prev_ward_id", "curr_ward_id")
         .count()
     )
-    ranks = page_rank(moves.toDF("source", "target", "weight"))
+    ranks = page_rank(moves.toDF("source", "target", "weight"), damping)
     return ranks.toDF("ward_id", "moves_in", "moves_out", "score")
 
 
@@ -86,15 +82,22 @@ def ward_contact_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     stretches = _spells(Sources(spark, source_dir)).islands(join_touching=False)
     edges = materialize(stretches.selectExpr("hadm_id AS a", "island_first.hadm_id AS b"))
     members = materialize(
-        edges.select(F.col("a").alias("node"))
+        edges.selectExpr("a AS node")
         .distinct()
         .join(connected_components(edges), "node", "left")
-        .select(F.col("node").alias("hadm_id"), F.coalesce("component", "node").alias("component"))
+        .selectExpr("node AS hadm_id", "coalesce(component, node) AS component")
     )
-    clusters = members.groupBy("component").agg(
-        F.min("hadm_id").alias("cluster_id"), F.count("*").alias("cluster_size")
+    clusters = Lookup.materialized(
+        members.groupBy("component").agg(*named(cluster_id="min(hadm_id)", cluster_size="count(*)"))
     )
-    return members.join(materialize(clusters), "component").drop("component")
+    return clusters.join(members, "component", spread_by=["hadm_id"]).drop("component")
+
+
+def contact_trace_hops(spark: SparkSession, source_dir: str, hops: int = 3) -> DataFrame:
+    """The rings of ward contacts around the admissions that needed isolation for MRSA."""
+    sources = Sources(spark, source_dir)
+    isolated = sources.read("callout").where("request_mrsa = 1")
+    return trace_contacts(_spells(sources), isolated, hops)
 
 
 def trace_contacts(spells: Intervals, index_admissions: DataFrame, hops: int) -> DataFrame:
@@ -105,29 +108,24 @@ def trace_contacts(spells: Intervals, index_admissions: DataFrame, hops: int) ->
     """
     cell = ["ward_id", *CELL, "covers"]
     cells = materialize(spells.meeting_cells())
+    opposite_cells = cells.selectExpr("hadm_id", "ward_id", *CELL, "NOT covers AS covers")
     reached = frontier = materialize(
         index_admissions.selectExpr("hadm_id", "0 AS hops", "hadm_id AS index_hadm_id").distinct()
     )
-    smallest_index = F.min("index_hadm_id").alias("index_hadm_id")
+    smallest_index = named(index_hadm_id="min(index_hadm_id)")
     for hop in range(1, hops + 1):
-        offers = cells.join(frontier, "hadm_id").withColumn("covers", ~F.col("covers"))
+        offers = opposite_cells.join(frontier, "hadm_id").groupBy(*cell).agg(*smallest_index)
         frontier = materialize(
-            cells.join(materialize(offers.groupBy(*cell).agg(smallest_index)), cell)
+            Lookup.materialized(offers)
+            .join(cells, *cell, spread_by=["hadm_id"])
             .groupBy("hadm_id")
-            .agg(F.lit(hop).alias("hops"), smallest_index)
+            .agg(*named(hops=str(hop)), *smallest_index)
             .join(reached, "hadm_id", "left_anti")
         )
         reached = reached.unionByName(frontier)
     return reached
 
 
-def contact_trace_hops(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Three rings of ward contacts of the admissions that needed isolation for MRSA."""
-    sources = Sources(spark, source_dir)
-    isolated = sources.read("callout").where("request_mrsa = 1")
-    return trace_contacts(_spells(sources), isolated, _TRACED_HOPS)
-
-
 def _spells(sources: Sources) -> Intervals:
     spells = ward_spells(sources.read("transfers"))
     return Intervals(spells, ["ward_id"], "in_time", "out_time", ids=["hadm_id"])

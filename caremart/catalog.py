@@ -1,4 +1,4 @@
-"""The ready-made queries: every public function of a session and a source folder."""
+"""The ready-made queries and streams, found by the parameters that they begin with."""
 
 from __future__ import annotations
 
@@ -7,26 +7,33 @@ import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 
-from pyspark.sql import DataFrame, SparkSession
-
-type Query = Callable[[SparkSession, str], DataFrame]
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 _PACKAGES = ("replays", "reports", "quality", "analytics", "models", "streaming")
 
 
-def all_queries() -> dict[str, Query]:
-    """The queries by name."""
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The functions of a session and a source folder. Any further parameter has a default."""
+    return _functions(("spark", "source_dir"), returning="DataFrame")
+
+
+def all_streams() -> dict[str, Callable[..., StreamingQuery]]:
+    """The functions that start a stream from sources into a warehouse, without their `start_`."""
+    starts = _functions(("sources", "warehouse"), returning="StreamingQuery")
+    return {name.removeprefix("start_"): start for name, start in starts.items()}
+
+
+def _functions(parameters: tuple[str, str], returning: str) -> dict[str, Callable]:
+    def fits(member: object) -> bool:
+        if not inspect.isfunction(member) or member.__name__.startswith("_"):
+            return False
+        signature = inspect.signature(member)
+        leading = tuple(signature.parameters)[: len(parameters)]
+        return leading == parameters and signature.return_annotation == returning
+
     found = {}
     for package in (import_module(f"caremart.{name}") for name in _PACKAGES):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            found |= dict(inspect.getmembers(import_module(module.name), _is_query))
+            found |= dict(inspect.getmembers(import_module(module.name), fits))
     return found
-
-
-def _is_query(member: object) -> bool:
-    return (
-        inspect.isfunction(member)
-        and not member.__name__.startswith("_")
-        and list(inspect.signature(member).parameters) == ["spark", "source_dir"]
-        and member.__annotations__.get("return") == "DataFrame"
-    )

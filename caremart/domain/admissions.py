@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caremart.functions import named
 from caremart.functions.times import (
     date_key,
     days_between,
@@ -12,15 +13,15 @@ from caremart.functions.times import (
     hours_between,
     minutes_between,
 )
-from caremart.operators.incremental import affected_history
-from caremart.operators.merge import ACTION, INSERT, UPDATE
+from caremart.operators.incremental import affected_keys
+from caremart.operators.merge import ACTION, INSERT, KEEP, UPDATE
 from caremart.operators.ordered import following, scan_in_order
 from caremart.operators.relational import latest_rows
 from caremart.settings import READMISSION_DAYS
 from caremart.storage.scratch import materialize
 
 ADMISSION_ORDER = ("admit_time", "row_id")
-MINUTES_PER_DAY = 1440
+MINUTES_PER_DAY, HOURS_PER_DAY = 1440, 24
 
 
 def with_next_admission(admissions: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def with_next_admission(admissions: DataFrame) -> DataFrame:
 
 def overlaps_next() -> Column:
     """Whether the next admission begins before this one ends; null if there is none."""
-    return F.col("next_admit_time") < F.col("disch_time")
+    return F.expr("next_admit_time < disch_time")
 
 
 def is_readmitted() -> Column:
@@ -45,7 +46,8 @@ def is_readmitted() -> Column:
 
 
 def died_in_hospital() -> Column:
-    return F.col("hospital_expire_flag").eqNullSafe(1)
+    """Whether the admission ended in death. An unknown outcome is no death."""
+    return F.expr("hospital_expire_flag <=> 1")
 
 
 def counted_admissions(admissions: DataFrame, keep_last: bool = True) -> DataFrame:
@@ -54,35 +56,39 @@ def counted_admissions(admissions: DataFrame, keep_last: bool = True) -> DataFra
 
 
 def admission_measures(admissions: DataFrame, keep_last: bool = True) -> DataFrame:
-    """Date keys, length of stay, mortality and readmission of each counted admission."""
-    stay_minutes = minutes_between("admit_time", "disch_time")
-    gap_hours = hours_between("disch_time", "next_admit_time")
-    return counted_admissions(admissions, keep_last).select(
-        F.col("hadm_id").alias("admission_id"),
-        F.col("subject_id").alias("patient_id"),
-        date_key("admit_time").alias("admit_date_sk"),
-        date_key("disch_time").alias("disch_date_sk"),
-        F.col("hadm_id").alias("diagnosis_group_sk"),
-        duration_decimal(stay_minutes, MINUTES_PER_DAY).alias("length_of_stay_days"),
-        died_in_hospital().alias("is_hospital_mortality"),
-        is_readmitted().alias("is_readmission_30_days"),
-        duration_decimal(gap_hours, 24).alias("days_until_next_admission"),
+    """The counted admissions with their date keys, length of stay, mortality and readmission."""
+    spans = {
+        "stay_minutes": minutes_between("admit_time", "disch_time"),
+        "gap_hours": hours_between("disch_time", "next_admit_time"),
+    }
+    measures = named(
+        admission_id="hadm_id",
+        admit_date_sk=date_key("admit_time"),
+        disch_date_sk=date_key("disch_time"),
+        diagnosis_group_sk="hadm_id",
+        length_of_stay_days=duration_decimal("stay_minutes", MINUTES_PER_DAY),
+        is_hospital_mortality=died_in_hospital(),
+        is_readmission_30_days=is_readmitted(),
+        days_until_next_admission=duration_decimal("gap_hours", HOURS_PER_DAY),
     )
+    counted = counted_admissions(admissions, keep_last)
+    return counted.withColumns(spans).select("row_id", "subject_id", *measures)
 
 
 def with_transfer_counts(rows: DataFrame, column: str, transfers: DataFrame) -> DataFrame:
     """Add the number of ICU stays and of transfer rows of the admission in `column`."""
-    counts = transfers.groupBy(F.col("hadm_id").alias(column)).agg(
-        F.count_distinct("icu_stay_id").alias("total_icu_stays_count"),
-        F.count("*").alias("total_ward_transfers_count"),
-    )
-    return rows.join(counts, column, "left").fillna(0, counts.columns[1:])
+    counts = {
+        "total_icu_stays_count": "count(DISTINCT icu_stay_id)",
+        "total_ward_transfers_count": "count(*)",
+    }
+    per_admission = transfers.groupBy(F.col("hadm_id").alias(column)).agg(*named(**counts))
+    return rows.join(per_admission, column, "left").fillna(0, list(counts))
 
 
 def latest_coverage(admissions: DataFrame) -> DataFrame:
     """`patient_id`, `insurance` and `ethnicity` from each patient's latest admission."""
-    rows = admissions.select(
-        F.col("subject_id").alias("patient_id"), "insurance", "ethnicity", *ADMISSION_ORDER
+    rows = admissions.selectExpr(
+        "subject_id AS patient_id", "insurance", "ethnicity", *ADMISSION_ORDER
     )
     return latest_rows(rows, ["patient_id"], ADMISSION_ORDER).drop(*ADMISSION_ORDER)
 
@@ -93,17 +99,24 @@ def revised_admissions(admissions: DataFrame, mark: int) -> DataFrame:
     `action` is INSERT for a new row, UPDATE for an old one whose next admission time is no longer
     `old_next_admit_time`, and KEEP for the other old ones.
     """
-    is_new = F.col("row_id") > mark
-    rows = admissions.select("hadm_id", "subject_id", *ADMISSION_ORDER, is_new.alias("is_new"))
-    history = materialize(affected_history(rows, "subject_id", rows.where(is_new)))
+    rows = admissions.selectExpr(
+        "hadm_id", "subject_id", *ADMISSION_ORDER, f"row_id > {mark} AS is_new"
+    )
+    patients = affected_keys("subject_id", rows.where("is_new"))
     among_own_kind = scan_in_order(
-        history, ["subject_id", "is_new"], ADMISSION_ORDER, {"was_next": following("admit_time")}
+        materialize(patients.matching(rows, "subject_id")),
+        ["subject_id", "is_new"],
+        ADMISSION_ORDER,
+        {"was_next": following("admit_time")},
     )
-    is_same = F.col("was_next").eqNullSafe(F.col("next_admit_time"))
-    return with_next_admission(among_own_kind).select(
+    return with_next_admission(among_own_kind).selectExpr(
         "hadm_id",
         "subject_id",
-        F.when(is_new, INSERT).when(is_same, "KEEP").otherwise(UPDATE).alias(ACTION),
-        F.when(~is_new, F.col("was_next")).alias("old_next_admit_time"),
+        f"""CASE
+            WHEN is_new THEN '{INSERT}'
+            WHEN was_next <=> next_admit_time THEN '{KEEP}'
+            ELSE '{UPDATE}'
+        END AS {ACTION}""",
+        "if(is_new, NULL, was_next) AS old_next_admit_time",
         "next_admit_time",
     )

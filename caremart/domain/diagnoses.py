@@ -5,38 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caremart.functions import named
 from caremart.functions.text import diagnosis_code, folded
-from caremart.operators.relational import having_match, latest_rows
+from caremart.operators.lookup import Lookup
+from caremart.operators.relational import latest_rows
 
 
 def one_row_per_code(dictionary: DataFrame) -> DataFrame:
     """Of rows with equal codes, the one from the latest extract with the greatest spelling."""
     order = [name for name in ("extract_date", "icd9_code") if name in dictionary.columns]
-    return latest_rows(dictionary.withColumn("_code", folded("icd9_code")), ["_code"], order).drop(
-        "_code"
-    )
+    comparable = dictionary.withColumn("_code", folded("icd9_code"))
+    return latest_rows(comparable, ["_code"], order).drop("_code")
 
 
-def known_diagnoses(diagnoses: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """The coded rows whose code the dictionary has, with the code in its comparable form."""
-    code = diagnosis_code("icd9_code")
-    return having_match(
-        diagnoses.withColumn("icd9_code", code), "icd9_code", dictionary.withColumn("icd9_code", code)
-    )
+def with_comparable_codes(rows: DataFrame) -> DataFrame:
+    """The rows with `icd9_code` in the form under which codes match."""
+    return rows.withColumn("icd9_code", diagnosis_code("icd9_code"))
 
 
-def admission_codes(diagnoses: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """The distinct pairs of `hadm_id` and known `icd9_code`."""
-    return known_diagnoses(diagnoses, dictionary).select("hadm_id", "icd9_code").distinct()
+def known_diagnoses(diagnoses: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The coded rows whose code the dictionary has, with the code in its comparable form."""
+    codes = Lookup.counted(dictionary.select(diagnosis_code("icd9_code")))
+    return codes.matching(with_comparable_codes(diagnoses), "icd9_code")
 
 
 def ranked_diagnoses(diagnoses: DataFrame) -> DataFrame:
-    """Each admission's distinct codes, ranked as they were when last entered."""
-    rows = diagnoses.select(
-        F.col("hadm_id").alias("diagnosis_group_sk"),
-        diagnosis_code("icd9_code").alias("icd9_code"),
-        F.col("seq_num").alias("sequence_number"),
-        "row_id",
+    """Each admission's distinct comparable codes, ranked as they were when last entered."""
+    return (
+        diagnoses.groupBy(F.col("hadm_id").alias("diagnosis_group_sk"), "icd9_code")
+        .agg(*named(row_id="max(row_id)", sequence_number="max_by(seq_num, row_id)"))
+        .withColumn("is_primary_diagnosis", F.expr("sequence_number = 1"))
     )
-    last_entered = latest_rows(rows, ["diagnosis_group_sk", "icd9_code"], ["row_id"])
-    return last_entered.withColumn("is_primary_diagnosis", F.col("sequence_number") == 1)

@@ -7,42 +7,43 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caremart.functions import named
 from caremart.functions.text import folded, mentions
-from caremart.functions.times import days_between, midnight
-
-INPUT_FEEDS = ("input_cv", "input_mv")
-OUTPUT_FEEDS = ("output",)
+from caremart.functions.times import date_key, days_between, midnight
+from caremart.operators.lookup import Lookup
+from caremart.settings import Settings
 
 # The column that holds each feed's volume.
 VOLUME_COLUMNS = {"input_cv": "amount", "input_mv": "total_amount", "output": "value"}
 
-# Each measure, the feeds it sums and the word that the item's category must contain. A category
-# may fit several.
+_INPUT, _OUTPUT = "feed != 'output'", "feed = 'output'"
+
+# Each measure, the events it sums and the word that their item's category must contain. A
+# category may fit several.
 BUCKETS = {
-    "fluid_input_ml": (INPUT_FEEDS, "intake"),
-    "blood_input_ml": (INPUT_FEEDS, "blood"),
-    "urine_output_ml": (OUTPUT_FEEDS, "urine"),
-    "drain_output_ml": (OUTPUT_FEEDS, "drain"),
+    "fluid_input_ml": (_INPUT, "intake"),
+    "blood_input_ml": (_INPUT, "blood"),
+    "urine_output_ml": (_OUTPUT, "urine"),
+    "drain_output_ml": (_OUTPUT, "drain"),
 }
 
 
 def fluid_events(events: DataFrame) -> DataFrame:
-    """The timed input and output events of known stay id, with `event_date` and `volume`."""
-    volumes = (F.when(F.col("feed") == feed, F.col(name)) for feed, name in VOLUME_COLUMNS.items())
-    return events.where(
-        F.col("feed").isin(*VOLUME_COLUMNS)
-        & F.col("icu_stay_id").isNotNull()
-        & F.col("event_time").isNotNull()
-    ).withColumns(
-        {"event_date": F.col("event_time").cast("date"), "volume": F.coalesce(*volumes, F.lit(0.0))}
+    """The timed input and output events that name a stay, with `event_date` and `volume`."""
+    volumes = " ".join(f"WHEN '{feed}' THEN {column}" for feed, column in VOLUME_COLUMNS.items())
+    return (
+        events.where(F.col("feed").isin(*VOLUME_COLUMNS))
+        .where("icu_stay_id IS NOT NULL AND event_time IS NOT NULL")
+        .selectExpr(
+            "*", "date(event_time) AS event_date", f"coalesce(CASE feed {volumes} END, 0) AS volume"
+        )
     )
 
 
 def daily_fluids(events: DataFrame, items: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key and `event_date`: `event_count`, the four buckets, their totals and the net."""
-    sums = (F.sum(name).alias(name) for name in BUCKETS)
-    days = _bucketed(events, items).groupBy(*keys, "event_date")
-    return _with_totals(days.agg(F.count("*").alias("event_count"), *sums))
+    days = _categorised(events, items).groupBy(*keys, "event_date")
+    return _with_totals(days.agg(*named(event_count="count(*)"), *_bucket_sums()))
 
 
 def multiplied_daily_fluids(events: DataFrame, items: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,42 +52,59 @@ def multiplied_daily_fluids(events: DataFrame, items: DataFrame, keys: Sequence[
     A group is a feed and category. The sums are scaled by the other side's number of groups,
     which gives those figures without pairing the groups up.
     """
-    groups = (
-        _bucketed(events, items)
+    scaled = {
+        name: f"sum({name}) * greatest(count_if(NOT {side}), 1)"
+        for name, (side, _) in BUCKETS.items()
+    }
+    return _with_totals(
+        _categorised(events, items)
         .groupBy(*keys, "event_date", "feed", "category")
-        .agg(*(F.sum(name).alias(name) for name in BUCKETS))
-    )
-    scaled = (
-        (F.sum(name) * F.greatest(F.count_if(~F.col("feed").isin(*feeds)), F.lit(1))).alias(name)
-        for name, (feeds, _) in BUCKETS.items()
+        .agg(*_bucket_sums())
+        .groupBy(*keys, "event_date")
+        .agg(*named(**scaled))
     )
-    return _with_totals(groups.groupBy(*keys, "event_date").agg(*scaled))
 
 
-def day_of_stay() -> Column:
+def icu_days(
+    events: DataFrame, items: DataFrame, stays: DataFrame, patients: Lookup, settings: Settings
+) -> DataFrame:
+    """The fluid totals of each known patient and stay on the calendar's days that have events.
+
+    Events are summed before their patients and stays are looked up. The event's own patient
+    counts, even if its stay names another.
+    """
+    summarise = daily_fluids if settings.corrected else multiplied_daily_fluids
+    events = events.where(settings.calendar.holds("event_time"))
+    stay_times = Lookup.counted(stays.select("icu_stay_id", "in_time", "out_time"))
+    options = {"spread_by": ["subject_id", "icu_stay_id", "event_date"], "origin": events}
+    days = summarise(events, items, ["subject_id", "icu_stay_id"])
+    days = patients.join(days, "subject_id", **options)
+    days = stay_times.join(days, "icu_stay_id", **options)
+    return days.withColumns({"date_sk": date_key("event_date"), "los_icu_day": _day_of_stay()})
+
+
+def _day_of_stay() -> Column:
     """Days from entry to `event_date`; null if that day's midnight lies outside the stay."""
     day_start = midnight("event_date")
     is_inside = day_start.between(F.col("in_time"), F.coalesce("out_time", day_start))
     return F.when(is_inside, days_between("in_time", "event_date"))
 
 
-def _bucketed(events: DataFrame, items: DataFrame) -> DataFrame:
-    """Fluid events with their volume in each bucket. Categories are matched once per item."""
-    categories = items.select(
-        "item_id",
-        folded("category").alias("category"),
-        *(mentions("category", word).alias(f"is_{word}") for _, word in BUCKETS.values()),
-    )
-    volumes = {
-        name: F.when(F.col("feed").isin(*feeds) & F.col(f"is_{word}"), F.col("volume")).otherwise(0.0)
-        for name, (feeds, word) in BUCKETS.items()
-    }
-    return fluid_events(events).join(categories, "item_id", "left").withColumns(volumes)
+def _categorised(events: DataFrame, items: DataFrame) -> DataFrame:
+    """Fluid events with their category. Words are searched once per item, not per event."""
+    words = {f"is_{word}": mentions("category", word) for _, word in BUCKETS.values()}
+    categories = items.select("item_id", *named(**words, category=folded("category")))
+    return fluid_events(events).join(categories, "item_id", "left")
+
+
+def _bucket_sums() -> list[Column]:
+    return [
+        F.expr(f"sum(if({side} AND is_{word}, volume, 0)) AS {name}")
+        for name, (side, word) in BUCKETS.items()
+    ]
 
 
 def _with_totals(days: DataFrame) -> DataFrame:
-    given = F.col("fluid_input_ml") + F.col("blood_input_ml")
-    lost = F.col("urine_output_ml") + F.col("drain_output_ml")
-    return days.withColumns(
-        {"total_input_ml": given, "total_output_ml": lost, "net_fluid_ml": given - lost}
-    )
+    given, lost = "(fluid_input_ml + blood_input_ml)", "(urine_output_ml + drain_output_ml)"
+    totals = named(total_input_ml=given, total_output_ml=lost, net_fluid_ml=f"{given} - {lost}")
+    return days.select("*", *totals)

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from caremart.functions import named
 from caremart.functions.text import folded, is_abnormal
 from caremart.functions.times import date_key
 from caremart.operators.relational import latest_rows
@@ -14,31 +14,26 @@ def current_tests(dictionary: DataFrame) -> DataFrame:
     """Each test's `label` and `category` from the last extract that had it, in comparable form."""
     rows = dictionary.select("item_id", "label", "category", "extract_date")
     return latest_rows(rows, ["item_id"], ["extract_date"]).select(
-        "item_id", folded("label").alias("label"), folded("category").alias("category")
+        "item_id", *named(label=folded("label"), category=folded("category"))
     )
 
 
 def lab_measures(results: DataFrame) -> DataFrame:
-    """Results under the lab fact's column names."""
-    return results.select(
-        "row_id",
-        date_key("chart_time").alias("date_sk"),
-        "patient_id",
-        "item_id",
-        "admission_id",
-        "value_num",
-        F.col("value").alias("value_text"),
-        F.col("value_uom").alias("value_unit"),
-        "flag",
-    )
+    """Results with their date key, and their values under the lab fact's column names."""
+    renamed = results.withColumnsRenamed({"value": "value_text", "value_uom": "value_unit"})
+    return renamed.withColumn("date_sk", date_key("chart_time"))
 
 
 def abnormal_results(results: DataFrame) -> DataFrame:
     """The timed abnormal results, named so that they can stand beside another event."""
-    return results.where(is_abnormal("flag") & F.col("chart_time").isNotNull()).select(
-        "patient_id",
-        F.col("row_id").alias("lab_row_id"),
-        F.col("item_id").alias("lab_item_id"),
-        F.col("chart_time").alias("lab_time"),
-        "value_num",
+    return (
+        results.where("chart_time IS NOT NULL AND flag IS NOT NULL")
+        .where(is_abnormal("flag"))
+        .selectExpr(
+            "patient_id",
+            "row_id AS lab_row_id",
+            "item_id AS lab_item_id",
+            "chart_time AS lab_time",
+            "value_num",
+        )
     )

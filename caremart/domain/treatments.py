@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caremart.functions import named
 from caremart.functions.text import mentions
 from caremart.functions.times import DayRange, date_key, hours_between
+from caremart.operators.lookup import Lookup
 from caremart.operators.relational import union_all
 
 VENTILATION, DIALYSIS, ANTIBIOTIC = "ventilation", "dialysis", "antibiotic"
@@ -29,8 +31,8 @@ def treatment_events(events: DataFrame, items: DataFrame, *treatments: str) -> D
     """The events of the given treatments, named in `treatment`; once for each that they fit."""
     chosen = {treatment: TREATMENTS[treatment] for treatment in treatments}
     treatment_items = union_all(
-        items.where(mentions(column, word)).select(
-            "item_id", F.lit(feed).alias("feed"), F.lit(treatment).alias("treatment")
+        items.where(mentions(column, word)).selectExpr(
+            "item_id", f"'{feed}' AS feed", f"'{treatment}' AS treatment"
         )
         for treatment, (feed, column, word) in chosen.items()
     )
@@ -44,63 +46,53 @@ def milestones(events: DataFrame, items: DataFrame) -> DataFrame:
     A flag is set by any event of its kind, even an untimed one.
     """
 
-    def of(treatment: str, column: str) -> Column:
-        return F.when(F.col("treatment") == treatment, F.col(column))
-
-    def flag(treatment: str) -> Column:
-        return F.max((F.col("treatment") == treatment).cast("int"))
-
-    return (
-        treatment_events(events.where(F.col("icu_stay_id").isNotNull()), items, *TREATMENTS)
-        .groupBy("icu_stay_id")
-        .agg(
-            F.min(of(VENTILATION, "event_time")).alias("vent_start_time"),
-            F.max(of(VENTILATION, "end_time")).alias("vent_end_time"),
-            F.min(of(ANTIBIOTIC, "event_time")).alias("first_antibiotic_time"),
-            F.min(of(DIALYSIS, "event_time")).alias("dialysis_start_time"),
-            *(flag(treatment).alias(name) for name, treatment in _FLAGS.items()),
-        )
+    def among(treatment: str, aggregate: str) -> str:
+        return f"{aggregate} FILTER (WHERE treatment = '{treatment}')"
+
+    measures = named(
+        vent_start_time=among(VENTILATION, "min(event_time)"),
+        vent_end_time=among(VENTILATION, "max(end_time)"),
+        first_antibiotic_time=among(ANTIBIOTIC, "min(event_time)"),
+        dialysis_start_time=among(DIALYSIS, "min(event_time)"),
+        **{flag: f"max(int(treatment = '{treatment}'))" for flag, treatment in _FLAGS.items()},
     )
+    of_stays = events.where("icu_stay_id IS NOT NULL")
+    return treatment_events(of_stays, items, *TREATMENTS).groupBy("icu_stay_id").agg(*measures)
 
 
 def journeys(
-    stays: DataFrame, admissions: DataFrame, events: DataFrame, items: DataFrame, calendar: DayRange
+    stays: DataFrame,
+    admissions: DataFrame,
+    reached: DataFrame,
+    patients: Lookup,
+    calendar: DayRange,
 ) -> DataFrame:
-    """Milestones, durations and outcome of each stay of a known admission in the calendar."""
+    """The calendar's stays of known admissions and patients, with durations and outcome.
+
+    `reached` holds the stays' `milestones`.
+    """
 
     def hours(start: str, end: str) -> Column:
         return hours_between(start, end).cast("double")
 
-    return (
-        stays.where(calendar.holds("in_time"))
-        .join(admissions.select("hadm_id", "hospital_expire_flag"), "hadm_id")
-        .join(milestones(events, items), "icu_stay_id", "left")
-        .fillna(0, list(_FLAGS))
-        .select(
-            "icu_stay_id",
-            F.col("subject_id").alias("patient_id"),
-            "first_care_unit",
-            date_key("in_time").alias("admit_date_sk"),
-            F.col("in_time").alias("icu_admit_time"),
-            "vent_start_time",
-            "vent_end_time",
-            "first_antibiotic_time",
-            "dialysis_start_time",
-            F.col("out_time").alias("icu_discharge_time"),
-            hours("in_time", "vent_start_time").alias("time_to_vent_hours"),
-            hours("vent_start_time", "vent_end_time").alias("vent_duration_hours"),
-            hours("in_time", "first_antibiotic_time").alias("time_to_antibiotic_hours"),
-            hours("in_time", "out_time").alias("los_icu_hours"),
-            *_FLAGS,
-            F.col("hospital_expire_flag").alias("mortality_flag"),
-        )
+    stays = stays.where(calendar.holds("in_time"))
+    outcomes = Lookup.counted(admissions.select("hadm_id", "hospital_expire_flag"))
+    known = patients.join(outcomes.join(stays, "hadm_id"), "subject_id", origin=stays)
+    measures = named(
+        admit_date_sk=date_key("in_time"),
+        icu_admit_time="in_time",
+        icu_discharge_time="out_time",
+        time_to_vent_hours=hours("in_time", "vent_start_time"),
+        vent_duration_hours=hours("vent_start_time", "vent_end_time"),
+        time_to_antibiotic_hours=hours("in_time", "first_antibiotic_time"),
+        los_icu_hours=hours("in_time", "out_time"),
+        mortality_flag="hospital_expire_flag",
     )
+    return known.join(reached, "icu_stay_id", "left").fillna(0, list(_FLAGS)).select("*", *measures)
 
 
 def antibiotic_doses(events: DataFrame, items: DataFrame) -> DataFrame:
     """`dose_row_id`, `patient_id` and `dose_time` of every antibiotic dose."""
-    return treatment_events(events, items, ANTIBIOTIC).select(
-        F.col("row_id").alias("dose_row_id"),
-        F.col("subject_id").alias("patient_id"),
-        F.col("event_time").alias("dose_time"),
+    return treatment_events(events, items, ANTIBIOTIC).selectExpr(
+        "row_id AS dose_row_id", "subject_id AS patient_id", "event_time AS dose_time"
     )

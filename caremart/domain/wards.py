@@ -2,38 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caremart.functions import named
 from caremart.functions.text import folded
 from caremart.functions.times import date_key, duration_decimal, minutes_between
 from caremart.settings import SEVERE_BED_WAIT_MINUTES
 
+_MINUTES_PER_HOUR = 60
+
 
 def ward_care_units(transfers: DataFrame, icu_stays: DataFrame) -> DataFrame:
     """Each `ward_id` with the `care_unit` it was last seen in; ties take the smallest unit."""
 
-    def sighting(ward: str, unit: str, time: Column) -> Column:
-        return F.struct(
-            F.col(ward).alias("ward_id"), F.trim(unit).alias("care_unit"), time.alias("seen")
-        )
+    def sightings(rows: DataFrame, first: str, second: str) -> DataFrame:
+        return rows.selectExpr(f"stack(2, {first}, {second}) AS (ward_id, unit, seen)")
 
-    left = F.coalesce("out_time", "in_time")
-    on_transfer = F.array(
-        sighting("curr_ward_id", "curr_careunit", left),
-        sighting("prev_ward_id", "prev_careunit", left),
+    left = "coalesce(out_time, in_time)"
+    on_transfers = sightings(
+        transfers, f"curr_ward_id, curr_careunit, {left}", f"prev_ward_id, prev_careunit, {left}"
     )
-    on_stay = F.array(
-        sighting("first_ward_id", "first_care_unit", F.col("in_time")),
-        sighting("last_ward_id", "last_care_unit", left),
+    on_stays = sightings(
+        icu_stays,
+        "first_ward_id, first_care_unit, in_time",
+        f"last_ward_id, last_care_unit, {left}",
     )
     latest_first = Window.partitionBy("ward_id").orderBy(F.desc_nulls_last("seen"), "care_unit")
     return (
-        transfers.select(F.inline(on_transfer))
-        .unionByName(icu_stays.select(F.inline(on_stay)))
-        .where(F.col("ward_id").isNotNull() & (F.col("care_unit") != ""))
+        on_transfers.unionByName(on_stays)
+        .withColumn("care_unit", F.trim("unit"))
+        .where("ward_id IS NOT NULL AND care_unit != ''")
         .groupBy("ward_id", "care_unit")
-        .agg(F.max("seen").alias("seen"))
+        .agg(*named(seen="max(seen)"))
         .withColumn("recency", F.row_number().over(latest_first))
         .where("recency = 1")
         .select("ward_id", "care_unit")
@@ -43,28 +44,22 @@ def ward_care_units(transfers: DataFrame, icu_stays: DataFrame) -> DataFrame:
 def ward_spells(transfers: DataFrame) -> DataFrame:
     """The distinct stretches of positive length that admissions spent on a ward."""
     return (
-        transfers.where(F.col("curr_ward_id").isNotNull() & (F.col("out_time") > F.col("in_time")))
-        .select("hadm_id", F.col("curr_ward_id").alias("ward_id"), "in_time", "out_time")
+        transfers.where("curr_ward_id IS NOT NULL AND out_time > in_time")
+        .selectExpr("hadm_id", "curr_ward_id AS ward_id", "in_time", "out_time")
         .distinct()
     )
 
 
 def bed_request_measures(callouts: DataFrame) -> DataFrame:
-    """How long each request for a bed waited to be acknowledged and to be settled."""
-    wait = F.col("wait_minutes")
-    return callouts.withColumn("wait_minutes", minutes_between("create_time", "outcome_time")).select(
-        F.col("row_id").alias("callout_sk"),
-        F.col("subject_id").alias("patient_id"),
-        F.col("hadm_id").alias("admission_id"),
-        date_key("create_time").alias("create_date_sk"),
-        "submit_ward_id",
-        "callout_ward_id",
-        "callout_service",
-        "callout_status",
-        "callout_outcome",
-        "wait_minutes",
-        minutes_between("create_time", "acknowledge_time").alias("admin_acknowledge_delay_minutes"),
-        duration_decimal(wait, 60).alias("bed_placement_delay_hours"),
-        folded("acknowledge_status").eqNullSafe("UNACKNOWLEDGED").alias("is_unacknowledged_flag"),
-        F.coalesce(wait > SEVERE_BED_WAIT_MINUTES, F.lit(False)).alias("is_severe_bed_block_flag"),
+    """The requests for a bed, with how long each waited to be acknowledged and to be settled."""
+    measures = named(
+        callout_sk="row_id",
+        admission_id="hadm_id",
+        create_date_sk=date_key("create_time"),
+        admin_acknowledge_delay_minutes=minutes_between("create_time", "acknowledge_time"),
+        bed_placement_delay_hours=duration_decimal("wait_minutes", _MINUTES_PER_HOUR),
+        is_unacknowledged_flag=folded("acknowledge_status").eqNullSafe("UNACKNOWLEDGED"),
+        is_severe_bed_block_flag=f"(wait_minutes > {SEVERE_BED_WAIT_MINUTES}) IS TRUE",
     )
+    waits = callouts.withColumn("wait_minutes", minutes_between("create_time", "outcome_time"))
+    return waits.select("*", *measures)

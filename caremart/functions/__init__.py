@@ -1,20 +1,21 @@
-"""Column expressions. All are built from Spark's own functions and run inside the JVM."""
+"""Column expressions. They take column names or SQL text, and all run inside the JVM."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-type ColumnOrName = Column | str
+type Expression = Column | str
 
 
-def as_column(value: ColumnOrName) -> Column:
-    """Accept a column or its name."""
-    return F.col(value) if isinstance(value, str) else value
+def as_column(expression: Expression) -> Column:
+    """Accept a column, its name or SQL text."""
+    return F.expr(expression) if isinstance(expression, str) else expression
 
 
-def aliased(columns: Mapping[str, Column]) -> list[Column]:
-    """The expressions, each under its name."""
-    return [column.alias(name) for name, column in columns.items()]
+def named(**expressions: Expression) -> list[Column]:
+    """The expressions as columns, each called by its keyword."""
+    return [
+        F.expr(f"{expression} AS {name}") if isinstance(expression, str) else expression.alias(name)
+        for name, expression in expressions.items()
+    ]

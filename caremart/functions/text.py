@@ -5,35 +5,41 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caremart.functions import ColumnOrName, as_column
 
-
-def folded(text: ColumnOrName) -> Column:
+def folded(text: str) -> Column:
     """The spelling under which texts compare: upper case, without trailing spaces."""
-    return F.upper(F.rtrim(text))
+    return F.expr(folded_sql(text))
+
+
+def folded_sql(text: str) -> str:
+    """`folded`, for use inside a larger SQL expression."""
+    return f"upper(rtrim({text}))"
 
 
-def mentions(text: ColumnOrName, word: str) -> Column:
+def mentions(text: str, word: str) -> Column:
     """Whether the text contains the word in any case; null for a null text."""
-    return F.lower(text).contains(word.lower())
+    return F.contains(F.lower(text), F.lit(word.lower()))
 
 
-def strip_cr(text: ColumnOrName) -> Column:
+def strip_cr(text: str) -> Column:
     """Remove all carriage returns from a text that ends in one, as CRLF files leave them."""
-    text = as_column(text)
-    return F.when(text.endswith("\r"), F.replace(text, F.lit("\r"))).otherwise(text)
+    return F.expr(_without_cr(text))
 
 
-def diagnosis_code(code: ColumnOrName) -> Column:
+def diagnosis_code(code: str) -> Column:
     """The comparable form of an ICD-9 code. Leading zeros and leading spaces stay."""
-    return folded(strip_cr(code))
+    return folded(_without_cr(code))
 
 
-def care_unit(unit: ColumnOrName) -> Column:
+def care_unit(unit: str) -> Column:
     """The comparable form of a care unit, whose name may be padded on either side."""
-    return F.upper(F.trim(unit))
+    return folded(f"ltrim({unit})")
 
 
-def is_abnormal(flag: ColumnOrName) -> Column:
+def is_abnormal(flag: str) -> Column:
     """Whether a lab flag says abnormal, ignoring case and trailing spaces or CRs. Never null."""
-    return F.lower(F.rtrim(flag, F.lit(" \r"))).eqNullSafe("abnormal")
+    return F.expr(f"lower(trim(TRAILING ' \r' FROM {flag})) <=> 'abnormal'")
+
+
+def _without_cr(text: str) -> str:
+    return f"if(endswith({text}, '\r'), replace({text}, '\r'), {text})"

@@ -12,14 +12,12 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caremart.functions import ColumnOrName, as_column
-
 MINUTE, HOUR, DAY = 60, 3600, 86400
 
 
 def moment(value: date) -> Column:
     """A zone-less timestamp literal; a date stands for its midnight."""
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    return F.expr(_timestamp(value))
 
 
 def literal(value: object) -> Column:
@@ -27,29 +25,29 @@ def literal(value: object) -> Column:
     return moment(value) if isinstance(value, datetime) else F.lit(value)
 
 
-def midnight(day: ColumnOrName) -> Column:
+def midnight(day: str) -> Column:
     """The instant at which a date begins."""
-    return as_column(day).cast("timestamp_ntz")
+    return F.expr(f"CAST({day} AS timestamp_ntz)")
 
 
-def just_before(time: ColumnOrName) -> Column:
+def just_before(time: str) -> Column:
     """The last instant before a time, to turn an exclusive end into an inclusive one."""
-    return as_column(time) - F.expr("INTERVAL 1 MICROSECOND")
+    return F.expr(f"{time} - INTERVAL 1 MICROSECOND")
 
 
-def just_after(time: ColumnOrName) -> Column:
+def just_after(time: str) -> Column:
     """The first instant after a time, to turn an inclusive end into an exclusive one."""
-    return as_column(time) + F.expr("INTERVAL 1 MICROSECOND")
+    return F.expr(f"{time} + INTERVAL 1 MICROSECOND")
 
 
-def plus_seconds(time: ColumnOrName, seconds: int) -> Column:
-    return as_column(time) + F.expr(f"INTERVAL {seconds} SECONDS")
+def plus_seconds(time: str, seconds: int) -> Column:
+    """The time moved by a fixed, possibly negative, number of seconds."""
+    return F.expr(f"{time} + INTERVAL {seconds} SECONDS")
 
 
-def date_key(time: ColumnOrName) -> Column:
+def date_key(time: str) -> Column:
     """The day as a yyyyMMdd integer."""
-    day = as_column(time).cast("date")
-    return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
+    return F.expr(f"year(date({time})) * 10000 + month(date({time})) * 100 + day(date({time}))")
 
 
 def key_of_day(day: date) -> int:
@@ -62,50 +60,49 @@ def day_of_key(key: int) -> date:
     return date(key // 10000, key // 100 % 100, key % 100)
 
 
-def year_of_key(key: ColumnOrName) -> Column:
+def year_of_key(key: str) -> Column:
     """The year of a yyyyMMdd key."""
-    return (as_column(key) / 10000).cast("int")
+    return F.expr(f"int({key} div 10000)")
 
 
-def is_weekend(time: ColumnOrName) -> Column:
+def is_weekend(time: str) -> Column:
     """Whether the day is a Saturday or a Sunday."""
-    return F.dayofweek(as_column(time).cast("date")).isin(1, 7)
+    return F.expr(f"dayofweek(date({time})) IN (1, 7)")
 
 
-def period_number(time: ColumnOrName, seconds: int) -> Column:
-    """Which period of the given length the time falls in, counted from the year 1."""
-    since_start = (as_column(time) - moment(date.min)).cast("bigint")
-    return F.call_function("div", since_start, F.lit(seconds))
+def period_number(time: str, seconds: int, shift: int = 0) -> Column:
+    """Which period of the given length, counted from the year 1, holds `time + shift` seconds."""
+    return F.expr(_period(time, seconds, shift))
 
 
-def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+def minutes_between(start: str, end: str) -> Column:
     """Signed number of clock-minute boundaries crossed: 10:00:59 to 10:01:00 is 1."""
-    return period_number(end, MINUTE) - period_number(start, MINUTE)
+    return F.expr(f"{_period(end, MINUTE)} - {_period(start, MINUTE)}")
 
 
-def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+def hours_between(start: str, end: str) -> Column:
     """Signed number of clock-hour boundaries crossed: 10:59 to 11:01 is 1."""
-    return period_number(end, HOUR) - period_number(start, HOUR)
+    return F.expr(f"{_period(end, HOUR)} - {_period(start, HOUR)}")
 
 
-def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+def days_between(start: str, end: str) -> Column:
     """Signed number of midnights crossed."""
-    return F.datediff(as_column(end).cast("date"), as_column(start).cast("date"))
+    return F.expr(f"datediff(date({end}), date({start}))")
 
 
-def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
+def elapsed_seconds(start: str, end: str) -> Column:
     """Exact elapsed seconds as a decimal, so that sums do not depend on row order."""
-    return (as_column(end) - as_column(start)).cast("decimal(18,6)")
+    return F.expr(f"CAST(({end}) - ({start}) AS decimal(18,6))")
 
 
-def elapsed_hours(start: ColumnOrName, end: ColumnOrName) -> Column:
+def elapsed_hours(start: str, end: str) -> Column:
     """Elapsed time in fractional hours."""
     return elapsed_seconds(start, end).cast("double") / HOUR
 
 
-def duration_decimal(count: ColumnOrName, per_unit: int) -> Column:
+def duration_decimal(count: str, per_unit: int) -> Column:
     """`count / per_unit` to two decimals, with halves going away from zero."""
-    return (as_column(count).cast("decimal(12,0)") / per_unit).cast("decimal(10,2)")
+    return F.expr(f"CAST(CAST({count} AS decimal(12,0)) / {per_unit} AS decimal(10,2))")
 
 
 @dataclass(frozen=True)
@@ -121,11 +118,29 @@ class DayRange:
     def __and__(self, other: DayRange) -> DayRange:
         return DayRange(max(self.first, other.first), min(self.last, other.last))
 
-    def holds(self, time: ColumnOrName) -> Column:
+    def isoformat(self) -> str:
+        """The range as 'first/last'."""
+        return f"{self.first}/{self.last}"
+
+    @classmethod
+    def fromisoformat(cls, text: str) -> DayRange:
+        """The reverse of `isoformat`."""
+        first, last = text.split("/")
+        return cls(date.fromisoformat(first), date.fromisoformat(last))
+
+    def holds(self, time: str) -> Column:
         """Whether a timestamp falls on one of the days, in a form that reaches the scan."""
-        time = as_column(time)
-        return (time >= moment(self.first)) & (time < moment(self.last + timedelta(days=1)))
+        start, end = _timestamp(self.first), _timestamp(self.last)
+        return F.expr(f"{time} >= {start} AND {time} < {end} + INTERVAL 1 DAY")
 
     def months(self) -> set[int]:
         """The yyyyMM months that the days touch."""
         return {key_of_day(self.first + timedelta(days=n)) // 100 for n in range(len(self))}
+
+
+def _timestamp(value: date) -> str:
+    return f"TIMESTAMP_NTZ '{value.isoformat()}'"
+
+
+def _period(time: str, seconds: int, shift: int = 0) -> str:
+    return f"(bigint({time} - {_timestamp(date.min)}) + {shift}) div {seconds}"

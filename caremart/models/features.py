@@ -60,8 +60,8 @@ def first_icu_day(sources: Sources) -> DataFrame:
     `hospital_expire_flag` and `actual_hours` are outcomes and must not be used as predictors.
     """
     stays = sources.read("icu_stays")
-    admissions = sources.read("admissions").select(
-        "hadm_id", "admit_time", "admission_type", "hospital_expire_flag"
+    admissions = sources.lookup(
+        "admissions", "hadm_id", "admit_time", "admission_type", "hospital_expire_flag"
     )
     labs = _until_first_day_ends(
         stays,
@@ -86,7 +86,7 @@ def first_icu_day(sources: Sources) -> DataFrame:
         },
     )
     return (
-        _with_demographics(stays.join(admissions, "hadm_id"), sources, "in_time")
+        _with_demographics(admissions.join(stays, "hadm_id"), sources, "in_time", origin=stays)
         .join(labs, "icu_stay_id", "left")
         .join(care, "icu_stay_id", "left")
         .fillna(0, [*labs.columns, *care.columns])
@@ -111,8 +111,9 @@ def discharges(sources: Sources) -> DataFrame:
     """One row per counted admission that the patient survived; `readmitted` is the outcome."""
     came_back = days_between("left_before", "admit_time") <= READMISSION_DAYS
     is_return = F.coalesce(came_back, F.lit(False)).cast("int")
+    admissions = sources.read("admissions")
     histories = scan_in_order(
-        sources.read("admissions"),
+        admissions,
         ["subject_id"],
         ADMISSION_ORDER,
         {"admission_no": running_sum(F.lit(1)), "left_before": previous("disch_time")},
@@ -124,7 +125,7 @@ def discharges(sources: Sources) -> DataFrame:
         .agg(F.count_distinct(diagnosis_code("icd9_code")).alias("diagnoses"))
     )
     survived = counted_admissions(histories).where(~died_in_hospital())
-    known = _with_demographics(survived, sources, "admit_time")
+    known = _with_demographics(survived, sources, "admit_time", origin=admissions)
     return (
         with_transfer_counts(known, "hadm_id", sources.read("transfers"))
         .join(diagnoses, "hadm_id", "left")
@@ -157,12 +158,12 @@ def _until_first_day_ends(
     return summaries.withColumnRenamed("window_id", "icu_stay_id")
 
 
-def _with_demographics(rows: DataFrame, sources: Sources, at: str) -> DataFrame:
+def _with_demographics(rows: DataFrame, sources: Sources, at: str, origin: DataFrame) -> DataFrame:
     years = days_between("dob", at) / 365.25
     age = F.when(years.between(0, _OLDEST_AGE), years)
-    patients = sources.read("patients").select("subject_id", "gender", "dob")
-    return rows.join(patients, "subject_id").withColumns(
-        {"gender": folded("gender"), "age": F.coalesce(age, F.lit(0)), "age_is_unknown": age.isNull()}
+    patients = sources.lookup("patients", "subject_id", "gender", "dob")
+    return patients.join(rows, "subject_id", origin=origin).withColumns(
+        {"gender": folded("gender"), "age": F.zeroifnull(age), "age_is_unknown": age.isNull()}
     )
 
 

@@ -59,7 +59,7 @@ def _train_and_score(predictor: Predictor, rows: DataFrame, key: str, outcome: s
             *predictor.numbers,
             *predictor.categories,
         ),
-        training_rows=F.count_if(~F.col("is_test")),
+        training_rows="count_if(NOT is_test)",
     )
     if found["training_rows"]:
         warehouse = Warehouse.in_scratch(rows.sparkSession)

@@ -9,11 +9,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremart.operators.checks import flag_orphans
+from caremart.functions import named
+from caremart.operators.lookup import Lookup
 from caremart.operators.quantiles import cumulative_counts, exact_quantiles
 from caremart.sources.tables import Sources
 from caremart.storage.scratch import materialize
-from caremart.storage.warehouse import Table, Warehouse
+from caremart.storage.table import Table
+from caremart.storage.warehouse import Warehouse
 
 CLUSTER_CENTRES = Table(
     "lab_profile_centres",
@@ -41,26 +43,30 @@ def lab_profiles(results: DataFrame, tests: Sequence[int]) -> DataFrame:
             {"median": 0.5},
         )
     )
-    standings = materialize(
+    standings = Lookup.materialized(
         cumulative_counts(medians, ["item_id"], "median").selectExpr(
             "item_id", "median", "(rows_through - rows_at) / rows_in_group AS standing"
         )
     )
     coordinates = (
-        F.coalesce(F.max(F.when(F.col("item_id") == test, F.col("standing"))), F.lit(_MISSING_TEST))
+        f"coalesce(max(standing) FILTER (WHERE item_id = {test}), {_MISSING_TEST})"
         for test in tests
     )
     return (
-        medians.join(standings, ["item_id", "median"])
+        standings.join(medians, "item_id", "median", spread_by=["hadm_id"])
         .groupBy("hadm_id")
-        .agg(F.count("*").cast("int").alias("tests_present"), F.array(*coordinates).alias("profile"))
+        .agg(*named(tests_present="int(count(*))", profile=f"array({', '.join(coordinates)})"))
     )
 
 
-def cluster_admissions(warehouse: Warehouse, lab_events: DataFrame, admissions: DataFrame) -> DataFrame:
+def cluster_admissions(sources: Sources, warehouse: Warehouse) -> DataFrame:
     """Store the cluster centres; return each admission's cluster and its distance to the centre."""
-    numeric = lab_events.selectExpr("admission_id AS hadm_id", "item_id", "value_num").dropna()
-    results = flag_orphans(numeric, admissions, "hadm_id", "is_unknown").where("NOT is_unknown")
+    numeric = (
+        sources.read("lab_events")
+        .where("value_num IS NOT NULL")
+        .withColumnRenamed("admission_id", "hadm_id")
+    )
+    results = sources.lookup("admissions", "hadm_id").matching(numeric, "hadm_id")
     most_common = results.groupBy("item_id").count().orderBy(F.desc("count"), "item_id")
     tests = [row.item_id for row in most_common.take(_TESTS)]
     if not tests:
@@ -85,8 +91,5 @@ def cluster_admissions(warehouse: Warehouse, lab_events: DataFrame, admissions:
 
 
 def cluster_admissions_by_labs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`cluster_admissions` of a source folder, with the centres in the scratch folder."""
-    sources = Sources(spark, source_dir)
-    return cluster_admissions(
-        Warehouse.in_scratch(spark), sources.read("lab_events"), sources.read("admissions")
-    )
+    """Admissions in six clinical profiles, by their results on the eight most common tests."""
+    return cluster_admissions(Sources(spark, source_dir), Warehouse.in_scratch(spark))

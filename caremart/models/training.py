@@ -16,9 +16,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caremart.functions import aliased
+from caremart.functions import named
 from caremart.operators.relational import literal_rows
-from caremart.storage.warehouse import Table, Warehouse
+from caremart.storage.table import Table
+from caremart.storage.warehouse import Warehouse
 
 _CATEGORY_SLOTS = 256
 _REGULARISATION = 0.01
@@ -63,20 +64,20 @@ class Predictor:
 
     def report_quality(self, warehouse: Warehouse, held_out: DataFrame) -> None:
         """Log and store how well the model did on scored rows that it was not trained on."""
-        measures = {
-            "test_rows": F.count("*").cast("double"),
-            "mean_label": F.avg("label"),
-            "label_variance": F.var_pop("label"),
-            "mean_prediction": F.avg("prediction"),
-            "mean_squared_error": F.avg((F.col("prediction") - F.col("label")) ** 2),
-        }
-        quality = held_out.agg(*aliased(measures)).first().asDict()
+        measures = named(
+            test_rows="double(count(*))",
+            mean_label="avg(label)",
+            label_variance="var_pop(label)",
+            mean_prediction="avg(prediction)",
+            mean_squared_error="avg(pow(prediction - label, 2))",
+        )
+        quality = held_out.agg(*measures).first().asDict()
         if self.is_binary and quality["label_variance"]:
             evaluator = BinaryClassificationEvaluator(rawPredictionCol="prediction")
             quality["area_under_roc"] = evaluator.evaluate(held_out)
         _log.info("Test quality of %s: %s", self.name, quality)
         with warehouse.load(self.quality_table, "EVALUATE") as load:
-            rows = ({"measure": name, "value": value} for name, value in quality.items())
+            rows = [{"measure": name, "value": value} for name, value in quality.items()]
             load.replace(literal_rows(warehouse.spark, rows))
 
     def _pipeline(self) -> Pipeline:

@@ -11,6 +11,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caremart.functions import named
+from caremart.operators.sizing import shuffle_partitions
 from caremart.storage.scratch import materialize, materialize_measured
 
 
@@ -26,34 +28,33 @@ def frequent_pairs(contents: DataFrame, min_count: int) -> DataFrame:
     baskets, found = materialize_measured(_baskets(contents))
     widest = baskets.orderBy(F.size("items").desc(), "basket").select("basket").take(min_count - 1)
     is_widest = F.col("basket").isin([row.basket for row in widest])
-    members = baskets.select("basket", F.explode("items").alias("item"))
+    members = baskets.select("basket", *named(is_widest=is_widest, item="explode(items)"))
     frequent = materialize(
         members.groupBy("item")
-        .agg(F.count("*").alias("count"), F.collect_set(F.when(is_widest, F.col("basket"))).alias("widest"))
-        .where(F.col("count") >= min_count)
+        .agg(*named(count="count(*)", widest="collect_set(if(is_widest, basket, NULL))"))
+        .where(f"count >= {min_count}")
     )
-    later_items = F.slice("items", F.col("position") + 2, F.size("items"))
     pairs = (
-        _baskets(members.where(~is_widest).join(frequent, "item", "left_semi"))
+        _baskets(members.where("NOT is_widest").join(frequent, "item", "left_semi"))
         .groupBy("items")
         .count()
-        .select("*", F.posexplode("items").alias("position", "item_a"))
-        .select("item_a", F.explode(later_items).alias("item_b"), "count")
+        .selectExpr("*", "posexplode(items) AS (place, item_a)")
+        .selectExpr("item_a", "explode(slice(items, place + 2, size(items))) AS item_b", "count")
         .groupBy("item_a", "item_b")
-        .agg(F.sum("count").alias("in_others"))
+        .agg(*named(in_others="sum(count)"))
     )
     return (
         pairs.join(frequent.toDF("item_a", "count_a", "widest_a"), "item_a")
         .join(frequent.toDF("item_b", "count_b", "widest_b"), "item_b")
-        .select(
+        .selectExpr(
             "item_a",
             "item_b",
-            (F.col("in_others") + F.size(F.array_intersect("widest_a", "widest_b"))).alias("pair_count"),
+            "in_others + size(array_intersect(widest_a, widest_b)) AS pair_count",
             "count_a",
             "count_b",
-            F.lit(found["rows"]).alias("basket_count"),
+            f"{found['row_count']}L AS basket_count",
         )
-        .where(F.col("pair_count") >= min_count)
+        .where(f"pair_count >= {min_count}")
     )
 
 
@@ -63,20 +64,19 @@ def frequent_sets(contents: DataFrame, min_count: int, one_in: int) -> DataFrame
     Also returns each set's `count` and its `support`, the share of all baskets.
     """
     baskets, found = materialize_measured(_baskets(contents).select("items"))
-    needed = max(min_count, ceil(found["rows"] / one_in))
-    if needed > found["rows"]:
+    basket_count = found["row_count"]
+    needed = max(min_count, ceil(basket_count / one_in))
+    if needed > basket_count:
         return baskets.selectExpr("items", "0L AS count", "0D AS support").where("false")
     # The miner takes a share and goes up to a whole count; half a basket less lands on `needed`.
     miner = FPGrowth(
-        minSupport=(needed - 0.5) / found["rows"],
-        numPartitions=int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        minSupport=(needed - 0.5) / basket_count,
+        numPartitions=shuffle_partitions(contents.sparkSession),
     )
-    return miner.fit(baskets).freqItemsets.select(
-        F.sort_array("items").alias("items"),
-        F.col("freq").alias("count"),
-        (F.col("freq") / found["rows"]).alias("support"),
+    return miner.fit(baskets).freqItemsets.selectExpr(
+        "sort_array(items) AS items", "freq AS count", f"freq / {basket_count} AS support"
     )
 
 
 def _baskets(contents: DataFrame) -> DataFrame:
-    return contents.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    return contents.groupBy("basket").agg(*named(items="sort_array(collect_set(item))"))

@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from caremart.storage.scratch import materialize
+from caremart.functions import named
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -18,20 +17,10 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def orphan_keys(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The child's key values that the parent lacks, with their `row_count`. Nulls pass.
 
-    The child is reduced to its distinct keys first, so a common key does not skew the join.
+    The child is reduced to its distinct keys, so a common key does not skew the join.
     """
     return _key_counts(child.dropna(subset=keys), keys).join(parent, list(keys), "left_anti")
 
 
-def flag_orphans(child: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add a column that says whether the parent lacks the row's key.
-
-    The child is joined to its missing keys rather than to the parent. Those are usually few
-    enough for Spark to broadcast, so a very large child is then not shuffled at all.
-    """
-    missing = materialize(orphan_keys(child, parent, [key]).select(key, F.lit(True).alias(flag)))
-    return child.join(missing, key, "left").fillna({flag: False})
-
-
 def _key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
+    return rows.groupBy(*keys).agg(*named(row_count="count(*)"))

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from math import ceil, log
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caremart.functions import named
 from caremart.operators.relational import union_all
+from caremart.operators.sizing import SINGLE_TASK_ROWS
 from caremart.storage.scratch import materialize, materialize_measured
 
 _STEPS_PER_CHECK = 8
@@ -19,21 +23,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass merges every node into the member of its neighbourhood with the least hash, under a
     new hash each time. That shrinks any graph by a constant factor on average, so long chains
     need only a logarithmic number of ever smaller passes (Boegeholz, Brand and Todor, "In-database
-    connected component analysis", 2020). Nodes that are tied only to themselves are left out.
+    connected component analysis", 2020). The passes stop when the edges left are few enough for
+    one task. Nodes that are tied only to themselves are left out.
     """
     merges = []
     edges, found = materialize_measured(_simple(edges))
-    while found["rows"]:
+    while found["row_count"] > SINGLE_TASK_ROWS.of(edges.sparkSession):
         leaders = materialize(_leaders(edges, salt=len(merges)))
         merges.append(leaders)
         merged = edges.join(leaders.toDF("a", "to_a"), "a").join(leaders.toDF("b", "to_b"), "b")
         edges, found = materialize_measured(_simple(merged.selectExpr("to_a AS a", "to_b AS b")))
 
-    components = edges.selectExpr("a AS node", "a AS component")
+    components = materialize(_components_of_few(edges))
     for leaders in reversed(merges):
-        components = leaders.join(components.toDF("leader", "component"), "leader", "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
+        labelled = leaders.join(components.toDF("leader", "component"), "leader", "left")
+        components = labelled.selectExpr("node", "coalesce(component, leader) AS component")
     return components
 
 
@@ -46,69 +50,80 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     """
     edges = materialize(edges)
     nodes, found = materialize_measured(_weighted_nodes(edges))
-    if not found["rows"]:
+    if not found["row_count"]:
         return nodes.withColumn("score", F.lit(0.0))
-    share = 1 / found["rows"]
+    share = 1 / found["row_count"]
     moves = materialize(_moves(edges, nodes, damping, share))
 
-    scores = nodes.select(_place("node").alias("place"), F.lit(share).alias("score"))
+    scores = nodes.selectExpr(f"{_place('node')} AS place", f"{share}D AS score")
     slowest_rate = max(damping, 0.5)
     for _ in range(ceil(log(tolerance / 2, slowest_rate) / _STEPS_PER_CHECK) + 1):
         scores, found = materialize_measured(
             _walk(scores, moves),
-            change=F.sum(F.abs("change")),
-            on_nodes=F.sum(F.when(F.col("place.node").isNotNull(), F.col("score"))),
+            change="sum(abs(change))",
+            on_nodes="sum(if(place.node IS NULL, 0, score))",
         )
         if found["change"] < tolerance:
             break
-    ranks = scores.select("place.node", (F.col("score") / found["on_nodes"]).alias("score"))
+    ranks = scores.selectExpr("place.node", f"score / {found['on_nodes']}D AS score")
     return nodes.join(ranks, "node")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
     """The edges without loops, directions and repeats."""
-    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return edges.where("a != b").select(*ends).distinct()
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _leaders(edges: DataFrame, salt: int) -> DataFrame:
-    def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(salt), node)
-
-    better_end = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
+    better_end = f"if(xxhash64({salt}, a) < xxhash64({salt}, b), a, b)"
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("leader"))
+        edges.selectExpr("explode(array(a, b)) AS node", f"{better_end} AS leader")
         .groupBy("node")
-        .agg(F.min_by("leader", priority("leader")).alias("leader"))
+        .agg(*named(leader=f"min_by(leader, xxhash64({salt}, leader))"))
     )
 
 
+def _components_of_few(edges: DataFrame) -> DataFrame:
+    """The components of edges that are known to be few, by hooking and pointer jumping."""
+
+    def label(ends: pa.Table) -> pa.Table:
+        nodes, places = np.unique(np.concatenate([ends["a"], ends["b"]]), return_inverse=True)
+        a, b = places.reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root[root] != root).any():
+                root = root[root]
+        return pa.table({"node": nodes, "component": nodes[root]})
+
+    return edges.groupBy().applyInArrow(label, "node bigint, component bigint")
+
+
 def _weighted_nodes(edges: DataFrame) -> DataFrame:
     arriving = edges.selectExpr("target AS node", "weight AS weight_in", "0 AS weight_out")
     leaving = edges.selectExpr("source AS node", "0 AS weight_in", "weight AS weight_out")
-    sums = (F.sum(name).alias(name) for name in ("weight_in", "weight_out"))
+    sums = named(weight_in="sum(weight_in)", weight_out="sum(weight_out)")
     return arriving.unionByName(leaving).groupBy("node").agg(*sums)
 
 
-def _place(node: str | None) -> Column:
+def _place(node: str | None) -> str:
     """A joinable place of the walk: a node, or without one the hub that jumps pass through."""
-    return F.struct((F.col(node) if node else F.lit(None)).cast("bigint").alias("node"))
+    return f"struct(bigint({node or 'NULL'}) AS node)"
 
 
 def _moves(edges: DataFrame, nodes: DataFrame, damping: float, share: float) -> DataFrame:
-    """The probability of each move. The hub keeps half its mass, which stops oscillation."""
+    """The probability `p` of each move. The hub keeps half its mass, which stops oscillation."""
 
-    def moves(rows: DataFrame, start: str | None, end: str | None, chance: Column) -> DataFrame:
-        return rows.select(_place(start).alias("place"), _place(end).alias("to"), chance.alias("p"))
+    def moves(rows: DataFrame, start: str | None, end: str | None, p: str) -> DataFrame:
+        return rows.select(*named(place=_place(start), next_place=_place(end), p=p))
 
     weighted = edges.join(nodes.selectExpr("node AS source", "weight_out"), "source")
-    jump = F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0)
     return union_all(
         [
-            moves(weighted, "source", "target", damping * F.col("weight") / F.col("weight_out")),
-            moves(nodes, "node", None, jump),
-            moves(nodes, None, "node", F.lit(share / 2)),
-            moves(edges.sparkSession.range(1, numPartitions=1), None, None, F.lit(0.5)),
+            moves(weighted, "source", "target", f"{damping}D * weight / weight_out"),
+            moves(nodes, "node", None, f"if(weight_out > 0, 1 - {damping}D, 1)"),
+            moves(nodes, None, "node", f"{share}D / 2"),
+            moves(edges.sparkSession.range(1, numPartitions=1), None, None, "0.5D"),
         ]
     )
 
@@ -116,16 +131,18 @@ def _moves(edges: DataFrame, nodes: DataFrame, damping: float, share: float) ->
 def _walk(scores: DataFrame, moves: DataFrame) -> DataFrame:
     """Take several steps; `change` is what the last of them did to each score."""
 
-    def step(rows: DataFrame, *masses: str) -> DataFrame:
-        moved = ((F.col(name) * F.col("p")).alias(name) for name in masses)
-        return rows.join(moves, "place").select(F.col("to").alias("place"), *moved)
+    def step(rows: DataFrame) -> DataFrame:
+        return rows.join(moves, "place").selectExpr(
+            "next_place AS place", "score * p AS score", "change * p AS change"
+        )
 
     def gather(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("place").agg(*(F.sum(name).alias(name) for name in ("score", "change")))
+        return rows.groupBy("place").agg(*named(score="sum(score)", change="sum(change)"))
 
     # Steps are linear, so the change made by the first one can travel along with the scores.
-    before = scores.selectExpr("place", "0D AS score", "-score AS change")
-    scores = gather(step(scores, "score").withColumn("change", F.col("score")).unionByName(before))
+    arrived = step(scores.selectExpr("place", "score", "score AS change"))
+    departed = scores.selectExpr("place", "0D AS score", "-score AS change")
+    scores = gather(arrived.unionByName(departed))
     for _ in range(_STEPS_PER_CHECK - 1):
-        scores = gather(step(scores, "score", "change"))
+        scores = gather(step(scores))
     return scores

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremart.functions.times import DayRange, literal, moment
-from caremart.operators.relational import having_match, union_all
+from caremart.operators.lookup import Lookup
+from caremart.operators.relational import union_all
 
 
 def high_water_mark[T](rows: DataFrame, column: str, floor: T) -> T:
@@ -22,9 +23,25 @@ def above_mark(rows: DataFrame, column: str, mark: int | datetime) -> DataFrame:
     return rows.where(F.col(column) > literal(mark))
 
 
-def affected_history(history: DataFrame, key: str, *arrivals: DataFrame) -> DataFrame:
-    """All rows of every key that has an arrival, so that its older rows can be revised."""
-    return having_match(history, key, union_all(rows.select(key) for rows in arrivals))
+def unseen_rows(rows: DataFrame, seen: DataFrame, column: str) -> DataFrame:
+    """The rows whose unique id does not occur in `seen`.
+
+    Ids beyond the greatest seen need no join. The others are compared without their other
+    columns, and only the few late ones are then fetched.
+    """
+    mark = high_water_mark(seen, column, None)
+    if mark is None:
+        return rows
+    behind = rows.where(f"{column} <= {mark}")
+    late = Lookup.materialized(behind.select(column).join(seen, column, "left_anti"))
+    return above_mark(rows, column, mark).unionByName(
+        late.matching(behind, column, spread_by=[column])
+    )
+
+
+def affected_keys(key: str, *arrivals: DataFrame) -> Lookup:
+    """The keys that have an arrival, for picking their whole histories out of stored tables."""
+    return Lookup.materialized(union_all(rows.select(key) for rows in arrivals).distinct())
 
 
 def active_since(episodes: DataFrame, start: str, end: str, last_run: datetime) -> DataFrame:

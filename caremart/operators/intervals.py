@@ -8,9 +8,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caremart.functions import named
 from caremart.operators.ordered import following, running_max, running_sum, scan_in_order
 from caremart.storage.scratch import materialize, materialize_measured
 
@@ -53,16 +54,14 @@ class Intervals:
     def occupancy(self) -> DataFrame:
         """One row per key and boundary `time`.
 
-        `entries` intervals start then, and `occupancy` are in progress from then `until` the next
-        boundary.
+        `entries` intervals start then, and `occupancy` are in progress from then until `next_time`.
         """
-        change = F.when(F.col("is_start"), 1).otherwise(-1)
         instants = (
             self._boundaries()
             .groupBy(*self.keys, "time")
-            .agg(F.sum(change).alias("change"), F.count_if("is_start").alias("entries"))
+            .agg(*named(change="sum(if(is_start, 1, -1))", entries="count_if(is_start)"))
         )
-        sweep = {"occupancy": running_sum("change"), "until": following("time")}
+        sweep = {"occupancy": running_sum("change"), "next_time": following("time")}
         return scan_in_order(materialize(instants), self.keys, ["time"], sweep).drop("change")
 
     def meeting_cells(self) -> DataFrame:
@@ -74,10 +73,10 @@ class Intervals:
         """
         spans, levels = self._spans(self._ranked_boundaries())
         columns = (*self.keys, *self.ids, *CELL)
-        covered = _covered_cells(spans, F.col("first") + 1, F.col("last"), levels)
-        started = _enclosing_cells(spans, F.col("first"), levels)
-        return covered.select(*columns, F.lit(True).alias("covers")).unionByName(
-            started.select(*columns, F.lit(False).alias("covers"))
+        covered = _covered_cells(spans, "first_rank + 1", "last_rank", levels)
+        started = _enclosing_cells(spans, "first_rank", levels)
+        return covered.selectExpr(*columns, "true AS covers").unionByName(
+            started.selectExpr(*columns, "false AS covers")
         )
 
     def latest_in_progress(self) -> DataFrame:
@@ -89,23 +88,20 @@ class Intervals:
         boundaries = materialize(self._ranked_boundaries())
         spans, levels = self._spans(boundaries)
         per_cell = materialize(
-            _covered_cells(spans, F.col("first"), F.col("last"), levels)
+            _covered_cells(spans, "first_rank", "last_rank", levels)
             .groupBy(*self.keys, *CELL)
-            .agg(F.count("*").alias("count"), F.max(F.struct(self.start, *self.ids)).alias("latest"))
+            .agg(*named(count="count(*)", latest=F.max(F.struct(self.start, *self.ids))))
         )
         return (
-            _enclosing_cells(boundaries.select(*self.keys, "time", "rank"), F.col("rank"), levels)
+            _enclosing_cells(boundaries.select(*self.keys, "time", "rank"), "rank", levels)
             .join(per_cell, [*self.keys, *CELL], "left")
             .groupBy(*self.keys, "time", "rank")
-            .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("count"), F.max("latest").alias("latest"))
+            .agg(*named(count="coalesce(sum(count), 0)", latest="max(latest)"))
         )
 
     def _boundaries(self) -> DataFrame:
-        def boundary(time: str, is_start: bool) -> Column:
-            return F.struct(F.col(time).alias("time"), F.lit(is_start).alias("is_start"))
-
-        both = F.array(boundary(self.start, True), boundary(self.end, False))
-        return self.rows.select(*self.keys, self.start, self.end, *self.ids, F.inline(both))
+        both = f"stack(2, {self.start}, true, {self.end}, false) AS (time, is_start)"
+        return self.rows.selectExpr(*self.keys, self.start, self.end, *self.ids, both)
 
     def _ranked_boundaries(self) -> DataFrame:
         """Boundaries numbered from 1 per key. Ends come first, so touching is no overlap."""
@@ -114,36 +110,33 @@ class Intervals:
         return scan_in_order(materialize(self._boundaries()), self.keys, order, ranks)
 
     def _spans(self, boundaries: DataFrame) -> tuple[DataFrame, int]:
-        """Each interval's `first` and `last` rank, and the tree levels that the longest needs."""
+        """Each interval's `first_rank` and `last_rank`, and the levels that the longest needs."""
         spans, found = materialize_measured(
             boundaries.groupBy(*self.keys, self.start, self.end, *self.ids).agg(
-                F.min("rank").alias("first"), F.max("rank").alias("last")
+                *named(first_rank="min(rank)", last_rank="max(rank)")
             ),
-            longest=F.max(F.col("last") - F.col("first")),
+            longest="max(last_rank - first_rank)",
         )
         return spans, (found["longest"] or 1).bit_length()
 
 
-def _covered_cells(rows: DataFrame, low: Column, high: Column, levels: int) -> DataFrame:
+def _covered_cells(rows: DataFrame, low: str, high: str, levels: int) -> DataFrame:
     """The fewest cells that tile the ranks from `low` up to `high`: at most two per level."""
-    first, beyond = -_cell_of(-low), _cell_of(high)
-    edges = F.array(F.when(first % 2 == 1, first), F.when(beyond % 2 == 1, beyond - 1))
+    first, beyond = f"(-shiftright(-({low}), level))", f"shiftright({high}, level)"
+    edges = f"if({first} % 2 = 1, {first}, NULL), if({beyond} % 2 = 1, {beyond} - 1, NULL)"
     return (
         _per_level(rows, levels)
-        .where(first < beyond)
-        .withColumn("cell", F.explode(edges))
-        .where(F.col("cell").isNotNull())
+        .where(f"{first} < {beyond}")
+        .selectExpr("*", f"stack(2, {edges}) AS cell")
+        .where("cell IS NOT NULL")
     )
 
 
-def _enclosing_cells(rows: DataFrame, rank: Column, levels: int) -> DataFrame:
+def _enclosing_cells(rows: DataFrame, rank: str, levels: int) -> DataFrame:
     """The cell that holds the rank on each level. Ranks start at 1, so none covers a cell 0."""
-    return _per_level(rows, levels).withColumn("cell", _cell_of(rank)).where("cell > 0")
+    cells = _per_level(rows, levels).selectExpr("*", f"shiftright({rank}, level) AS cell")
+    return cells.where("cell > 0")
 
 
 def _per_level(rows: DataFrame, levels: int) -> DataFrame:
-    return rows.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
-
-
-def _cell_of(rank: Column) -> Column:
-    return F.call_function("shiftright", rank, F.col("level"))
+    return rows.selectExpr("*", f"explode(sequence(0, {levels - 1})) AS level")

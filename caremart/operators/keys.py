@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caremart.operators.sizing import fits_one_task
+from caremart.operators.sizing import SINGLE_TASK_ROWS
 from caremart.storage.scratch import materialize
 
 # Spark's generated ids hold the partition number above this many bits of row number.
@@ -29,7 +30,7 @@ def consecutive_keys(
     those before it. A caller that knows `row_count` saves these passes when it is small.
     """
     position = F.monotonically_increasing_id()
-    if row_count is not None and fits_one_task(rows.sparkSession, row_count):
+    if row_count is not None and row_count <= SINGLE_TASK_ROWS.of(rows.sparkSession):
         in_order = rows.coalesce(1).sortWithinPartitions(*order_by)
         return in_order.withColumn(column, position + (after + 1))
 
@@ -40,7 +41,7 @@ def consecutive_keys(
     first_keys = accumulate(
         (sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=after + 1
     )
-    first_key = F.from_json(F.lit(str(list(first_keys))), "array<bigint>")[partition]
+    first_key = F.from_json(F.lit(json.dumps(list(first_keys))), "array<bigint>")[partition]
     return numbered.withColumn(column, first_key + F.col(column).bitwiseAND((1 << _ROW_BITS) - 1))
 
 
@@ -50,5 +51,5 @@ def fill_sparse_keys(rows: DataFrame, column: str, after: int) -> DataFrame:
     This must be the last step before a write. Each task then draws from its own range of keys
     and only one attempt of a task commits, so keys stay unique when executors are lost.
     """
-    fresh = F.monotonically_increasing_id() + (after + 1)
+    fresh = F.expr(f"monotonically_increasing_id() + {after + 1}")
     return rows.withColumn(column, F.coalesce(column, fresh))

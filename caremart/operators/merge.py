@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caremart.functions.text import folded
+from caremart.functions.text import folded_sql
 
-ACTION, INSERT, UPDATE = "action", "INSERT", "UPDATE"
+ACTION, INSERT, UPDATE, KEEP = "action", "INSERT", "UPDATE", "KEEP"
 START_OF_TIME, END_OF_TIME = date(1900, 1, 1), date(9999, 12, 31)
 
 # What a null counts as when two values are compared. For numbers it is -1.
@@ -29,48 +27,31 @@ _NULL_STAND_INS = {
 class MergeRule:
     """When and how a source row overwrites the target row with the same key.
 
+    Texts, keys included, compare ignoring case and trailing spaces.
+
     Attributes:
-        keys: The columns to match on. Text keys ignore case and trailing spaces.
+        keys: The columns to match on. They must be unique on either side.
         updated: The columns that an update takes from the source, even when null there.
         compared: Update only if one of these differs; if empty, without comparing.
-        rising: Update only if the source has a greater value in this column.
-        summed: Counters that add up on every match, whether or not the source row wins.
     """
 
     keys: Sequence[str]
     updated: Sequence[str]
     compared: Sequence[str] = ()
-    rising: str | None = None
-    summed: Sequence[str] = ()
 
 
-def merge_changes(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
-    """The rows that merging `source` into `target` inserts or updates.
+def merge(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
+    """All rows of `target` once `source` is merged into it. None is ever deleted.
 
-    Each has the target's columns as they will be stored, its `action`, and the struct `old`
-    with the row it replaces. Columns that the source lacks are null in an insert.
+    Each row also has its `action` and, as `old_<name>`, the values that it had before. Columns
+    that the source lacks are null in an insert.
     """
-    types = dict(target.dtypes)
-    is_new = F.col("old").isNull()
-    wins = _any_differs(rule.compared, types) if rule.compared else F.lit(True)
-    if rule.rising:
-        wins &= _old(rule.rising).isNull() | (_new(rule.rising) > _old(rule.rising))
-
-    def merged(name: str) -> Column:
-        if name not in source.columns:
-            return _old(name)
-        if name in rule.summed:
-            return _new(name) + F.coalesce(_old(name), F.lit(0))
-        from_source = F.col("_wins") if name in rule.updated else is_new
-        return F.when(from_source, _new(name)).otherwise(_old(name))
-
-    pairs = _pair_up(target, source, rule.keys).withColumn("_wins", is_new | wins)
-    changed = pairs if rule.summed else pairs.where("_wins")
-    return changed.select(
-        *(merged(name).alias(name) for name in types),
-        F.when(is_new, INSERT).otherwise(UPDATE).alias(ACTION),
-        "old",
-    )
+    return _merged(target, source, rule, "full")
+
+
+def merge_changes(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
+    """Only the rows that `merge` inserts or updates."""
+    return _merged(target, source, rule, "left").where(f"{ACTION} != '{KEEP}'")
 
 
 def missing_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -91,61 +72,58 @@ def version_changes(
     rule = MergeRule(keys, updated=tracked, compared=tracked)
     changes = merge_changes(target.where("is_current"), source.select(*keys, *tracked), rule)
     types = dict(target.dtypes)
-
-    def row(action: str, values: dict[str, Column]) -> Column:
-        fields = (values.get(name, F.lit(None)).cast(types[name]).alias(name) for name in types)
-        return F.struct(*fields, F.lit(action).alias(ACTION))
-
-    opened = row(
-        INSERT,
-        {name: F.col(name) for name in (*keys, *tracked)}
-        | {"valid_from": F.lit(day), "valid_to": F.lit(END_OF_TIME), "is_current": F.lit(True)},
-    )
-    closed = row(
-        UPDATE,
-        {name: _old(name) for name in types} | {"valid_to": F.lit(day), "is_current": F.lit(False)},
-    )
-    corrected = row(UPDATE, {name: F.col(name) for name in types})
-    return changes.select(
-        F.inline(
-            F.when(F.col(ACTION) == INSERT, F.array(opened))
-            .when(F.col("valid_from") >= F.lit(day), F.array(corrected))
-            .otherwise(F.array(closed, opened))
-        )
+    today, forever = f"DATE '{day}'", f"DATE '{END_OF_TIME}'"
+
+    def row(action: str, values: Mapping[str, str], **validity: str) -> str:
+        values = {**values, **validity}
+        fields = (f"CAST({values.get(name, 'NULL')} AS {types[name]}) AS {name}" for name in types)
+        return f"struct({', '.join(fields)}, '{action}' AS {ACTION})"
+
+    snapshot = {name: name for name in (*keys, *tracked)}
+    before = {name: f"old_{name}" for name in types}
+    opened = row(INSERT, snapshot, valid_from=today, valid_to=forever, is_current="true")
+    closed = row(UPDATE, before, valid_to=today, is_current="false")
+    corrected = row(UPDATE, before | snapshot)
+    return changes.selectExpr(
+        f"""inline(CASE
+            WHEN {ACTION} = '{INSERT}' THEN array({opened})
+            WHEN valid_from >= {today} THEN array({corrected})
+            ELSE array({closed}, {opened})
+        END)"""
     )
 
 
-def apply_changes(
-    target: DataFrame, updates: DataFrame, inserts: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """The target with updated rows replaced and inserted rows added."""
-    kept = target.join(updates, list(keys), "left_anti").select(*target.columns)
-    return kept.unionByName(updates).unionByName(inserts)
-
-
-def _pair_up(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each source row as the struct `new`, beside its target row `old` or null."""
-    types = dict(target.dtypes)
-    match_keys = [(folded(key) if types[key] == "string" else F.col(key)).alias(key) for key in keys]
-    new = source.select(*match_keys, F.struct("*").alias("new"))
-    old = target.select(*match_keys, F.struct("*").alias("old"))
-    return new.join(old, list(keys), "left").select("new", "old")
-
-
-def _any_differs(columns: Sequence[str], types: dict[str, str]) -> Column:
-    def comparable(value: Column, kind: str) -> Column:
-        value = F.coalesce(value, F.lit(_NULL_STAND_INS.get(kind, -1)).cast(kind))
-        return folded(value) if kind == "string" else value
-
-    return reduce(
-        or_,
-        (comparable(_old(name), types[name]) != comparable(_new(name), types[name]) for name in columns),
+def _merged(target: DataFrame, source: DataFrame, rule: MergeRule, how: str) -> DataFrame:
+    types, supplied = dict(target.dtypes), set(source.columns)
+
+    def is_equal(name: str, template: str = "{}") -> str:
+        template = folded_sql(template) if types[name] == "string" else template
+        return " = ".join(template.format(f"{side}.{name}") for side in ("old", "new"))
+
+    def is_unchanged(name: str) -> str:
+        stand_in = f"CAST('{_NULL_STAND_INS.get(types[name], -1)}' AS {types[name]})"
+        return is_equal(name, f"coalesce({{}}, {stand_in})")
+
+    def value(name: str) -> str:
+        if name not in supplied:
+            return f"old.{name}"
+        takes_new = f"_action != '{KEEP}'" if name in rule.updated else f"_action = '{INSERT}'"
+        return f"if({takes_new}, new.{name}, old.{name})"
+
+    action = f"""CASE
+        WHEN _is_old IS NULL THEN '{INSERT}'
+        WHEN _is_new IS NULL THEN '{KEEP}'
+        WHEN {" AND ".join(map(is_unchanged, rule.compared)) or "false"} THEN '{KEEP}'
+        ELSE '{UPDATE}'
+    END"""
+    new = source.selectExpr("*", "true AS _is_new").alias("new")
+    old = target.selectExpr("*", "true AS _is_old").alias("old")
+    return (
+        new.join(old, F.expr(" AND ".join(map(is_equal, rule.keys))), how)
+        .withColumn("_action", F.expr(action))
+        .selectExpr(
+            *(f"{value(name)} AS {name}" for name in types),
+            f"_action AS {ACTION}",
+            *(f"old.{name} AS old_{name}" for name in types),
+        )
     )
-
-
-def _old(name: str) -> Column:
-    return F.col(f"old.{name}")
-
-
-def _new(name: str) -> Column:
-    return F.col(f"new.{name}")

@@ -14,13 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from caremart.functions import ColumnOrName, as_column
-from caremart.operators.sizing import fits_one_task
+from caremart.functions import Expression, as_column
+from caremart.operators.sizing import SINGLE_TASK_ROWS, shuffle_partitions
 from caremart.storage.scratch import materialize, materialize_measured
 
 _CUTS_PER_PARTITION = 16
 _MAX_CUTS = 65_536
-# A group with fewer cuts is small beside an average shuffle partition and stays whole.
+# A group with fewer cuts is small enough to stay whole.
 _MIN_CUTS_TO_SPLIT = 4
 
 _GROUP, _CUTS, _IS_CUT, _CHUNK = "_group", "_cuts", "_is_cut", "_chunk"
@@ -43,8 +43,9 @@ class OrderedColumn:
     finish: Callable[[Column, Column], Column]
 
 
-def running_sum(value: ColumnOrName) -> OrderedColumn:
+def running_sum(value: Expression) -> OrderedColumn:
     """The sum of a non-null value through the current row."""
+    value = as_column(value)
     return OrderedColumn(
         local=lambda rows: F.sum(value).over(_through(rows, 0)),
         summary=lambda _: F.sum(value),
@@ -53,8 +54,9 @@ def running_sum(value: ColumnOrName) -> OrderedColumn:
     )
 
 
-def running_max(value: ColumnOrName, include_current: bool = True) -> OrderedColumn:
+def running_max(value: Expression, include_current: bool = True) -> OrderedColumn:
     """The greatest non-null value so far."""
+    value = as_column(value)
     return OrderedColumn(
         local=lambda rows: F.max(value).over(_through(rows, 0 if include_current else -1)),
         summary=lambda _: F.max(value),
@@ -63,12 +65,12 @@ def running_max(value: ColumnOrName, include_current: bool = True) -> OrderedCol
     )
 
 
-def previous(value: ColumnOrName) -> OrderedColumn:
+def previous(value: Expression) -> OrderedColumn:
     """The value on the row before; null on a group's first row."""
     return _neighbour(value, F.lag, F.max_by)
 
 
-def following(value: ColumnOrName) -> OrderedColumn:
+def following(value: Expression) -> OrderedColumn:
     """The value on the row after; null on a group's last row."""
     return _neighbour(value, F.lead, F.min_by)
 
@@ -109,19 +111,19 @@ def _cut_points(
     are therefore of similar size however the ordering values are distributed.
     """
     spark = rows.sparkSession
-    row_count = rows.count()
-    if fits_one_task(spark, row_count):
+    row_count, task_rows = rows.count(), SINGLE_TASK_ROWS.of(spark)
+    if row_count <= task_rows:
         return None
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows_per_cut = row_count // min(partitions * _CUTS_PER_PARTITION, _MAX_CUTS) + 1
+    most_cuts = min(shuffle_partitions(spark) * _CUTS_PER_PARTITION, _MAX_CUTS)
+    rows_per_cut = max(row_count // most_cuts, task_rows // _MIN_CUTS_TO_SPLIT) + 1
     cuts, found = materialize_measured(
         rows.where(F.xxhash64(*keys, *order_by) % rows_per_cut == 0)
         .groupBy(F.struct(*keys).alias(_GROUP))
         .agg(F.sort_array(F.collect_set(F.struct(*order_by))).alias(_CUTS))
         .where(F.size(_CUTS) >= _MIN_CUTS_TO_SPLIT),
-        most=F.max(F.size(_CUTS)),
+        most=f"max(size({_CUTS}))",
     )
-    return (cuts, found["most"]) if found["rows"] else None
+    return (cuts, found["most"]) if found["row_count"] else None
 
 
 def _with_chunks(
@@ -163,7 +165,7 @@ def _scan_chunks(
     )
 
 
-def _neighbour(value: ColumnOrName, shift: Callable, edge: Callable) -> OrderedColumn:
+def _neighbour(value: Expression, shift: Callable, edge: Callable) -> OrderedColumn:
     # The struct tells a neighbour whose value is null from no neighbour at all.
     boxed = F.struct(as_column(value).alias("value"))
     return OrderedColumn(

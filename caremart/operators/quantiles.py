@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from caremart.functions import named
 from caremart.operators.ordered import running_max, running_sum, scan_in_order
 from caremart.storage.scratch import materialize
 
@@ -18,17 +18,16 @@ def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataF
     any value.
     """
     counts = materialize(
-        rows.where(F.col(value).isNotNull())
+        rows.where(f"{value} IS NOT NULL")
         .groupingSets([[*keys, value], list(keys)], *keys, value)
-        .agg(F.count("*").alias("rows_at"))
+        .agg(*named(rows_at="count(*)"))
     )
     # A group's total has a null value, so it sorts first and is carried along without a join.
-    is_total = F.col(value).isNull()
     ranks = {
-        "rows_through": running_sum(F.when(is_total, 0).otherwise(F.col("rows_at"))),
+        "rows_through": running_sum(f"if({value} IS NULL, 0, rows_at)"),
         "rows_in_group": running_max("rows_at"),
     }
-    return scan_in_order(counts, keys, [value], ranks).where(~is_total)
+    return scan_in_order(counts, keys, [value], ranks).where(f"{value} IS NOT NULL")
 
 
 def exact_quantiles(
@@ -36,17 +35,14 @@ def exact_quantiles(
 ) -> DataFrame:
     """The named quantiles per group, interpolated at position p * (n - 1) of the sorted values."""
 
-    def position(p: float, size: Column) -> Column:
-        return (size - 1) * p
+    def value_at(index: str) -> str:
+        return f"min(if(rows_through > {index}, double({value}), NULL))"
 
-    def value_at(index: Column) -> Column:
-        return F.min(F.when(F.col("rows_through") > index, F.col(value).cast("double")))
-
-    def quantile(p: float) -> Column:
-        on_row = position(p, F.col("rows_in_group"))
-        lower, upper = value_at(F.floor(on_row)), value_at(F.ceil(on_row))
-        fraction = position(p, F.max("rows_in_group")) % 1
-        return F.when(lower == upper, lower).otherwise(lower * (1 - fraction) + upper * fraction)
+    def quantile(p: float) -> str:
+        position = f"(rows_in_group - 1) * {p}D"
+        lower, upper = value_at(f"floor({position})"), value_at(f"ceil({position})")
+        part = f"(max({position}) % 1)"
+        return f"if({lower} = {upper}, {lower}, {lower} * (1 - {part}) + {upper} * {part})"
 
     ranked = cumulative_counts(rows, keys, value)
-    return ranked.groupBy(*keys).agg(*(quantile(p).alias(name) for name, p in quantiles.items()))
+    return ranked.groupBy(*keys).agg(*named(**{name: quantile(p) for name, p in quantiles.items()}))

@@ -5,15 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremart.functions import ColumnOrName, aliased
-from caremart.functions.times import literal
+from caremart.functions import Expression, named
 from caremart.storage.scratch import materialize_measured
 
-UNKNOWN_KEY = -1
-
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """Stack frames by column name, keeping duplicates."""
@@ -21,41 +18,31 @@ def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFr
 
 
 def latest_rows(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], **measures: Column
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **measures: Expression
 ) -> DataFrame:
     """Each key's last row in the given order (nulls first), plus aggregates over all its rows.
 
     This is an aggregation, not a window: every task reduces its own rows to one per key before
     the shuffle, so a key with very many rows costs no more than any other.
     """
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    latest = rows.groupBy(*keys).agg(
-        F.max_by(values, F.struct(*order_by)).alias("_latest"), *aliased(measures)
+    values = [name for name in rows.columns if name not in (*keys, *measures)]
+    latest = f"max_by(struct({', '.join(values)}), struct({', '.join(order_by)}))"
+    columns = dict.fromkeys([*rows.columns, *measures])
+    return (
+        rows.groupBy(*keys)
+        .agg(*named(_latest=latest, **measures))
+        .selectExpr(*(f"_latest.{name}" if name in values else name for name in columns))
     )
-    return latest.select(*keys, "_latest.*", *measures).select(*rows.columns, *measures)
-
-
-def having_match(rows: DataFrame, column: str, other: DataFrame) -> DataFrame:
-    """The rows whose value of `column` occurs in `other`, with their columns in order."""
-    return rows.join(other.select(column), column, "left_semi").select(*rows.columns)
-
-
-def lookup_or_unknown(rows: DataFrame, column: str, key_map: DataFrame, name: str) -> DataFrame:
-    """Add the surrogate key of `column` as `name`; misses and nulls get the unknown member.
-
-    `key_map` has two columns: the business key, then the surrogate key. One map can serve
-    several roles through repeated calls.
-    """
-    return rows.join(key_map.toDF(column, name), column, "left").fillna({name: UNKNOWN_KEY})
 
 
-def as_share_of_total(rows: DataFrame, column: str) -> DataFrame:
-    """Divide a column by its grand total, computing the rows only once."""
-    rows, found = materialize_measured(rows, total=F.sum(column))
-    return rows.withColumn(column, F.col(column) / F.lit(found["total"]).cast("double"))
+def with_share_of_total(rows: DataFrame, name: str, column: str) -> DataFrame:
+    """Add each row's part of a column's grand total, computing the rows only once."""
+    rows, found = materialize_measured(rows, total=f"double(sum({column}))")
+    return rows.withColumn(name, F.col(column) / F.lit(found["total"]))
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> DataFrame:
+def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]]) -> DataFrame:
     """A frame of a few constant rows, built without starting Python workers."""
-    structs = (F.struct(*(literal(value).alias(name) for name, value in row.items())) for row in rows)
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+    names = list(rows[0])
+    values = (F.lit(row[name]) for row in rows for name in names)
+    return spark.range(1, numPartitions=1).select(F.stack(F.lit(len(rows)), *values)).toDF(*names)

@@ -1,15 +1,34 @@
-"""The size up to which an operator lets a single task sort its whole input."""
+"""The sizes at which work changes its method. Each is a Spark setting; none affects a result."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import SparkSession
 
-SINGLE_TASK_ROWS_SETTING = "spark.caremart.singleTaskRows"
-_DEFAULT_SINGLE_TASK_ROWS = 200_000
+
+@dataclass(frozen=True)
+class Limit:
+    """A numeric session setting and its default."""
+
+    setting: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.setting, str(self.default)))
+
+
+# Up to this many rows may meet in one task. Larger groups are split.
+SINGLE_TASK_ROWS = Limit("spark.caremart.singleTaskRows", 200_000)
+
+# A lookup table of up to this many rows is broadcast. Larger ones are joined by a salted shuffle.
+BROADCAST_ROWS = Limit("spark.caremart.broadcastRows", 2_000_000)
+
+# From this source size on, dated tables get one folder per month.
+MONTHLY_FROM_BYTES = Limit("spark.caremart.monthlyFromBytes", 8 << 30)
 
 
-def fits_one_task(spark: SparkSession, row_count: int) -> bool:
-    """Whether so few rows are cheaper to sort in one task than to split up."""
-    return row_count <= int(
-        spark.conf.get(SINGLE_TASK_ROWS_SETTING, str(_DEFAULT_SINGLE_TASK_ROWS))
-    )
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,12 +7,13 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caremart.functions import Expression, named
 from caremart.functions.times import period_number, plus_seconds
 from caremart.operators.ordered import running_max, scan_in_order
 from caremart.storage.scratch import materialize, materialize_measured
 
 # An aggregate that can be applied again to its own results, and the value to apply it to.
-type Measure = tuple[Callable[[Column], Column], Column]
+type Measure = tuple[Callable[[str], Column], Expression]
 
 _LOOKBACKS_PER_PERIOD = 16
 # Up to this many windows of a key and period are each joined to the period's events.
@@ -28,44 +29,42 @@ def asof_join(
 ) -> DataFrame:
     """Add to each left row its key's last right row at or before its time; nulls if none.
 
-    Each order names a time column and a unique id that breaks ties. Null times never match. Both
-    sides are sorted into one sequence per key, along which the last right row is carried.
+    Each order names a time column and a unique id that breaks ties; only the keys may have the
+    same name on both sides. Null times never match. Both sides are sorted into one sequence per
+    key, along which the last right row is carried.
     """
-    others = [name for name in right.columns if name not in (*keys, *right_order)]
-
-    def placed(rows: DataFrame, order: tuple[str, str], side: str, values: Sequence[str]) -> DataFrame:
-        return rows.select(
-            *keys,
-            F.col(order[0]).alias("_time"),
-            F.lit(side == "_left").alias("_is_left"),
-            F.col(order[1]).alias("_tie"),
-            F.struct(*values).alias(side),
-        )
-
-    timed = right.where(F.col(right_order[0]).isNotNull())
-    both = placed(left, left_order, "_left", left.columns).unionByName(
-        placed(timed, right_order, "_right", [*right_order, *others]), allowMissingColumns=True
-    )
+    left_places = dict(zip(left_order, ("_time", "_tie"), strict=True))
+    right_places = dict(zip(right_order, ("_time", "_tie"), strict=True))
+    probes = left.withColumnsRenamed(left_places).withColumn("_is_left", F.lit(True))
+    steps = right.withColumnsRenamed(right_places).withColumn("_is_left", F.lit(False))
+    both = probes.unionByName(steps.where("_time IS NOT NULL"), allowMissingColumns=True)
+
+    fields = [f"{place} AS {name}" for name, place in right_places.items()]
+    fields += [name for name in right.columns if name not in (*keys, *right_order)]
+    last_step = running_max(f"if(_is_left, NULL, struct({', '.join(fields)}))")
     order = ["_time", "_is_left", "_tie"]
-    matched = scan_in_order(materialize(both), keys, order, {"_match": running_max("_right")})
-    return matched.where("_is_left").select("_left.*", "_match.*")
+    matched = scan_in_order(materialize(both), keys, order, {"_match": last_step})
+    own_columns = (f"{left_places.get(name, name)} AS {name}" for name in left.columns)
+    return matched.where("_is_left").selectExpr(*own_columns, "_match.*")
 
 
 def previous_within(
     rows: DataFrame, keys: Sequence[str], time: str, seconds: int, columns: Sequence[str]
 ) -> DataFrame:
-    """The rows whose predecessor is at most `seconds` older, with its columns in `previous`.
+    """The rows whose predecessor is at most `seconds` older.
 
-    Times must be unique within a key. Each key's history is cut into periods that are searched
-    apart; the rows at the end of a period are lent to the next, so no predecessor is missed.
+    The predecessor's time and the given columns are added as `previous_<name>`. Times must be
+    unique within a key. Each key's history is cut into periods that are searched apart; the rows
+    at the end of a period are lent to the next, so no predecessor is missed.
     """
     period = seconds * _LOOKBACKS_PER_PERIOD
-    own, reached = period_number(time, period), period_number(plus_seconds(time, seconds), period)
+    own, reached = period_number(time, period), period_number(time, period, shift=seconds)
     in_order = Window.partitionBy(*keys, "_period").orderBy(time)
     return (
         rows.select("*", F.posexplode(F.sequence(own, reached)).alias("_lent", "_period"))
-        .withColumn("previous", F.lag(F.struct(time, *columns)).over(in_order))
-        .where((F.col("_lent") == 0) & (plus_seconds(f"previous.{time}", seconds) >= F.col(time)))
+        .withColumns({f"previous_{name}": F.lag(name).over(in_order) for name in (time, *columns)})
+        .where("_lent = 0")
+        .where(plus_seconds(f"previous_{time}", seconds) >= F.col(time))
         .drop("_lent", "_period")
     )
 
@@ -88,27 +87,22 @@ def window_summaries(
     many, each reads its part from running totals instead, so events are never multiplied.
     """
     period = [key, "_period"]
-    parts = windows.withColumn("_is_head", F.explode(F.lit([False, True]))).select(
-        key,
-        "window_id",
-        "_is_head",
-        F.when(F.col("_is_head"), plus_seconds("time", seconds)).otherwise(F.col("time")).alias("_edge"),
+    edge = F.when(F.col("_is_head"), plus_seconds("time", seconds)).otherwise(F.col("time"))
+    parts = (
+        windows.selectExpr("*", "explode(array(false, true)) AS _is_head")
+        .select(key, "window_id", "_is_head", edge.alias("_edge"))
+        .withColumn("_period", period_number("_edge", seconds))
     )
-    parts = parts.withColumn("_period", period_number("_edge", seconds))
-    events = events.where(F.col("time").isNotNull()).select(
-        key,
-        period_number("time", seconds).alias("_period"),
-        *groups,
-        "time",
-        *(value.alias(name) for name, (_, value) in measures.items()),
+    values = {name: value for name, (_, value) in measures.items()}
+    events = events.where("time IS NOT NULL").select(
+        key, *groups, "time", *named(_period=period_number("time", seconds), **values)
     )
     crowded, found = materialize_measured(
-        parts.groupBy(*period).count().where(F.col("count") > _MAX_JOINED_WINDOWS)
+        parts.groupBy(*period).count().where(f"count > {_MAX_JOINED_WINDOWS}")
     )
-    is_inside = (F.col("time") < F.col("_edge")) == F.col("_is_head")
-    sparse_parts = parts.join(crowded, period, "left_anti") if found["rows"] else parts
-    pieces = events.join(sparse_parts, period).where(is_inside)
-    if found["rows"]:
+    sparse_parts = parts.join(crowded, period, "left_anti") if found["row_count"] else parts
+    pieces = events.join(sparse_parts, period).where("(time < _edge) = _is_head")
+    if found["row_count"]:
         crowded_events = events.join(crowded, period, "left_semi")
         totals = _part_totals(parts, crowded_events, period, groups, measures)
         pieces = pieces.unionByName(totals, allowMissingColumns=True)
@@ -125,26 +119,26 @@ def _part_totals(
     """The measures of each head and tail, read off totals that run through its period."""
     series = [*period, *groups]
     instants = materialize(events.groupBy(*series, "time").agg(*_applied(measures)))
-    extents = instants.groupBy(*series).agg(F.min("time").alias("_first"), F.max("time").alias("_last"))
-    edge, is_head = F.col("_edge"), F.col("_is_head")
+    extents = instants.groupBy(*series).agg(*named(_first="min(time)", _last="max(time)"))
     probes = (
         parts.join(extents, list(period))
-        .where(F.when(is_head, F.col("_first") < edge).otherwise(F.col("_last") >= edge))
-        .select(*series, "window_id", "_is_head", edge.alias("time"))
+        .where("if(_is_head, _first < _edge, _last >= _edge)")
+        .selectExpr(*series, "window_id", "_is_head", "_edge AS time")
     )
     # Forwards, a probe precedes the events of its own instant; backwards, it follows them.
-    same_series = Window.partitionBy(*series)
-    forwards = same_series.orderBy("time", F.asc_nulls_last("window_id"))
-    backwards = same_series.orderBy(F.desc("time"), F.asc_nulls_first("window_id"))
-    totals = {
-        name: F.when(is_head, total(F.col(name)).over(forwards)).otherwise(
-            total(F.col(name)).over(backwards)
-        )
-        for name, (total, _) in measures.items()
-    }
-    swept = instants.unionByName(probes, allowMissingColumns=True).withColumns(totals)
-    return swept.where(F.col("window_id").isNotNull())
+    so_far = Window.partitionBy(*series).rowsBetween(Window.unboundedPreceding, 0)
+    forwards = so_far.orderBy("time", F.asc_nulls_last("window_id"))
+    backwards = so_far.orderBy(F.desc("time"), F.asc_nulls_first("window_id"))
+
+    def running(total: Column) -> Column:
+        return F.when(F.col("_is_head"), total.over(forwards)).otherwise(total.over(backwards))
+
+    return (
+        instants.unionByName(probes, allowMissingColumns=True)
+        .withColumns({name: running(total(name)) for name, (total, _) in measures.items()})
+        .where("window_id IS NOT NULL")
+    )
 
 
 def _applied(measures: Mapping[str, Measure]) -> list[Column]:
-    return [total(F.col(name)).alias(name) for name, (total, _) in measures.items()]
+    return [total(name).alias(name) for name, (total, _) in measures.items()]

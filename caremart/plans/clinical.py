@@ -8,17 +8,24 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caremart.domain.fluids import daily_fluids, day_of_stay, multiplied_daily_fluids
+from caremart.domain.fluids import icu_days
 from caremart.domain.labs import lab_measures
-from caremart.domain.treatments import journeys
-from caremart.functions.times import DayRange, date_key, day_of_key
-from caremart.operators.incremental import active_since, lookback_days
+from caremart.domain.treatments import journeys, milestones
+from caremart.functions.times import DayRange, day_of_key
+from caremart.operators.incremental import active_since, lookback_days, unseen_rows
 from caremart.operators.merge import MergeRule
-from caremart.plans.dimensions import DIM_LAB_ITEMS, known_members, patient_keys
+from caremart.plans.dimensions import DIM_LAB_ITEMS, DIM_PATIENT, known_members, patient_keys
+from caremart.plans.staging import STAGED
 from caremart.settings import CLASSIC, Settings
-from caremart.storage.warehouse import Table, Warehouse
+from caremart.storage.backlog import Backlog
+from caremart.storage.table import Table
+from caremart.storage.warehouse import Load, Warehouse
 from caremart.storage.writes import replace_days, take_new_ids, upsert
 
+# Supplies a source table by its name. It is called within a load, so an input that cannot be
+# opened is recorded as a failure like any other.
+type Reader = Callable[[str], DataFrame]
+
 # The source ids are kept beside the keys: they trace a result back, and they spare queries on
 # this largest table a shuffle against the patient dimension.
 FACT_LAB_EVENT = Table(
@@ -90,6 +97,16 @@ FACT_ICU_JOURNEY = Table(
 
 CLINICAL_MART = (FACT_LAB_EVENT, FACT_DAILY_ICU, FACT_ICU_JOURNEY)
 
+_STAGED_RESULTS = STAGED["lab_events"]
+
+# The staged results whose patient or test was unknown when they came.
+UNMATCHED_LAB_RESULTS = Table("unmatched_lab_results", _STAGED_RESULTS.columns)
+
+_FLUID_MEASURES = FACT_DAILY_ICU.columns_except("snapshot_sk", *FACT_DAILY_ICU.key, "loaded_on")
+_ICU_DAY_RULE = MergeRule(
+    FACT_DAILY_ICU.key, updated=[*_FLUID_MEASURES, "loaded_on"], compared=_FLUID_MEASURES
+)
+
 _JOURNEY_RULE = MergeRule(
     FACT_ICU_JOURNEY.key,
     updated=FACT_ICU_JOURNEY.columns_except(
@@ -98,20 +115,6 @@ _JOURNEY_RULE = MergeRule(
 )
 
 
-def lab_fact_rows(warehouse: Warehouse, results: DataFrame, settings: Settings) -> DataFrame:
-    """The fact rows of the results of known patients and tests that fall in the calendar.
-
-    The classic rules give a row for every version of the test, the corrected ones only for the
-    current version.
-    """
-    tests = known_members(warehouse, DIM_LAB_ITEMS, "item_id", "is_current")
-    return (
-        lab_measures(results.where(settings.calendar.holds("chart_time")))
-        .join(patient_keys(warehouse), "patient_id")
-        .join(tests.where("is_current") if settings.corrected else tests, "item_id")
-    )
-
-
 def append_lab_results(
     warehouse: Warehouse, results: DataFrame, settings: Settings = CLASSIC
 ) -> None:
@@ -122,35 +125,34 @@ def append_lab_results(
     """
     with warehouse.load(FACT_LAB_EVENT, "INSERT") as load:
         if settings.corrected:
-            results = results.join(load.read(), "row_id", "left_anti")
+            results = unseen_rows(results, load.read(), "row_id")
         else:
             results = take_new_ids(load, results, "row_id", settings.id_floor)
-        load.append(lab_fact_rows(warehouse, results, settings))
+        _append_lab_facts(load, _with_lab_keys(warehouse, results, settings))
 
 
-def icu_day_rows(
-    warehouse: Warehouse,
-    events: DataFrame,
-    items: DataFrame,
-    stays: DataFrame,
-    run_time: datetime,
-    settings: Settings,
-) -> DataFrame:
-    """The snapshot rows of the calendar's days with fluid events of a known patient and stay."""
-    summarise = daily_fluids if settings.corrected else multiplied_daily_fluids
-    events = events.where(settings.calendar.holds("event_time"))
-    return (
-        summarise(events, items, ["subject_id", "icu_stay_id"])
-        .join(patient_keys(warehouse).withColumnRenamed("patient_id", "subject_id"), "subject_id")
-        .join(stays.select("icu_stay_id", "in_time", "out_time"), "icu_stay_id")
-        .withColumns(
-            {
-                "date_sk": date_key("event_date"),
-                "los_icu_day": day_of_stay(),
-                "loaded_on": F.lit(run_time.date()),
-            }
+def append_staged_lab_results(warehouse: Warehouse, settings: Settings = CLASSIC) -> None:
+    """Do what `append_lab_results` does for all staged results, without reading the old ones.
+
+    Under the corrected rules, results that fail a lookup are set aside. They are loaded by the
+    run that first knows both their patient and their test, so the fact is never searched either.
+    """
+    inputs = (_STAGED_RESULTS, DIM_PATIENT, DIM_LAB_ITEMS)
+    backlog = Backlog(warehouse, FACT_LAB_EVENT, *inputs, rules=settings.fact_rules)
+    if settings.corrected:
+        _set_aside_unmatched(warehouse, settings)
+    if backlog.is_everything or not settings.corrected:
+        append_lab_results(backlog.warehouse, backlog.added(_STAGED_RESULTS), settings)
+        return
+
+    last_run, last_patient, last_test = map(backlog.seen, inputs)
+    with backlog.warehouse.load(FACT_LAB_EVENT, "INSERT") as load:
+        waiting = warehouse.read(UNMATCHED_LAB_RESULTS).where(f"run_no <= {last_run}")
+        now_matched = _with_lab_keys(warehouse, waiting, settings).where(
+            f"patient_sk > {last_patient} OR first_test_sk > {last_test}"
         )
-    )
+        arrived = _with_lab_keys(warehouse, backlog.added(_STAGED_RESULTS), settings)
+        _append_lab_facts(load, arrived.unionByName(now_matched))
 
 
 def due_snapshot_days(
@@ -166,50 +168,83 @@ def due_snapshot_days(
 
 
 def snapshot_icu_days(
-    warehouse: Warehouse,
-    read: Callable[[str], DataFrame],
-    run_time: datetime,
-    settings: Settings = CLASSIC,
+    warehouse: Warehouse, read: Reader, run_time: datetime, settings: Settings = CLASSIC
 ) -> None:
-    """Replace the due days of the fluid snapshot.
-
-    `read` supplies `icu_events`, `d_items` and `icu_stays`. It is called within the load, so an
-    input that cannot be opened is recorded as a failure like any other.
-    """
+    """Replace the due days of the fluid snapshot; the last that has a row becomes the mark."""
     with warehouse.load(FACT_DAILY_ICU, "REPLACE") as load:
         days = due_snapshot_days(warehouse, run_time, settings)
-        events, items, stays = map(read, ("icu_events", "d_items", "icu_stays"))
-        due_events = events.where(days.holds("event_time"))
-        rows = icu_day_rows(warehouse, due_events, items, stays, run_time, settings)
+        rows = _icu_day_rows(warehouse, read, days, run_time, settings)
         if last_day := replace_days(load, rows, days):
             load.mark = day_of_key(last_day).isoformat()
 
 
-def upsert_journeys(
-    load: Load,
-    stays: DataFrame,
-    admissions: DataFrame,
-    events: DataFrame,
-    items: DataFrame,
-    settings: Settings,
+def revise_icu_days(
+    warehouse: Warehouse, read: Reader, run_time: datetime, settings: Settings = CLASSIC
 ) -> None:
-    """Add or redo the given stays. An update leaves the patient and the entry alone."""
-    rows = journeys(stays, admissions, events, items, settings.calendar)
-    upsert(load, rows.join(patient_keys(load.warehouse), "patient_id"), _JOURNEY_RULE)
+    """Upsert all days of the stays that `read` supplies. It must supply all their events."""
+    with warehouse.load(FACT_DAILY_ICU, "MERGE") as load:
+        rows = _icu_day_rows(warehouse, read, settings.calendar, run_time, settings)
+        upsert(load, rows, _ICU_DAY_RULE)
 
 
 def merge_icu_journeys(
-    warehouse: Warehouse,
-    stays: DataFrame,
-    admissions: DataFrame,
-    events: DataFrame,
-    items: DataFrame,
-    run_time: datetime,
-    settings: Settings = CLASSIC,
+    warehouse: Warehouse, read: Reader, run_time: datetime, settings: Settings = CLASSIC
 ) -> None:
-    """Add or redo the stays that began or ended since the last run."""
+    """Add or redo the stays that began or ended since the last run, whose time is the mark."""
     with warehouse.load(FACT_ICU_JOURNEY, "MERGE") as load:
+        stays = read("icu_stays")
         if load.mark:
             stays = active_since(stays, "in_time", "out_time", datetime.fromisoformat(load.mark))
-        upsert_journeys(load, stays, admissions, events, items, settings)
+        _upsert_journeys(load, stays, read, settings)
         load.mark = run_time.isoformat()
+
+
+def revise_icu_journeys(warehouse: Warehouse, read: Reader, settings: Settings = CLASSIC) -> None:
+    """Add or redo all stays that `read` supplies. It must supply all their events."""
+    with warehouse.load(FACT_ICU_JOURNEY, "MERGE") as load:
+        _upsert_journeys(load, read("icu_stays"), read, settings)
+
+
+def _with_lab_keys(
+    warehouse: Warehouse, results: DataFrame, settings: Settings, how: str = "inner"
+) -> DataFrame:
+    """The calendar's results with the keys of their patient and their test.
+
+    The classic rules give a row for every version of the test, the corrected ones only for the
+    current version.
+    """
+    first_version = "min(lab_test_sk) OVER (PARTITION BY item_id) AS first_test_sk"
+    tests = known_members(warehouse, DIM_LAB_ITEMS, "item_id", "is_current", first_version)
+    results = results.where(settings.calendar.holds("chart_time"))
+    versions = tests.join(results, "item_id", how=how)
+    if settings.corrected:
+        versions = versions.where("is_current IS NOT FALSE")
+    return patient_keys(warehouse).join(versions, "patient_id", how=how, origin=results)
+
+
+def _append_lab_facts(load: Load, keyed_results: DataFrame) -> None:
+    last_id = load.append(lab_measures(keyed_results), last_id="max(row_id)")["last_id"]
+    load.mark = max((mark for mark in (load.mark, last_id) if mark is not None), default=None)
+
+
+def _set_aside_unmatched(warehouse: Warehouse, settings: Settings) -> None:
+    backlog = Backlog(warehouse, UNMATCHED_LAB_RESULTS, _STAGED_RESULTS)
+    with backlog.warehouse.load(UNMATCHED_LAB_RESULTS, "QUARANTINE") as load:
+        keyed = _with_lab_keys(warehouse, backlog.added(_STAGED_RESULTS), settings, how="left")
+        load.append(keyed.where("patient_sk IS NULL OR lab_test_sk IS NULL"))
+
+
+def _icu_day_rows(
+    warehouse: Warehouse, read: Reader, days: DayRange, run_time: datetime, settings: Settings
+) -> DataFrame:
+    events = read("icu_events").where(days.holds("event_time"))
+    rows = icu_days(events, read("d_items"), read("icu_stays"), patient_keys(warehouse), settings)
+    return rows.withColumn("loaded_on", F.lit(run_time.date()))
+
+
+def _upsert_journeys(load: Load, stays: DataFrame, read: Reader, settings: Settings) -> None:
+    """An update leaves the patient and the entry alone."""
+    reached = milestones(read("icu_events"), read("d_items"))
+    patients = patient_keys(load.warehouse)
+    rows = journeys(stays, read("admissions"), reached, patients, settings.calendar)
+    upsert(load, rows, _JOURNEY_RULE)

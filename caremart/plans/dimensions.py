@@ -1,7 +1,8 @@
 """The calendar and the five maintained dimensions.
 
 Each maintained dimension has an unknown member for facts to fall back on. Its surrogate key and
-its numeric business key are -1, which sources must not use.
+its numeric business key are -1, which sources must not use. The other surrogate keys count up
+from 1 without gaps and never change.
 """
 
 from __future__ import annotations
@@ -10,13 +11,14 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caremart.domain.admissions import latest_coverage
 from caremart.domain.diagnoses import one_row_per_code
 from caremart.domain.wards import ward_care_units
-from caremart.functions.text import folded
+from caremart.functions import named
+from caremart.functions.text import folded_sql
 from caremart.functions.times import DayRange, date_key, is_weekend
+from caremart.operators.lookup import Lookup
 from caremart.operators.merge import (
     END_OF_TIME,
     START_OF_TIME,
@@ -25,11 +27,14 @@ from caremart.operators.merge import (
     missing_rows,
     version_changes,
 )
-from caremart.operators.relational import UNKNOWN_KEY, literal_rows
+from caremart.operators.relational import latest_rows, literal_rows
 from caremart.sources.tables import Extract
-from caremart.storage.warehouse import Load, Table, Warehouse
+from caremart.storage.table import Table
+from caremart.storage.warehouse import Load, Warehouse
 from caremart.storage.writes import insert_missing, store_changes
 
+UNKNOWN_KEY = -1
+
 _VALIDITY = {"valid_from": "date", "valid_to": "date", "is_current": "boolean"}
 _ALWAYS_VALID = (START_OF_TIME, END_OF_TIME, True)
 
@@ -126,28 +131,28 @@ DIMENSIONS = (DIM_DATE, *UNKNOWN_MEMBERS)
 
 def calendar_days(spark: SparkSession, days: DayRange) -> DataFrame:
     """One row per day with its calendar attributes. Sunday is weekday 1."""
-    day = F.date_add(F.lit(days.first), F.col("id").cast("int"))
-    return spark.range(len(days), numPartitions=1).select(
-        date_key(day).alias("date_sk"),
-        day.alias("full_date"),
-        F.year(day).alias("year"),
-        F.quarter(day).alias("quarter"),
-        F.month(day).alias("month"),
-        F.date_format(day, "MMMM").alias("month_name"),
-        F.dayofmonth(day).alias("day"),
-        F.dayofweek(day).alias("day_of_week"),
-        F.date_format(day, "EEEE").alias("day_name"),
-        is_weekend(day).alias("is_weekend"),
+    attributes = named(
+        date_sk=date_key("full_date"),
+        full_date="full_date",
+        year="year(full_date)",
+        quarter="quarter(full_date)",
+        month="month(full_date)",
+        month_name="date_format(full_date, 'MMMM')",
+        day="day(full_date)",
+        day_of_week="dayofweek(full_date)",
+        day_name="date_format(full_date, 'EEEE')",
+        is_weekend=is_weekend("full_date"),
     )
+    numbers = spark.range(len(days), numPartitions=1)
+    return numbers.selectExpr(f"DATE '{days.first}' + int(id) AS full_date").select(*attributes)
 
 
 def load_calendar(warehouse: Warehouse, days: DayRange) -> None:
     """Add the days that the calendar lacks, so that it can be extended later."""
-    covered = f"{days.first}/{days.last}"
-    if warehouse.state(DIM_DATE).mark != covered:
+    if warehouse.state(DIM_DATE).mark != days.isoformat():
         with warehouse.load(DIM_DATE, "INSERT") as load:
             insert_missing(load, calendar_days(warehouse.spark, days))
-            load.mark = covered
+            load.mark = days.isoformat()
 
 
 def seed_unknown_member(warehouse: Warehouse, dimension: Table) -> None:
@@ -158,26 +163,38 @@ def seed_unknown_member(warehouse: Warehouse, dimension: Table) -> None:
             load.append(literal_rows(warehouse.spark, [member]))
 
 
-def known_members(warehouse: Warehouse, dimension: Table, *columns: str) -> DataFrame:
-    """The given columns and the surrogate key of every member but the unknown one."""
-    members = warehouse.read(dimension).where(F.col(dimension.surrogate_key) != UNKNOWN_KEY)
-    return members.select(*columns, dimension.surrogate_key)
+def known_members(warehouse: Warehouse, dimension: Table, *columns: str) -> Lookup:
+    """The given columns and the surrogate key of every member but the unknown one.
+
+    Keys have no gaps, so the last one gives the dimension's size without a count.
+    """
+    members = warehouse.read(dimension).where(f"{dimension.surrogate_key} != {UNKNOWN_KEY}")
+    size = warehouse.state(dimension).last_key
+    return Lookup(members.selectExpr(*columns, dimension.surrogate_key), size)
 
 
-def patient_keys(warehouse: Warehouse) -> DataFrame:
-    """`patient_id` and `patient_sk` of the known patients."""
+def patient_keys(warehouse: Warehouse) -> Lookup:
+    """The `patient_sk` of each known patient."""
     return known_members(warehouse, DIM_PATIENT, "patient_id")
 
 
 def patient_attributes(patients: DataFrame, admissions: DataFrame) -> DataFrame:
-    """Each patient with the gender spelled out and the coverage of the latest admission."""
-    gender = folded("gender")
-    return patients.select(
-        F.col("subject_id").alias("patient_id"),
-        F.when(gender == "M", "Male").when(gender == "F", "Female").otherwise("Unk").alias("gender"),
-        F.col("dob").alias("date_of_birth"),
-        F.col("dod").alias("date_of_death"),
-    ).join(latest_coverage(admissions), "patient_id", "left")
+    """Each patient with the gender spelled out and the coverage of the latest admission.
+
+    Of a patient who is registered twice, the later row counts.
+    """
+    registered = patients.select("subject_id", "row_id", "gender", "dob", "dod")
+    attributes = named(
+        patient_id="subject_id",
+        gender=f"decode({folded_sql('gender')}, 'M', 'Male', 'F', 'Female', 'Unk')",
+        date_of_birth="dob",
+        date_of_death="dod",
+    )
+    return (
+        latest_rows(registered, ["subject_id"], ["row_id"])
+        .select(*attributes)
+        .join(latest_coverage(admissions), "patient_id", "left")
+    )
 
 
 def merge_patients(warehouse: Warehouse, patients: DataFrame, admissions: DataFrame) -> None:
@@ -186,10 +203,10 @@ def merge_patients(warehouse: Warehouse, patients: DataFrame, admissions: DataFr
         _overwrite_changed(load, patient_attributes(patients, admissions))
 
 
-def merge_diagnoses(warehouse: Warehouse, dictionary: DataFrame) -> None:
-    """Add new codes and overwrite changed titles. Codes that the dictionary lacks stay."""
+def merge_diagnoses(warehouse: Warehouse, extract: Extract) -> None:
+    """Add new codes and overwrite changed titles. Codes that the extract lacks stay."""
     with _merging(warehouse, DIM_DIAGNOSIS) as load:
-        _overwrite_changed(load, one_row_per_code(dictionary))
+        _overwrite_changed(load, one_row_per_code(extract.rows))
 
 
 def merge_caregivers(warehouse: Warehouse, extract: Extract) -> None:
@@ -205,14 +222,11 @@ def merge_lab_items(warehouse: Warehouse, extract: Extract) -> None:
         _keep_history(load, extract, ("label", "fluid", "category", "loinc_code"))
 
 
-def add_new_wards(
-    warehouse: Warehouse, transfers: DataFrame, icu_stays: DataFrame, mark: object = None
-) -> None:
+def add_new_wards(warehouse: Warehouse, transfers: DataFrame, icu_stays: DataFrame) -> None:
     """Add the wards seen for the first time. Known wards never change."""
     with _merging(warehouse, DIM_FACILITY) as load:
-        wards = DIM_FACILITY.conform(ward_care_units(transfers, icu_stays))
-        store_changes(load, missing_rows(load.read(), wards, DIM_FACILITY.key), dense_keys=True)
-        load.mark = mark
+        wards = ward_care_units(transfers, icu_stays)
+        store_changes(load, missing_rows(load.read(), wards, DIM_FACILITY.key))
 
 
 @contextmanager
@@ -226,7 +240,7 @@ def _overwrite_changed(load: Load, source: DataFrame) -> None:
     table = load.table
     attributes = table.columns_except(table.surrogate_key, *table.key)
     rule = MergeRule(table.key, updated=attributes, compared=attributes)
-    store_changes(load, merge_changes(load.read(), source, rule), dense_keys=True)
+    store_changes(load, merge_changes(load.read(), source, rule))
 
 
 def _keep_history(load: Load, extract: Extract, tracked: Sequence[str]) -> None:
@@ -235,5 +249,5 @@ def _keep_history(load: Load, extract: Extract, tracked: Sequence[str]) -> None:
         return
     business_key = load.table.key[:1]
     changes = version_changes(load.read(), extract.rows, business_key, tracked, extract.day)
-    store_changes(load, changes, dense_keys=True)
+    store_changes(load, changes)
     load.mark = extract.day.isoformat()

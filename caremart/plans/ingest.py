@@ -10,7 +10,8 @@ from caremart.operators.relational import union_all
 from caremart.session import run_together
 from caremart.sources.deliveries import invalid, judge_records, last_valid_records, valid
 from caremart.sources.layouts import CSV_LINES, DELIVERED, LAB_RESULTS, Layout
-from caremart.storage.warehouse import Table, Warehouse
+from caremart.storage.table import Table
+from caremart.storage.warehouse import Warehouse
 from caremart.storage.writes import insert_missing
 
 BACKFILLED_LAB_RESULTS = Table(
@@ -58,6 +59,9 @@ def ingest_deliveries(warehouse: Warehouse, csv_lines: DataFrame) -> None:
 def ingest_lab_backfill(warehouse: Warehouse, csv_lines: DataFrame) -> None:
     """Load the laboratory's delivered results; of a result sent twice, the later record counts."""
     judged = judge_records(csv_lines, LAB_RESULTS)
-    quarantine(warehouse, judged, LAB_RESULTS)
-    with warehouse.load(BACKFILLED_LAB_RESULTS, "FULL LOAD") as load:
-        load.replace(last_valid_records(judged, LAB_RESULTS, "row_id"))
+
+    def accept() -> None:
+        with warehouse.load(BACKFILLED_LAB_RESULTS, "FULL LOAD") as load:
+            load.replace(last_valid_records(judged, LAB_RESULTS, "row_id"))
+
+    run_together(warehouse.spark, [accept, partial(quarantine, warehouse, judged, LAB_RESULTS)])

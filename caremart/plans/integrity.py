@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from caremart.operators.checks import duplicate_keys, orphan_keys
 from caremart.operators.relational import union_all
 from caremart.plans.clinical import FACT_DAILY_ICU, FACT_ICU_JOURNEY, FACT_LAB_EVENT
 from caremart.plans.dimensions import DIM_DATE, DIM_LAB_ITEMS, DIM_PATIENT
-from caremart.storage.warehouse import Load, Table, Warehouse
+from caremart.storage.warehouse import Load
 
 # The clinical facts' key columns and the dimensions they must be found in. The operational facts
 # are left out on purpose: they keep rows whose dates lie outside the calendar.
@@ -25,24 +24,22 @@ class IntegrityError(ValueError):
 
 
 def check_integrity(load: Load) -> None:
-    """Raise if the months that a load wrote to hold a repeated or dangling key."""
-    table = load.table
+    """Raise if a row that the load wrote shares its key with another, or has a dangling key."""
+    warehouse, table = load.warehouse, load.table
     if not load.new_folders or not table.key:
         return
-    rows = load.read_changed_months()
-    violations = [_described("repeated key", duplicate_keys(rows, table.key))]
+    written = rivals = warehouse.read_folders(table, load.new_folders)
+    if load.folders != load.new_folders:
+        rivals = load.read_changed_months().join(written, list(table.key), "left_semi")
+    violations = [_described("repeated key", duplicate_keys(rivals, table.key))]
     for column, dimension in DIMENSION_KEYS.get(table, {}).items():
-        members = dimension_keys(load.warehouse, dimension).toDF(column)
-        violations.append(_described(f"key not in {dimension.name}", orphan_keys(rows, members, [column])))
-    example = union_all(violations).agg(F.min("violation")).first()[0]
+        members = warehouse.read(dimension).select(dimension.surrogate_key or dimension.key[0])
+        orphans = orphan_keys(written, members.toDF(column), [column])
+        violations.append(_described(f"key not in {dimension.name}", orphans))
+    example = union_all(violations).selectExpr("min(violation)").first()[0]
     if example:
         raise IntegrityError(f"{table.name}: {example}")
 
 
-def dimension_keys(warehouse: Warehouse, dimension: Table) -> DataFrame:
-    """The one column by which facts point to a dimension."""
-    return warehouse.read(dimension).select(dimension.surrogate_key or dimension.key[0])
-
-
 def _described(problem: str, keys: DataFrame) -> DataFrame:
-    return keys.select(F.concat(F.lit(f"{problem} "), F.to_json(F.struct("*"))).alias("violation"))
+    return keys.selectExpr(f"'{problem} ' || to_json(struct(*)) AS violation")

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from caremart.domain.admissions import latest_coverage
 from caremart.domain.fluids import fluid_events
+from caremart.functions import named
 from caremart.functions.times import DayRange
+from caremart.operators.incremental import unseen_rows
 from caremart.operators.keys import consecutive_keys
 from caremart.operators.merge import ACTION, MergeRule, merge_changes
 from caremart.operators.relational import latest_rows
-from caremart.storage.warehouse import Table, Warehouse
-from caremart.storage.writes import load_once, replace_days, store_changes, upsert
+from caremart.storage.table import Table
+from caremart.storage.warehouse import Load, Warehouse
+from caremart.storage.writes import load_once, replace_days, store_changes
 
 LAB_KEY_MAP = Table(
     "lab_event_keys",
@@ -35,7 +38,7 @@ CURRENT_LAB_RESULTS = Table(
         "flag": "string",
         "send_count": "bigint",
     },
-    key=("patient_id", "item_id", "chart_time"),
+    key=("chart_time", "patient_id", "item_id"),
     dated_by="chart_time",
 )
 
@@ -73,13 +76,6 @@ COVERAGE_CHANGES = Table(
     key=("patient_id", "batch_no"),
 )
 
-_CORRECTION_RULE = MergeRule(
-    CURRENT_LAB_RESULTS.key,
-    updated=CURRENT_LAB_RESULTS.columns_except(*CURRENT_LAB_RESULTS.key, "send_count"),
-    rising="row_id",
-    summed=("send_count",),
-)
-
 _COVERAGE = ("insurance", "ethnicity")
 _COVERAGE_RULE = MergeRule(PATIENT_COVERAGE.key, updated=_COVERAGE, compared=_COVERAGE)
 
@@ -87,7 +83,7 @@ _COVERAGE_RULE = MergeRule(PATIENT_COVERAGE.key, updated=_COVERAGE, compared=_CO
 def extend_lab_key_map(warehouse: Warehouse, results: DataFrame) -> None:
     """Number the results that have no key yet by `row_id`, continuing without a gap."""
     with warehouse.load(LAB_KEY_MAP, "INSERT") as load:
-        new_ids = results.select("row_id").join(load.read(), "row_id", "left_anti")
+        new_ids = unseen_rows(results.select("row_id"), load.read(), "row_id")
         numbered = consecutive_keys(new_ids, "lab_event_sk", ["row_id"], after=load.last_key)
         load.append(numbered.withColumn("run_no", F.lit(load.run_no)))
 
@@ -95,14 +91,19 @@ def extend_lab_key_map(warehouse: Warehouse, results: DataFrame) -> None:
 def merge_lab_corrections(warehouse: Warehouse, results: DataFrame, batch_no: int) -> None:
     """Keep one result per patient, test and time: the one with the highest `row_id`.
 
-    A correction replaces every value, even with null. Rows may be split into batches in any way.
+    A correction replaces every value, even with null. The batch is reduced together with the
+    stored rows of its months, in one shuffle, so rows may be split into batches in any way.
     """
-    timed = results.where(F.col("chart_time").isNotNull())
-    rows = timed.select(*CURRENT_LAB_RESULTS.columns_except("send_count"))
-    newest = latest_rows(rows, CURRENT_LAB_RESULTS.key, ["row_id"], send_count=F.count("*"))
-    load_once(
-        warehouse, CURRENT_LAB_RESULTS, batch_no, lambda load: upsert(load, newest, _CORRECTION_RULE)
-    )
+    table = CURRENT_LAB_RESULTS
+    sent = table.conform(results.where("chart_time IS NOT NULL").withColumn("send_count", F.lit(1)))
+
+    def merge(load: Load) -> None:
+        months = load.months_of(sent)
+        versions = load.read(months).unionByName(sent)
+        current = latest_rows(versions, table.key, ["row_id"], send_count="sum(send_count)")
+        load.replace(current, months)
+
+    load_once(warehouse, table, batch_no, merge)
 
 
 def build_daily_volumes(warehouse: Warehouse, events: DataFrame, run_no: int) -> None:
@@ -115,10 +116,9 @@ def restate_daily_volumes(
     warehouse: Warehouse, events: DataFrame, days: DayRange, run_no: int
 ) -> None:
     """Recompute the given days without erroneous and cancelled events; leave the others alone."""
-    is_voided = F.coalesce((F.col("is_error") == 1) | (F.col("cancel_reason") > 0), F.lit(False))
+    standing = events.where("(is_error = 1 OR cancel_reason > 0) IS NOT TRUE")
     with warehouse.load(DAILY_VOLUMES, "REPLACE") as load:
-        standing = events.where(days.holds("event_time") & ~is_voided)
-        replace_days(load, _daily_volumes(standing, run_no), days)
+        replace_days(load, _daily_volumes(standing.where(days.holds("event_time")), run_no), days)
 
 
 def publish_coverage_changes(warehouse: Warehouse, admissions: DataFrame, batch_no: int) -> None:
@@ -127,12 +127,10 @@ def publish_coverage_changes(warehouse: Warehouse, admissions: DataFrame, batch_
     The feed is written first and the table is updated from it, so the two cannot disagree when a
     run stops between them.
     """
-    changes = merge_changes(
-        warehouse.read(PATIENT_COVERAGE), latest_coverage(admissions), _COVERAGE_RULE
-    ).withColumns(
-        {f"old_{name}": F.col(f"old.{name}") for name in _COVERAGE}
-        | {f"new_{name}": F.col(name) for name in _COVERAGE}
-        | {"batch_no": F.lit(batch_no)}
+    changes = (
+        merge_changes(warehouse.read(PATIENT_COVERAGE), latest_coverage(admissions), _COVERAGE_RULE)
+        .withColumnsRenamed({name: f"new_{name}" for name in _COVERAGE})
+        .withColumn("batch_no", F.lit(batch_no))
     )
     load_once(warehouse, COVERAGE_CHANGES, batch_no, lambda load: load.append(changes))
 
@@ -151,6 +149,6 @@ def _daily_volumes(events: DataFrame, run_no: int) -> DataFrame:
     return (
         fluid_events(events)
         .groupBy(*DAILY_VOLUMES.key)
-        .agg(F.count("*").alias("event_count"), F.sum("volume").alias("volume"))
+        .agg(*named(event_count="count(*)", volume="sum(volume)"))
         .withColumn("run_no", F.lit(run_no))
     )

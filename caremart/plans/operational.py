@@ -1,24 +1,32 @@
 """The operational mart: admissions, their diagnoses, and requests for beds.
 
-Every load can be given all rows again without harm. Each stores the `mark` it is given, with
-which a caller can keep track of what it has passed in.
+Every load can be given all rows again without harm.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from caremart.domain.admissions import admission_measures, with_transfer_counts
-from caremart.domain.diagnoses import ranked_diagnoses
+from caremart.domain.diagnoses import ranked_diagnoses, with_comparable_codes
 from caremart.domain.wards import bed_request_measures
-from caremart.functions.text import diagnosis_code
+from caremart.functions import named
+from caremart.operators.lookup import Lookup
 from caremart.operators.merge import MergeRule, missing_rows
-from caremart.operators.relational import lookup_or_unknown
-from caremart.plans.dimensions import DIM_DIAGNOSIS, DIM_FACILITY, known_members, patient_keys
+from caremart.plans.dimensions import (
+    DIM_DIAGNOSIS,
+    DIM_FACILITY,
+    DIM_PATIENT,
+    UNKNOWN_KEY,
+    known_members,
+    patient_keys,
+)
 from caremart.settings import CLASSIC, Settings
 from caremart.storage.scratch import materialize
-from caremart.storage.warehouse import Table, Warehouse
+from caremart.storage.table import Table
+from caremart.storage.warehouse import Warehouse
 from caremart.storage.writes import insert_missing, upsert
 
 FACT_ADMISSIONS = Table(
@@ -90,6 +98,12 @@ _ADMISSION_RULE = MergeRule(
     FACT_ADMISSIONS.key, updated=_ADMISSION_OUTCOME, compared=_ADMISSION_OUTCOME
 )
 
+# Each key of a bed request, the source column it is looked up by, and its dimension.
+_REQUEST_KEYS = {
+    "patient_sk": ("subject_id", DIM_PATIENT),
+    "submit_ward_sk": ("submit_ward_id", DIM_FACILITY),
+    "callout_ward_sk": ("callout_ward_id", DIM_FACILITY),
+}
 _REQUEST_PROGRESS = (
     "callout_status",
     "callout_outcome",
@@ -106,11 +120,7 @@ _REQUEST_RULE = MergeRule(
 
 
 def merge_admissions(
-    warehouse: Warehouse,
-    admissions: DataFrame,
-    transfers: DataFrame,
-    settings: Settings = CLASSIC,
-    mark: object = None,
+    warehouse: Warehouse, admissions: DataFrame, transfers: DataFrame, settings: Settings = CLASSIC
 ) -> None:
     """Upsert the admissions of known patients. Rows that stop qualifying keep their old values.
 
@@ -119,38 +129,44 @@ def merge_admissions(
     """
     with warehouse.load(FACT_ADMISSIONS, "MERGE") as load:
         measures = admission_measures(admissions, keep_last=settings.corrected)
-        keyed = measures.join(patient_keys(warehouse), "patient_id")
+        keyed = patient_keys(warehouse).join(measures, "subject_id", origin=admissions)
         upsert(load, with_transfer_counts(keyed, "admission_id", transfers), _ADMISSION_RULE)
-        load.mark = mark
 
 
-def link_diagnoses(warehouse: Warehouse, diagnoses: DataFrame, mark: object = None) -> None:
+def link_diagnoses(
+    warehouse: Warehouse, diagnoses: DataFrame, admissions: Lookup | None = None
+) -> None:
     """Add the new pairs of admission and known diagnosis. Present pairs never change.
 
     A pair whose latest row has no sequence number is quarantined until a later row gives it one.
+    With `admissions`, the diagnoses and pairs of all others are not looked at.
     """
     with warehouse.load(BRIDGE_DIAGNOSIS, "INSERT") as load:
-        codes = (
-            known_members(warehouse, DIM_DIAGNOSIS, "icd9_code")
-            .groupBy(diagnosis_code("icd9_code").alias("icd9_code"))
-            .agg(F.min("diagnosis_sk").alias("diagnosis_sk"))
-        )
-        pairs = ranked_diagnoses(diagnoses).join(codes, "icd9_code")
-        new_pairs = materialize(missing_rows(load.read(), pairs, BRIDGE_DIAGNOSIS.key))
-        is_ranked = F.col("sequence_number").isNotNull()
+        present = load.read()
+        if admissions:
+            diagnoses = admissions.matching(diagnoses, "hadm_id")
+            present = admissions.matching(present, "diagnosis_group_sk", spread_by=["diagnosis_sk"])
+        ranked = ranked_diagnoses(with_comparable_codes(diagnoses))
+        pairs = materialize(_diagnosis_keys(warehouse).join(ranked, "icd9_code"))
         with warehouse.load(UNRANKED_DIAGNOSES, "QUARANTINE") as set_aside:
-            insert_missing(set_aside, new_pairs.where(~is_ranked))
-        load.append(new_pairs.where(is_ranked))
-        load.mark = mark
+            insert_missing(set_aside, pairs.where("sequence_number IS NULL"))
+        complete = pairs.where("sequence_number IS NOT NULL")
+        load.append(missing_rows(present, complete, BRIDGE_DIAGNOSIS.key))
 
 
-def merge_bed_requests(warehouse: Warehouse, callouts: DataFrame, mark: object = None) -> None:
+def merge_bed_requests(warehouse: Warehouse, callouts: DataFrame) -> None:
     """Upsert bed requests. Unknown patients and wards go to the unknown member."""
     with warehouse.load(FACT_BED_COORDINATION, "MERGE") as load:
-        wards = known_members(warehouse, DIM_FACILITY, "ward_id")
         rows = bed_request_measures(callouts)
-        rows = lookup_or_unknown(rows, "patient_id", patient_keys(warehouse), "patient_sk")
-        rows = lookup_or_unknown(rows, "submit_ward_id", wards, "submit_ward_sk")
-        rows = lookup_or_unknown(rows, "callout_ward_id", wards, "callout_ward_sk")
-        upsert(load, rows, _REQUEST_RULE)
-        load.mark = mark
+        for key, (column, dimension) in _REQUEST_KEYS.items():
+            members = known_members(warehouse, dimension, *dimension.key)
+            rows = members.join(rows, column, how="left", origin=callouts)
+            rows = rows.withColumnRenamed(dimension.surrogate_key, key)
+        upsert(load, rows.fillna(UNKNOWN_KEY, list(_REQUEST_KEYS)), _REQUEST_RULE)
+
+
+def _diagnosis_keys(warehouse: Warehouse) -> Lookup:
+    """The `diagnosis_sk` of each comparable code, also if stray CRs made it two members."""
+    members = known_members(warehouse, DIM_DIAGNOSIS, "icd9_code")
+    codes = with_comparable_codes(members.table).groupBy("icd9_code")
+    return replace(members, table=codes.agg(*named(diagnosis_sk="min(diagnosis_sk)")))

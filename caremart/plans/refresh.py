@@ -1,4 +1,4 @@
-"""The two scheduled jobs: the refresh of the whole warehouse and the nightly ICU snapshot."""
+"""The scheduled jobs: the refresh of the whole warehouse and the nightly ICU snapshot."""
 
 from __future__ import annotations
 
@@ -10,24 +10,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caremart.operators.incremental import affected_history
-from caremart.operators.relational import having_match
+from caremart.operators.incremental import affected_keys
 from caremart.plans import clinical, dimensions, operational, staging
 from caremart.plans.integrity import check_integrity
 from caremart.session import run_together
 from caremart.settings import CLASSIC, CORRECTED, Settings
+from caremart.sources.dump import load_dump
 from caremart.sources.tables import Sources
 from caremart.storage.backlog import Backlog
-from caremart.storage.scratch import materialize
-from caremart.storage.warehouse import Load, Warehouse
+from caremart.storage.files import Folder
+from caremart.storage.scratch import materialize, temporary_steps
+from caremart.storage.warehouse import Load, Months, Warehouse
 
 FACTS = (*operational.OPERATIONAL_MART, *clinical.CLINICAL_MART)
 STAR_TABLES = (*dimensions.DIMENSIONS, *FACTS)
 
-# Below this source size a folder per month would hold only tiny files.
-MONTHLY_FROM_BYTES_SETTING = "spark.caremart.monthlyFromBytes"
-_DEFAULT_MONTHLY_FROM_BYTES = 8 << 30
-
 _log = logging.getLogger(__name__)
 
 
@@ -39,13 +36,6 @@ class RefreshError(RuntimeError):
         self.phase = phase
 
 
-def warehouse_for(sources: Sources, folder: str) -> Warehouse:
-    """The warehouse in `folder`, laid out to suit the size of its sources."""
-    spark = sources.spark
-    threshold = int(spark.conf.get(MONTHLY_FROM_BYTES_SETTING, str(_DEFAULT_MONTHLY_FROM_BYTES)))
-    return Warehouse(spark, folder, monthly=sources.size() >= threshold)
-
-
 def refresh(
     spark: SparkSession,
     source_dir: str,
@@ -67,8 +57,24 @@ def refresh(
         checks: Further checks to pass before each load commits.
     """
     sources = Sources(spark, source_dir, seen_before)
-    warehouse = warehouse_for(sources, warehouse_dir)
-    Refresh(warehouse.with_checks(check_integrity, *checks), sources, run_time, settings).run()
+    warehouse = Warehouse.for_size(spark, warehouse_dir, sources.size())
+    Refresh(warehouse.before_commit(check_integrity, *checks), sources, run_time, settings).run()
+    return warehouse
+
+
+def refresh_from_dump(
+    spark: SparkSession,
+    csv_dir: str,
+    warehouse_dir: str,
+    run_time: datetime,
+    *,
+    settings: Settings = CLASSIC,
+    **csv_options: str,
+) -> Warehouse:
+    """Like `refresh`, but starting from the source systems' sixteen CSV files."""
+    warehouse = Warehouse.for_size(spark, warehouse_dir, Folder(spark, csv_dir).size())
+    sources = load_dump(warehouse, csv_dir, run_time.date(), **csv_options)
+    Refresh(warehouse.before_commit(check_integrity), sources, run_time, settings).run()
     return warehouse
 
 
@@ -86,13 +92,10 @@ def nightly_snapshot(
     late charting that this job is there to take in. Patients are looked up in the patient
     dimension as the last refresh left it.
     """
-    sources = Sources(spark, source_dir)
-    warehouse = warehouse_for(sources, warehouse_dir)
-
-    def read(table: str) -> DataFrame:
-        return (sources.as_of(run_time) if table == "icu_events" else sources).read(table)
-
-    clinical.snapshot_icu_days(warehouse, read, run_time, settings)
+    sources = Sources(spark, source_dir).as_of(run_time, only=["icu_events"])
+    warehouse = Warehouse.for_size(spark, warehouse_dir, sources.size())
+    with temporary_steps(spark):
+        clinical.snapshot_icu_days(warehouse, sources.read, run_time, settings)
     return warehouse
 
 
@@ -110,7 +113,11 @@ def prepare(warehouse: Warehouse, settings: Settings = CLASSIC) -> None:
 
 @dataclass(frozen=True)
 class Refresh:
-    """One run over the whole warehouse. The loads of a phase run side by side."""
+    """One run over the whole warehouse. The loads of a phase run side by side.
+
+    Each load is given only the staged rows that the run's new rows can affect, which leaves the
+    same table as giving it all of them would.
+    """
 
     warehouse: Warehouse
     sources: Sources
@@ -121,8 +128,8 @@ class Refresh:
         self._phase("preparation", partial(prepare, self.warehouse, self.settings))
         self._phase(
             "staging",
-            *(partial(self.stage_full, source) for source in staging.FULL_TABLES),
             *(partial(self.stage_increment, source) for source in staging.INCREMENTAL_TABLES),
+            *(partial(self.stage_full, source) for source in staging.FULL_TABLES),
         )
         self._phase(
             "dimensions",
@@ -139,7 +146,10 @@ class Refresh:
         self._phase("clinical mart", self.load_lab_results)
         self._phase("clinical mart", self.load_icu_days, self.load_icu_journeys)
 
-    def staged(self, source: str) -> DataFrame:
+    def staged(self, source: str, months: Months = None) -> DataFrame:
+        """A staging table, or as `icu_events` the four staged feeds."""
+        if source == "icu_events":
+            return staging.staged_icu_events(self.warehouse, months)
         return self.warehouse.read(staging.STAGED[source])
 
     def stage_full(self, source: str) -> None:
@@ -149,10 +159,12 @@ class Refresh:
         staging.stage_increment(self.warehouse, self.sources, source, self.settings)
 
     def load_diagnoses(self) -> None:
-        dimensions.merge_diagnoses(self.warehouse, self.staged("d_icd_diagnoses"))
+        extract = staging.staged_extract(self.warehouse, "d_icd_diagnoses")
+        dimensions.merge_diagnoses(self.warehouse, extract)
 
     def load_patients(self) -> None:
-        dimensions.merge_patients(self.warehouse, self.staged("patients"), self.staged("admissions"))
+        patients, admissions = self.staged("patients"), self.staged("admissions")
+        dimensions.merge_patients(self.warehouse, patients, admissions)
 
     def load_caregivers(self) -> None:
         extract = staging.staged_extract(self.warehouse, "caregivers")
@@ -163,73 +175,61 @@ class Refresh:
         dimensions.merge_lab_items(self.warehouse, extract)
 
     def load_wards(self) -> None:
-        transfers = staging.STAGED["transfers"]
+        """Old transfers are skipped: every ward that they could add has been added."""
+        transfers, stays = staging.STAGED["transfers"], self.staged("icu_stays")
         backlog = Backlog(self.warehouse, dimensions.DIM_FACILITY, transfers)
-        dimensions.add_new_wards(
-            self.warehouse, backlog.added(transfers), self.staged("icu_stays"), backlog.mark
-        )
+        dimensions.add_new_wards(backlog.warehouse, backlog.added(transfers), stays)
 
     def load_admissions(self) -> None:
         """Redo the patients who are new, or who have a new admission or transfer."""
         inputs = (staging.STAGED["admissions"], staging.STAGED["transfers"], dimensions.DIM_PATIENT)
         backlog = Backlog(
-            self.warehouse, operational.FACT_ADMISSIONS, *inputs, rules=self.settings.corrected
+            self.warehouse, operational.FACT_ADMISSIONS, *inputs, rules=self.settings.fact_rules
         )
         admissions, transfers = self.staged("admissions"), self.staged("transfers")
         if not backlog.is_everything:
             new_admissions, new_transfers, new_patients = map(backlog.added, inputs)
-            touched = (
+            patients = affected_keys(
+                "subject_id",
                 new_admissions,
-                having_match(admissions, "hadm_id", new_transfers),
+                affected_keys("hadm_id", new_transfers).matching(admissions, "hadm_id"),
                 new_patients.withColumnRenamed("patient_id", "subject_id"),
             )
-            admissions = materialize(affected_history(admissions, "subject_id", *touched))
-            transfers = affected_history(transfers, "hadm_id", admissions)
-        operational.merge_admissions(
-            self.warehouse, admissions, transfers, self.settings, backlog.mark
-        )
+            admissions = materialize(patients.matching(admissions, "subject_id"))
+            transfers = affected_keys("hadm_id", admissions).matching(transfers, "hadm_id")
+        operational.merge_admissions(backlog.warehouse, admissions, transfers, self.settings)
 
     def load_bridge(self) -> None:
         """Redo the admissions with a new diagnosis, or all of them if there are new codes."""
-        diagnoses, codes = staging.STAGED["diagnoses_icd"], dimensions.DIM_DIAGNOSIS
-        known_codes = self.warehouse.state(codes).last_key
-        backlog = Backlog(self.warehouse, operational.BRIDGE_DIAGNOSIS, diagnoses, rules=known_codes)
-        rows = self.staged("diagnoses_icd")
+        diagnoses = staging.STAGED["diagnoses_icd"]
+        codes = self.warehouse.state(dimensions.DIM_DIAGNOSIS).last_key
+        backlog = Backlog(self.warehouse, operational.BRIDGE_DIAGNOSIS, diagnoses, rules=codes)
+        admissions = None
         if not backlog.is_everything:
-            rows = affected_history(rows, "hadm_id", backlog.added(diagnoses))
-        operational.link_diagnoses(self.warehouse, rows, backlog.mark)
+            admissions = affected_keys("hadm_id", backlog.added(diagnoses))
+        operational.link_diagnoses(backlog.warehouse, self.staged("diagnoses_icd"), admissions)
 
     def load_bed_requests(self) -> None:
+        """Staged requests never change, so only the new ones are merged."""
         callouts = staging.STAGED["callout"]
         backlog = Backlog(self.warehouse, operational.FACT_BED_COORDINATION, callouts)
-        operational.merge_bed_requests(self.warehouse, backlog.added(callouts), backlog.mark)
+        operational.merge_bed_requests(backlog.warehouse, backlog.added(callouts))
 
     def load_lab_results(self) -> None:
-        clinical.append_lab_results(self.warehouse, self.staged("lab_events"), self.settings)
+        clinical.append_staged_lab_results(self.warehouse, self.settings)
 
     def load_icu_days(self) -> None:
         days = clinical.due_snapshot_days(self.warehouse, self.run_time, self.settings)
-        inputs = {
-            "icu_events": staging.staged_icu_events(self.warehouse, days.months()),
-            "d_items": self.staged("d_items"),
-            "icu_stays": self.staged("icu_stays"),
-        }
-        clinical.snapshot_icu_days(self.warehouse, inputs.get, self.run_time, self.settings)
+        read = partial(self.staged, months=days.months())
+        clinical.snapshot_icu_days(self.warehouse, read, self.run_time, self.settings)
 
     def load_icu_journeys(self) -> None:
-        clinical.merge_icu_journeys(
-            self.warehouse,
-            self.staged("icu_stays"),
-            self.staged("admissions"),
-            staging.staged_icu_events(self.warehouse),
-            self.staged("d_items"),
-            self.run_time,
-            self.settings,
-        )
+        clinical.merge_icu_journeys(self.warehouse, self.staged, self.run_time, self.settings)
 
     def _phase(self, name: str, *loads: Callable[[], None]) -> None:
         _log.info("Refresh of %s: %s", self.warehouse.root, name)
         try:
-            run_together(self.warehouse.spark, loads)
+            with temporary_steps(self.warehouse.spark):
+                run_together(self.warehouse.spark, loads)
         except Exception as error:
             raise RefreshError(name, error) from error

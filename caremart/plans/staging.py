@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,10 +14,11 @@ from caremart.operators.relational import union_all
 from caremart.plans.ingest import quarantine
 from caremart.settings import CLASSIC, Settings
 from caremart.sources import layouts
-from caremart.sources.deliveries import judge_records, last_valid_records, lines_of
-from caremart.sources.layouts import FEEDS, Layout
+from caremart.sources.deliveries import judge_records, last_valid_records
+from caremart.sources.layouts import DELIVERED_IN_FULL, FEEDS, Layout
 from caremart.sources.tables import Extract, Sources, latest_extract
-from caremart.storage.warehouse import Load, Table, Warehouse
+from caremart.storage.table import Table
+from caremart.storage.warehouse import Load, Months, Warehouse
 
 FULL_LOAD, INCREMENTAL_LOAD = "FULL LOAD", "INCREMENTAL LOAD"
 
@@ -79,6 +80,7 @@ INCREMENTAL_TABLES = {
 
 STAGED = FULL_TABLES | INCREMENTAL_TABLES
 
+# The column by which each incremental load tells new rows from old ones.
 MARK_COLUMNS = {
     "lab_events": "chart_time",
     "admissions": "admit_time",
@@ -88,8 +90,6 @@ MARK_COLUMNS = {
     **dict.fromkeys(FEEDS, "event_time"),
 }
 
-_DELIVERED = {"services": layouts.SERVICES, "caregivers": layouts.CAREGIVERS}
-
 
 def cleaned(source: str, rows: DataFrame) -> DataFrame:
     """The only two changes that staging makes to values."""
@@ -100,29 +100,26 @@ def cleaned(source: str, rows: DataFrame) -> DataFrame:
     return rows
 
 
-def copies_of(sources: Sources, source: str) -> DataFrame:
-    """All rows of a fully loaded source; for a delivered one, the lines of all its deliveries."""
-    layout = _DELIVERED.get(source)
-    return lines_of(sources.read("csv_lines"), layout) if layout else sources.read(source)
-
-
 def stage_full(warehouse: Warehouse, sources: Sources, source: str) -> None:
-    """Replace a staging table with the current state of its source."""
+    """Replace a staging table with its source, or with the latest of its source's dated copies."""
     with warehouse.load(FULL_TABLES[source], FULL_LOAD) as load:
-        replace_staged(load, source, copies_of(sources, source))
-
-
-def replace_staged(load: Load, source: str, rows: DataFrame) -> None:
-    """Stage the rows. Of dated copies only the latest is staged, and its date becomes the mark."""
-    if "extract_date" in rows.columns:
-        latest = latest_extract(rows)
-        rows = latest.rows
-        load.mark = latest.day.isoformat() if latest.day else None
-    if layout := _DELIVERED.get(source):
+        rows = sources.copies(source)
+        if "extract_date" in rows.columns:
+            replace_with_extract(load, source, latest_extract(rows))
+        else:
+            load.replace(rows)
+
+
+def replace_with_extract(load: Load, source: str, extract: Extract) -> None:
+    """Stage one copy and keep its date as the mark. Raw lines are parsed or quarantined."""
+    rows = extract.rows
+    if "line" in rows.columns:
+        layout = DELIVERED_IN_FULL[source]
         judged = judge_records(rows, layout)
         quarantine(load.warehouse, judged, layout)
         rows = last_valid_records(judged, layout, *load.table.key)
     load.replace(cleaned(source, rows))
+    load.mark = extract.day.isoformat() if extract.day else None
 
 
 def stage_increment(
@@ -131,14 +128,14 @@ def stage_increment(
     """Append the source's rows that lie strictly beyond the greatest staged mark value.
 
     Rows without a value, ties with the mark and rows that arrive behind it are never staged;
-    `reconcile_lab_load` and `late_arrival_profile` show how many that are.
+    `reconcile_lab_load` and `late_arrival_profile` show how many those are.
     """
     table, column = INCREMENTAL_TABLES[source], MARK_COLUMNS[source]
     mark = settings.id_floor if table.columns[column] == layouts.ID else settings.time_floor
     with warehouse.load(table, INCREMENTAL_LOAD) as load:
         if not load.is_empty:
-            # Every write lies beyond those before it, so the last one holds the maximum.
-            mark = high_water_mark(load.read_last_write(), column, mark)
+            # Every write lies beyond those before it, so the tail holds the maximum.
+            mark = high_water_mark(load.read_tail(), column, mark)
         append_staged(load, source, above_mark(sources.read(source), column, mark))
 
 
@@ -154,7 +151,7 @@ def staged_extract(warehouse: Warehouse, source: str) -> Extract:
     return Extract(date.fromisoformat(mark) if mark else None, warehouse.read(table))
 
 
-def staged_icu_events(warehouse: Warehouse, months: Collection[int] | None = None) -> DataFrame:
+def staged_icu_events(warehouse: Warehouse, months: Months = None) -> DataFrame:
     """The four staged feeds stacked, with nulls where a feed lacks a column."""
     feeds = (warehouse.read(STAGED[feed], months).withColumn("feed", F.lit(feed)) for feed in FEEDS)
     return union_all(feeds, fill_missing=True)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from caremart.functions import named
 from caremart.operators.relational import union_all
 from caremart.quality.columns import column_profile
 from caremart.sources.deliveries import judge_records, well_formed
@@ -32,21 +32,19 @@ def check_required_and_widths(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def _repeated_keys(records: DataFrame, layout: Layout) -> DataFrame:
-    def key(column: str) -> Column:
-        return F.struct(F.lit(column).alias("key_column"), F.col(column).alias("key_value"))
-
-    variants = records.groupBy(*_DELIVERY, *layout.columns).agg(
-        F.count("*").alias("copies"), F.min("line_id").alias("first"), F.max("line_id").alias("last")
+    keys = ", ".join(f"'{column}', {column}" for (column,) in layout.unique)
+    measures = named(
+        record_count="sum(copies)",
+        variant_count="count(*)",
+        first_line_id="min(first_copy)",
+        last_line_id="max(last_copy)",
     )
     return (
-        variants.select("*", F.inline(F.array(*(key(column) for (column,) in layout.unique))))
-        .where(F.col("key_value").isNotNull())
+        records.groupBy(*_DELIVERY, *layout.columns)
+        .agg(*named(copies="count(*)", first_copy="min(line_id)", last_copy="max(line_id)"))
+        .selectExpr("*", f"stack({len(layout.unique)}, {keys}) AS (key_column, key_value)")
+        .where("key_value IS NOT NULL")
         .groupBy(*_DELIVERY, "key_column", "key_value")
-        .agg(
-            F.sum("copies").alias("record_count"),
-            F.count("*").alias("variant_count"),
-            F.min("first").alias("first_line_id"),
-            F.max("last").alias("last_line_id"),
-        )
+        .agg(*measures)
         .where("record_count > 1")
     )

@@ -1,108 +1,37 @@
-"""Unique keys and foreign keys of the sources, and the date keys of the marts."""
+"""Unique keys of the sources, and the date keys of the marts."""
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from caremart.functions.text import diagnosis_code
 from caremart.operators.checks import duplicate_keys
-from caremart.operators.relational import literal_rows, union_all
+from caremart.operators.relational import union_all
 from caremart.plans.dimensions import DIM_DATE
 from caremart.plans.operational import FACT_ADMISSIONS, FACT_BED_COORDINATION
 from caremart.reports.marts import LiveMarts, Marts
-from caremart.sources.deliveries import judge_records, lines_of, valid
-from caremart.sources.layouts import CAREGIVERS, FEEDS, SERVICES, TABLES
-from caremart.sources.tables import Sources, latest_extract
-from caremart.storage.scratch import materialize
-from caremart.storage.warehouse import Table, Warehouse
-
-
-class ForeignKey(NamedTuple):
-    """A column whose values must occur in the parent's column of the same name."""
-
-    child: str
-    column_name: str
-    parent: str
-
-
-_OF_AN_ADMISSION = ("callout", "diagnoses_icd", "icu_stays", "transfers", "services", *FEEDS)
-
-FOREIGN_KEYS = (
-    *(ForeignKey(child, "subject_id", "patients") for child in ("admissions", *_OF_AN_ADMISSION)),
-    *(ForeignKey(child, "hadm_id", "admissions") for child in _OF_AN_ADMISSION),
-    *(ForeignKey(child, "icu_stay_id", "icu_stays") for child in ("transfers", *FEEDS)),
-    *(ForeignKey(child, "cg_id", "caregivers") for child in FEEDS),
-    *(ForeignKey(child, "item_id", "d_items") for child in ("input_mv", "output", "procedure")),
-    ForeignKey("lab_events", "item_id", "d_lab_items"),
-    ForeignKey("diagnoses_icd", "icd9_code", "d_icd_diagnoses"),
-)
-
-ORPHAN_ROWS = Table(
-    "orphan_rows",
-    {**dict.fromkeys(ForeignKey._fields, "string"), "key_value": "string", "row_id": "bigint"},
-)
+from caremart.sources.layouts import TABLES
+from caremart.sources.tables import Sources
 
 # The facts that form date keys without looking them up, and those columns.
 _UNCHECKED_DATE_KEYS = {
-    FACT_ADMISSIONS: ("admit_date_sk", "disch_date_sk"),
-    FACT_BED_COORDINATION: ("create_date_sk",),
+    FACT_ADMISSIONS: ["admit_date_sk", "disch_date_sk"],
+    FACT_BED_COORDINATION: ["create_date_sk"],
 }
 
 
-def audit_foreign_keys(sources: Sources, warehouse: Warehouse) -> DataFrame:
-    """Count the orphans of every foreign key, and store the ids of the orphan rows.
-
-    All keys are checked together, and each child is reduced to its distinct values before it
-    meets its parents.
-    """
-    tables = _related_tables(sources)
-    links = union_all(
-        _links(child, tables[child]) for child in dict.fromkeys(key.child for key in FOREIGN_KEYS)
-    )
-    parent_keys = union_all(
-        tables[parent].select(F.lit(parent).alias("parent"), _key_value(column))
-        for parent, column in {key.parent: key.column_name for key in FOREIGN_KEYS}.items()
-    )
-    link = [*ForeignKey._fields, "key_value"]
-    values = materialize(links.groupBy(*link).count())
-    orphans = materialize(values.join(parent_keys, ["parent", "key_value"], "left_anti"))
-    with warehouse.load(ORPHAN_ROWS, "FULL LOAD") as load:
-        load.replace(links.join(orphans, link, "left_semi"))
-
-    counts = union_all(
-        [
-            literal_rows(sources.spark, (key._asdict() for key in FOREIGN_KEYS)),
-            values.withColumnRenamed("count", "checked_rows"),
-            orphans.withColumns({"orphan_rows": F.col("count"), "orphan_keys": F.lit(1)}),
-        ],
-        fill_missing=True,
-    )
-    sums = (F.sum(name).alias(name) for name in ("checked_rows", "orphan_rows", "orphan_keys"))
-    return counts.groupBy(*ForeignKey._fields).agg(*sums).fillna(0)
-
-
 def dangling_date_keys(marts: Marts) -> DataFrame:
     """One row per operational fact row and date column whose key the calendar lacks."""
     keys = union_all(
         marts.read(fact)
-        .select(F.lit(fact.name).alias("table_name"), F.col(*fact.key).alias("fact_id"), *columns)
-        .unpivot(["table_name", "fact_id"], list(columns), "column_name", "date_sk")
+        .selectExpr(f"'{fact.name}' AS table_name", f"{fact.key[0]} AS fact_id", *columns)
+        .unpivot(["table_name", "fact_id"], columns, "column_name", "date_sk")
         for fact, columns in _UNCHECKED_DATE_KEYS.items()
     )
     return keys.join(marts.read(DIM_DATE), "date_sk", "left_anti").select(*keys.columns)
 
 
-def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`audit_foreign_keys` on a source folder, with the orphan rows in the scratch folder."""
-    warehouse = Warehouse.in_scratch(spark)
-    return audit_foreign_keys(Sources(spark, source_dir), warehouse)
-
-
 def check_mart_date_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`dangling_date_keys` straight from a source folder."""
+    """The admissions and bed requests whose date keys point outside the calendar."""
     return dangling_date_keys(LiveMarts(Sources(spark, source_dir)))
 
 
@@ -110,39 +39,12 @@ def check_source_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per source table and unique key: how many values are repeated, and on how many rows."""
     sources = Sources(spark, source_dir)
     return union_all(
-        duplicate_keys(sources.read(name), key).agg(
-            F.lit(name).alias("source"),
-            F.lit(",".join(key)).alias("key_columns"),
-            F.count("*").alias("repeated_keys"),
-            F.sum("row_count").alias("repeated_rows"),
+        duplicate_keys(sources.read(name), key).selectExpr(
+            f"'{name}' AS source",
+            f"'{','.join(key)}' AS key_columns",
+            "count(*) AS repeated_keys",
+            "coalesce(sum(row_count), 0) AS repeated_rows",
         )
         for name, layout in TABLES.items()
         for key in layout.unique
-    ).fillna(0)
-
-
-def _related_tables(sources: Sources) -> dict[str, DataFrame]:
-    """Every source by name. Delivered ones are the valid records of their latest delivery."""
-    tables = {name: sources.read(name) for name in (*TABLES, *FEEDS)}
-    for layout in (SERVICES, CAREGIVERS):
-        delivery = latest_extract(lines_of(tables["csv_lines"], layout))
-        tables[layout.name] = valid(judge_records(delivery.rows, layout))
-    return tables
-
-
-def _links(child: str, rows: DataFrame) -> DataFrame:
-    """One row per row of the child and foreign key that it fills."""
-    links = (
-        F.struct(
-            *(F.lit(value).alias(name) for name, value in key._asdict().items()),
-            _key_value(key.column_name),
-        )
-        for key in FOREIGN_KEYS
-        if key.child == child
     )
-    return rows.select("row_id", F.inline(F.array(*links))).where(F.col("key_value").isNotNull())
-
-
-def _key_value(column: str) -> Column:
-    value = diagnosis_code(column) if column == "icd9_code" else F.col(column).cast("string")
-    return value.alias("key_value")

@@ -7,10 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caremart.functions import named
 from caremart.functions.times import days_between, moment
 from caremart.operators.incremental import above_mark
 from caremart.operators.quantiles import cumulative_counts
-from caremart.replays.common import FIRST_RUN
 from caremart.settings import CLASSIC, Settings
 from caremart.sources.tables import Sources
 
@@ -33,60 +33,52 @@ def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def lab_result_fates(sources: Sources, first_run: datetime, settings: Settings = CLASSIC) -> DataFrame:
-    """Where each lab result ends up, per year, with one load at `first_run` and one later.
+def lab_result_fates(
+    sources: Sources, first_run: datetime, settings: Settings = CLASSIC
+) -> DataFrame:
+    """Where the lab results of each year end up, with one load at `first_run` and one later.
 
     A result is 'loaded', or lost at the first floor, mark or lookup that turns it away.
     """
-    early = above_mark(sources.as_of(first_run).read("lab_events"), "chart_time", settings.time_floor)
-    time_mark, id_mark = early.agg(
+    seen_early = sources.as_of(first_run).read("lab_events")
+    staged_early = above_mark(seen_early, "chart_time", settings.time_floor)
+    time_mark, id_mark = staged_early.agg(
         F.greatest(F.max("chart_time"), moment(settings.time_floor)),
         F.greatest(F.max("row_id"), F.lit(settings.id_floor)),
     ).first()
-    tests = sources.read("d_lab_items").groupBy("item_id").agg(F.min("extract_date").alias("known_from"))
+    extracts = sources.read("d_lab_items").groupBy("item_id")
+    tests = extracts.agg(*named(known_from="min(extract_date)"))
     patients = sources.read("patients").selectExpr("subject_id AS patient_id", "true AS is_known")
 
     time, known_from = F.col("chart_time"), F.col("known_from")
     is_early = F.coalesce(F.col("store_time") < moment(first_run), F.lit(False))
+    id_mark_then = F.when(is_early, settings.id_floor).otherwise(id_mark)
     lost_before_lookups = (
         F.when(time.isNull(), "no_time")
         .when(time <= moment(settings.time_floor), "before_floor")
         .when(~is_early & (time <= moment(time_mark)), "behind_time_mark")
-        .when(
-            F.col("row_id") <= F.when(is_early, settings.id_floor).otherwise(id_mark),
-            "behind_id_mark",
-        )
-        .when(~settings.calendar.holds(time), "outside_calendar")
+        .when(F.col("row_id") <= id_mark_then, "behind_id_mark")
+        .when(~settings.calendar.holds("chart_time"), "outside_calendar")
     )
-    lacks_test = known_from.isNull() | (is_early & (known_from >= moment(first_run)))
+    findings = named(
+        chart_year="coalesce(year(date(chart_time)), -1)",
+        lost=lost_before_lookups,
+        lacks_test=known_from.isNull() | (is_early & (known_from >= moment(first_run))),
+    )
+    fate = """CASE
+        WHEN lost IS NOT NULL THEN lost
+        WHEN is_known IS NULL THEN 'unknown_patient'
+        WHEN lacks_test THEN 'unknown_item'
+        ELSE 'loaded'
+    END"""
     # Results are counted per patient first, so the patient lookup sees each patient only a few
     # times, the placeholder included.
-    per_patient = (
+    return (
         sources.read("lab_events")
         .join(tests, "item_id", "left")
-        .groupBy(
-            "patient_id",
-            F.coalesce(F.year(time.cast("date")), F.lit(-1)).alias("chart_year"),
-            lost_before_lookups.alias("lost"),
-            lacks_test.alias("lacks_test"),
-        )
+        .groupBy("patient_id", *findings)
         .count()
+        .join(patients.distinct(), "patient_id", "left")
+        .groupBy("chart_year", *named(fate=fate))
+        .agg(*named(result_count="sum(count)", patient_count="count(DISTINCT patient_id)"))
     )
-    at_lookups = (
-        F.when(F.isnull("is_known"), "unknown_patient")
-        .when(F.col("lacks_test"), "unknown_item")
-        .otherwise("loaded")
-    )
-    return (
-        per_patient.join(patients, "patient_id", "left")
-        .groupBy("chart_year", F.coalesce("lost", at_lookups).alias("fate"))
-        .agg(
-            F.sum("count").alias("result_count"),
-            F.count_distinct("patient_id").alias("patient_count"),
-        )
-    )
-
-
-def reconcile_lab_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`lab_result_fates` of a source folder under the replays' schedule."""
-    return lab_result_fates(Sources(spark, source_dir), FIRST_RUN)

@@ -6,50 +6,47 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.domain.admissions import overlaps_next, with_next_admission
+from caremart.functions import Expression, as_column
 from caremart.operators.relational import union_all
 from caremart.sources.tables import Sources
 
 
 def check_timelines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per source row and rule it breaks. A null time or a missing parent breaks none."""
+    """The rows whose times or owners contradict their admission or stay, once per broken rule.
+
+    A null time or a missing parent breaks no rule.
+    """
     sources = Sources(spark, source_dir)
-    admissions = sources.read("admissions")
-    admission_times = admissions.select("hadm_id", "admit_time", "disch_time")
-    stays = sources.read("icu_stays").select(
-        "icu_stay_id", "in_time", "out_time", F.col("subject_id").alias("stay_subject_id")
-    )
+    admissions = sources.lookup("admissions", "hadm_id", "admit_time", "disch_time")
+    stays = sources.lookup("icu_stays", "icu_stay_id", "in_time", "out_time", "subject_id AS owner")
 
     in_admissions = _broken_rules(
-        with_next_admission(admissions),
+        with_next_admission(sources.read("admissions")),
         F.lit("admissions"),
-        ends_before_start=_before("disch_time", "admit_time"),
+        ends_before_start="disch_time < admit_time",
         overlaps_next=overlaps_next(),
     )
     in_spells = (
         _broken_rules(
-            sources.read(table).join(admission_times, "hadm_id", "left"),
+            admissions.join(sources.read(table), "hadm_id", how="left"),
             F.lit(table),
-            ends_before_start=_before("out_time", "in_time"),
-            outside_admission=_before("in_time", "admit_time") | _before("disch_time", "in_time"),
+            ends_before_start="out_time < in_time",
+            outside_admission="in_time < admit_time OR in_time > disch_time",
         )
         for table in ("icu_stays", "transfers")
     )
     in_events = _broken_rules(
-        sources.read("icu_events").join(stays, "icu_stay_id", "left"),
+        stays.join(sources.read("icu_events"), "icu_stay_id", how="left"),
         F.col("feed"),
-        ends_before_start=_before("end_time", "event_time"),
-        outside_stay=_before("event_time", "in_time") | _before("out_time", "event_time"),
-        other_patient=F.col("subject_id") != F.col("stay_subject_id"),
+        ends_before_start="end_time < event_time",
+        outside_stay="event_time < in_time OR event_time > out_time",
+        other_patient="subject_id != owner",
     )
     return union_all([in_admissions, *in_spells, in_events])
 
 
-def _before(earlier: str, later: str) -> Column:
-    return F.col(earlier) < F.col(later)
-
-
-def _broken_rules(rows: DataFrame, source: Column, **rules: Column) -> DataFrame:
-    verdicts = F.array(*(F.when(is_broken, rule) for rule, is_broken in rules.items()))
+def _broken_rules(rows: DataFrame, source: Column, **rules: Expression) -> DataFrame:
+    verdicts = F.array(*(F.when(as_column(is_broken), rule) for rule, is_broken in rules.items()))
     return rows.select(
         source.alias("source"), "row_id", F.explode(verdicts).alias("rule"), "subject_id"
-    ).where(F.col("rule").isNotNull())
+    ).where("rule IS NOT NULL")

@@ -1,7 +1,6 @@
 """Replays: the warehouse's loads, run in a scratch warehouse over the sources' own history.
 
-Sources record when each row became visible. A replay runs a load as the sources stood at one or
-more earlier moments, then as they stand now, and returns what was stored. It shows what a
+Sources record when each row became visible. A replay runs a load as the sources stood at an
+earlier moment, `first_run`, then as they stand now, and returns what was stored. It shows what a
 schedule of loads does to real data, late rows included, without touching a live warehouse.
-Every public function of the modules here takes a session and a source folder.
 """

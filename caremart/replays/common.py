@@ -6,20 +6,23 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from caremart.plans.dimensions import DIM_PATIENT, merge_patients
-from caremart.plans.refresh import warehouse_for
+from caremart.operators.lookup import Lookup
+from caremart.plans.dimensions import DIM_FACILITY, DIM_PATIENT, merge_patients
 from caremart.plans.staging import STAGED
 from caremart.sources.tables import Sources
-from caremart.storage.scratch import scratch_path
-from caremart.storage.warehouse import Load, Table, Warehouse
+from caremart.storage.table import Table
+from caremart.storage.warehouse import Load, Warehouse
 
 FIRST_RUN = datetime(2009, 1, 1)
 LAST_RUN = datetime(2015, 1, 1)
 
-# What the usual two runs see: the rows visible before the first run, then everything.
-TWO_RUNS = (FIRST_RUN, None)
+# The surrogate keys that replays show as business ids: their dimension and the id's name.
+_BUSINESS_IDS = {
+    "patient_sk": (DIM_PATIENT, "patient_id"),
+    "submit_ward_sk": (DIM_FACILITY, "submit_ward_id"),
+    "callout_ward_sk": (DIM_FACILITY, "callout_ward_id"),
+}
 
 
 class DrillError(RuntimeError):
@@ -29,7 +32,7 @@ class DrillError(RuntimeError):
 def open_replay(spark: SparkSession, source_dir: str) -> tuple[Sources, Warehouse]:
     """The sources, and a new warehouse in the session's scratch folder."""
     sources = Sources(spark, source_dir)
-    return sources, warehouse_for(sources, scratch_path(spark, "warehouse"))
+    return sources, Warehouse.in_scratch(spark, sources.size())
 
 
 def fail_before_commit(table: Table) -> Callable[[Load], None]:
@@ -47,17 +50,14 @@ def register_patients(warehouse: Warehouse, sources: Sources) -> None:
     merge_patients(warehouse, sources.read("patients"), warehouse.read(STAGED["admissions"]))
 
 
-def with_business_key(
-    rows: DataFrame, warehouse: Warehouse, column: str, dimension: Table, name: str
-) -> DataFrame:
-    """Show the dimension's business key as `name` in place of the surrogate key `column`."""
-    members = warehouse.read(dimension).select(
-        F.col(dimension.surrogate_key).alias(column), F.col(dimension.key[0]).alias(name)
-    )
-    return rows.join(members, column).select(*(name if c == column else c for c in rows.columns))
-
-
-def read_by_patient_id(warehouse: Warehouse, fact: Table) -> DataFrame:
-    """A stored fact with `patient_id` in place of its patient key."""
-    rows = warehouse.read(fact)
-    return with_business_key(rows, warehouse, "patient_sk", DIM_PATIENT, "patient_id")
+def read_with_business_ids(warehouse: Warehouse, fact: Table) -> DataFrame:
+    """A stored fact with the ids of its patient and wards in place of their surrogate keys."""
+    stored = rows = warehouse.read(fact)
+    columns = list(fact.columns)
+    for key, (dimension, name) in _BUSINESS_IDS.items():
+        if key in columns:
+            members = warehouse.read(dimension).select(dimension.surrogate_key, *dimension.key)
+            ids = Lookup(members.toDF(key, name), warehouse.state(dimension).last_key + 1)
+            rows = ids.join(rows, key, spread_by=fact.key, origin=stored)
+            columns[columns.index(key)] = name
+    return rows.selectExpr(*columns)

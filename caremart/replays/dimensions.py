@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from caremart.plans import dimensions
 from caremart.plans.ingest import quarantine
 from caremart.plans.staging import cleaned
-from caremart.replays.common import TWO_RUNS, open_replay
+from caremart.replays.common import FIRST_RUN, open_replay
 from caremart.sources.deliveries import judge_records, last_valid_records
 from caremart.sources.layouts import CAREGIVERS
 from caremart.sources.tables import all_extracts
@@ -15,29 +17,34 @@ from caremart.storage.scratch import materialize
 
 
 def load_dim_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The diagnosis dimension after one merge per dictionary extract."""
+    """The diagnosis dimension after one merge per dictionary extract.
+
+    Changed titles are overwritten, unless only their case or trailing spaces changed.
+    """
     sources, warehouse = open_replay(spark, source_dir)
     dimensions.seed_unknown_member(warehouse, dimensions.DIM_DIAGNOSIS)
     for extract in all_extracts(sources.read("d_icd_diagnoses")):
-        dimensions.merge_diagnoses(warehouse, extract.rows)
+        dimensions.merge_diagnoses(warehouse, extract)
     return warehouse.read(dimensions.DIM_DIAGNOSIS)
 
 
-def load_dim_patient(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The patient dimension after two runs, the second with newer admissions."""
+def load_dim_patient(
+    spark: SparkSession, source_dir: str, first_run: datetime = FIRST_RUN
+) -> DataFrame:
+    """The patient dimension after two runs, with the coverage of each latest admission."""
     sources, warehouse = open_replay(spark, source_dir)
-    for seen in map(sources.as_of, TWO_RUNS):
+    for seen in (sources.as_of(first_run), sources):
         dimensions.merge_patients(warehouse, seen.read("patients"), seen.read("admissions"))
     return warehouse.read(dimensions.DIM_PATIENT)
 
 
 def load_dim_caregiver(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every version of every caregiver after one merge per delivery."""
+    """Every version of every caregiver after one merge per delivery of CSV files."""
     sources, warehouse = open_replay(spark, source_dir)
     dimensions.seed_unknown_member(warehouse, dimensions.DIM_CAREGIVER)
     judged = judge_records(sources.read("csv_lines"), CAREGIVERS)
     quarantine(warehouse, judged, CAREGIVERS)
-    records = materialize(last_valid_records(judged, CAREGIVERS, "extract_date", "cg_id"))
+    records = materialize(last_valid_records(judged, CAREGIVERS, "cg_id", "extract_date"))
     for delivery in all_extracts(records):
         dimensions.merge_caregivers(warehouse, delivery)
     return warehouse.read(dimensions.DIM_CAREGIVER)
@@ -52,9 +59,11 @@ def load_dim_lab_items(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.read(dimensions.DIM_LAB_ITEMS)
 
 
-def load_dim_facility(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_dim_facility(
+    spark: SparkSession, source_dir: str, first_run: datetime = FIRST_RUN
+) -> DataFrame:
     """The ward dimension after two runs; a ward keeps the unit it had when it was added."""
     sources, warehouse = open_replay(spark, source_dir)
-    for seen in map(sources.as_of, TWO_RUNS):
+    for seen in (sources.as_of(first_run), sources):
         dimensions.add_new_wards(warehouse, seen.read("transfers"), seen.read("icu_stays"))
     return warehouse.read(dimensions.DIM_FACILITY)

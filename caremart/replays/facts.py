@@ -2,34 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caremart.plans import clinical, dimensions, operational
 from caremart.plans.staging import cleaned
+from caremart.quality.lateness import lab_result_fates
 from caremart.replays.common import (
     FIRST_RUN,
     LAST_RUN,
-    TWO_RUNS,
     open_replay,
-    read_by_patient_id,
+    read_with_business_ids,
     register_patients,
-    with_business_key,
 )
 from caremart.session import run_together
 from caremart.settings import CLASSIC, CORRECTED, Settings
 from caremart.sources.tables import Extract, Sources, all_extracts
+from caremart.storage.warehouse import Warehouse
 
 
-def load_fact_admissions(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_fact_admissions(
+    spark: SparkSession, source_dir: str, first_run: datetime = FIRST_RUN
+) -> DataFrame:
     """The admissions fact after two runs under the classic rules: no last admissions."""
     sources, warehouse = open_replay(spark, source_dir)
     register_patients(warehouse, sources)
-    for seen in map(sources.as_of, TWO_RUNS):
+    for seen in (sources.as_of(first_run), sources):
         operational.merge_admissions(warehouse, seen.read("admissions"), seen.read("transfers"))
-    return read_by_patient_id(warehouse, operational.FACT_ADMISSIONS)
+    return read_with_business_ids(warehouse, operational.FACT_ADMISSIONS)
 
 
 def load_fact_admissions_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -39,46 +42,53 @@ def load_fact_admissions_corrected(spark: SparkSession, source_dir: str) -> Data
     operational.merge_admissions(
         warehouse, sources.read("admissions"), sources.read("transfers"), CORRECTED
     )
-    return read_by_patient_id(warehouse, operational.FACT_ADMISSIONS)
+    return read_with_business_ids(warehouse, operational.FACT_ADMISSIONS)
 
 
-def load_bridge_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_bridge_diagnosis(
+    spark: SparkSession, source_dir: str, first_run: datetime = FIRST_RUN
+) -> DataFrame:
     """The diagnosis bridge after two runs, each against the dictionary as it then stood."""
     sources, warehouse = open_replay(spark, source_dir)
-    for seen, new_extracts in _runs_with_extracts(sources, "d_icd_diagnoses"):
-        for extract in new_extracts:
-            dimensions.merge_diagnoses(warehouse, extract.rows)
+    early, later = _extracts_around(sources, "d_icd_diagnoses", first_run)
+    for seen, extracts in ((sources.as_of(first_run), early), (sources, later)):
+        _merge_each(dimensions.merge_diagnoses, warehouse, extracts)
         operational.link_diagnoses(warehouse, seen.read("diagnoses_icd"))
     return warehouse.read(operational.BRIDGE_DIAGNOSIS).drop("diagnosis_sk")
 
 
-def load_fact_bed_coordination(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_fact_bed_coordination(
+    spark: SparkSession, source_dir: str, first_run: datetime = FIRST_RUN
+) -> DataFrame:
     """The bed request fact after two runs against complete dimensions; unknown ids show as -1."""
     sources, warehouse = open_replay(spark, source_dir)
     transfers, stays = sources.read("transfers"), sources.read("icu_stays")
-    run_together(
-        spark,
-        [
-            partial(register_patients, warehouse, sources),
-            partial(dimensions.add_new_wards, warehouse, transfers, stays),
-        ],
-    )
-    for seen in map(sources.as_of, TWO_RUNS):
+    add_wards = partial(dimensions.add_new_wards, warehouse, transfers, stays)
+    run_together(spark, [partial(register_patients, warehouse, sources), add_wards])
+    for seen in (sources.as_of(first_run), sources):
         operational.merge_bed_requests(warehouse, seen.read("callout"))
-    fact = read_by_patient_id(warehouse, operational.FACT_BED_COORDINATION)
-    for role in ("submit_ward", "callout_ward"):
-        fact = with_business_key(fact, warehouse, f"{role}_sk", dimensions.DIM_FACILITY, f"{role}_id")
-    return fact
+    return read_with_business_ids(warehouse, operational.FACT_BED_COORDINATION)
 
 
-def load_fact_lab_event(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_fact_lab_event(
+    spark: SparkSession, source_dir: str, first_run: datetime = FIRST_RUN
+) -> DataFrame:
     """The lab fact after two runs under the classic rules: a row per version of the test."""
-    return _lab_fact(spark, source_dir, CLASSIC)
+    return _lab_fact(spark, source_dir, first_run, CLASSIC)
 
 
-def load_fact_lab_event_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_fact_lab_event_corrected(
+    spark: SparkSession, source_dir: str, first_run: datetime = FIRST_RUN
+) -> DataFrame:
     """The lab fact after two runs with each result exactly once, late ones included."""
-    return _lab_fact(spark, source_dir, CORRECTED)
+    return _lab_fact(spark, source_dir, first_run, CORRECTED)
+
+
+def reconcile_lab_load(
+    spark: SparkSession, source_dir: str, first_run: datetime = FIRST_RUN
+) -> DataFrame:
+    """Lab results per year by their fate in two classic refreshes: loaded, or where lost."""
+    return lab_result_fates(Sources(spark, source_dir), first_run)
 
 
 def load_fact_daily_icu(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,39 +101,53 @@ def load_fact_daily_icu_corrected(spark: SparkSession, source_dir: str) -> DataF
     return _daily_icu_fact(spark, source_dir, CORRECTED)
 
 
-def load_fact_icu_journey(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_fact_icu_journey(
+    spark: SparkSession, source_dir: str, first_run: datetime = FIRST_RUN
+) -> DataFrame:
     """Each stay's milestones after two runs; the second redoes the stays active since the first."""
     sources, warehouse = open_replay(spark, source_dir)
     register_patients(warehouse, sources)
-    stays, admissions, items = map(sources.read, ("icu_stays", "admissions", "d_items"))
-    for run_time, before in zip((FIRST_RUN, LAST_RUN), TWO_RUNS, strict=True):
-        events = sources.as_of(before).read("icu_events")
-        clinical.merge_icu_journeys(warehouse, stays, admissions, events, items, run_time)
-    return read_by_patient_id(warehouse, clinical.FACT_ICU_JOURNEY)
+    early = sources.as_of(first_run, only=["icu_events"])
+    clinical.merge_icu_journeys(warehouse, early.read, first_run)
+    clinical.merge_icu_journeys(warehouse, sources.read, LAST_RUN)
+    return read_with_business_ids(warehouse, clinical.FACT_ICU_JOURNEY)
 
 
-def _runs_with_extracts(sources: Sources, dictionary: str) -> list[tuple[Sources, list[Extract]]]:
-    """What each of the two runs sees, and the dictionary's extracts that are new to it."""
+def _extracts_around(
+    sources: Sources, dictionary: str, first_run: datetime
+) -> tuple[list[Extract], list[Extract]]:
+    """A dictionary's extracts that the first run sees, and the others."""
     extracts = all_extracts(cleaned(dictionary, sources.read(dictionary)))
-    early = [extract for extract in extracts if extract.day < FIRST_RUN.date()]
-    return [(sources.as_of(FIRST_RUN), early), (sources, extracts[len(early) :])]
+    early = [e for e in extracts if datetime.combine(e.day, datetime.min.time()) < first_run]
+    return early, extracts[len(early) :]
+
 
+def _merge_each(
+    merge: Callable[[Warehouse, Extract], None], warehouse: Warehouse, extracts: Iterable[Extract]
+) -> None:
+    for extract in extracts:
+        merge(warehouse, extract)
 
-def _lab_fact(spark: SparkSession, source_dir: str, settings: Settings) -> DataFrame:
+
+def _lab_fact(
+    spark: SparkSession, source_dir: str, first_run: datetime, settings: Settings
+) -> DataFrame:
     sources, warehouse = open_replay(spark, source_dir)
-    register_patients(warehouse, sources)
-    for seen, new_extracts in _runs_with_extracts(sources, "d_lab_items"):
-        for extract in new_extracts:
-            dimensions.merge_lab_items(warehouse, extract)
-        clinical.append_lab_results(warehouse, seen.read("lab_events"), settings)
+    early, later = _extracts_around(sources, "d_lab_items", first_run)
+    add_tests = partial(_merge_each, dimensions.merge_lab_items, warehouse)
+    run_together(spark, [partial(register_patients, warehouse, sources), partial(add_tests, early)])
+    clinical.append_lab_results(warehouse, sources.as_of(first_run).read("lab_events"), settings)
+    add_tests(later)
+    clinical.append_lab_results(warehouse, sources.read("lab_events"), settings)
+
     tests = warehouse.read(dimensions.DIM_LAB_ITEMS)
     return (
         warehouse.read(clinical.FACT_LAB_EVENT)
         .join(tests, "lab_test_sk")
-        .select(
+        .selectExpr(
             "lab_event_sk",
             "row_id",
-            F.col("valid_from").alias("item_valid_from"),
+            "valid_from AS item_valid_from",
             "date_sk",
             "patient_id",
             "item_id",
@@ -140,4 +164,5 @@ def _daily_icu_fact(spark: SparkSession, source_dir: str, settings: Settings) ->
     sources, warehouse = open_replay(spark, source_dir)
     register_patients(warehouse, sources)
     clinical.snapshot_icu_days(warehouse, sources.read, LAST_RUN, settings)
-    return read_by_patient_id(warehouse, clinical.FACT_DAILY_ICU).drop("snapshot_sk", "loaded_on")
+    fact = read_with_business_ids(warehouse, clinical.FACT_DAILY_ICU)
+    return fact.drop("snapshot_sk", "loaded_on")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,51 +11,61 @@ from caremart.domain.admissions import revised_admissions
 from caremart.functions.times import DayRange, moment
 from caremart.operators.incremental import high_water_mark
 from caremart.plans import maintenance
-from caremart.replays.common import FIRST_RUN, TWO_RUNS, open_replay
+from caremart.replays.common import FIRST_RUN, open_replay
 from caremart.settings import CLASSIC
 from caremart.sources.tables import Sources
 
 _RESTATED_DAYS = DayRange(date(2008, 12, 20), date(2009, 3, 10))
 
 
-def assign_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+def assign_surrogate_keys(
+    spark: SparkSession, source_dir: str, first_run: datetime = FIRST_RUN
+) -> DataFrame:
     """The consecutive key of every lab result after two runs, and the run that gave it."""
     sources, warehouse = open_replay(spark, source_dir)
-    for seen in map(sources.as_of, TWO_RUNS):
+    for seen in (sources.as_of(first_run), sources):
         maintenance.extend_lab_key_map(warehouse, seen.read("lab_events"))
     return warehouse.read(maintenance.LAB_KEY_MAP)
 
 
-def apply_lab_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+def apply_lab_corrections(
+    spark: SparkSession, source_dir: str, first_run: datetime = FIRST_RUN
+) -> DataFrame:
     """The current result per patient, test and time after the early rows and then the rest."""
     sources, warehouse = open_replay(spark, source_dir)
-    results = sources.read("lab_events")
-    is_early = F.col("store_time") < moment(FIRST_RUN)
-    maintenance.merge_lab_corrections(warehouse, results.where(is_early), batch_no=1)
-    later = results.where(~is_early | F.col("store_time").isNull())
-    maintenance.merge_lab_corrections(warehouse, later, batch_no=2)
+    is_later = F.isnull("store_time") | (F.col("store_time") >= moment(first_run))
+    early = sources.as_of(first_run).read("lab_events")
+    later = sources.read("lab_events").where(is_later)
+    for batch_no, results in enumerate((early, later), start=1):
+        maintenance.merge_lab_corrections(warehouse, results, batch_no)
     return warehouse.read(maintenance.CURRENT_LAB_RESULTS)
 
 
-def restate_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily volumes per stay and feed after one winter was restated without voided events."""
+def restate_date_range(
+    spark: SparkSession, source_dir: str, days: DayRange = _RESTATED_DAYS
+) -> DataFrame:
+    """Daily volumes per stay and feed after some days were restated without voided events."""
     sources, warehouse = open_replay(spark, source_dir)
     events = sources.read("icu_events")
     maintenance.build_daily_volumes(warehouse, events, run_no=1)
-    maintenance.restate_daily_volumes(warehouse, events, _RESTATED_DAYS, run_no=2)
+    maintenance.restate_daily_volumes(warehouse, events, days, run_no=2)
     return warehouse.read(maintenance.DAILY_VOLUMES)
 
 
-def patient_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The patients whose coverage the second of two runs inserts or updates."""
+def patient_change_feed(
+    spark: SparkSession, source_dir: str, first_run: datetime = FIRST_RUN
+) -> DataFrame:
+    """The patients whose coverage the second of two runs inserts or updates, old and new."""
     sources, warehouse = open_replay(spark, source_dir)
-    for batch_no, seen in enumerate(map(sources.as_of, TWO_RUNS), start=1):
+    for batch_no, seen in enumerate((sources.as_of(first_run), sources), start=1):
         maintenance.publish_coverage_changes(warehouse, seen.read("admissions"), batch_no)
-    return maintenance.coverage_changes(warehouse, batch_no=len(TWO_RUNS))
+    return maintenance.coverage_changes(warehouse, batch_no=2)
 
 
-def revise_affected_admissions(spark: SparkSession, source_dir: str) -> DataFrame:
+def revise_affected_admissions(
+    spark: SparkSession, source_dir: str, first_run: datetime = FIRST_RUN
+) -> DataFrame:
     """What the admissions beyond the first run's id mark do to their patients' histories."""
     sources = Sources(spark, source_dir)
-    mark = high_water_mark(sources.as_of(FIRST_RUN).read("admissions"), "row_id", CLASSIC.id_floor)
+    mark = high_water_mark(sources.as_of(first_run).read("admissions"), "row_id", CLASSIC.id_floor)
     return revised_admissions(sources.read("admissions"), mark)

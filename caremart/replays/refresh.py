@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caremart.operators.relational import literal_rows
 from caremart.plans.clinical import FACT_DAILY_ICU, FACT_LAB_EVENT
@@ -16,7 +15,7 @@ from caremart.replays.common import (
     DrillError,
     fail_before_commit,
     open_replay,
-    read_by_patient_id,
+    read_with_business_ids,
     register_patients,
 )
 from caremart.storage.scratch import scratch_path
@@ -37,13 +36,15 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.row_counts(STAR_TABLES)
 
 
-def refresh_warehouse_catch_up(spark: SparkSession, source_dir: str) -> DataFrame:
+def refresh_warehouse_catch_up(
+    spark: SparkSession, source_dir: str, first_run: datetime = FIRST_RUN
+) -> DataFrame:
     """The size of each dimension and fact after an early refresh and after catching up."""
     folder = scratch_path(spark, "warehouse")
-    early = refresh(spark, source_dir, folder, FIRST_RUN, seen_before=FIRST_RUN)
-    first = early.row_counts(STAR_TABLES).select(F.lit(1).alias("run_no"), "*")
+    early = refresh(spark, source_dir, folder, first_run, seen_before=first_run)
+    first = early.row_counts(STAR_TABLES).selectExpr("1 AS run_no", "*")
     caught_up = refresh(spark, source_dir, folder, LAST_RUN)
-    second = caught_up.row_counts(STAR_TABLES).select(F.lit(2).alias("run_no"), "*")
+    second = caught_up.row_counts(STAR_TABLES).selectExpr("2 AS run_no", "*")
     return first.unionByName(second)
 
 
@@ -67,7 +68,7 @@ def nightly_icu_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     register_patients(warehouse, sources)
     for night in _NIGHTS:
         nightly_snapshot(spark, source_dir, warehouse.root, night)
-    return read_by_patient_id(warehouse, FACT_DAILY_ICU).select(
+    return read_with_business_ids(warehouse, FACT_DAILY_ICU).select(
         "patient_id",
         "icu_stay_id",
         "date_sk",
@@ -79,12 +80,12 @@ def nightly_icu_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _fact_states(warehouse: Warehouse, attempt: int) -> DataFrame:
-    states = (
+    states = [
         {"table_name": r.table_name, "status": r.status, "has_error": r.error_message is not None}
         for r in map(warehouse.state, FACTS)
-    )
+    ]
     return (
         literal_rows(warehouse.spark, states)
         .join(warehouse.row_counts(FACTS), "table_name")
-        .select(F.lit(attempt).alias("attempt"), "*")
+        .selectExpr(f"{attempt} AS attempt", "*")
     )

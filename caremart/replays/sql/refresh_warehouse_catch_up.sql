@@ -1,4 +1,5 @@
--- uses: staged_copies, staging_runs, caregiver_records, coded_diagnoses, ward_sightings, fluid_events
+-- uses: staged_copies, staging_runs, caregiver_records
+-- uses: coded_diagnoses, ward_sightings, fluid_events
 -- Every table only grows here, so each is described by the run that first adds each of its rows.
 WITH runs AS (
     SELECT run_no AS run, * EXCLUDE (run_no) FROM staged_copies
@@ -34,7 +35,8 @@ WITH runs AS (
     WHERE source = 'lab_events' AND row_id > 0
     QUALIFY run_no = 1 OR row_id > max(if(run_no = 1, row_id, 0)) OVER ()
 ), icu_days AS (
-    SELECT event_date, min(if(in_time < '2009-01-01' AND event_date < '2009-01-01', run_no, 2)) AS run
+    SELECT event_date,
+        min(if(in_time < '2009-01-01' AND event_date < '2009-01-01', run_no, 2)) AS run
     FROM fluid_events e JOIN staging_runs r ON r.row_id = e.row_id AND source = feed
     JOIN icu_stays USING (icu_stay_id)
     WHERE is_in_scope AND e.subject_id IN (SELECT subject_id FROM patients)
@@ -60,7 +62,7 @@ WITH runs AS (
         WHERE test_run <= run_no AND chart_time < '2014-01-01'
     UNION ALL SELECT 'fact_daily_icu', run FROM icu_days
         WHERE run = 1
-            OR coalesce(event_date >= (SELECT max(event_date) - 2 FROM icu_days WHERE run = 1), true)
+            OR event_date >= ALL (SELECT event_date - 2 FROM icu_days WHERE run = 1)
     UNION ALL SELECT 'fact_icu_journey', min(run)
         FROM icu_stays JOIN patients USING (subject_id) JOIN staged_admissions USING (hadm_id)
         WHERE year(in_time) BETWEEN 2001 AND 2013

@@ -1,75 +1,84 @@
-"""Replays of the staging loads."""
+"""Replays of the staging loads. Appended rows show the run that added them in `run_no`."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from contextlib import suppress
-from datetime import datetime, time, timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from caremart.functions import named
 from caremart.operators.relational import union_all
 from caremart.plans import staging
-from caremart.replays.common import (
-    FIRST_RUN,
-    TWO_RUNS,
-    DrillError,
-    fail_before_commit,
-    open_replay,
-)
+from caremart.replays.common import FIRST_RUN, DrillError, fail_before_commit, open_replay
 from caremart.session import run_together
 from caremart.settings import CLASSIC
-from caremart.sources.deliveries import lines_of
-from caremart.sources.layouts import FEEDS, LAB_EVENTS, SERVICES
+from caremart.sources.layouts import FEEDS, LAB_EVENTS
 from caremart.sources.tables import all_extracts
-from caremart.storage.warehouse import Table, Warehouse
+from caremart.storage.table import Table
+from caremart.storage.warehouse import Warehouse
 from caremart.storage.writes import take_new_ids
 
 _LAB_COPY = Table("lab_events_copy", LAB_EVENTS.columns)
 
 
-def stage_admissions(spark: SparkSession, source_dir: str) -> DataFrame:
+def stage_admissions(
+    spark: SparkSession, source_dir: str, first_run: datetime = FIRST_RUN
+) -> DataFrame:
     """Staged admissions after two runs by admission time."""
-    return _staged_table(spark, source_dir, "admissions")
+    return _staged_table(spark, source_dir, "admissions", first_run, None)
 
 
-def stage_callouts(spark: SparkSession, source_dir: str) -> DataFrame:
+def stage_callouts(
+    spark: SparkSession, source_dir: str, first_run: datetime = FIRST_RUN
+) -> DataFrame:
     """Staged bed requests after two runs by creation time."""
-    return _staged_table(spark, source_dir, "callout")
+    return _staged_table(spark, source_dir, "callout", first_run, None)
 
 
-def stage_diagnoses(spark: SparkSession, source_dir: str) -> DataFrame:
+def stage_diagnoses(
+    spark: SparkSession, source_dir: str, first_run: datetime = FIRST_RUN
+) -> DataFrame:
     """Staged diagnoses after two runs by row id, with carriage returns cleaned from codes."""
-    return _staged_table(spark, source_dir, "diagnoses_icd")
+    return _staged_table(spark, source_dir, "diagnoses_icd", first_run, None)
 
 
-def stage_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
+def stage_transfers(
+    spark: SparkSession, source_dir: str, first_run: datetime = FIRST_RUN
+) -> DataFrame:
     """Staged ward transfers after two runs by row id."""
-    return _staged_table(spark, source_dir, "transfers")
+    return _staged_table(spark, source_dir, "transfers", first_run, None)
 
 
-def stage_lab_events(spark: SparkSession, source_dir: str) -> DataFrame:
+def stage_lab_events(
+    spark: SparkSession, source_dir: str, first_run: datetime = FIRST_RUN
+) -> DataFrame:
     """Staged lab results after runs by chart time on two consecutive days and a last one."""
-    runs = (FIRST_RUN, FIRST_RUN + timedelta(days=1), None)
-    return _staged_table(spark, source_dir, "lab_events", runs)
+    next_day = first_run + timedelta(days=1)
+    return _staged_table(spark, source_dir, "lab_events", first_run, next_day, None)
 
 
-def stage_icu_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
+def stage_icu_feeds(
+    spark: SparkSession, source_dir: str, first_run: datetime = FIRST_RUN
+) -> DataFrame:
     """The four staged ICU feeds, stacked, after two runs by each feed's own time mark."""
-    warehouse = _stage_increments(spark, source_dir, FEEDS, TWO_RUNS)
+    warehouse = _stage_increments(spark, source_dir, FEEDS, first_run, None)
     columns = staging.STAGED["input_mv"].columns | staging.STAGED["procedure"].columns
     del columns["run_no"]
-    return staging.staged_icu_events(warehouse).select("feed", *columns, "run_no")
+    return staging.staged_icu_events(warehouse).selectExpr("feed", *columns, "run_no")
 
 
-def staging_audit_log(spark: SparkSession, source_dir: str) -> DataFrame:
+def staging_audit_log(
+    spark: SparkSession, source_dir: str, first_run: datetime = FIRST_RUN
+) -> DataFrame:
     """The audit log of three runs of all incremental loads; the third finds nothing new."""
-    warehouse = _stage_increments(spark, source_dir, staging.INCREMENTAL_TABLES, (*TWO_RUNS, None))
-    return warehouse.audit_log().select(
+    names = staging.INCREMENTAL_TABLES
+    warehouse = _stage_increments(spark, source_dir, names, first_run, None, None)
+    return warehouse.audit_log().selectExpr(
         "run_no",
-        F.regexp_replace("table_name", "^stage_", "").alias("source"),
+        "regexp_replace(table_name, '^stage_', '') AS source",
         "action_name",
         "affected_rows",
         "log_id",
@@ -77,39 +86,38 @@ def staging_audit_log(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def stage_full_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+def stage_full_tables(
+    spark: SparkSession, source_dir: str, first_run: datetime = FIRST_RUN
+) -> DataFrame:
     """Rows and null cells of the seven fully loaded tables after each of two runs."""
     sources, warehouse = open_replay(spark, source_dir)
     sizes = []
-    for run_no, before in enumerate(TWO_RUNS, start=1):
-        stage = partial(staging.stage_full, warehouse, sources.as_of(before))
+    for run_no, seen in enumerate((sources.as_of(first_run), sources), start=1):
+        stage = partial(staging.stage_full, warehouse, seen)
         run_together(spark, [partial(stage, source) for source in staging.FULL_TABLES])
         for source, table in staging.FULL_TABLES.items():
-            filled_cells = sum(F.count(name) for name in table.columns)
-            sizes.append(
-                warehouse.read(table).agg(
-                    F.lit(run_no).alias("run_no"),
-                    F.lit(source).alias("source"),
-                    F.count("*").alias("row_count"),
-                    (F.count("*") * len(table.columns) - filled_cells).alias("null_cells"),
-                )
+            null_cells = " + ".join(f"count_if({name} IS NULL)" for name in table.columns)
+            measures = named(
+                run_no=str(run_no), source=repr(source), row_count="count(*)", null_cells=null_cells
             )
+            sizes.append(warehouse.read(table).agg(*measures))
     return union_all(sizes)
 
 
 def stage_services(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Staged service handovers after one full load per delivery."""
+    """Staged service handovers after one full load per delivery of CSV files."""
     sources, warehouse = open_replay(spark, source_dir)
-    for delivery in all_extracts(lines_of(sources.read("csv_lines"), SERVICES)):
-        that_evening = datetime.combine(delivery.day, time.max)
-        staging.stage_full(warehouse, sources.as_of(that_evening), "services")
-    return warehouse.read(staging.STAGED["services"])
+    table = staging.STAGED["services"]
+    for delivery in all_extracts(sources.copies("services")):
+        with warehouse.load(table, staging.FULL_LOAD) as load:
+            staging.replace_with_extract(load, "services", delivery)
+    return warehouse.read(table)
 
 
 def load_control_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The control record of a load by id over five runs, the second of which is made to fail."""
     sources, warehouse = open_replay(spark, source_dir)
-    failing = warehouse.with_checks(fail_before_commit(_LAB_COPY))
+    failing = warehouse.before_commit(fail_before_commit(_LAB_COPY))
     runs = (
         (warehouse, datetime(2005, 1, 1)),
         (failing, FIRST_RUN),
@@ -128,8 +136,9 @@ def load_control_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _stage_increments(
-    spark: SparkSession, source_dir: str, names: Collection[str], runs: Sequence[datetime | None]
+    spark: SparkSession, source_dir: str, names: Collection[str], *runs: datetime | None
 ) -> Warehouse:
+    """Run the named loads once per moment; None stands for now."""
     sources, warehouse = open_replay(spark, source_dir)
     for before in runs:
         stage = partial(staging.stage_increment, warehouse, sources.as_of(before))
@@ -138,18 +147,18 @@ def _stage_increments(
 
 
 def _staged_table(
-    spark: SparkSession, source_dir: str, name: str, runs: Sequence[datetime | None] = TWO_RUNS
+    spark: SparkSession, source_dir: str, name: str, *runs: datetime | None
 ) -> DataFrame:
-    return _stage_increments(spark, source_dir, [name], runs).read(staging.STAGED[name])
+    return _stage_increments(spark, source_dir, [name], *runs).read(staging.STAGED[name])
 
 
 def _control_and_size(warehouse: Warehouse, table: Table) -> DataFrame:
     record = warehouse.state(table)
-    return warehouse.read(table).agg(
-        F.lit(record.run_no).alias("run_no"),
-        F.lit(record.status).alias("status"),
-        F.lit(record.error_message is not None).alias("has_error"),
-        F.lit(record.mark or 0).cast("bigint").alias("last_processed_id"),
-        F.lit(record.affected_rows).cast("bigint").alias("affected_rows"),
-        F.count("*").alias("table_rows"),
+    return warehouse.read(table).selectExpr(
+        f"{record.run_no} AS run_no",
+        f"'{record.status}' AS status",
+        f"{record.error_message is not None} AS has_error",
+        f"bigint({record.mark or 0}) AS last_processed_id",
+        f"bigint({record.affected_rows}) AS affected_rows",
+        "count(*) AS table_rows",
     )

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caremart.domain.admissions import ADMISSION_ORDER, MINUTES_PER_DAY, died_in_hospital
-from caremart.domain.diagnoses import admission_codes
-from caremart.functions import aliased
-from caremart.functions.measures import share
+from caremart.domain.diagnoses import known_diagnoses
+from caremart.functions import named
 from caremart.functions.text import diagnosis_code, folded, is_abnormal
 from caremart.functions.times import hours_between, is_weekend, minutes_between, year_of_key
 from caremart.operators.ordered import following, previous, running_sum, scan_in_order
@@ -17,84 +16,78 @@ from caremart.reports.marts import LiveMarts
 from caremart.sources.tables import Sources
 from caremart.storage.scratch import materialize
 
-_TOP_DIAGNOSES = 10
-
 
 def admissions_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Admission measures for every subtotal of year, type, insurance and weekday or weekend.
 
-    A dimension that a subtotal leaves out shows 'all'.
+    A dimension that a subtotal leaves out shows 'all'. Patients are counted exactly.
     """
     dimensions = {
-        "admit_year": F.year(F.col("admit_time").cast("date")).cast("string"),
+        "admit_year": F.expr("string(year(date(admit_time)))"),
         "admission_type": folded("admission_type"),
         "insurance": folded("insurance"),
         "day_kind": F.when(is_weekend("admit_time"), "WEEKEND").otherwise("WEEKDAY"),
     }
-    return (
-        Sources(spark, source_dir)
-        .read("admissions")
-        .withColumns({**dimensions, "minutes": minutes_between("admit_time", "disch_time")})
-        .cube(*dimensions)
-        .agg(
-            F.count("*").alias("admission_count"),
-            F.count_distinct("subject_id").alias("patient_count"),
-            F.count_if(died_in_hospital()).alias("death_count"),
-            (F.avg("minutes") / MINUTES_PER_DAY).alias("mean_stay_days"),
-        )
-        .fillna("all", list(dimensions))
+    values = {"died": died_in_hospital(), "minutes": minutes_between("admit_time", "disch_time")}
+    measures = named(
+        admission_count="count(*)",
+        patient_count="count(DISTINCT subject_id)",
+        death_count="count_if(died)",
+        mean_stay_days=f"avg(minutes) / {MINUTES_PER_DAY}",
     )
+    admissions = Sources(spark, source_dir).read("admissions").withColumns(dimensions | values)
+    return admissions.cube(*dimensions).agg(*measures).fillna("all", list(dimensions))
 
 
-def top_readmission_diagnoses(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each year's ten diagnoses that were most often followed by a 30-day readmission."""
+def top_readmission_diagnoses(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
+    """Each year's diagnoses that were most often followed by a 30-day readmission."""
     sources = Sources(spark, source_dir)
-    codes = admission_codes(sources.read("diagnoses_icd"), sources.read("d_icd_diagnoses"))
-    per_code = (
-        LiveMarts(sources)
-        .fact_admissions()
-        .join(codes.withColumnRenamed("hadm_id", "admission_id"), "admission_id")
-        .groupBy(year_of_key("admit_date_sk").alias("year"), "icd9_code")
-        .agg(
-            F.count("*").alias("admission_count"),
-            F.count_if("is_readmission_30_days").alias("readmission_count"),
-            share("is_readmission_30_days").alias("readmission_rate"),
-        )
-    )
+    known = known_diagnoses(sources.read("diagnoses_icd"), sources.read("d_icd_diagnoses"))
+    codes = known.selectExpr("hadm_id AS admission_id", "icd9_code").distinct()
+    measures = {
+        "admission_count": "count(*)",
+        "readmission_count": "count_if(is_readmission_30_days)",
+        "readmission_rate": "avg(int(is_readmission_30_days))",
+    }
     by_readmissions = Window.partitionBy("year").orderBy(F.desc("readmission_count"), "icd9_code")
     return (
-        per_code.where("readmission_count > 0")
-        .select("year", F.row_number().over(by_readmissions).alias("rank"), *per_code.columns[1:])
-        .where(F.col("rank") <= _TOP_DIAGNOSES)
+        LiveMarts(sources)
+        .fact_admissions()
+        .join(codes, "admission_id")
+        .groupBy(*named(year=year_of_key("admit_date_sk")), "icd9_code")
+        .agg(*named(**measures))
+        .where("readmission_count > 0")
+        .select("year", F.row_number().over(by_readmissions).alias("rank"), "icd9_code", *measures)
+        .where(F.col("rank") <= top)
     )
 
 
 def insurance_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each patient's insurance as validity periods, which the patient dimension overwrites.
 
-    Of admissions registered for the same instant, the one with the highest `row_id` counts.
+    A period begins with each admission whose insurance differs from the one before. Of admissions
+    registered for the same instant, the one with the highest `row_id` counts.
     """
     admissions = (
         Sources(spark, source_dir)
         .read("admissions")
-        .select(F.col("subject_id").alias("patient_id"), *ADMISSION_ORDER, "insurance")
-        .withColumn("insurance", folded("insurance"))
+        .select(*ADMISSION_ORDER, *named(patient_id="subject_id", insurance=folded("insurance")))
     )
-    begins_period = ~F.col("insurance").eqNullSafe(F.col("insurance_before"))
     numbered = scan_in_order(
         materialize(latest_rows(admissions, ["patient_id", "admit_time"], ["row_id"])),
         ["patient_id"],
         ["admit_time"],
         {"insurance_before": previous("insurance"), "next_time": following("admit_time")},
-        {"version_no": running_sum(begins_period.cast("int"))},
+        {"version_no": running_sum("int(insurance IS DISTINCT FROM insurance_before)")},
     )
-    valid_to = F.max_by("next_time", "admit_time")
-    return numbered.groupBy("patient_id", F.col("version_no").cast("int"), "insurance").agg(
-        F.min("admit_time").alias("valid_from"),
-        valid_to.alias("valid_to"),
-        valid_to.isNull().alias("is_current"),
-        F.count("*").alias("admission_count"),
+    period = ["patient_id", *named(version_no="int(version_no)"), "insurance"]
+    measures = named(
+        valid_from="min(admit_time)",
+        valid_to="max_by(next_time, admit_time)",
+        is_current="max_by(next_time, admit_time) IS NULL",
+        admission_count="count(*)",
     )
+    return numbered.groupBy(*period).agg(*measures)
 
 
 def patient_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,25 +101,24 @@ def patient_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     def by_patient(table: str) -> DataFrame:
         return sources.read(table).withColumnRenamed("subject_id", "patient_id")
 
-    measures = {
-        "admissions": {
-            "admission_count": F.count("*"),
-            "first_admit_time": F.min("admit_time"),
-            "last_disch_time": F.max("disch_time"),
-        },
-        "icu_stays": {
-            "icu_stay_count": F.count("*"),
-            "icu_hours": F.sum(hours_between("in_time", "out_time")),
-        },
-        "callout": {"callout_count": F.count("*")},
-        "diagnoses_icd": {"diagnosis_codes": F.sort_array(F.collect_set(diagnosis_code("icd9_code")))},
-        "lab_events": {
-            "lab_count": F.count("*"),
-            "abnormal_lab_count": F.count_if(is_abnormal("flag")),
-        },
+    distinct_codes = F.sort_array(F.collect_set(diagnosis_code("icd9_code")))
+    measures_by_table = {
+        "admissions": named(
+            admission_count="count(*)",
+            first_admit_time="min(admit_time)",
+            last_disch_time="max(disch_time)",
+        ),
+        "icu_stays": named(
+            icu_stay_count="count(*)", icu_hours=F.sum(hours_between("in_time", "out_time"))
+        ),
+        "callout": named(callout_count="count(*)"),
+        "diagnoses_icd": named(diagnosis_codes=distinct_codes),
+        "lab_events": named(
+            lab_count="count(*)", abnormal_lab_count=F.count_if(is_abnormal("flag"))
+        ),
     }
     summary = by_patient("patients").select("patient_id")
-    for table, named in measures.items():
-        totals = by_patient(table).groupBy("patient_id").agg(*aliased(named))
+    for table, measures in measures_by_table.items():
+        totals = by_patient(table).groupBy("patient_id").agg(*measures)
         summary = summary.join(totals, "patient_id", "left")
     return summary.fillna(0).withColumn("diagnosis_codes", F.coalesce("diagnosis_codes", F.array()))

@@ -1,92 +1,85 @@
-"""The four dashboards. Each reads the marts: a stored `Warehouse`, or `LiveMarts`."""
+"""The dashboards. Each reads the marts: those of a stored `Warehouse`, or `LiveMarts`."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from caremart.functions import aliased
-from caremart.functions.measures import share
+from caremart.functions import named
 from caremart.functions.text import folded, is_abnormal
 from caremart.functions.times import year_of_key
-from caremart.operators.relational import as_share_of_total
-from caremart.plans.clinical import FACT_ICU_JOURNEY, FACT_LAB_EVENT
-from caremart.plans.dimensions import DIM_DIAGNOSIS, DIM_LAB_ITEMS, DIM_PATIENT
-from caremart.plans.operational import BRIDGE_DIAGNOSIS, FACT_ADMISSIONS
+from caremart.operators.relational import union_all, with_share_of_total
+from caremart.plans.clinical import FACT_DAILY_ICU, FACT_ICU_JOURNEY, FACT_LAB_EVENT
+from caremart.plans.dimensions import DIM_DATE, DIM_DIAGNOSIS, DIM_LAB_ITEMS, DIM_PATIENT
+from caremart.plans.operational import BRIDGE_DIAGNOSIS, FACT_ADMISSIONS, FACT_BED_COORDINATION
 from caremart.reports.marts import LiveMarts, Marts
 from caremart.sources.tables import Sources
 
 
 def abnormal_results(marts: Marts) -> DataFrame:
-    """How often each lab test, and its category, comes back abnormal."""
+    """How often each lab test, and its category, comes back abnormal, under current names."""
     tests = marts.read(DIM_LAB_ITEMS)
     names = tests.where("is_current").select(
-        "item_id", folded("label").alias("label"), folded("category").alias("category")
+        "item_id", *named(label=folded("label"), category=folded("category"))
     )
-    category = Window.partitionBy("category")
-    return (
+    per_test = (
         marts.read(FACT_LAB_EVENT)
         .groupBy("lab_test_sk", "flag")
         .count()
+        .withColumn("is_abnormal", is_abnormal("flag"))
         .join(tests.select("lab_test_sk", "item_id"), "lab_test_sk")
         .groupBy("item_id")
-        .agg(
-            F.sum("count").alias("result_count"),
-            F.sum(F.when(is_abnormal("flag"), F.col("count")).otherwise(0)).alias("abnormal_count"),
-        )
-        .join(names, "item_id")
-        .select(
-            *names.columns,
-            "result_count",
-            "abnormal_count",
-            (F.col("abnormal_count") / F.col("result_count")).alias("abnormal_share"),
-            (F.sum("abnormal_count").over(category) / F.sum("result_count").over(category)).alias(
-                "category_abnormal_share"
-            ),
-        )
+        .agg(*named(result_count="sum(count)", abnormal_count="sum(if(is_abnormal, count, 0))"))
+    )
+    shares = named(
+        abnormal_share="abnormal_count / result_count",
+        category_abnormal_share="""sum(abnormal_count) OVER (PARTITION BY category)
+            / sum(result_count) OVER (PARTITION BY category)""",
     )
+    return names.join(per_test, "item_id").select("*", *shares)
 
 
 def admissions_by_insurance(marts: Marts) -> DataFrame:
     """Admissions, 30-day readmission rate and mean stay by the patient's latest insurance."""
-    per_patient = (
+    of_patient = named(
+        admissions="count(*)",
+        readmissions="count_if(is_readmission_30_days)",
+        days="sum(length_of_stay_days)",
+    )
+    of_insurance = named(
+        admission_count="sum(admissions)",
+        patient_count="count(*)",
+        readmission_rate="sum(readmissions) / sum(admissions)",
+        mean_stay_days="double(sum(days)) / sum(admissions)",
+    )
+    per_insurance = (
         marts.read(FACT_ADMISSIONS)
         .groupBy("patient_sk")
-        .agg(
-            F.count("*").alias("admissions"),
-            F.count_if("is_readmission_30_days").alias("readmissions"),
-            F.sum("length_of_stay_days").alias("days"),
-        )
+        .agg(*of_patient)
+        .join(marts.read(DIM_PATIENT), "patient_sk")
+        .groupBy(*named(insurance=folded("insurance")))
+        .agg(*of_insurance)
     )
-    admissions = F.sum("admissions")
-    per_insurance = (
-        per_patient.join(marts.read(DIM_PATIENT), "patient_sk")
-        .groupBy(folded("insurance").alias("insurance"))
-        .agg(
-            admissions.alias("admission_count"),
-            F.count("*").alias("patient_count"),
-            admissions.alias("admission_share"),
-            (F.sum("readmissions") / admissions).alias("readmission_rate"),
-            (F.sum("days").cast("double") / admissions).alias("mean_stay_days"),
-        )
+    return with_share_of_total(per_insurance, "admission_share", "admission_count").select(
+        "insurance",
+        "admission_count",
+        "patient_count",
+        "admission_share",
+        "readmission_rate",
+        "mean_stay_days",
     )
-    return as_share_of_total(per_insurance, "admission_share")
 
 
 def icu_usage(marts: Marts) -> DataFrame:
     """ICU stays, hours and ventilated share by month of ICU admission."""
-    day = F.col("icu_admit_time").cast("date")
-    return (
-        marts.read(FACT_ICU_JOURNEY)
-        .groupBy(F.year(day).alias("year"), F.month(day).alias("month"))
-        .agg(
-            F.count("*").alias("stay_count"),
-            F.count_if(F.isnull("icu_discharge_time")).alias("open_stay_count"),
-            F.sum(F.col("los_icu_hours").cast("bigint")).alias("total_icu_hours"),
-            F.avg("los_icu_hours").alias("mean_icu_hours"),
-            F.avg("ventilated_flag").alias("ventilated_share"),
-        )
+    month = named(year="year(date(icu_admit_time))", month="month(date(icu_admit_time))")
+    measures = named(
+        stay_count="count(*)",
+        open_stay_count="count_if(icu_discharge_time IS NULL)",
+        total_icu_hours="sum(bigint(los_icu_hours))",
+        mean_icu_hours="avg(los_icu_hours)",
+        ventilated_share="avg(ventilated_flag)",
     )
+    return marts.read(FACT_ICU_JOURNEY).groupBy(*month).agg(*measures)
 
 
 def mortality_rate(marts: Marts) -> DataFrame:
@@ -96,37 +89,89 @@ def mortality_rate(marts: Marts) -> DataFrame:
     out the admissions in which patients die.
     """
     primary = marts.read(BRIDGE_DIAGNOSIS).where("is_primary_diagnosis")
-    titles = marts.read(DIM_DIAGNOSIS).select("diagnosis_sk", folded("short_title").alias("short_title"))
+    titles = marts.read(DIM_DIAGNOSIS).select(
+        "diagnosis_sk", *named(short_title=folded("short_title"))
+    )
     measures = {
-        "admission_count": F.count("*"),
-        "death_count": F.count_if("is_hospital_mortality"),
-        "mortality_rate": share("is_hospital_mortality"),
+        "admission_count": "count(*)",
+        "death_count": "count_if(is_hospital_mortality)",
+        "mortality_rate": "avg(int(is_hospital_mortality))",
     }
     return (
         marts.read(FACT_ADMISSIONS)
         .join(primary, "diagnosis_group_sk")
-        .groupBy(year_of_key("admit_date_sk").alias("year"), "diagnosis_sk", "icd9_code")
-        .agg(*aliased(measures))
+        .groupBy(*named(year=year_of_key("admit_date_sk")), "diagnosis_sk", "icd9_code")
+        .agg(*named(**measures))
         .join(titles, "diagnosis_sk")
         .select("year", "icd9_code", "short_title", *measures)
     )
 
 
+def daily_activity(marts: Marts) -> DataFrame:
+    """Every day of the calendar with its admissions, discharges, deaths and requests for beds."""
+    entries_and_exits = marts.read(FACT_ADMISSIONS).selectExpr(
+        """stack(2,
+            admit_date_sk, 'admission',
+            disch_date_sk, if(is_hospital_mortality, 'death', 'discharge')
+        ) AS (date_sk, kind)"""
+    )
+    requests = marts.read(FACT_BED_COORDINATION).selectExpr(
+        "create_date_sk AS date_sk", "'bed_request' AS kind"
+    )
+    kinds = ("admission", "discharge", "death", "bed_request")
+    counts = {f"{kind}_count": f"count_if(kind = '{kind}')" for kind in kinds}
+    per_day = union_all([entries_and_exits, requests]).groupBy("date_sk").agg(*named(**counts))
+    return marts.read(DIM_DATE).join(per_day, "date_sk", "left").fillna(0, list(counts))
+
+
+def fluid_balance(marts: Marts) -> DataFrame:
+    """Mean fluid given and lost by day of the ICU stay, and how often more is given than lost."""
+    measures = named(
+        patient_days="count(*)",
+        mean_input_ml="avg(total_input_ml)",
+        mean_output_ml="avg(total_output_ml)",
+        mean_net_ml="avg(net_fluid_ml)",
+        positive_share="avg(int(round(net_fluid_ml, 3) > 0))",
+    )
+    within_stays = marts.read(FACT_DAILY_ICU).where("los_icu_day IS NOT NULL")
+    return within_stays.groupBy("los_icu_day").agg(*measures)
+
+
+DASHBOARDS = {
+    "abnormal_results": abnormal_results,
+    "admissions_by_insurance": admissions_by_insurance,
+    "icu_usage": icu_usage,
+    "mortality_rate": mortality_rate,
+    "daily_activity": daily_activity,
+    "fluid_balance": fluid_balance,
+}
+
+
 def report_abnormal_results(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`abnormal_results` straight from a source folder."""
+    """The share of abnormal results of each lab test and of its category."""
     return abnormal_results(LiveMarts(Sources(spark, source_dir)))
 
 
 def report_admissions_by_insurance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`admissions_by_insurance` straight from a source folder."""
+    """Admissions, 30-day readmission rate and mean stay by the patient's latest insurance."""
     return admissions_by_insurance(LiveMarts(Sources(spark, source_dir)))
 
 
 def report_icu_usage(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`icu_usage` straight from a source folder."""
+    """ICU stays, hours and ventilated share by month of ICU admission."""
     return icu_usage(LiveMarts(Sources(spark, source_dir)))
 
 
 def report_mortality_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """`mortality_rate` straight from a source folder."""
+    """Deaths in hospital over admissions, by year and primary diagnosis."""
     return mortality_rate(LiveMarts(Sources(spark, source_dir)))
+
+
+def report_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Admissions, discharges, deaths and requests for beds on every day of the calendar."""
+    return daily_activity(LiveMarts(Sources(spark, source_dir)))
+
+
+def report_fluid_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean fluid given and lost by day of the ICU stay."""
+    return fluid_balance(LiveMarts(Sources(spark, source_dir)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -10,16 +11,16 @@ from pyspark.sql import functions as F
 
 from caremart.domain.admissions import admission_measures, latest_coverage
 from caremart.domain.diagnoses import known_diagnoses, one_row_per_code, ranked_diagnoses
+from caremart.domain.fluids import icu_days
 from caremart.domain.labs import current_tests, lab_measures
-from caremart.domain.treatments import journeys
+from caremart.domain.treatments import journeys, milestones
 from caremart.domain.wards import bed_request_measures
 from caremart.functions.text import diagnosis_code
-from caremart.operators.checks import flag_orphans
-from caremart.operators.relational import having_match
+from caremart.operators.lookup import Lookup
 from caremart.plans.dimensions import calendar_days
-from caremart.settings import CALENDAR
+from caremart.settings import CORRECTED, Settings
 from caremart.sources.tables import Sources
-from caremart.storage.warehouse import Table
+from caremart.storage.table import Table
 
 
 class Marts(Protocol):
@@ -30,22 +31,23 @@ class Marts(Protocol):
 
 @dataclass(frozen=True)
 class LiveMarts:
-    """The columns that reports use, under the corrected rules and over all source rows.
+    """The columns that reports use, over all source rows. Each table has a method of its name.
 
     Nothing is staged, so no row is lost to a mark, and business keys stand in for surrogate keys.
     """
 
     sources: Sources
+    settings: Settings = CORRECTED
 
     def read(self, table: Table) -> DataFrame:
         return getattr(self, table.name)()
 
     def dim_date(self) -> DataFrame:
-        return calendar_days(self.sources.spark, CALENDAR)
+        return calendar_days(self.sources.spark, self.settings.calendar)
 
     def dim_patient(self) -> DataFrame:
         coverage = latest_coverage(self.sources.read("admissions"))
-        return coverage.withColumn("patient_sk", F.col("patient_id"))
+        return coverage.withColumnRenamed("patient_id", "patient_sk")
 
     def dim_diagnosis(self) -> DataFrame:
         codes = one_row_per_code(self.sources.read("d_icd_diagnoses"))
@@ -53,31 +55,41 @@ class LiveMarts:
 
     def dim_lab_items(self) -> DataFrame:
         tests = current_tests(self.sources.read("d_lab_items"))
-        return tests.withColumns({"lab_test_sk": F.col("item_id"), "is_current": F.lit(True)})
+        return tests.selectExpr("*", "item_id AS lab_test_sk", "true AS is_current")
 
     def fact_admissions(self) -> DataFrame:
-        return self._of_known_patients(admission_measures(self.sources.read("admissions")))
+        admissions = self.sources.read("admissions")
+        measures = admission_measures(admissions, keep_last=self.settings.corrected)
+        known = self._patients.matching(measures, "subject_id", origin=admissions)
+        return known.withColumnRenamed("subject_id", "patient_sk")
 
     def bridge_diagnosis(self) -> DataFrame:
-        known = known_diagnoses(*map(self.sources.read, ("diagnoses_icd", "d_icd_diagnoses")))
-        ranked = ranked_diagnoses(known).where(F.col("sequence_number").isNotNull())
+        known = known_diagnoses(*self._tables("diagnoses_icd", "d_icd_diagnoses"))
+        ranked = ranked_diagnoses(known).where("sequence_number IS NOT NULL")
         return ranked.withColumn("diagnosis_sk", F.col("icd9_code"))
 
     def fact_bed_coordination(self) -> DataFrame:
         return bed_request_measures(self.sources.read("callout"))
 
     def fact_lab_event(self) -> DataFrame:
-        results = self.sources.read("lab_events").where(CALENDAR.holds("chart_time"))
-        flagged = flag_orphans(results, self._patients(), "patient_id", "is_unknown")
-        return lab_measures(flagged.where("NOT is_unknown")).withColumnRenamed("item_id", "lab_test_sk")
+        results = self.sources.read("lab_events").where(self.settings.calendar.holds("chart_time"))
+        known = self._patients.matching(results, "patient_id")
+        return lab_measures(known).withColumnRenamed("item_id", "lab_test_sk")
+
+    def fact_daily_icu(self) -> DataFrame:
+        tables = self._tables("icu_events", "d_items", "icu_stays")
+        days = icu_days(*tables, self._patients, self.settings)
+        return days.withColumnRenamed("subject_id", "patient_sk")
 
     def fact_icu_journey(self) -> DataFrame:
-        tables = map(self.sources.read, ("icu_stays", "admissions", "icu_events", "d_items"))
-        return self._of_known_patients(journeys(*tables, CALENDAR))
+        stays, admissions = self._tables("icu_stays", "admissions")
+        reached = milestones(*self._tables("icu_events", "d_items"))
+        rows = journeys(stays, admissions, reached, self._patients, self.settings.calendar)
+        return rows.withColumnRenamed("subject_id", "patient_sk")
 
-    def _patients(self) -> DataFrame:
-        return self.sources.read("patients").select(F.col("subject_id").alias("patient_id"))
+    @cached_property
+    def _patients(self) -> Lookup:
+        return self.sources.lookup("patients", "subject_id")
 
-    def _of_known_patients(self, rows: DataFrame) -> DataFrame:
-        known = having_match(rows, "patient_id", self._patients())
-        return known.withColumnRenamed("patient_id", "patient_sk")
+    def _tables(self, *names: str) -> list[DataFrame]:
+        return [self.sources.read(name) for name in names]

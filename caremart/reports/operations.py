@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caremart.domain.wards import bed_request_measures
-from caremart.functions.measures import share
+from caremart.functions import named
 from caremart.functions.text import care_unit, folded
 from caremart.functions.times import minutes_between, year_of_key
+from caremart.operators.lookup import Lookup
 from caremart.operators.ordered import following, scan_in_order
 from caremart.operators.quantiles import exact_quantiles
-from caremart.operators.relational import UNKNOWN_KEY
+from caremart.plans.dimensions import UNKNOWN_KEY
 from caremart.reports.marts import LiveMarts
-from caremart.sources.deliveries import judge_records, last_valid_records, lines_of
+from caremart.sources.deliveries import judge_records, last_valid_records
 from caremart.sources.layouts import CAREGIVERS, SERVICES
 from caremart.sources.tables import Sources, latest_extract
 from caremart.storage.scratch import materialize
 
-# The longest delay, in hours, of each band of antibiotic timing.
-_DELAY_BANDS = {"before": -1, "0-1": 1, "2-3": 3, "4-6": 6}
+_ANTIBIOTIC_TIMING = """CASE
+    WHEN sepsis_suspected_flag = 0 THEN 'none'
+    WHEN time_to_antibiotic_hours IS NULL THEN 'untimed'
+    WHEN time_to_antibiotic_hours < 0 THEN 'before'
+    WHEN time_to_antibiotic_hours <= 1 THEN '0-1'
+    WHEN time_to_antibiotic_hours <= 3 THEN '2-3'
+    WHEN time_to_antibiotic_hours <= 6 THEN '4-6'
+    ELSE '7+'
+END"""
 
 
 def bed_block_by_ward(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -30,39 +38,28 @@ def bed_block_by_ward(spark: SparkSession, source_dir: str) -> DataFrame:
         .fillna({"submit_ward_id": UNKNOWN_KEY})
         .withColumn("year", year_of_key("create_date_sk"))
     )
-    quantiles = {"median_wait_minutes": 0.5, "p90_wait_minutes": 0.9}
-    return (
-        requests.groupBy(*keys)
-        .agg(
-            F.count("*").alias("request_count"),
-            share("is_severe_bed_block_flag").alias("severe_share"),
-            share("is_unacknowledged_flag").alias("unacknowledged_share"),
-            F.avg("admin_acknowledge_delay_minutes").alias("mean_acknowledge_minutes"),
-        )
-        .join(exact_quantiles(requests, keys, "wait_minutes", quantiles), keys)
+    measures = named(
+        request_count="count(*)",
+        severe_share="avg(int(is_severe_bed_block_flag))",
+        unacknowledged_share="avg(int(is_unacknowledged_flag))",
+        mean_acknowledge_minutes="avg(admin_acknowledge_delay_minutes)",
+    )
+    waits = exact_quantiles(
+        requests, keys, "wait_minutes", {"median_wait_minutes": 0.5, "p90_wait_minutes": 0.9}
     )
+    return requests.groupBy(*keys).agg(*measures).join(waits, keys)
 
 
 def antibiotic_timing_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Mortality and ICU hours by care unit and by how soon the first antibiotic was given."""
-    delay = F.col("time_to_antibiotic_hours")
-    timing = F.when(F.col("sepsis_suspected_flag") == 0, "none").when(delay.isNull(), "untimed")
-    for band, longest in _DELAY_BANDS.items():
-        timing = timing.when(delay <= longest, band)
-    died = F.col("mortality_flag").eqNullSafe(1)
-    return (
-        LiveMarts(Sources(spark, source_dir))
-        .fact_icu_journey()
-        .groupBy(
-            care_unit("first_care_unit").alias("care_unit"), timing.otherwise("7+").alias("timing")
-        )
-        .agg(
-            F.count("*").alias("stay_count"),
-            F.count_if(died).alias("death_count"),
-            share(died).alias("mortality_rate"),
-            F.avg("los_icu_hours").alias("mean_icu_hours"),
-        )
+    """Mortality and ICU hours by care unit and by the hours until the first antibiotic."""
+    groups = named(care_unit=care_unit("first_care_unit"), timing=_ANTIBIOTIC_TIMING)
+    measures = named(
+        stay_count="count(*)",
+        death_count="count_if(mortality_flag = 1)",
+        mortality_rate="count_if(mortality_flag = 1) / count(*)",
+        mean_icu_hours="avg(los_icu_hours)",
     )
+    return LiveMarts(Sources(spark, source_dir)).fact_icu_journey().groupBy(*groups).agg(*measures)
 
 
 def service_spell_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,58 +68,62 @@ def service_spell_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
     A spell lasts until the next handover, or else the discharge. Negative spells are dropped.
     """
     sources = Sources(spark, source_dir)
-    delivery = latest_extract(lines_of(sources.read("csv_lines"), SERVICES))
-    handovers = materialize(last_valid_records(judge_records(delivery.rows, SERVICES), SERVICES, "row_id"))
-    ended = scan_in_order(
-        handovers, ["hadm_id"], ["transfer_time", "row_id"], {"next_time": following("transfer_time")}
+    judged = judge_records(latest_extract(sources.copies("services")).rows, SERVICES)
+    handovers = materialize(last_valid_records(judged, SERVICES, "row_id"))
+    next_handover = {"next_time": following("transfer_time")}
+    ended = scan_in_order(handovers, ["hadm_id"], ["transfer_time", "row_id"], next_handover)
+    spell = named(
+        service=folded("coalesce(curr_service, 'UNKNOWN')"),
+        minutes=minutes_between("transfer_time", "coalesce(next_time, disch_time)"),
     )
     spells = materialize(
-        ended.join(sources.read("admissions").select("hadm_id", "disch_time"), "hadm_id")
-        .select(
-            "hadm_id",
-            F.coalesce(folded("curr_service"), F.lit("UNKNOWN")).alias("service"),
-            minutes_between("transfer_time", F.coalesce("next_time", "disch_time")).alias("minutes"),
-        )
+        sources.lookup("admissions", "hadm_id", "disch_time")
+        .join(ended, "hadm_id", origin=handovers)
+        .select("hadm_id", *spell)
         .where("minutes >= 0")
     )
-    quantiles = {"median_minutes": 0.5, "p90_minutes": 0.9}
-    return (
-        spells.groupBy("service")
-        .agg(
-            F.count("*").alias("spell_count"),
-            F.count_distinct("hadm_id").alias("admission_count"),
-            F.sum("minutes").alias("total_minutes"),
-        )
-        .join(exact_quantiles(spells, ["service"], "minutes", quantiles), "service")
+    measures = named(
+        spell_count="count(*)",
+        admission_count="count(DISTINCT hadm_id)",
+        total_minutes="sum(minutes)",
     )
+    lengths = exact_quantiles(
+        spells, ["service"], "minutes", {"median_minutes": 0.5, "p90_minutes": 0.9}
+    )
+    return spells.groupBy("service").agg(*measures).join(lengths, "service")
 
 
 def caregiver_workload_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """ICU charting per year and feed, by the role that the caregiver held on the day.
 
-    A caregiver's roles travel as one array, at most one per delivery, so the lookup never
-    multiplies events.
+    A caregiver's changes of role travel as one array, at most one per delivery, so the lookup
+    never multiplies events.
     """
     sources = Sources(spark, source_dir)
     judged = judge_records(sources.read("csv_lines"), CAREGIVERS)
-    dated_role = F.struct("extract_date", folded("label").alias("role"))
-    careers = materialize(
+    by_delivery = Window.partitionBy("cg_id").orderBy("extract_date")
+    careers = Lookup.materialized(
         last_valid_records(judged, CAREGIVERS, "cg_id", "extract_date")
+        .withColumn("role", folded("label"))
+        .withColumn("role_before", F.lag("role").over(by_delivery))
+        .where("role IS DISTINCT FROM role_before")
         .groupBy("cg_id")
-        .agg(F.collect_list(dated_role).alias("roles"))
+        .agg(*named(changes="collect_list(struct(extract_date, role))"))
+    )
+    last_change = "array_max(filter(changes, c -> c.extract_date <= date(event_time)))"
+    groups = named(
+        year="year(date(event_time))", feed="feed", role=f"coalesce({last_change}.role, 'UNKNOWN')"
+    )
+    measures = named(
+        event_count="sum(count)",
+        caregiver_count="count(DISTINCT cg_id)",
+        stay_count="count(DISTINCT icu_stay_id)",
     )
-    day = F.col("event_time").cast("date")
-    held = F.array_max(F.filter("roles", lambda role: role["extract_date"] <= day))
+    events = sources.read("icu_events").where("event_time IS NOT NULL")
     return (
-        sources.read("icu_events")
-        .where(F.col("event_time").isNotNull())
-        .join(careers, "cg_id", "left")
-        .groupBy(
-            F.year(day).alias("year"), "feed", F.coalesce(held["role"], F.lit("UNKNOWN")).alias("role")
-        )
-        .agg(
-            F.count("*").alias("event_count"),
-            F.count_distinct("cg_id").alias("caregiver_count"),
-            F.count_distinct("icu_stay_id").alias("stay_count"),
-        )
+        careers.join(events, "cg_id", how="left")
+        .groupBy(*groups, "cg_id", "icu_stay_id")
+        .count()
+        .groupBy("year", "feed", "role")
+        .agg(*measures)
     )

@@ -33,6 +33,11 @@ class Settings:
     lookback_days: int = 2
     corrected: bool = False
 
+    @property
+    def fact_rules(self) -> str:
+        """What decides a fact's rows. When it changes, loads look at their old inputs again."""
+        return f"{'corrected' if self.corrected else 'classic'} {self.calendar.isoformat()}"
+
 
 CLASSIC = Settings()
 CORRECTED = Settings(corrected=True)

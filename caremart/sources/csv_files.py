@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caremart.session import run_together
 from caremart.sources.layouts import CSV_LINES, FEEDS, ICU_EVENTS, TABLES, Layout
-from caremart.storage.warehouse import Table, Warehouse
+from caremart.storage.table import Table
+from caremart.storage.warehouse import Warehouse
 
 # Quotes are doubled inside a quoted field, a backslash is ordinary and nothing is trimmed. With
 # no line separator named, LF and CRLF files both load cleanly.
@@ -23,7 +24,7 @@ CSV_FORMAT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
-# A full dump has one file set per table, except that each ICU feed has its own.
+# A source folder as CSV: one set of files per table, except that each ICU feed has its own.
 FILE_LAYOUTS = (
     *(layout for layout in TABLES.values() if layout not in (ICU_EVENTS, CSV_LINES)),
     *(replace(ICU_EVENTS, name=feed) for feed in FEEDS),

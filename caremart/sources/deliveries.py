@@ -12,8 +12,7 @@ a date without a time), so lines are taken apart with string functions instead:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from caremart.operators.relational import latest_rows
 from caremart.sources.layouts import CSV_LINES, DOUBLE, ID, TEXT, TIME, Field, Layout
@@ -29,10 +28,16 @@ _TYPE_PATTERNS = {
     TIME: r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z",
 }
 
+_BODY = "if(endswith(line, '\r'), left(line, length(line) - 1), line)"
+_IS_PLAIN = """NOT contains(_body, '"')"""
+# The raw fields, up to the first misplaced quote. Most lines have no quote at all.
+_PARTS = f"if({_IS_PLAIN}, split(_body, ','), regexp_extract_all(_body || ',', r'{_FIELD}'))"
+_IS_FULLY_SPLIT = f"({_IS_PLAIN} OR array_join(_parts, ',') = _body)"
+
 
 def lines_of(csv_lines: DataFrame, layout: Layout) -> DataFrame:
     """The lines, headers included, of the files that deliver one source."""
-    return csv_lines.where(F.col("file_name") == layout.file_name)
+    return csv_lines.where(f"file_name = '{layout.file_name}'")
 
 
 def judge_records(csv_lines: DataFrame, layout: Layout) -> DataFrame:
@@ -41,37 +46,34 @@ def judge_records(csv_lines: DataFrame, layout: Layout) -> DataFrame:
     `reason` is null for a valid record. Otherwise it is the first of shape, type, required and
     width that applies, and `column_name` is the leftmost field with that fault.
     """
-    line_columns = list(CSV_LINES.columns)
-    records = lines_of(csv_lines, layout).where("line_no > 1")
-    split = records.withColumn("_body", _without_final_cr(F.col("line"))).withColumn(
-        "_parts", _split(F.col("_body"))
-    )
-    texts = split.select(
-        *line_columns,
-        _has_shape(F.col("_body"), F.col("_parts"), len(layout.fields)).alias("_has_shape"),
-        *(
-            _unquoted(F.get("_parts", position)).alias(f"_text_{field.name}")
-            for position, field in enumerate(layout.fields)
-        ),
+    fields = layout.fields
+    typed = (
+        lines_of(csv_lines, layout)
+        .where("line_no > 1")
+        .selectExpr("*", f"{_BODY} AS _body")
+        .selectExpr("*", f"{_PARTS} AS _parts")
+        .selectExpr("*", *(f"{_unquoted(n)} AS {_text(field)}" for n, field in enumerate(fields)))
+        .selectExpr("*", *(f"{_typed(field)} AS {field.name}" for field in fields))
     )
-    typed = texts.withColumns({field.name: _typed(field) for field in layout.fields})
     # Filters cannot be pushed below a generator. Without it, Spark would copy the parsing into
     # each condition of the verdict and split every line dozens of times.
-    return typed.select(*line_columns, *layout.columns, F.inline(F.array(_verdict(layout))))
+    verdict = f"inline(array({_verdict(layout)})) AS (reason, column_name)"
+    return typed.selectExpr(*CSV_LINES.columns, *layout.columns, verdict)
 
 
 def valid(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reason").isNull())
+    """The records without any fault."""
+    return judged.where("reason IS NULL")
 
 
 def invalid(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reason").isNotNull()).select(
-        *CSV_LINES.columns, "reason", "column_name"
-    )
+    """The lines of the records with a fault, and their verdicts."""
+    return judged.where("reason IS NOT NULL").select(*CSV_LINES.columns, "reason", "column_name")
 
 
 def well_formed(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reason").isNull() | F.col("reason").isin(REQUIRED, WIDTH))
+    """The records whose fields could all be read, whether valid or not."""
+    return judged.where(f"reason IS NULL OR reason IN ('{REQUIRED}', '{WIDTH}')")
 
 
 def last_valid_records(judged: DataFrame, layout: Layout, *key: str) -> DataFrame:
@@ -80,55 +82,41 @@ def last_valid_records(judged: DataFrame, layout: Layout, *key: str) -> DataFram
     return latest_rows(records, key, ["extract_date", "line_id"]).drop("line_id")
 
 
-def _without_final_cr(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-
-
-def _split(body: Column) -> Column:
-    """The raw fields, up to the first misplaced quote. Most lines have no quote at all."""
-    quoted = F.regexp_extract_all(F.concat(body, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(body.contains('"'), quoted).otherwise(F.split(body, ","))
+def _unquoted(position: int) -> str:
+    part = f"get(_parts, {position})"
+    return f"""CASE
+        WHEN {part} IN ('', '""') THEN NULL
+        WHEN startswith({part}, '"') THEN replace(substr({part}, 2, length({part}) - 2), '""', '"')
+        ELSE {part}
+    END"""
 
 
-def _has_shape(body: Column, parts: Column, field_count: int) -> Column:
-    is_complete = ~body.contains('"') | (F.array_join(parts, ",") == body)
-    return (F.size(parts) == field_count) & is_complete
+def _text(field: Field) -> str:
+    return f"_text_{field.name}"
 
 
-def _unquoted(part: Column) -> Column:
-    inner = F.replace(part.substr(F.lit(2), F.length(part) - 2), F.lit('""'), F.lit('"'))
-    return F.when(part.isin("", '""'), None).when(part.startswith('"'), inner).otherwise(part)
-
-
-def _text(field: Field) -> Column:
-    return F.col(f"_text_{field.name}")
-
-
-def _typed(field: Field) -> Column:
+def _typed(field: Field) -> str:
     """The field's value; null if its text is not of its type."""
     text = _text(field)
     if field.type == TEXT:
         return text
-    value = text.try_cast(field.type)
-    is_typed = text.rlike(_TYPE_PATTERNS[field.type])
+    value = f"try_cast({text} AS {field.type})"
+    is_typed = f"{text} RLIKE r'{_TYPE_PATTERNS[field.type]}'"
     if field.type == DOUBLE:
-        is_typed &= F.abs(value) < float("inf")
-    return F.when(is_typed, value)
-
+        is_typed += f" AND abs({value}) < double('inf')"
+    return f"if({is_typed}, {value}, NULL)"
 
-def _verdict(layout: Layout) -> Column:
-    def fault(reason: str | None, column: str | None = None) -> Column:
-        return F.struct(
-            F.lit(reason).cast(TEXT).alias("reason"), F.lit(column).cast(TEXT).alias("column_name")
-        )
 
+def _verdict(layout: Layout) -> str:
     fields = layout.fields
-    tests = [
-        *((TYPE, f, _text(f).isNotNull() & F.isnull(f.name)) for f in fields if f.type != TEXT),
-        *((REQUIRED, f, F.isnull(f.name)) for f in fields if f.required),
-        *((WIDTH, f, F.length(f.name) > f.width) for f in fields if f.width),
+    faults = [
+        *((TYPE, f, f"{_text(f)} IS NOT NULL AND {f.name} IS NULL") for f in fields),
+        *((REQUIRED, f, f"{f.name} IS NULL") for f in fields if f.required),
+        *((WIDTH, f, f"length({f.name}) > {f.width}") for f in fields if f.width),
     ]
-    verdict = F.when(~F.col("_has_shape"), fault(SHAPE))
-    for reason, field, fails in tests:
-        verdict = verdict.when(fails, fault(reason, field.name))
-    return verdict.otherwise(fault(None))
+    cases = (f"WHEN {fails} THEN ('{reason}', '{field.name}')" for reason, field, fails in faults)
+    return f"""CASE
+        WHEN size(_parts) != {len(fields)} OR NOT {_IS_FULLY_SPLIT} THEN ('{SHAPE}', NULL)
+        {" ".join(cases)}
+        ELSE (NULL, NULL)
+    END"""

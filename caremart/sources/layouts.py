@@ -336,3 +336,6 @@ FEEDS = ("input_cv", "input_mv", "output", "procedure")
 
 # The sources that arrive as raw lines in `csv_lines`.
 DELIVERED = (CAREGIVERS, SERVICES, LAB_RESULTS)
+
+# Those of them of which every delivery is a full copy.
+DELIVERED_IN_FULL = {layout.name: layout for layout in (CAREGIVERS, SERVICES)}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 
@@ -10,39 +11,51 @@ from pyspark.sql import functions as F
 
 from caremart.functions.times import moment
 from caremart.operators.incremental import high_water_mark
-from caremart.sources.layouts import FEEDS, TABLES
-from caremart.storage.files import Location
+from caremart.operators.lookup import Lookup
+from caremart.sources.deliveries import lines_of
+from caremart.sources.layouts import DELIVERED_IN_FULL, FEEDS, TABLES
+from caremart.storage.files import Folder
 
-# A backlog is worked off in batches of this size, each committed on its own.
+# A stream works off a backlog in batches of this size, each committed on its own.
 _MAX_BYTES_PER_BATCH = 256 << 30
 
 
 @dataclass(frozen=True)
 class Sources:
-    """The source tables, optionally as they stood just before the moment `before`."""
+    """The source tables. Those in `limited` are shown as they stood just before `before`."""
 
     spark: SparkSession
     folder: str
     before: datetime | None = None
+    limited: Collection[str] = tuple(TABLES)
 
-    def as_of(self, before: datetime | None) -> Sources:
+    def as_of(self, before: datetime | None, only: Collection[str] = tuple(TABLES)) -> Sources:
         """The same sources, limited to the rows that could be seen before that moment."""
-        return replace(self, before=before)
+        return replace(self, before=before, limited=only)
 
     def read(self, name: str) -> DataFrame:
         """A table under its declared schema, or one ICU feed."""
         if name in FEEDS:
-            return self.read("icu_events").where(F.col("feed") == name)
+            return self.read("icu_events").where(f"feed = '{name}'")
         rows = self._scan(name)
         visible_from = TABLES[name].visible_from
-        if self.before is None or visible_from is None:
+        if self.before is None or visible_from is None or name not in self.limited:
             return rows
         return rows.where(F.col(visible_from) < moment(self.before))
 
+    def lookup(self, name: str, *columns: str) -> Lookup:
+        """Some columns of a table, the key first, for other rows to be joined to."""
+        return Lookup.counted(self.read(name).selectExpr(*columns))
+
+    def copies(self, name: str) -> DataFrame:
+        """All rows of a source that comes in full; for a delivered one, all its raw lines."""
+        layout = DELIVERED_IN_FULL.get(name)
+        return lines_of(self.read("csv_lines"), layout) if layout else self.read(name)
+
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of the files that arrive in it."""
         path = self._path(name)
-        if Location(self.spark, path).is_file():
+        if Folder(self.spark, self.folder).is_file(f"{name}.parquet"):
             # A stream needs a folder or a pattern, so the one file is named by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
         reader = self.spark.readStream.schema(TABLES[name].schema)
@@ -50,7 +63,8 @@ class Sources:
 
     def size(self) -> int:
         """The bytes that the tables take up."""
-        return sum(Location(self.spark, self._path(name)).size() for name in TABLES)
+        folder = Folder(self.spark, self.folder)
+        return sum(folder.size(f"{name}.parquet") for name in TABLES)
 
     def _scan(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name].schema).parquet(self._path(name))

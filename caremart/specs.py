@@ -1,15 +1,16 @@
 """Executable specifications: what each query must return, stated as plain SQL for DuckDB.
 
 A specification is the file `sql/<name>.sql` beside the query's code. It reads the source tables
-as views of the same names and is written for clarity, not speed. A first line such as
+as views of the same names and is written for clarity, not speed. A line such as
 `-- uses: a, b` makes other specifications available to it as tables.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def spec_names() -> list[str]:
@@ -24,10 +25,9 @@ def spec_sql(name: str) -> str:
 
     def add(part: str) -> None:
         text = files[part].read_text(encoding="utf-8")
-        first_line = text.partition("\n")[0]
-        if first_line.startswith(_USES):
-            for used in first_line.removeprefix(_USES).split(","):
-                add(used.strip())
+        for listed in _USES.findall(text):
+            for used in listed.split(", "):
+                add(used)
         parts.setdefault(part, text)
 
     add(name)

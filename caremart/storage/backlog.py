@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from caremart.storage.warehouse import Table, Warehouse
+from caremart.storage.table import Table
+from caremart.storage.warehouse import Load, Warehouse
 
 
 class Backlog:
@@ -15,29 +15,36 @@ class Backlog:
     keys rise. Unlike a mark on source ids or times, this misses no row that arrives out of order.
 
     Attributes:
-        mark: How far the inputs reach now. The consumer stores it with its rows.
+        warehouse: The view through which to load the consumer. That load clears the backlog in
+            the same commit as its rows.
         is_everything: Whether there is no earlier load under the same `rules` to build on.
     """
 
     def __init__(
         self, warehouse: Warehouse, consumer: Table, *inputs: Table, rules: object = None
     ) -> None:
-        self._warehouse = warehouse
-        self._seen = warehouse.state(consumer).mark
-        self.mark = {"rules": rules} | {table.name: self._reach(table) for table in inputs}
+        self._consumer = consumer
+        self._seen = warehouse.state(consumer).progress
+        self._reached = {"rules": rules} | {t.name: _position(warehouse, t) for t in inputs}
+        self.warehouse = warehouse.before_commit(self._clear)
         self.is_everything = self._seen is None or self._seen["rules"] != rules
 
+    def seen(self, table: Table) -> int:
+        """The input's last run, or a dimension's last key, that the consumer has seen."""
+        return 0 if self.is_everything else self._seen[table.name]
+
     def added(self, table: Table) -> DataFrame:
-        """The input's rows that are new to the consumer."""
-        if self.is_everything:
-            return self._warehouse.read(table)
-        seen = self._seen[table.name]
-        if table.surrogate_key is None:
-            return self._warehouse.read_since(table, seen)
-        if seen == self.mark[table.name]:
-            return self._warehouse.read_folders(table, [])
-        return self._warehouse.read(table).where(F.col(table.surrogate_key) > seen)
-
-    def _reach(self, table: Table) -> int:
-        state = self._warehouse.state(table)
-        return state.last_key if table.surrogate_key else state.run_no
+        """The input's rows that are new to the consumer. Older staged files are not opened."""
+        seen = self.seen(table)
+        if table.surrogate_key:
+            return self.warehouse.read(table).where(f"{table.surrogate_key} > {seen}")
+        return self.warehouse.read_since(table, seen).where(f"run_no > {seen}")
+
+    def _clear(self, load: Load) -> None:
+        if load.table is self._consumer:
+            load.progress = self._reached
+
+
+def _position(warehouse: Warehouse, table: Table) -> int:
+    state = warehouse.state(table)
+    return state.last_key if table.surrogate_key else state.run_no

@@ -1,4 +1,4 @@
-"""Control records: one small JSON file for every attempt to load a table.
+"""The control table: one small JSON record for every attempt to load a table.
 
 A table's newest record holds its status, its mark and the Parquet folders that make it up, so
 rows and mark take effect together when that one file appears. All records together are the
@@ -15,7 +15,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caremart.storage.files import Location
+from caremart.storage.files import Folder
 
 INITIAL, SUCCESS, FAILED = "INITIAL", "SUCCESS", "FAILED"
 
@@ -24,20 +24,29 @@ _HISTORY_SCHEMA = """
     status string, affected_rows bigint, mark string, error_message string
 """
 
-_numbering = Lock()
-
 
 @dataclass(frozen=True)
 class ControlRecord:
-    """The state of a table after one attempt to load it."""
+    """The state of a table after one attempt to load it.
+
+    Attributes:
+        run_no: The number of the attempt; 0 before the first.
+        mark: How far the table is loaded: an id, a date, a time or a batch number.
+        progress: How far the table has followed each of its inputs; see `Backlog`.
+        last_key: The greatest surrogate key given out.
+        folders: The folders, below the table's own, that hold its rows.
+        log_id: Unique, and rising in the order in which records were added.
+        logged_at: When the record was added, in UTC.
+    """
 
     table_name: str
     run_no: int = 0
     status: str = INITIAL
     action_name: str | None = None
     affected_rows: int = 0
-    mark: Any = None
     error_message: str | None = None
+    mark: int | str | None = None
+    progress: dict[str, Any] | None = None
     last_key: int = 0
     folders: list[str] = field(default_factory=list)
     log_id: int = 0
@@ -45,36 +54,51 @@ class ControlRecord:
 
 
 class ControlLog:
-    """The control records of one warehouse. One process writes at a time."""
+    """The control records of one warehouse. One process at a time may load a given table."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._folder = folder
+        self._folder = Folder(spark, path)
+        self._last_read: dict[str, ControlRecord] = {}
+        self._last_log_id = 0
+        self._numbering = Lock()
 
     def latest(self, table_name: str) -> ControlRecord | None:
-        """The table's newest record, read from storage."""
-        records = Location(self._spark, f"{self._folder}/{table_name}").count("*.json")
-        if not records:
-            return None
-        return ControlRecord(**json.loads(self._file(table_name, records - 1).read_text()))
+        """The table's newest record. Its folder is listed only if a newer one has appeared."""
+        record = self._last_read.get(table_name)
+        if record is None or self._folder.exists(_file(table_name, record.run_no + 1)):
+            records = self._folder.count(f"{table_name}/*.json")
+            if not records:
+                return None
+            text = self._folder.read_text(_file(table_name, records - 1))
+            record = self._last_read[table_name] = ControlRecord(**json.loads(text))
+        return record
 
     def ensure(self, table_name: str) -> ControlRecord:
         """The table's newest record; an INITIAL one is created if there is none."""
         return self.latest(table_name) or self.add(ControlRecord(table_name))
 
     def add(self, record: ControlRecord) -> ControlRecord:
-        """Store the record under the next log id and the current UTC time."""
-        with _numbering:
-            log_id = Location(self._spark, self._folder).count("*/*.json") + 1
-            now = datetime.now(UTC).replace(tzinfo=None).isoformat(timespec="milliseconds")
-            record = replace(record, log_id=log_id, logged_at=now)
-            self._file(record.table_name, record.run_no).publish_text(json.dumps(asdict(record)))
+        """Store the record under a new log id and the current time."""
+        with self._numbering:
+            now = datetime.now(UTC)
+            log_id = max(int(now.timestamp() * 1e6), self._last_log_id + 1, record.log_id + 1)
+            self._last_log_id = log_id
+        logged_at = now.replace(tzinfo=None).isoformat(timespec="milliseconds")
+        record = replace(record, log_id=log_id, logged_at=logged_at)
+        name = _file(record.table_name, record.run_no)
+        self._folder.publish_text(name, json.dumps(asdict(record)))
         return record
 
+    def table_names(self) -> list[str]:
+        """The tables that have a record."""
+        return self._folder.names("*")
+
     def history(self) -> DataFrame:
         """Every record so far, as a table."""
         reader = self._spark.read.schema(_HISTORY_SCHEMA).option("recursiveFileLookup", True)
-        return reader.json(self._folder)
+        return reader.json(self._folder.path)
+
 
-    def _file(self, table_name: str, run_no: int) -> Location:
-        return Location(self._spark, f"{self._folder}/{table_name}/{run_no:08d}.json")
+def _file(table_name: str, run_no: int) -> str:
+    return f"{table_name}/{run_no:08d}.json"

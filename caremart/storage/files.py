@@ -2,54 +2,71 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
-class Location:
-    """A file or folder on any file system that the session is configured for."""
+class Folder:
+    """A folder on any file system that the session is configured for. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._path_class(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = path.rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._at("").getFileSystem(settings)
 
-    def exists(self) -> bool:
-        return self._files.exists(self._path)
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self._at(name))
 
-    def is_file(self) -> bool:
-        return self._files.getFileStatus(self._path).isFile()
+    def is_file(self, name: str) -> bool:
+        return self._files.getFileStatus(self._at(name)).isFile()
 
-    def size(self) -> int:
-        """Total bytes at or below this location; 0 if there is nothing."""
-        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
+    def size(self, name: str = "") -> int:
+        """Total bytes at or below a name; 0 if there is nothing."""
+        return self._files.getContentSummary(self._at(name)).getLength() if self.exists(name) else 0
 
     def count(self, pattern: str) -> int:
-        """The number of children whose name matches a wildcard pattern."""
+        """The number of entries that match a wildcard pattern."""
         return len(self._matches(pattern))
 
     def names(self, pattern: str) -> list[str]:
-        """The sorted names of the children that match a wildcard pattern."""
+        """The sorted last names of the entries that match a wildcard pattern."""
         return sorted(status.getPath().getName() for status in self._matches(pattern))
 
-    def read_text(self) -> str:
-        stream = self._files.open(self._path)
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._at(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
-        """Create this file so that readers see all of it or nothing. It must be new."""
-        draft = self._path_class(self._path.getParent(), f"_draft-{uuid4().hex}")
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file so that readers see all of it or nothing. It must be new."""
+        final = self._at(name)
+        draft = self._hadoop_path(final.getParent(), f"_draft-{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._files.rename(draft, self._path):
-            raise FileExistsError(f"{self._path.toString()} was written by another process")
+        if self._files.exists(final) or not self._files.rename(draft, final):
+            raise FileExistsError(f"{self.path}/{name} was written by another process")
 
-    def _matches(self, pattern: str):
-        return self._files.globStatus(self._path_class(self._path, pattern)) or ()
+    @contextmanager
+    def temporary_child(self) -> Iterator[str]:
+        """Make a new folder below this one, and remove that folder again when the block ends."""
+        name = f"temporary-{uuid4().hex}"
+        self._files.mkdirs(self._at(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._files.delete(self._at(name), True)
+
+    def _at(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def _matches(self, pattern: str) -> Sequence:
+        return self._files.globStatus(self._at(pattern)) or ()

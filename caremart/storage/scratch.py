@@ -3,51 +3,67 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from caremart.functions import aliased
+from caremart.functions import Expression, named
+from caremart.storage.files import Folder
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path below the session's checkpoint folder."""
     return f"{_scratch_root(spark)}/{purpose}-{uuid4().hex}"
 
 
-def _scratch_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {SCRATCH_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="caremart-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/caremart-{context.applicationId}"
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove what `materialize` writes within the block once the block ends.
+
+    Scheduled jobs and stream batches use this, as nothing reads their steps afterwards.
+    """
+    with Folder(spark, _scratch_root(spark)).temporary_child() as folder:
+        outer = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
 
 
 def write_measured(
-    rows: DataFrame, path: str, partition_by: str | None = None, **measures: Column
+    rows: DataFrame,
+    path: str,
+    measures: Mapping[str, Expression],
+    partition_by: str | None = None,
+    omit: Sequence[str] = (),
 ) -> dict[str, Any]:
-    """Write a new Parquet folder; return `rows` (the count) and the given aggregates.
+    """Write a new Parquet folder; return its `row_count` and the given aggregates.
 
-    The aggregates are taken during the write, so they cost no further pass.
+    The aggregates are taken during the write, so they cost no further pass. They may use the
+    columns in `omit`, which are not written.
     """
     observation = Observation()
-    observed = rows.observe(observation, F.count("*").alias("rows"), *aliased(measures))
-    observed.write.parquet(path, partitionBy=partition_by)
+    observed = rows.observe(observation, *named(row_count="count(*)", **measures))
+    observed.drop(*omit).write.parquet(path, partitionBy=partition_by)
     return observation.get
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, **measures: Expression
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, but also return what `write_measured` does."""
-    path = scratch_path(rows.sparkSession, "step")
-    measured = write_measured(rows, path, **measures)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), measured
+    spark = rows.sparkSession
+    path = f"{_step_folder.get() or _scratch_root(spark)}/step-{uuid4().hex}"
+    measured = write_measured(rows, path, measures)
+    return spark.read.schema(rows.schema).parquet(path), measured
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -57,3 +73,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     and Spark knows its true size when it chooses a join.
     """
     return materialize_measured(rows)[0]
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {SCRATCH_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="caremart-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/caremart-{context.applicationId}"

@@ -7,106 +7,68 @@ table as it was, and a load that fails leaves nothing visible.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from copy import copy
+from dataclasses import replace
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from caremart.functions.times import date_key
+from caremart.functions import Expression, as_column, named
 from caremart.operators.keys import fill_sparse_keys
 from caremart.operators.relational import latest_rows, literal_rows, union_all
+from caremart.operators.sizing import MONTHLY_FROM_BYTES
 from caremart.storage.control import FAILED, INITIAL, SUCCESS, ControlLog, ControlRecord
-from caremart.storage.files import Location
+from caremart.storage.files import Folder
 from caremart.storage.scratch import scratch_path, write_measured
+from caremart.storage.table import Table
 
-_MONTH = "yyyymm"
-_ERROR_LENGTH = 4000
-
-
-@dataclass(frozen=True, eq=False)
-class Table:
-    """The definition of a stored table.
-
-    Attributes:
-        columns: Column names and their Spark types, in stored order.
-        key: The columns that identify a row.
-        surrogate_key: A generated key. Rows written with a null there are given one.
-        dated_by: A date, time or yyyyMMdd column that never changes for a row. It decides the
-            row's month folder in a monthly warehouse.
-    """
-
-    name: str
-    columns: Mapping[str, str]
-    key: tuple[str, ...] = ()
-    surrogate_key: str | None = None
-    dated_by: str | None = None
+# Some yyyyMM months of a table, or None for all of them.
+type Months = Collection[int | None] | None
 
-    @property
-    def schema(self) -> str:
-        return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
-
-    def columns_except(self, *names: str) -> list[str]:
-        return [name for name in self.columns if name not in names]
-
-    def day(self) -> Column:
-        """A row's day as yyyyMMdd."""
-        is_key = self.columns[self.dated_by] == "int"
-        return F.col(self.dated_by) if is_key else date_key(self.dated_by)
-
-    def month(self) -> Column:
-        """A row's month as yyyyMM; 0 if it has none."""
-        if self.dated_by is None:
-            return F.lit(0)
-        return F.coalesce((self.day() / 100).cast("int"), F.lit(0))
-
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """The table's columns in order and type; only the surrogate key may be absent."""
-        absent = {self.surrogate_key} - set(rows.columns)
-        return rows.selectExpr(
-            *(
-                f"CAST({'NULL' if name in absent else name} AS {kind}) AS {name}"
-                for name, kind in self.columns.items()
-            )
-        )
+_MONTH, _AFFECTED = "yyyymm", "_affected"
+_ERROR_LENGTH = 4000
 
 
-@dataclass(frozen=True)
 class Warehouse:
     """A folder of tables and their control records.
 
-    Attributes:
-        monthly: Write dated tables as one folder per month, so that later changes rewrite only
-            the months they touch. Small warehouses leave it off to avoid tiny files. It may be
-            changed between runs.
-        checks: Called with every load just before it commits; raising fails that load.
+    With `monthly`, dated tables are written as one folder per month, so that later changes
+    rewrite only the months they touch. It may differ from one run to the next.
     """
 
-    spark: SparkSession
-    root: str
-    monthly: bool = True
-    checks: tuple[Callable[[Load], None], ...] = ()
+    def __init__(self, spark: SparkSession, root: str, monthly: bool = True) -> None:
+        self.spark = spark
+        self.folder = Folder(spark, root)
+        self.root = self.folder.path
+        self.monthly = monthly
+        self.control = ControlLog(spark, f"{self.root}/control")
+        self._last_steps: tuple[Callable[[Load], None], ...] = ()
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the session's scratch folder."""
-        return cls(spark, scratch_path(spark, "warehouse"))
+    def for_size(cls, spark: SparkSession, root: str, source_bytes: int) -> Warehouse:
+        """The warehouse in `root`; monthly unless that would give it only tiny files."""
+        return cls(spark, root, monthly=source_bytes >= MONTHLY_FROM_BYTES.of(spark))
 
-    @property
-    def control(self) -> ControlLog:
-        return ControlLog(self.spark, f"{self.root}/control")
+    @classmethod
+    def in_scratch(cls, spark: SparkSession, source_bytes: int = 0) -> Warehouse:
+        """A new, empty warehouse in the session's scratch folder."""
+        return cls.for_size(spark, scratch_path(spark, "warehouse"), source_bytes)
 
-    def with_checks(self, *checks: Callable[[Load], None]) -> Warehouse:
-        return replace(self, checks=self.checks + checks)
+    def before_commit(self, *steps: Callable[[Load], None]) -> Warehouse:
+        """A view whose loads pass through the steps last of all. Raising fails the load."""
+        view = copy(self)
+        view._last_steps += steps
+        return view
 
     def state(self, table: Table) -> ControlRecord:
         """The table's current control record."""
         return self.control.latest(table.name) or ControlRecord(table.name)
 
-    def read(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
+    def read(self, table: Table, months: Months = None) -> DataFrame:
         """The committed rows. Later loads do not change a frame that was already returned.
 
         With `months`, folders of other months are skipped; rows are not filtered.
@@ -137,8 +99,8 @@ class Warehouse:
         load = Load(self, table, attempt)
         try:
             yield load
-            for check in self.checks:
-                check(load)
+            for step in self._last_steps:
+                step(load)
         except Exception as error:
             message = f"{type(error).__name__}: {error}"[:_ERROR_LENGTH]
             self.control.add(replace(attempt, status=FAILED, error_message=message))
@@ -150,6 +112,7 @@ class Warehouse:
                 error_message=None,
                 affected_rows=load.affected_rows,
                 mark=load.mark,
+                progress=load.progress,
                 last_key=load.last_key,
                 folders=load.folders,
             )
@@ -157,7 +120,7 @@ class Warehouse:
 
     def audit_log(self) -> DataFrame:
         """One row per load, failed or not, with the rows it affected."""
-        return self.control.history().where(F.col("status") != INITIAL)
+        return self.control.history().where(f"status != '{INITIAL}'")
 
     def status(self) -> DataFrame:
         """The newest control record of every table."""
@@ -165,12 +128,18 @@ class Warehouse:
 
     def row_counts(self, tables: Sequence[Table]) -> DataFrame:
         """`table_name` and `row_count` of each table, counted from its stored rows."""
-        zeros = literal_rows(self.spark, ({"table_name": t.name, "rows": 0} for t in tables))
-        ones = [
-            self.read(table).select(F.lit(table.name).alias("table_name"), F.lit(1).alias("rows"))
-            for table in tables
-        ]
-        return union_all([zeros, *ones]).groupBy("table_name").agg(F.sum("rows").alias("row_count"))
+        zeros = literal_rows(self.spark, [{"table_name": t.name, "n": 0} for t in tables])
+        ones = (self.read(t).selectExpr(f"'{t.name}' AS table_name", "1 AS n") for t in tables)
+        return union_all([zeros, *ones]).groupBy("table_name").agg(*named(row_count="sum(n)"))
+
+    def unused_folders(self) -> Iterator[str]:
+        """The paths of replaced and uncommitted rows. They can go while no job is running."""
+        for table_name in self.control.table_names():
+            in_use = set(self.control.ensure(table_name).folders)
+            for batch in self.folder.names(f"{table_name}/run-*"):
+                for folder in _month_folders(self.folder, table_name, batch) or [batch]:
+                    if folder not in in_use:
+                        yield f"{self.root}/{table_name}/{folder}"
 
 
 class Load:
@@ -179,8 +148,10 @@ class Load:
     def __init__(self, warehouse: Warehouse, table: Table, start: ControlRecord) -> None:
         self.warehouse = warehouse
         self.table = table
+        self.is_monthly = warehouse.monthly and table.dated_by is not None
         self.run_no = start.run_no
         self.mark = start.mark
+        self.progress = start.progress
         self.last_key = start.last_key
         self.folders = list(start.folders)
         self.new_folders: list[str] = []
@@ -190,53 +161,71 @@ class Load:
     def is_empty(self) -> bool:
         return not self.folders
 
-    def read(self, months: Collection[int] | None = None) -> DataFrame:
+    def read(self, months: Months = None) -> DataFrame:
         """Like `Warehouse.read`, but with this load's changes so far."""
         return self.warehouse.read_folders(self.table, _holding(self.folders, months))
 
-    def read_last_write(self) -> DataFrame:
-        """The rows of the most recent run that wrote any."""
-        last = [name for name in self.folders if _run_no(name) == _run_no(self.folders[-1])]
-        return self.warehouse.read_folders(self.table, last)
+    def read_tail(self) -> DataFrame:
+        """The end of a table that is appended to in order: its last write or latest month."""
+        unsplit = [folder for folder in self.folders if _month(folder) is None]
+        last_month = max(filter(None, map(_month, self.folders)), default=0)
+        tail = unsplit[-1:] + [folder for folder in self.folders if _month(folder) == last_month]
+        return self.warehouse.read_folders(self.table, tail)
 
     def read_changed_months(self) -> DataFrame:
         """All rows, old and new, of the months that this load wrote to."""
-        months = {_month(folder) for folder in self.new_folders}
+        months = set(map(_month, self.new_folders))
         return self.read(None if None in months else months)
 
-    def append(self, rows: DataFrame, **measures: Column) -> dict[str, Any]:
-        """Add rows; return their count as `rows`, and the given aggregates over them."""
+    def months_of(self, rows: DataFrame) -> Months:
+        """The months that hold the given rows, or all months if the table is not split."""
+        if not self.is_monthly:
+            return None
+        return {month for (month,) in rows.select(self.table.month()).distinct().collect()}
+
+    def scattered_months(self, most_folders: int) -> Months:
+        """The months whose rows lie in more folders than that."""
+        counts = Counter(map(_month, self.folders))
+        return {month for month, folders in counts.items() if folders > most_folders}
+
+    def append(
+        self, rows: DataFrame, affected: Expression = "true", **measures: Expression
+    ) -> dict[str, Any]:
+        """Add rows and return the given aggregates over them.
+
+        `affected` picks the rows that the log counts, as opposed to those that are only copied.
+        """
         table = self.table
         batch = f"run-{self.run_no:06d}-{uuid4().hex[:8]}"
         path = f"{self.warehouse.root}/{table.name}/{batch}"
-        by_month = self.warehouse.monthly and table.dated_by is not None
 
-        rows = table.conform(rows)
-        if by_month:
+        rows = table.conform(rows.withColumn(_AFFECTED, as_column(affected)), _AFFECTED)
+        measures["affected_rows"] = f"count_if({_AFFECTED})"
+        if self.is_monthly:
             rows = rows.withColumn(_MONTH, table.month()).hint("rebalance", _MONTH)
         if table.surrogate_key:
             rows = fill_sparse_keys(rows, table.surrogate_key, after=self.last_key)
-            measures["last_key"] = F.max(table.surrogate_key)
-        measured = write_measured(rows, path, _MONTH if by_month else None, **measures)
+            measures["last_key"] = f"max({table.surrogate_key})"
+        partition_by = _MONTH if self.is_monthly else None
+        measured = write_measured(rows, path, measures, partition_by, omit=[_AFFECTED])
 
-        if by_month:
-            months = Location(self.warehouse.spark, path).names(f"{_MONTH}=*")
-            written = [f"{batch}/{month}" for month in months]
+        if self.is_monthly:
+            written = _month_folders(self.warehouse.folder, table.name, batch)
         else:
-            written = [batch] if measured["rows"] else []
+            written = [batch] if measured["row_count"] else []
         self.folders += written
         self.new_folders += written
-        self.affected_rows += measured["rows"]
+        self.affected_rows += measured["affected_rows"]
         self.last_key = max(self.last_key, measured.get("last_key") or 0)
         return measured
 
     def replace(
-        self, rows: DataFrame, months: Collection[int] | None = None, **measures: Column
+        self, rows: DataFrame, months: Months = None, **options: Expression
     ) -> dict[str, Any]:
-        """Put `rows` in place of what `read(months)` returns; by default, of everything."""
+        """Append `rows` in place of what `read(months)` returns; by default, of everything."""
         replaced = set(_holding(self.folders, months))
         self.folders = [folder for folder in self.folders if folder not in replaced]
-        return self.append(rows, **measures)
+        return self.append(rows, **options)
 
 
 def _run_no(folder: str) -> int:
@@ -248,7 +237,11 @@ def _month(folder: str) -> int | None:
     return int(month) if month else None
 
 
-def _holding(folders: Sequence[str], months: Collection[int] | None) -> list[str]:
+def _month_folders(root: Folder, table_name: str, batch: str) -> list[str]:
+    return [f"{batch}/{month}" for month in root.names(f"{table_name}/{batch}/{_MONTH}=*")]
+
+
+def _holding(folders: Sequence[str], months: Months) -> list[str]:
     """The folders that may hold rows of the months. One that is not split may hold any."""
     if months is None:
         return list(folders)

@@ -10,16 +10,13 @@ from pyspark.sql import functions as F
 from caremart.functions.times import DayRange, key_of_day
 from caremart.operators.incremental import above_mark, high_water_mark
 from caremart.operators.keys import consecutive_keys
-from caremart.operators.merge import (
-    ACTION,
-    UPDATE,
-    MergeRule,
-    apply_changes,
-    merge_changes,
-    missing_rows,
-)
-from caremart.storage.scratch import materialize_measured
-from caremart.storage.warehouse import Load, Table, Warehouse
+from caremart.operators.merge import ACTION, INSERT, KEEP, MergeRule, merge, missing_rows
+from caremart.operators.relational import union_all
+from caremart.storage.scratch import materialize, materialize_measured
+from caremart.storage.table import Table
+from caremart.storage.warehouse import Load, Warehouse
+
+_IS_CHANGED = f"{ACTION} != '{KEEP}'"
 
 
 def load_once(
@@ -54,37 +51,42 @@ def insert_missing(load: Load, source: DataFrame) -> None:
 
 
 def upsert(load: Load, source: DataFrame, rule: MergeRule) -> None:
-    """Insert new keys and update changed rows; never delete. Source keys must be unique."""
+    """Insert new keys and update changed rows, and count those as the load's affected rows.
+
+    Of a monthly table, only the months that hold one of the source's keys are rewritten.
+    """
     if load.is_empty:
         load.append(source)
-    else:
-        store_changes(load, merge_changes(load.read(), source, rule))
+        return
+    months = None
+    if load.is_monthly:
+        source = materialize(source)
+        months = load.months_of(load.read().join(source, list(rule.keys), "left_semi"))
+    load.replace(merge(load.read(months), source, rule), months, affected=_IS_CHANGED)
 
 
-def store_changes(load: Load, changes: DataFrame, dense_keys: bool = False) -> None:
-    """Apply INSERT and UPDATE rows, and count them as the load's affected rows.
+def store_changes(load: Load, changes: DataFrame) -> None:
+    """Apply the INSERT and UPDATE rows of a merge, numbering inserts without gaps in key order.
 
-    Inserts are appended. Only months that hold an updated row are rewritten, and a run without
-    changes writes nothing. With `dense_keys`, inserts are numbered without gaps in key order.
+    The table is rewritten only if there are updates, and a run without changes writes nothing.
     """
     table = load.table
-    is_update = F.col(ACTION) == UPDATE
+    is_insert = f"{ACTION} = '{INSERT}'"
     changes, found = materialize_measured(
-        changes.select(*table.columns, ACTION),
-        inserts=F.count_if(~is_update),
-        months=F.array_join(F.collect_set(F.when(is_update, table.month())), " "),
+        table.conform(changes, ACTION), inserts=f"count_if({is_insert})"
     )
-    if not found["rows"]:
-        return
-    updates = changes.where(is_update).drop(ACTION)
-    inserts = changes.where(~is_update).drop(ACTION)
-    if dense_keys:
+    inserts = changes.where(is_insert)
+    if table.surrogate_key:
         inserts = consecutive_keys(
             inserts, table.surrogate_key, table.key, load.last_key, row_count=found["inserts"]
         )
-    months = [int(month) for month in found["months"].split()]
-    load.replace(apply_changes(load.read(months), updates, inserts, table.key), months)
-    load.affected_rows = found["rows"]
+    if found["row_count"] > found["inserts"]:
+        updates = changes.where(f"NOT {is_insert}")
+        kept = load.read().join(updates, list(table.key), "left_anti")
+        rows = union_all([kept.withColumn(ACTION, F.lit(KEEP)), updates, inserts])
+        load.replace(rows, affected=_IS_CHANGED)
+    elif found["inserts"]:
+        load.append(inserts)
 
 
 def replace_days(load: Load, rows: DataFrame, days: DayRange) -> int | None:
@@ -100,8 +102,14 @@ def replace_days(load: Load, rows: DataFrame, days: DayRange) -> int | None:
     measured = load.replace(
         load.read(months).where(~inside).unionByName(table.conform(rows).where(inside)),
         months,
-        rows_inside=F.count_if(inside),
+        affected=inside,
         last_day=F.max(F.when(inside, table.day())),
     )
-    load.affected_rows = measured["rows_inside"]
     return measured["last_day"]
+
+
+def compact(warehouse: Warehouse, table: Table, most_folders: int = 8) -> None:
+    """Rewrite the months that many small appends have scattered. No row or mark changes."""
+    with warehouse.load(table, "COMPACT") as load:
+        if months := load.scattered_months(most_folders):
+            load.replace(load.read(months), months, affected="false")

@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caremart.domain.admissions import is_readmitted, with_next_admission
 from caremart.functions.times import days_between
-from caremart.operators.incremental import affected_history
+from caremart.operators.incremental import affected_keys
 from caremart.sources.tables import Sources
 from caremart.storage.scratch import materialize
-from caremart.storage.warehouse import Table, Warehouse
+from caremart.storage.table import Table
+from caremart.storage.warehouse import Warehouse
 from caremart.streaming.sinks import RevisedTable, drained, start_batches
 
 # Stored beside the flags, so that a late admission can take its place between the others.
@@ -43,7 +44,7 @@ def start_readmissions(
     """
 
     def revise(arrivals: DataFrame, batch_no: int) -> None:
-        stored = affected_history(READMISSIONS.read(warehouse), "subject_id", arrivals).select(
+        stored = READMISSIONS.read(warehouse, among=affected_keys("subject_id", arrivals)).select(
             *arrivals.columns, F.struct("next_hadm_id").alias("stored")
         )
         histories = materialize(arrivals.unionByName(stored, allowMissingColumns=True))

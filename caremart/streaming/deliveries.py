@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from caremart.operators.merge import MergeRule
+from caremart.functions import named
 from caremart.operators.relational import union_all
 from caremart.plans.ingest import delivered_table, quarantine_table
 from caremart.session import run_together
@@ -16,26 +16,19 @@ from caremart.sources.deliveries import invalid, judge_records, valid
 from caremart.sources.layouts import DELIVERED, Layout
 from caremart.sources.tables import Sources
 from caremart.storage.scratch import materialize
-from caremart.storage.warehouse import Table, Warehouse
-from caremart.storage.writes import append_once, load_once, upsert
+from caremart.storage.table import Table
+from caremart.storage.warehouse import Warehouse
+from caremart.storage.writes import append_once
 from caremart.streaming.sinks import drained, start_batches
 
+_FILE = {"file_id": "bigint", "file_name": "string", "extract_date": "date"}
 _COUNTS = ("record_count", "valid_count", "rejected_count")
 
-FILE_TALLY = Table(
-    "delivered_files",
-    {
-        "file_id": "bigint",
-        "file_name": "string",
-        "extract_date": "date",
-        **dict.fromkeys(_COUNTS, "bigint"),
-        "max_row_id": "bigint",
-    },
-    key=("file_id", "file_name", "extract_date"),
+# One row per file and batch. A file's lines may be spread over any number of batches.
+_BATCH_TALLIES = Table(
+    "delivered_files", {**_FILE, **dict.fromkeys(_COUNTS, "bigint"), "max_row_id": "bigint"}
 )
 
-_TALLY_RULE = MergeRule(FILE_TALLY.key, updated=["max_row_id"], rising="max_row_id", summed=_COUNTS)
-
 
 def start_csv_deliveries(
     sources: Sources, warehouse: Warehouse, every: str | None = None
@@ -46,34 +39,36 @@ def start_csv_deliveries(
         judged = materialize(judge_records(lines, layout))
         append_once(warehouse, delivered_table(layout), batch_no, valid(judged))
         append_once(warehouse, quarantine_table(layout), batch_no, invalid(judged))
-        return judged.select(*FILE_TALLY.key, "line_no", "row_id", "reason")
+        return judged.select(*_FILE, "line_no", "row_id", "reason")
 
     def ingest(lines: DataFrame, batch_no: int) -> None:
         routes = [partial(route, lines, batch_no, layout) for layout in DELIVERED]
-        tally = _tally(lines, run_together(warehouse.spark, routes))
-        load_once(warehouse, FILE_TALLY, batch_no, lambda load: upsert(load, tally, _TALLY_RULE))
+        records = run_together(warehouse.spark, routes)
+        append_once(warehouse, _BATCH_TALLIES, batch_no, _tally(lines, records))
 
     file_names = [layout.file_name for layout in DELIVERED]
     stream = sources.stream("csv_lines").where(F.col("file_name").isin(file_names))
-    return start_batches(warehouse, FILE_TALLY.name, stream, ingest, every)
+    return start_batches(warehouse, _BATCH_TALLIES.name, stream, ingest, every)
+
+
+def file_tally(warehouse: Warehouse) -> DataFrame:
+    """The records, valid and rejected, that have arrived of each file so far."""
+    totals = named(**{name: f"sum({name})" for name in _COUNTS}, max_row_id="max(max_row_id)")
+    return warehouse.read(_BATCH_TALLIES).groupBy(*_FILE).agg(*totals)
 
 
 def stream_csv_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """The tally per file once all delivered lines of a source folder have been streamed."""
-    return drained(start_csv_deliveries, spark, source_dir).read(FILE_TALLY)
+    return file_tally(drained(start_csv_deliveries, spark, source_dir))
 
 
 def _tally(lines: DataFrame, records: list[DataFrame]) -> DataFrame:
     """A batch's counts per file. Headers are included so that a file without records shows."""
-    headers = lines.where("line_no <= 1")
-    is_record, is_rejected = F.col("line_no") > 1, F.col("reason").isNotNull()
-    return (
-        union_all([headers, *records], fill_missing=True)
-        .groupBy(*FILE_TALLY.key)
-        .agg(
-            F.count_if(is_record).alias("record_count"),
-            F.count_if(is_record & ~is_rejected).alias("valid_count"),
-            F.count_if(is_rejected).alias("rejected_count"),
-            F.max(F.when(~is_rejected, F.col("row_id"))).alias("max_row_id"),
-        )
+    counts = named(
+        record_count="count_if(line_no > 1)",
+        valid_count="count_if(line_no > 1 AND reason IS NULL)",
+        rejected_count="count(reason)",
+        max_row_id="max(row_id) FILTER (WHERE reason IS NULL)",
     )
+    headers = lines.where("line_no <= 1")
+    return union_all([headers, *records], fill_missing=True).groupBy(*_FILE).agg(*counts)

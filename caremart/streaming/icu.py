@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from caremart.domain.fluids import daily_fluids
 from caremart.domain.treatments import milestones
 from caremart.functions.times import date_key
-from caremart.operators.relational import having_match
-from caremart.settings import CALENDAR
+from caremart.settings import CORRECTED, Settings
 from caremart.sources.tables import Sources
-from caremart.storage.warehouse import Table, Warehouse
+from caremart.storage.table import Table
+from caremart.storage.warehouse import Warehouse
 from caremart.streaming.sinks import RevisedTable, drained, start_upserts
 
 DAILY_FLUIDS = RevisedTable(
@@ -48,15 +48,15 @@ MILESTONES = RevisedTable(
 
 
 def start_daily_fluids(
-    sources: Sources, warehouse: Warehouse, every: str | None = None
+    sources: Sources, warehouse: Warehouse, every: str | None = None, settings: Settings = CORRECTED
 ) -> StreamingQuery:
     """Keep each known stay's daily fluid totals current; late charting revises earlier days."""
-    events = sources.stream("icu_events").where(CALENDAR.holds("event_time"))
+    events = sources.stream("icu_events").where(settings.calendar.holds("event_time"))
     days = daily_fluids(events, sources.read("d_items"), ["icu_stay_id"])
 
     # Stays are looked up after the totals, when even the busiest one is down to a row per day.
     def of_known_stays(changed: DataFrame) -> DataFrame:
-        known = having_match(changed, "icu_stay_id", sources.read("icu_stays"))
+        known = changed.join(sources.read("icu_stays"), "icu_stay_id", "left_semi")
         return known.withColumn("date_sk", date_key("event_date"))
 
     return start_upserts(warehouse, DAILY_FLUIDS, days, every, finish=of_known_stays)

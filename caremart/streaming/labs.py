@@ -8,13 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caremart.domain.labs import abnormal_results, current_tests, lab_measures
 from caremart.domain.treatments import antibiotic_doses
+from caremart.functions import named
 from caremart.functions.text import is_abnormal
 from caremart.functions.times import HOUR, period_number, plus_seconds
-from caremart.operators.checks import flag_orphans
-from caremart.settings import CALENDAR
+from caremart.settings import CORRECTED, Settings
 from caremart.sources.layouts import LAB_EVENTS, LAB_RESULTS
 from caremart.sources.tables import Sources
-from caremart.storage.warehouse import Table, Warehouse
+from caremart.storage.table import Table
+from caremart.storage.warehouse import Warehouse
 from caremart.storage.writes import append_once
 from caremart.streaming.sinks import (
     RevisedTable,
@@ -83,26 +84,30 @@ _DOSE_REACH_SECONDS = 6 * HOUR
 
 
 def start_lab_fact(
-    sources: Sources, warehouse: Warehouse, every: str | None = None
+    sources: Sources, warehouse: Warehouse, every: str | None = None, settings: Settings = CORRECTED
 ) -> StreamingQuery:
-    """Append results to the lab fact, and those that fail a lookup to a side table."""
+    """Append results to the lab fact, and those that fail a lookup to a side table.
+
+    Patients and tests are read anew for every batch.
+    """
+    reason = (
+        F.when(F.isnull("chart_time"), "no_time")
+        .when(~settings.calendar.holds("chart_time"), "outside_calendar")
+        .when(F.isnull("has_patient"), "unknown_patient")
+        .when(F.isnull("has_test"), "unknown_item")
+    )
 
     def route(results: DataFrame, batch_no: int) -> None:
-        patients = sources.read("patients").selectExpr("subject_id AS patient_id")
-        tests = current_tests(sources.read("d_lab_items")).withColumnRenamed("label", "test_label")
-        reason = (
-            F.when(F.isnull("chart_time"), "no_time")
-            .when(~CALENDAR.holds("chart_time"), "outside_calendar")
-            .when(F.col("lacks_patient"), "unknown_patient")
-            .when(F.isnull("has_test"), "unknown_item")
+        patients = sources.lookup("patients", "subject_id", "true AS has_patient")
+        tests = current_tests(sources.read("d_lab_items")).selectExpr(
+            "item_id", "label AS test_label", "category", "true AS has_test"
         )
         judged = (
-            flag_orphans(results, patients, "patient_id", "lacks_patient")
-            .join(tests.selectExpr("item_id", "true AS has_test"), "item_id", "left")
+            patients.join(results, "patient_id", how="left")
+            .join(tests, "item_id", "left")
             .withColumn("reason", reason)
         )
-        facts = lab_measures(judged.where("reason IS NULL")).join(tests, "item_id")
-        append_once(warehouse, LAB_FACT, batch_no, facts)
+        append_once(warehouse, LAB_FACT, batch_no, lab_measures(judged.where("reason IS NULL")))
         append_once(warehouse, UNMATCHED_RESULTS, batch_no, judged.where("reason IS NOT NULL"))
 
     return start_batches(warehouse, LAB_FACT.name, sources.stream("lab_events"), route, every)
@@ -122,15 +127,16 @@ def start_abnormal_alerts(
     sources: Sources, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep an alert for every sliding day in which a patient has a burst of abnormal results."""
+    measures = named(
+        result_count="count(*)",
+        abnormal_count="count(abnormal_time)",
+        last_abnormal_time="max(abnormal_time)",
+    )
     bursts = (
         sources.stream("lab_events")
         .withColumn("abnormal_time", F.when(is_abnormal("flag"), F.col("chart_time")))
         .groupBy("patient_id", F.window("chart_time", _ALERT_WINDOW, _ALERT_SLIDE))
-        .agg(
-            F.count("*").alias("result_count"),
-            F.count("abnormal_time").alias("abnormal_count"),
-            F.max("abnormal_time").alias("last_abnormal_time"),
-        )
+        .agg(*measures)
         .where(F.col("abnormal_count") >= _ALERT_RESULTS)
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
     )
@@ -145,10 +151,9 @@ def start_antibiotic_lab_join(
     The join key includes a half-day period. That spreads a busy patient over many tasks, and a
     row meets only the state of its own time rather than the patient's whole history.
     """
-    period = 2 * _DOSE_REACH_SECONDS
-    earliest = plus_seconds("dose_time", -_DOSE_REACH_SECONDS)
-    latest = plus_seconds("dose_time", _DOSE_REACH_SECONDS)
-    reached = F.array(period_number(earliest, period), period_number(latest, period))
+    period, shifts = 2 * _DOSE_REACH_SECONDS, (-_DOSE_REACH_SECONDS, _DOSE_REACH_SECONDS)
+    earliest, latest = (plus_seconds("dose_time", shift) for shift in shifts)
+    reached = F.array(*(period_number("dose_time", period, shift) for shift in shifts))
     doses = (
         antibiotic_doses(sources.stream("icu_events"), sources.read("d_items"))
         .where(F.col("dose_time").isNotNull())

@@ -6,21 +6,30 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from caremart.operators.lookup import Lookup
 from caremart.operators.relational import latest_rows
-from caremart.replays.common import open_replay
 from caremart.sources.tables import Sources
-from caremart.storage.scratch import materialize
-from caremart.storage.warehouse import Load, Table, Warehouse
+from caremart.storage.scratch import materialize, temporary_steps
+from caremart.storage.table import Table
+from caremart.storage.warehouse import Load, Warehouse
 from caremart.storage.writes import load_once
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_CHANGELOG_SETTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+# State that never expires would fill the heap, so it is kept on disk unless the session says
+# otherwise. Counting its rows would cost a second read for every write.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -35,14 +44,12 @@ class RevisedTable:
     table: Table
     fold_every: int = 50
 
-    @cached_property
-    def _stored(self) -> Table:
-        return replace(self.table, columns={**self.table.columns, "batch_no": "bigint"})
-
-    def read(self, warehouse: Warehouse) -> DataFrame:
-        """The current row of every key."""
-        folders = warehouse.state(self._stored).folders
+    def read(self, warehouse: Warehouse, among: Lookup | None = None) -> DataFrame:
+        """The current row of every key, or of the keys whose first column is `among` some."""
+        key, folders = self.table.key, warehouse.state(self._stored).folders
         rows = warehouse.read_folders(self._stored, folders)
+        if among:
+            rows = among.matching(rows, key[0], spread_by=key)
         return (self._newest(rows) if len(folders) > 1 else rows).drop("batch_no")
 
     def upsert(self, warehouse: Warehouse, rows: DataFrame, batch_no: int) -> bool:
@@ -53,10 +60,15 @@ class RevisedTable:
             if len(load.folders) < self.fold_every:
                 load.append(revisions)
             else:
-                load.replace(self._newest(load.read().unionByName(revisions)))
+                current = self._newest(load.read().unionByName(revisions))
+                load.replace(current, affected=f"batch_no = {batch_no}")
 
         return load_once(warehouse, self._stored, batch_no, store)
 
+    @cached_property
+    def _stored(self) -> Table:
+        return replace(self.table, columns={**self.table.columns, "batch_no": "bigint"})
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_rows(rows, self.table.key, ["batch_no"])
 
@@ -69,7 +81,12 @@ def start_batches(
     every: str | None = None,
 ) -> StreamingQuery:
     """Call `handle` with each batch and its number. After a stop, the last may come again."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+
+    def handle_and_tidy(batch: DataFrame, batch_no: int) -> None:
+        with temporary_steps(warehouse.spark):
+            handle(batch, batch_no)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
     return _start(warehouse, name, writer, every)
 
 
@@ -112,7 +129,8 @@ def drained(
     start: Callable[[Sources, Warehouse], StreamingQuery], spark: SparkSession, source_dir: str
 ) -> Warehouse:
     """A scratch warehouse in which a stream has worked off everything in a source folder."""
-    sources, warehouse = open_replay(spark, source_dir)
+    sources = Sources(spark, source_dir)
+    warehouse = Warehouse.in_scratch(spark, sources.size())
     start(sources, warehouse).awaitTermination()
     return warehouse
 
@@ -126,19 +144,19 @@ def _start(
 ) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
-    with _state_on_disk(warehouse.spark):
+    with _state_defaults(warehouse.spark):
         return writer.trigger(**trigger).start()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Default to RocksDB while a stream starts: state that never expires would fill the heap."""
-    defaults = {_STATE_STORE_SETTING: _ROCKSDB, _CHANGELOG_SETTING: "true"}
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they are changed only for then."""
+    with _starting:
+        unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, _STATE_DEFAULTS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -5,31 +5,29 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from caremart.operators.checks import flag_orphans
-from caremart.operators.incremental import affected_history
+from caremart.operators.incremental import affected_keys
+from caremart.operators.lookup import Lookup
 from caremart.operators.merge import MergeRule
-from caremart.operators.relational import having_match, latest_rows, union_all
+from caremart.operators.relational import latest_rows, union_all
 from caremart.plans import clinical, dimensions, staging
 from caremart.plans.integrity import check_integrity
 from caremart.plans.refresh import STAR_TABLES, Refresh, prepare
-from caremart.settings import CORRECTED
+from caremart.settings import CORRECTED, Settings
 from caremart.sources.deliveries import judge_records, last_valid_records
-from caremart.sources.layouts import CAREGIVERS, CSV_LINES, LAB_RESULTS, TABLES
-from caremart.sources.tables import Sources, all_extracts
+from caremart.sources.layouts import CAREGIVERS, CSV_LINES, TABLES
+from caremart.sources.tables import Sources, all_extracts, latest_extract
 from caremart.storage.scratch import materialize, materialize_measured
-from caremart.storage.warehouse import Table, Warehouse
+from caremart.storage.table import Table
+from caremart.storage.warehouse import Warehouse
 from caremart.storage.writes import append_once, load_once, upsert
 from caremart.streaming.sinks import drained, start_batches
 
-# Results that wait for their patient or test to become known.
-WAITING_RESULTS = Table("waiting_lab_results", LAB_RESULTS.columns)
-
 # Every copy received of the sources that come in dated copies. One copy may span several batches.
 _RECEIVED = {
     source: Table(f"received_{source}", TABLES.get(source, CSV_LINES).columns)
@@ -38,25 +36,26 @@ _RECEIVED = {
 
 
 def start_warehouse_refresh(
-    sources: Sources, warehouse: Warehouse, every: str | None = None
+    sources: Sources, warehouse: Warehouse, every: str | None = None, settings: Settings = CORRECTED
 ) -> StreamingQuery:
-    """Keep staging, dimensions and marts current together, under the corrected rules.
+    """Keep staging, dimensions and marts current together.
 
     All sources share one query and one checkpoint, so a batch's dimensions are always loaded
-    before its facts.
+    before its facts. The warehouse must be the stream's own, not one that `refresh` loads too.
     """
-    checked = warehouse.with_checks(check_integrity)
+    checked = warehouse.before_commit(check_integrity)
 
     def refresh(batch: DataFrame, batch_no: int) -> None:
         now = datetime.now(UTC).replace(tzinfo=None)
-        ArrivalRefresh(checked, _Arrivals.of(sources, batch), now, CORRECTED, batch_no).run()
+        ArrivalRefresh(checked, Arrivals.of(sources, batch), now, settings, batch_no).run()
 
-    prepare(warehouse, CORRECTED)
+    prepare(warehouse, settings)
     tagged = (
-        sources.stream(name).select(F.lit(name).alias("table"), F.struct("*").alias(name))
+        sources.stream(name).selectExpr(f"'{name}' AS source", f"struct(*) AS {name}")
         for name in TABLES
     )
-    return start_batches(warehouse, "warehouse", union_all(tagged, fill_missing=True), refresh, every)
+    arrivals = union_all(tagged, fill_missing=True)
+    return start_batches(warehouse, "warehouse", arrivals, refresh, every)
 
 
 def stream_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -65,6 +64,24 @@ def stream_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.row_counts([*staging.STAGED.values(), *STAR_TABLES])
 
 
+@dataclass(frozen=True, kw_only=True)
+class Arrivals(Sources):
+    """The sources' rows in one batch. Spark skips all work on the tables that have none."""
+
+    batch: DataFrame
+    row_counts: Mapping[str, int]
+
+    @classmethod
+    def of(cls, sources: Sources, batch: DataFrame) -> Arrivals:
+        counts = {name: f"count_if(source = '{name}')" for name in TABLES}
+        batch, found = materialize_measured(batch, **counts)
+        return cls(sources.spark, sources.folder, batch=batch, row_counts=found)
+
+    def _scan(self, name: str) -> DataFrame:
+        rows = self.batch.where(f"source = '{name}'").select(f"{name}.*")
+        return rows.where(F.lit(self.row_counts[name] > 0))
+
+
 @dataclass(frozen=True)
 class ArrivalRefresh(Refresh):
     """A refresh whose `sources` hold only the rows that have just arrived.
@@ -73,112 +90,77 @@ class ArrivalRefresh(Refresh):
     number and all other steps can be repeated, so a batch that stops midway is simply run again.
     """
 
+    sources: Arrivals
     batch_no: int
 
     def stage_increment(self, source: str) -> None:
-        rows = self.sources.read(source)
-        table = staging.STAGED[source]
-        load_once(
-            self.warehouse, table, self.batch_no, lambda load: staging.append_staged(load, source, rows)
-        )
+        append = partial(staging.append_staged, source=source, rows=self.sources.read(source))
+        load_once(self.warehouse, staging.STAGED[source], self.batch_no, append)
 
     def stage_full(self, source: str) -> None:
-        rows, table = staging.copies_of(self.sources, source), staging.STAGED[source]
+        rows, table = self.sources.copies(source), staging.STAGED[source]
         if source in _RECEIVED:
             append_once(self.warehouse, _RECEIVED[source], self.batch_no, rows)
             if self.warehouse.state(_RECEIVED[source]).affected_rows:
+                latest = latest_extract(self.warehouse.read(_RECEIVED[source]))
                 with self.warehouse.load(table, staging.FULL_LOAD) as load:
-                    staging.replace_staged(load, source, self._received(source))
-        else:
-            values = table.columns_except(*table.key)
+                    staging.replace_with_extract(load, source, latest)
+        elif self.sources.row_counts[source]:
+            rule = MergeRule(table.key, updated=table.columns_except(*table.key))
             with self.warehouse.load(table, "MERGE") as load:
-                upsert(load, latest_rows(rows, table.key, ["row_id"]), MergeRule(table.key, values))
+                upsert(load, latest_rows(rows, table.key, ["row_id"]), rule)
 
     def load_diagnoses(self) -> None:
-        dimensions.merge_diagnoses(self.warehouse, self._received("d_icd_diagnoses"))
+        for extract in all_extracts(self._copies_to_merge("d_icd_diagnoses")):
+            dimensions.merge_diagnoses(self.warehouse, extract)
 
     def load_patients(self) -> None:
-        arrivals = self.sources.read("patients"), self.sources.read("admissions")
-        patients = affected_history(self.staged("patients"), "subject_id", *arrivals)
-        admissions = affected_history(self.staged("admissions"), "subject_id", *arrivals)
+        affected = affected_keys("subject_id", *map(self.sources.read, ("patients", "admissions")))
+        patients = affected.matching(self.staged("patients"), "subject_id")
+        admissions = affected.matching(self.staged("admissions"), "subject_id")
         dimensions.merge_patients(self.warehouse, patients, admissions)
 
     def load_caregivers(self) -> None:
-        judged = judge_records(self._extended_copies("caregivers"), CAREGIVERS)
-        records = materialize(last_valid_records(judged, CAREGIVERS, "extract_date", "cg_id"))
+        judged = judge_records(self._copies_to_merge("caregivers"), CAREGIVERS)
+        records = materialize(last_valid_records(judged, CAREGIVERS, "cg_id", "extract_date"))
         for delivery in all_extracts(records):
             dimensions.merge_caregivers(self.warehouse, delivery)
 
     def load_lab_items(self) -> None:
-        items = staging.cleaned("d_lab_items", self._extended_copies("d_lab_items"))
+        items = staging.cleaned("d_lab_items", self._copies_to_merge("d_lab_items"))
         for extract in all_extracts(items):
             dimensions.merge_lab_items(self.warehouse, extract)
 
-    def load_lab_results(self) -> None:
-        warehouse = self.warehouse
-        arrived = self.sources.read("lab_events").where(self.settings.calendar.holds("chart_time"))
-        results = WAITING_RESULTS.conform(arrived).unionByName(warehouse.read(WAITING_RESULTS))
-        facts = clinical.lab_fact_rows(warehouse, results, self.settings)
-        append_once(warehouse, clinical.FACT_LAB_EVENT, self.batch_no, facts)
-
-        tests = dimensions.known_members(warehouse, dimensions.DIM_LAB_ITEMS, "item_id")
-        results = flag_orphans(results, dimensions.patient_keys(warehouse), "patient_id", "no_patient")
-        waiting = flag_orphans(results, tests, "item_id", "no_test").where("no_patient OR no_test")
-        load_once(warehouse, WAITING_RESULTS, self.batch_no, lambda load: load.replace(waiting))
-
     def load_icu_days(self) -> None:
-        stays, events = self._affected_stays
-        rows = clinical.icu_day_rows(
-            self.warehouse, events, self.staged("d_items"), stays, self.run_time, self.settings
-        )
-        fact = clinical.FACT_DAILY_ICU
-        measures = fact.columns_except(fact.surrogate_key, *fact.key, "loaded_on")
-        with self.warehouse.load(fact, "MERGE") as load:
-            upsert(load, rows, MergeRule(fact.key, [*measures, "loaded_on"], compared=measures))
+        read = partial(self._staged_of_stays, self._affected_stays())
+        clinical.revise_icu_days(self.warehouse, read, self.run_time, self.settings)
 
     def load_icu_journeys(self) -> None:
-        stays, events = self._affected_stays
-        admissions, items = self.staged("admissions"), self.staged("d_items")
-        with self.warehouse.load(clinical.FACT_ICU_JOURNEY, "MERGE") as load:
-            clinical.upsert_journeys(load, stays, admissions, events, items, self.settings)
-
-    @cached_property
-    def _affected_stays(self) -> tuple[DataFrame, DataFrame]:
-        """The stays that an arrival belongs to or completes, and all their events."""
-        stays, events = self.staged("icu_stays"), staging.staged_icu_events(self.warehouse)
-        new_patients = self.sources.read("patients")
-        touched = (
+        read = partial(self._staged_of_stays, self._affected_stays())
+        clinical.revise_icu_journeys(self.warehouse, read, self.settings)
+
+    def _copies_to_merge(self, source: str) -> DataFrame:
+        """All rows received of the oldest copy that this batch adds to, and of the later ones."""
+        oldest = self.sources.copies(source).selectExpr("min(extract_date)").first()[0]
+        return self.warehouse.read(_RECEIVED[source]).where(F.col("extract_date") >= F.lit(oldest))
+
+    def _affected_stays(self) -> Lookup | None:
+        """The stays that an arrival belongs to or completes; None if new items may affect any."""
+        if self.sources.row_counts["d_items"]:
+            return None
+        patients = self.sources.lookup("patients", "subject_id")
+        admissions = self.sources.lookup("admissions", "hadm_id")
+        return affected_keys(
+            "icu_stay_id",
             self.sources.read("icu_stays"),
             self.sources.read("icu_events"),
-            having_match(stays, "hadm_id", self.sources.read("admissions")),
-            having_match(stays, "subject_id", new_patients),
-            having_match(events, "subject_id", new_patients),
+            admissions.matching(self.staged("icu_stays"), "hadm_id"),
+            patients.matching(self.staged("icu_stays"), "subject_id"),
+            patients.matching(self.staged("icu_events"), "subject_id"),
         )
-        ids = materialize(union_all(rows.select("icu_stay_id") for rows in touched).distinct())
-        return having_match(stays, "icu_stay_id", ids), having_match(events, "icu_stay_id", ids)
-
-    def _received(self, source: str) -> DataFrame:
-        return self.warehouse.read(_RECEIVED[source])
-
-    def _extended_copies(self, source: str) -> DataFrame:
-        """All rows so far of the copies that this batch adds to."""
-        arrivals = staging.copies_of(self.sources, source).select("extract_date").distinct()
-        return affected_history(self._received(source), "extract_date", materialize(arrivals))
-
-
-@dataclass(frozen=True, kw_only=True)
-class _Arrivals(Sources):
-    """The sources' rows in one batch. Spark skips all work on the tables that have none."""
 
-    batch: DataFrame
-    row_counts: Mapping[str, int]
-
-    @classmethod
-    def of(cls, sources: Sources, batch: DataFrame) -> _Arrivals:
-        counts = {name: F.count_if(F.col("table") == name) for name in TABLES}
-        batch, found = materialize_measured(batch, **counts)
-        return cls(sources.spark, sources.folder, batch=batch, row_counts=found)
-
-    def _scan(self, name: str) -> DataFrame:
-        has_rows = F.lit(self.row_counts[name] > 0)
-        return self.batch.where(has_rows & (F.col("table") == name)).select(f"{name}.*")
+    def _staged_of_stays(self, stays: Lookup | None, source: str) -> DataFrame:
+        rows = self.staged(source)
+        if stays and source in ("icu_stays", "icu_events"):
+            return stays.matching(rows, "icu_stay_id")
+        return rows

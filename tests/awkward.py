@@ -193,11 +193,12 @@ class _Draw(Random):
         }
 
     def diagnosis(self) -> dict:
+        code = self.choice((*_CODES, "Unk", "")) + self.choice(("", "", "\r"))
         return {
             "subject_id": self.key(24),
             "hadm_id": self.key(77),
             "seq_num": self.maybe(self.randint(1, 3)),
-            "icd9_code": self.maybe(self.choice((*_CODES, "Unk", "")) + self.choice(("", "", "\r"))),
+            "icd9_code": self.maybe(code),
             "store_time": self.stored(self.time()),
         }
 

@@ -6,24 +6,31 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from caremart.operators.sizing import SINGLE_TASK_ROWS_SETTING
-from caremart.plans.refresh import MONTHLY_FROM_BYTES_SETTING
+from caremart.operators.sizing import BROADCAST_ROWS, MONTHLY_FROM_BYTES, SINGLE_TASK_ROWS
 from caremart.session import build_session
+from caremart.storage.scratch import SCRATCH_SETTING
 from caremart.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import write_sources
 
+# Thousands of tiny jobs gain nothing from the optimising compiler or from a large young heap.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn600m"
+
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": _JVM_OPTIONS,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.retainedExecutions": "10",
     }
     session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
+    if not session.conf.get(SCRATCH_SETTING, None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("scratch")))
     return session
 
 
@@ -31,14 +38,20 @@ def spark() -> SparkSession:
 def strained(spark) -> SparkSession:
     """A session that takes the paths meant for large data, in a zone with daylight saving."""
     session = spark.newSession()
-    session.conf.set(SINGLE_TASK_ROWS_SETTING, "5")
-    session.conf.set(MONTHLY_FROM_BYTES_SETTING, "0")
+    session.conf.set(SINGLE_TASK_ROWS.setting, "5")
+    session.conf.set(BROADCAST_ROWS.setting, "5")
+    session.conf.set(MONTHLY_FROM_BYTES.setting, "0")
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
 
 
+@pytest.fixture(params=["plain", "strained"])
+def either_session(request, spark, strained) -> SparkSession:
+    return spark if request.param == "plain" else strained
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample sources sf0.001, sf0.01 and sf0.1."""
@@ -50,6 +63,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_sources(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(params=[False, True], ids=["whole", "monthly"])
 def either_warehouse(request, spark, tmp_path) -> Warehouse:
     """An empty warehouse, once in each layout."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 from pathlib import Path
@@ -84,7 +85,7 @@ def delivery(file_name: str, day: date, *lines: str, first_id: int = 1) -> list[
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     table = (result.select(*columns) if columns else result).toArrow()
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_nulls_first)
+    return sorted(_tuples(table), key=_nulls_first)
 
 
 def sql_rows(sql: str, source_dir: str) -> list[tuple]:
@@ -96,25 +97,39 @@ def assert_matches_spec(result: DataFrame, name: str, source_dir: str) -> None:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, source_dir: str) -> None:
-    """Columns, their order, their types and the rows must agree, but for generated columns."""
+    """Columns, their order, their types and the rows must agree; generated ids must be unique."""
     expected = _relation(sql, source_dir)
     kinds = (str(kind).lower().replace(" ", "") for kind in expected.types)
     schema = [(name, _SQL_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, kinds)]
-    stated = result.drop(*(GENERATED_COLUMNS - set(expected.columns)))
-    assert stated.dtypes == schema, f"{stated.dtypes} != {schema}"
-    assert_same_rows(rows_of(stated), expected.fetchall())
+    generated = GENERATED_COLUMNS.intersection(result.columns).difference(expected.columns)
+    stated = [(name, kind) for name, kind in result.dtypes if name not in generated]
+    assert stated == schema, f"{stated} != {schema}"
+    actual = result.toArrow()
+    assert_same_rows(_tuples(actual.drop_columns(list(generated))), expected.fetchall())
+    for name in generated - {"logged_at"}:
+        assert len(actual[name].drop_null().unique()) == len(actual), f"{name} is not unique"
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """The same rows in any order; doubles may differ as sums in another order do."""
-    pairs = zip(sorted(actual, key=_doubles_last), sorted(expected, key=_doubles_last))
-    for got, wanted in pairs:
-        assert all(map(_is_same, got, wanted)), f"got {got}, expected {wanted}"
-    assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
+    got, wanted = Counter(map(_hashable, actual)), Counter(map(_hashable, expected))
+    extra = sorted((got - wanted).elements(), key=_doubles_last)
+    missing = sorted((wanted - got).elements(), key=_doubles_last)
+    assert len(actual) == len(expected), f"extra {extra[:3]}, missing {missing[:3]}"
+    for row, nearest in zip(extra, missing, strict=True):
+        assert all(map(_is_same, row, nearest)), f"got {row}, expected {nearest}"
+
+
+def _tuples(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+
+
+def _hashable(row: tuple) -> tuple:
+    return tuple([tuple(value) if type(value) is list else value for value in row])
 
 
 def _relation(sql: str, source_dir: str):
-    database = duckdb.connect()
+    database = duckdb.connect(config={"threads": 2})
     for name in TABLES:
         path = Path(source_dir, f"{name}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
