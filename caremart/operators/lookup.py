@@ -96,6 +96,6 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         .where(f"count > {per_task}")
         .orderBy(F.desc("count"))
         .limit(_MOST_HOT_KEYS)
-        .selectExpr("_hot", f"least(ceil(count / {per_task}), {most_ways}) AS _ways")
+        .selectExpr("_hot", f"int(least(ceil(count / {per_task}), {most_ways})) AS _ways")
     )
     return hot_keys if found["row_count"] else None

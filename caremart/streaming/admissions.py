@@ -60,6 +60,11 @@ def start_readmissions(
     return start_batches(warehouse, READMISSIONS.table.name, admissions, revise, every)
 
 
+def readmission_flags(warehouse: Warehouse) -> DataFrame:
+    """Each admission so far with its successor, the days between them and its flag."""
+    return READMISSIONS.read(warehouse).drop(*_PLACING)
+
+
 def stream_readmissions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The readmission flags once all admissions of a source folder have been streamed."""
-    return READMISSIONS.read(drained(start_readmissions, spark, source_dir)).drop(*_PLACING)
+    return readmission_flags(drained(start_readmissions, spark, source_dir))

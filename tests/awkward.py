@@ -66,7 +66,7 @@ _BAD_FIELDS = {
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """Partial rows for every source table."""
     draw = _Draw(seed)
-    return {
+    tables = {
         "patients": [draw.patient(key) for key in range(1, 25)],
         "admissions": draw.numbered([draw.admission(key) for key in range(1, 71)]),
         "icu_stays": [draw.stay(key) for key in range(1, 121)],
@@ -84,6 +84,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "d_icd_diagnoses": draw.extracts(draw.code, _CODES[:6]),
         "csv_lines": draw.deliveries(),
     }
+    return {
+        name: [{"row_id": number, **row} for number, row in enumerate(rows, start=1)]
+        for name, rows in tables.items()
+    }
 
 
 class _Draw(Random):

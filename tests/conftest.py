@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -15,6 +17,7 @@ from tests.support import write_sources
 
 # Thousands of tiny jobs gain nothing from the optimising compiler or from a large young heap.
 _JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn600m"
+_TASK_ATTEMPTS = 2
 
 
 @pytest.fixture(scope="session")
@@ -27,7 +30,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
     }
-    session = build_session("local[*]", settings)
+    session = build_session(f"local[*,{_TASK_ATTEMPTS}]", settings)
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get(SCRATCH_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("scratch")))
@@ -68,6 +71,22 @@ def empty_dir(tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def start_cases(request) -> Iterator[Callable[[Callable, Callable], dict[tuple, Future]]]:
+    """Starts `work` for all selected cases of a test at once, as each alone leaves cores idle.
+
+    The futures are keyed by the cases' parameters, in the order of the parameters' names.
+    """
+    pool = ThreadPoolExecutor(max_workers=6)
+
+    def start(test: Callable, work: Callable) -> dict[tuple, Future]:
+        cases = [item.callspec.params for item in request.session.items if item.function is test]
+        return {tuple(map(case.get, sorted(case))): pool.submit(work, **case) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(params=[False, True], ids=["whole", "monthly"])
 def either_warehouse(request, spark, tmp_path) -> Warehouse:
     """An empty warehouse, once in each layout."""

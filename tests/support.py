@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import date, datetime
+from io import StringIO
 from pathlib import Path
 from uuid import uuid4
 
@@ -63,7 +65,10 @@ def write_sources(folder: Path, **tables: Rows) -> str:
         path = folder / f"{name}.parquet"
         if name in tables or not path.exists():
             path.mkdir(parents=True, exist_ok=True)
-            pq.write_table(_source_table(name, tables.get(name, ())), path / f"{uuid4()}.parquet")
+            # A running stream must not see the file before it is complete.
+            draft = path / "_draft"
+            pq.write_table(_source_table(name, tables.get(name, ())), draft)
+            draft.rename(path / f"{uuid4()}.parquet")
     return str(folder)
 
 
@@ -88,7 +93,21 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(_tuples(table), key=_nulls_first)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as `explain` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_task_share(result: DataFrame) -> float:
+    """The part of the rows that the busiest task of the last stage produces."""
+    sizes = Counter(rows_of(result.selectExpr("spark_partition_id()")))
+    return max(sizes.values()) / sizes.total()
+
+
 def sql_rows(sql: str, source_dir: str) -> list[tuple]:
+    """What DuckDB returns for a statement over the tables of a source folder."""
     return _relation(sql, source_dir).fetchall()
 
 

@@ -1,13 +1,11 @@
 """Every query with an exact result against its SQL specification.
 
 Each runs on sample sources, on awkward ones by the methods meant for large data, and on empty
-ones. The selected cases run side by side, as each alone would leave most cores idle.
+ones.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from caremart.catalog import all_queries
@@ -34,7 +32,7 @@ UNSPECIFIED = {
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, strained, sample_data, awkward_dir, empty_dir):
+def comparisons(start_cases, spark, strained, sample_data, awkward_dir, empty_dir):
     setups = {
         "sample": (spark, str(sample_data / "sf0.01")),
         "awkward": (strained, awkward_dir),
@@ -45,20 +43,13 @@ def comparisons(request, spark, strained, sample_data, awkward_dir, empty_dir):
         session, source_dir = setups[data]
         assert_matches_spec(QUERIES[name](session, source_dir), name, source_dir)
 
-    cases = [
-        (item.callspec.params["name"], item.callspec.params["data"])
-        for item in request.session.items
-        if item.function is test_query_matches_its_specification
-    ]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {case: pool.submit(compare, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    return start_cases(test_query_matches_its_specification, compare)
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 def test_query_matches_its_specification(comparisons, name, data):
-    comparisons[name, data].result()
+    comparisons[data, name].result()
 
 
 def test_no_exact_query_lacks_a_specification():
