@@ -228,10 +228,11 @@ def _append_lab_facts(load: Load, keyed_results: DataFrame) -> None:
 
 
 def _set_aside_unmatched(warehouse: Warehouse, settings: Settings) -> None:
-    backlog = Backlog(warehouse, UNMATCHED_LAB_RESULTS, _STAGED_RESULTS)
+    backlog = Backlog(warehouse, UNMATCHED_LAB_RESULTS, _STAGED_RESULTS, rules=settings.fact_rules)
     with backlog.warehouse.load(UNMATCHED_LAB_RESULTS, "QUARANTINE") as load:
         keyed = _with_lab_keys(warehouse, backlog.added(_STAGED_RESULTS), settings, how="left")
-        load.append(keyed.where("patient_sk IS NULL OR lab_test_sk IS NULL"))
+        store = load.replace if backlog.is_everything else load.append
+        store(keyed.where("patient_sk IS NULL OR lab_test_sk IS NULL"))
 
 
 def _icu_day_rows(

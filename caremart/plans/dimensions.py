@@ -244,10 +244,12 @@ def _overwrite_changed(load: Load, source: DataFrame) -> None:
 
 
 def _keep_history(load: Load, extract: Extract, tracked: Sequence[str]) -> None:
-    """Merge an extract, unless it is older than one already merged and would undo history."""
-    if extract.day is None or extract.day.isoformat() < (load.mark or ""):
+    """Merge an extract. One that is older than the mark only adds keys, so it undoes nothing."""
+    if extract.day is None:
         return
-    business_key = load.table.key[:1]
-    changes = version_changes(load.read(), extract.rows, business_key, tracked, extract.day)
-    store_changes(load, changes)
-    load.mark = extract.day.isoformat()
+    business_key, rows = load.table.key[0], extract.rows
+    if extract.day.isoformat() < (load.mark or ""):
+        rows = rows.join(load.read(), business_key, "left_anti")
+    else:
+        load.mark = extract.day.isoformat()
+    store_changes(load, version_changes(load.read(), rows, [business_key], tracked, extract.day))

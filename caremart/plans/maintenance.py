@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from caremart.domain.admissions import latest_coverage
 from caremart.domain.fluids import fluid_events
 from caremart.functions import named
-from caremart.functions.times import DayRange
-from caremart.operators.incremental import unseen_rows
+from caremart.functions.times import DayRange, moment
+from caremart.operators.incremental import high_water_mark, unseen_rows
 from caremart.operators.keys import consecutive_keys
+from caremart.operators.lookup import Lookup
 from caremart.operators.merge import ACTION, MergeRule, merge_changes
 from caremart.operators.relational import latest_rows
 from caremart.storage.table import Table
@@ -38,7 +39,7 @@ CURRENT_LAB_RESULTS = Table(
         "flag": "string",
         "send_count": "bigint",
     },
-    key=("chart_time", "patient_id", "item_id"),
+    key=("patient_id", "chart_time", "item_id"),
     dated_by="chart_time",
 )
 
@@ -91,17 +92,24 @@ def extend_lab_key_map(warehouse: Warehouse, results: DataFrame) -> None:
 def merge_lab_corrections(warehouse: Warehouse, results: DataFrame, batch_no: int) -> None:
     """Keep one result per patient, test and time: the one with the highest `row_id`.
 
-    A correction replaces every value, even with null. The batch is reduced together with the
-    stored rows of its months, in one shuffle, so rows may be split into batches in any way.
+    A correction replaces every value, even with null, and rows may be split into batches in any
+    way. Only rows that are no later than the stored ones can correct one. Just the stored rows
+    that those name are reduced together with the batch; the others are not shuffled.
     """
-    table = CURRENT_LAB_RESULTS
+    table, key = CURRENT_LAB_RESULTS, CURRENT_LAB_RESULTS.key
     sent = table.conform(results.where("chart_time IS NOT NULL").withColumn("send_count", F.lit(1)))
 
     def merge(load: Load) -> None:
-        months = load.months_of(sent)
-        versions = load.read(months).unionByName(sent)
-        current = latest_rows(versions, table.key, ["row_id"], send_count="sum(send_count)")
-        load.replace(current, months)
+        versions = sent
+        if not load.is_empty:
+            last_stored = high_water_mark(load.read(), "chart_time", None)
+            late = sent.where(F.col("chart_time") <= moment(last_stored))
+            corrected = Lookup.materialized(late.select(*key).distinct())
+            months = load.months_of(corrected.table)
+            stored = load.read(months)
+            load.replace(corrected.join(stored, *key, how="left_anti"), months, affected="false")
+            versions = corrected.matching(stored, *key).unionByName(sent)
+        load.append(latest_rows(versions, key, ["row_id"], send_count="sum(send_count)"))
 
     load_once(warehouse, table, batch_no, merge)
 

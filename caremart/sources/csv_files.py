@@ -14,14 +14,13 @@ from caremart.storage.table import Table
 from caremart.storage.warehouse import Warehouse
 
 # Quotes are doubled inside a quoted field, a backslash is ordinary and nothing is trimmed. With
-# no line separator named, LF and CRLF files both load cleanly.
+# no line separator named, LF and CRLF files both load cleanly. With no time format named, times
+# are read in ISO order by Spark's fastest parser.
 CSV_FORMAT = {
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "dateFormat": "yyyy-MM-dd",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
 # A source folder as CSV: one set of files per table, except that each ICU feed has its own.

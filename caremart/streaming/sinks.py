@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -29,6 +29,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_FEWEST_STATE_PARTITIONS = 8
 _starting = Lock()
 
 
@@ -46,22 +47,16 @@ class RevisedTable:
 
     def read(self, warehouse: Warehouse, among: Lookup | None = None) -> DataFrame:
         """The current row of every key, or of the keys whose first column is `among` some."""
-        key, folders = self.table.key, warehouse.state(self._stored).folders
-        rows = warehouse.read_folders(self._stored, folders)
-        if among:
-            rows = among.matching(rows, key[0], spread_by=key)
-        return (self._newest(rows) if len(folders) > 1 else rows).drop("batch_no")
+        folders = warehouse.state(self._stored).folders
+        return self._current(warehouse, folders, among).drop("batch_no")
 
     def upsert(self, warehouse: Warehouse, rows: DataFrame, batch_no: int) -> bool:
         """Store a batch with at most one row per key; say whether it was new."""
-        revisions = self._stored.conform(rows.withColumn("batch_no", F.lit(batch_no)))
 
         def store(load: Load) -> None:
-            if len(load.folders) < self.fold_every:
-                load.append(revisions)
-            else:
-                current = self._newest(load.read().unionByName(revisions))
-                load.replace(current, affected=f"batch_no = {batch_no}")
+            load.append(rows.withColumn("batch_no", F.lit(batch_no)))
+            if len(load.folders) > self.fold_every:
+                load.replace(self._current(warehouse, load.folders), affected="false")
 
         return load_once(warehouse, self._stored, batch_no, store)
 
@@ -69,8 +64,19 @@ class RevisedTable:
     def _stored(self) -> Table:
         return replace(self.table, columns={**self.table.columns, "batch_no": "bigint"})
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return latest_rows(rows, self.table.key, ["batch_no"])
+    def _current(
+        self, warehouse: Warehouse, folders: Sequence[str], among: Lookup | None = None
+    ) -> DataFrame:
+        """The first folder holds the bulk of the rows, and is only filtered by the revisions."""
+        key = list(self.table.key)
+
+        def read(some_folders: Sequence[str]) -> DataFrame:
+            rows = warehouse.read_folders(self._stored, some_folders)
+            return among.matching(rows, key[0], spread_by=key) if among else rows
+
+        bulk, revisions = read(folders[:1]), read(folders[1:])
+        unrevised = bulk.join(revisions, key, "left_anti")
+        return latest_rows(revisions, key, ["batch_no"]).unionByName(unrevised)
 
 
 def start_batches(
@@ -144,17 +150,22 @@ def _start(
 ) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
-    with _state_defaults(warehouse.spark):
+    defaults = dict(_STATE_DEFAULTS)
+    if not warehouse.monthly:
+        # Spark never coalesces partitions of state, and each one is a database of its own.
+        cores = warehouse.spark.sparkContext.defaultParallelism
+        defaults["spark.sql.shuffle.partitions"] = str(max(cores, _FEWEST_STATE_PARTITIONS))
+    with _session_defaults(warehouse.spark, defaults):
         return writer.trigger(**trigger).start()
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they are changed only for then."""
     with _starting:
-        unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, _STATE_DEFAULTS[name])
+            spark.conf.set(name, defaults[name])
         try:
             yield
         finally:

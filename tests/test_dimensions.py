@@ -63,6 +63,14 @@ def test_caregiver_versions_follow_real_changes_only(spark, warehouse):
     ]
 
 
+def test_an_extract_that_comes_out_of_order_only_adds_unknown_keys(spark, warehouse):
+    for month, item_ids, label in ((6, [1], "New"), (1, [1, 2], "Old")):
+        tests = source(spark, "d_lab_items", *({"item_id": n, "label": label} for n in item_ids))
+        dimensions.merge_lab_items(warehouse, Extract(date(2005, month, 1), tests))
+    versions = warehouse.read(dimensions.DIM_LAB_ITEMS).where("item_id > 0")
+    assert rows_of(versions, "item_id", "label") == [(1, "New"), (2, "Old")]
+
+
 def test_a_ward_keeps_the_unit_it_was_last_seen_in_when_it_was_added(spark, warehouse):
     def add(*seen: tuple[str, str]) -> None:
         transfers = (
