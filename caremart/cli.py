@@ -6,18 +6,20 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caremart.catalog import all_queries, all_streams
 from caremart.functions.times import DayRange
+from caremart.plans.configuration import stored_settings
 from caremart.plans.ingest import ingest_deliveries, read_quarantine
 from caremart.plans.refresh import STAR_TABLES, nightly_snapshot, refresh, refresh_from_dump
 from caremart.plans.staging import STAGED
 from caremart.reports.dashboards import DASHBOARDS
 from caremart.session import build_session
-from caremart.settings import CLASSIC, Settings
+from caremart.settings import CLASSIC, CORRECTED, Settings
 from caremart.sources.delivered_files import read_delivered_lines
 from caremart.sources.tables import Sources
 from caremart.storage.scratch import temporary_steps
@@ -39,14 +41,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _refresh(args: Namespace) -> None:
     """Take all sources through staging, the dimensions and both marts."""
     job = refresh_from_dump if args.csv else refresh
-    warehouse = job(_session(args), args.sources, args.warehouse, args.at, settings=_settings(args))
+    settings = _settings(args, default=CLASSIC)
+    warehouse = job(_session(args), args.sources, args.warehouse, args.at, settings=settings)
     warehouse.row_counts(STAR_TABLES).orderBy("table_name").show(truncate=False)
 
 
 def _nightly(args: Namespace) -> None:
     """Recompute the last days of the ICU fluid snapshot."""
-    spark = _session(args)
-    nightly_snapshot(spark, args.sources, args.warehouse, args.at, settings=_settings(args))
+    settings = _settings(args, default=CORRECTED)
+    nightly_snapshot(_session(args), args.sources, args.warehouse, args.at, settings=settings)
 
 
 def _ingest(args: Namespace) -> None:
@@ -118,8 +121,8 @@ def _parser() -> ArgumentParser:
 
     full = command(_refresh, "sources", "warehouse")
     full.add_argument("--csv", action="store_true", help="the sources are the sixteen CSV files")
-    _add_load_options(full, default_rules="classic")
-    _add_load_options(command(_nightly, "sources", "warehouse"), default_rules="corrected")
+    _add_load_options(full)
+    _add_load_options(command(_nightly, "sources", "warehouse"))
     command(_ingest, "deliveries", "warehouse")
     stream = command(_stream, "sources", "warehouse", names=sorted(all_streams()))
     stream.add_argument("--every", help="keep running, with a batch per interval such as '1 hour'")
@@ -136,14 +139,14 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _add_load_options(parser: ArgumentParser, default_rules: str) -> None:
+def _add_load_options(parser: ArgumentParser) -> None:
     as_time, as_days = datetime.fromisoformat, DayRange.fromisoformat
-    add = parser.add_argument
-    add("--at", type=as_time, default=datetime.now(), help="the run's time (default: now)")
-    add("--rules", choices=["classic", "corrected"], default=default_rules, help="the fact rules")
-    add("--calendar", type=as_days, default=CLASSIC.calendar, help="its days, as FIRST/LAST")
-    add("--time-floor", type=as_time, default=CLASSIC.time_floor, help="where staging starts")
-    add("--lookback-days", type=int, default=CLASSIC.lookback_days, help="snapshot days to redo")
+    parser.add_argument("--at", type=as_time, default=datetime.now(), help="the time of the run")
+    kept = parser.add_argument_group("settings, which the warehouse keeps for later runs")
+    kept.add_argument("--rules", choices=[CLASSIC.rules, CORRECTED.rules], help="the fact rules")
+    kept.add_argument("--calendar", type=as_days, help="its days, as FIRST/LAST")
+    kept.add_argument("--time-floor", type=as_time, help="the time after which staging starts")
+    kept.add_argument("--lookback-days", type=int, help="how many days the snapshot does again")
 
 
 def _assignments(what: str) -> dict[str, object]:
@@ -173,13 +176,16 @@ def _session(args: Namespace) -> SparkSession:
     return build_session(args.master, dict(args.conf))
 
 
-def _settings(args: Namespace) -> Settings:
-    return Settings(
-        calendar=args.calendar,
-        time_floor=args.time_floor,
-        lookback_days=args.lookback_days,
-        corrected=args.rules == "corrected",
-    )
+def _settings(args: Namespace, default: Settings) -> Settings:
+    """The warehouse's settings, changed by the options that were given."""
+    options = {
+        "calendar": args.calendar,
+        "time_floor": args.time_floor,
+        "lookback_days": args.lookback_days,
+        "corrected": args.rules and args.rules == CORRECTED.rules,
+    }
+    given = {name: value for name, value in options.items() if value is not None}
+    return replace(stored_settings(_warehouse(args)) or default, **given)
 
 
 def _warehouse(args: Namespace) -> Warehouse:

@@ -75,7 +75,7 @@ def first_icu_day(sources: Sources) -> DataFrame:
         stays,
         sources.read("icu_events")
         .withColumnsRenamed({"subject_id": "patient_id", "event_time": "time"})
-        .join(sources.read("d_items"), "item_id", "left"),
+        .join(sources.read("d_items").select("item_id", "label", "category"), "item_id", "left"),
         1,
         events=(F.sum, F.lit(1)),
         urine=(F.sum, urine),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,7 +78,7 @@ class Lookup:
         right = salted(table, "explode(sequence(0, _ways - 1))")
         return left.join(right, [*on, "_salt"], how).drop("_salt")
 
-    def matching(self, rows: DataFrame, *on: str, **options) -> DataFrame:
+    def matching(self, rows: DataFrame, *on: str, **options: Any) -> DataFrame:
         """The rows whose key the table has. Takes the options of `join`."""
         return self.join(rows, *on, how="left_semi", **options).selectExpr(*rows.columns)
 

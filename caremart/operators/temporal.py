@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from caremart.functions import Expression, named
 from caremart.functions.times import period_number, plus_seconds
+from caremart.operators.lookup import Lookup
 from caremart.operators.ordered import running_max, scan_in_order
-from caremart.storage.scratch import materialize, materialize_measured
+from caremart.storage.scratch import materialize
 
 # An aggregate that can be applied again to its own results, and the value to apply it to.
 type Measure = tuple[Callable[[str], Column], Expression]
@@ -80,7 +81,7 @@ def window_summaries(
     """Summarise a key's events over windows of one length, per `window_id` and event group.
 
     Windows have the key, a unique `window_id` and a start `time`; events have the key, the group
-    columns and a `time`. A window includes its start but not its end.
+    columns, a `row_id` and a `time`. A window includes its start but not its end.
 
     Time is cut into periods as long as a window, so each window is the tail of one period and the
     head of the next. Where a period has few windows they are joined to its events. Where it has
@@ -90,22 +91,28 @@ def window_summaries(
     edge = F.when(F.col("_is_head"), plus_seconds("time", seconds)).otherwise(F.col("time"))
     parts = (
         windows.selectExpr("*", "explode(array(false, true)) AS _is_head")
-        .select(key, "window_id", "_is_head", edge.alias("_edge"))
+        .withColumn("_edge", edge)
         .withColumn("_period", period_number("_edge", seconds))
+        .select(*period, "_edge", "_is_head", "window_id")
     )
     values = {name: value for name, (_, value) in measures.items()}
     events = events.where("time IS NOT NULL").select(
-        key, *groups, "time", *named(_period=period_number("time", seconds), **values)
+        key, *groups, "row_id", "time", *named(_period=period_number("time", seconds), **values)
     )
-    crowded, found = materialize_measured(
+    crowded = Lookup.materialized(
         parts.groupBy(*period).count().where(f"count > {_MAX_JOINED_WINDOWS}")
     )
-    sparse_parts = parts.join(crowded, period, "left_anti") if found["row_count"] else parts
-    pieces = events.join(sparse_parts, period).where("(time < _edge) = _is_head")
-    if found["row_count"]:
-        crowded_events = events.join(crowded, period, "left_semi")
-        totals = _part_totals(parts, crowded_events, period, groups, measures)
-        pieces = pieces.unionByName(totals, allowMissingColumns=True)
+
+    def joined(some_parts: DataFrame) -> DataFrame:
+        few_per_period = Lookup(some_parts, row_count=2 * windows.count())
+        return few_per_period.join(events, *period).where("(time < _edge) = _is_head")
+
+    if crowded.row_count:
+        sparse = crowded.join(parts, *period, how="left_anti", spread_by=["window_id"])
+        totals = _part_totals(parts, crowded.matching(events, *period), period, groups, measures)
+        pieces = joined(sparse).unionByName(totals, allowMissingColumns=True)
+    else:
+        pieces = joined(parts)
     return pieces.groupBy("window_id", *groups).agg(*_applied(measures))
 
 
@@ -116,28 +123,35 @@ def _part_totals(
     groups: Sequence[str],
     measures: Mapping[str, Measure],
 ) -> DataFrame:
-    """The measures of each head and tail, read off totals that run through its period."""
-    series = [*period, *groups]
+    """The measures of each head and tail, read off totals that run through its period.
+
+    Events of one instant, and windows of one instant, take part in the sweep as a single row.
+    """
+    series, edge = [*period, *groups], [*period, "_edge", "_is_head"]
     instants = materialize(events.groupBy(*series, "time").agg(*_applied(measures)))
     extents = instants.groupBy(*series).agg(*named(_first="min(time)", _last="max(time)"))
     probes = (
-        parts.join(extents, list(period))
+        parts.select(*edge)
+        .distinct()
+        .join(extents, list(period))
         .where("if(_is_head, _first < _edge, _last >= _edge)")
-        .selectExpr(*series, "window_id", "_is_head", "_edge AS time")
+        .selectExpr(*edge, *groups, "_edge AS time")
     )
     # Forwards, a probe precedes the events of its own instant; backwards, it follows them.
     so_far = Window.partitionBy(*series).rowsBetween(Window.unboundedPreceding, 0)
-    forwards = so_far.orderBy("time", F.asc_nulls_last("window_id"))
-    backwards = so_far.orderBy(F.desc("time"), F.asc_nulls_first("window_id"))
+    forwards = so_far.orderBy("time", F.asc_nulls_last("_is_head"))
+    backwards = so_far.orderBy(F.desc("time"), F.asc_nulls_first("_is_head"))
 
     def running(total: Column) -> Column:
         return F.when(F.col("_is_head"), total.over(forwards)).otherwise(total.over(backwards))
 
-    return (
+    totals = Lookup.materialized(
         instants.unionByName(probes, allowMissingColumns=True)
         .withColumns({name: running(total(name)) for name, (total, _) in measures.items()})
-        .where("window_id IS NOT NULL")
+        .where("_is_head IS NOT NULL")
+        .select(*edge, *groups, *measures)
     )
+    return totals.join(parts, *edge, spread_by=["window_id"])
 
 
 def _applied(measures: Mapping[str, Measure]) -> list[Column]:

@@ -138,7 +138,7 @@ def append_staged_lab_results(warehouse: Warehouse, settings: Settings = CLASSIC
     run that first knows both their patient and their test, so the fact is never searched either.
     """
     inputs = (_STAGED_RESULTS, DIM_PATIENT, DIM_LAB_ITEMS)
-    backlog = Backlog(warehouse, FACT_LAB_EVENT, *inputs, rules=settings.fact_rules)
+    backlog = Backlog(warehouse, FACT_LAB_EVENT, *inputs, scope=settings.calendar.isoformat())
     if settings.corrected:
         _set_aside_unmatched(warehouse, settings)
     if backlog.is_everything or not settings.corrected:
@@ -228,7 +228,8 @@ def _append_lab_facts(load: Load, keyed_results: DataFrame) -> None:
 
 
 def _set_aside_unmatched(warehouse: Warehouse, settings: Settings) -> None:
-    backlog = Backlog(warehouse, UNMATCHED_LAB_RESULTS, _STAGED_RESULTS, rules=settings.fact_rules)
+    days = settings.calendar.isoformat()
+    backlog = Backlog(warehouse, UNMATCHED_LAB_RESULTS, _STAGED_RESULTS, scope=days)
     with backlog.warehouse.load(UNMATCHED_LAB_RESULTS, "QUARANTINE") as load:
         keyed = _with_lab_keys(warehouse, backlog.added(_STAGED_RESULTS), settings, how="left")
         store = load.replace if backlog.is_everything else load.append

@@ -105,7 +105,7 @@ def merge_lab_corrections(warehouse: Warehouse, results: DataFrame, batch_no: in
             last_stored = high_water_mark(load.read(), "chart_time", None)
             late = sent.where(F.col("chart_time") <= moment(last_stored))
             corrected = Lookup.materialized(late.select(*key).distinct())
-            months = load.months_of(corrected.table)
+            months = warehouse.months_of(table, corrected.table)
             stored = load.read(months)
             load.replace(corrected.join(stored, *key, how="left_anti"), months, affected="false")
             versions = corrected.matching(stored, *key).unionByName(sent)

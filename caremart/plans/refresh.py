@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caremart.operators.incremental import affected_keys
 from caremart.plans import clinical, dimensions, operational, staging
+from caremart.plans.configuration import settle_settings
 from caremart.plans.integrity import check_integrity
 from caremart.session import run_together
 from caremart.settings import CLASSIC, CORRECTED, Settings
@@ -42,7 +43,7 @@ def refresh(
     warehouse_dir: str,
     run_time: datetime,
     *,
-    settings: Settings = CLASSIC,
+    settings: Settings | None = None,
     seen_before: datetime | None = None,
     checks: Iterable[Callable[[Load], None]] = (),
 ) -> Warehouse:
@@ -53,11 +54,13 @@ def refresh(
 
     Args:
         run_time: The moment that the run counts as happening at.
+        settings: By default those of the last run, or for a new warehouse the classic ones.
         seen_before: Ignore what reached the sources at or after this moment.
         checks: Further checks to pass before each load commits.
     """
     sources = Sources(spark, source_dir, seen_before)
     warehouse = Warehouse.for_size(spark, warehouse_dir, sources.size())
+    settings = settle_settings(warehouse, settings, default=CLASSIC)
     Refresh(warehouse.before_commit(check_integrity, *checks), sources, run_time, settings).run()
     return warehouse
 
@@ -68,11 +71,12 @@ def refresh_from_dump(
     warehouse_dir: str,
     run_time: datetime,
     *,
-    settings: Settings = CLASSIC,
+    settings: Settings | None = None,
     **csv_options: str,
 ) -> Warehouse:
     """Like `refresh`, but starting from the source systems' sixteen CSV files."""
     warehouse = Warehouse.for_size(spark, warehouse_dir, Folder(spark, csv_dir).size())
+    settings = settle_settings(warehouse, settings, default=CLASSIC)
     sources = load_dump(warehouse, csv_dir, run_time.date(), **csv_options)
     Refresh(warehouse.before_commit(check_integrity), sources, run_time, settings).run()
     return warehouse
@@ -84,16 +88,18 @@ def nightly_snapshot(
     warehouse_dir: str,
     run_time: datetime,
     *,
-    settings: Settings = CORRECTED,
+    settings: Settings | None = None,
 ) -> Warehouse:
     """Recompute the last days of the ICU fluid snapshot from what was charted before the run.
 
     Events are read from the source rather than from staging, whose time mark turns away the very
     late charting that this job is there to take in. Patients are looked up in the patient
-    dimension as the last refresh left it.
+    dimension as the last refresh left it. Sums are true ones, unless the warehouse is loaded under
+    the classic rules.
     """
     sources = Sources(spark, source_dir).as_of(run_time, only=["icu_events"])
     warehouse = Warehouse.for_size(spark, warehouse_dir, sources.size())
+    settings = settle_settings(warehouse, settings, default=CORRECTED)
     with temporary_steps(spark):
         clinical.snapshot_icu_days(warehouse, sources.read, run_time, settings)
     return warehouse
@@ -183,9 +189,7 @@ class Refresh:
     def load_admissions(self) -> None:
         """Redo the patients who are new, or who have a new admission or transfer."""
         inputs = (staging.STAGED["admissions"], staging.STAGED["transfers"], dimensions.DIM_PATIENT)
-        backlog = Backlog(
-            self.warehouse, operational.FACT_ADMISSIONS, *inputs, rules=self.settings.fact_rules
-        )
+        backlog = Backlog(self.warehouse, operational.FACT_ADMISSIONS, *inputs)
         admissions, transfers = self.staged("admissions"), self.staged("transfers")
         if not backlog.is_everything:
             new_admissions, new_transfers, new_patients = map(backlog.added, inputs)
@@ -203,7 +207,7 @@ class Refresh:
         """Redo the admissions with a new diagnosis, or all of them if there are new codes."""
         diagnoses = staging.STAGED["diagnoses_icd"]
         codes = self.warehouse.state(dimensions.DIM_DIAGNOSIS).last_key
-        backlog = Backlog(self.warehouse, operational.BRIDGE_DIAGNOSIS, diagnoses, rules=codes)
+        backlog = Backlog(self.warehouse, operational.BRIDGE_DIAGNOSIS, diagnoses, scope=codes)
         admissions = None
         if not backlog.is_everything:
             admissions = affected_keys("hadm_id", backlog.added(diagnoses))

@@ -34,6 +34,6 @@ def compare_fact_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly admissions, deaths and fluid volumes under the classic and the corrected rules."""
     sources = Sources(spark, source_dir)
     return union_all(
-        yearly_totals(LiveMarts(sources, settings)).selectExpr(f"'{rules}' AS rules", "*")
-        for rules, settings in (("classic", CLASSIC), ("corrected", CORRECTED))
+        yearly_totals(LiveMarts(sources, settings)).selectExpr(f"'{settings.rules}' AS rules", "*")
+        for settings in (CLASSIC, CORRECTED)
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -34,9 +35,19 @@ class Settings:
     corrected: bool = False
 
     @property
-    def fact_rules(self) -> str:
-        """What decides a fact's rows. When it changes, loads look at their old inputs again."""
-        return f"{'corrected' if self.corrected else 'classic'} {self.calendar.isoformat()}"
+    def rules(self) -> str:
+        """The name of the fact rules."""
+        return "corrected" if self.corrected else "classic"
+
+    def to_json(self) -> str:
+        return json.dumps(vars(self), default=lambda value: value.isoformat())
+
+    @classmethod
+    def from_json(cls, text: str) -> Settings:
+        values = json.loads(text)
+        values["calendar"] = DayRange.fromisoformat(values["calendar"])
+        values["time_floor"] = datetime.fromisoformat(values["time_floor"])
+        return cls(**values)
 
 
 CLASSIC = Settings()

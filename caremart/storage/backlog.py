@@ -17,17 +17,18 @@ class Backlog:
     Attributes:
         warehouse: The view through which to load the consumer. That load clears the backlog in
             the same commit as its rows.
-        is_everything: Whether there is no earlier load under the same `rules` to build on.
+        is_everything: Whether there is no earlier load to build on. That is also so if `scope`
+            has changed: any value on which the consumer's choice among the old rows depends.
     """
 
     def __init__(
-        self, warehouse: Warehouse, consumer: Table, *inputs: Table, rules: object = None
+        self, warehouse: Warehouse, consumer: Table, *inputs: Table, scope: int | str | None = None
     ) -> None:
         self._consumer = consumer
         self._seen = warehouse.state(consumer).progress
-        self._reached = {"rules": rules} | {t.name: _position(warehouse, t) for t in inputs}
+        self._reached = {"scope": scope} | {t.name: _position(warehouse, t) for t in inputs}
         self.warehouse = warehouse.before_commit(self._clear)
-        self.is_everything = self._seen is None or self._seen["rules"] != rules
+        self.is_everything = self._seen is None or self._seen["scope"] != scope
 
     def seen(self, table: Table) -> int:
         """The input's last run, or a dimension's last key, that the consumer has seen."""

@@ -89,6 +89,16 @@ class Warehouse:
         reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", True)
         return reader.parquet(*paths)
 
+    def is_split(self, table: Table) -> bool:
+        """Whether the table is written as one folder per month."""
+        return self.monthly and table.dated_by is not None
+
+    def months_of(self, table: Table, rows: DataFrame) -> Months:
+        """The table's months that the rows fall in, or all months if it is not split."""
+        if not self.is_split(table):
+            return None
+        return {month for (month,) in rows.select(table.month()).distinct().collect()}
+
     @contextmanager
     def load(self, table: Table, action_name: str) -> Iterator[Load]:
         """Change a table: commit when the block ends, or record the error and raise it."""
@@ -148,7 +158,7 @@ class Load:
     def __init__(self, warehouse: Warehouse, table: Table, start: ControlRecord) -> None:
         self.warehouse = warehouse
         self.table = table
-        self.is_monthly = warehouse.monthly and table.dated_by is not None
+        self.is_monthly = warehouse.is_split(table)
         self.run_no = start.run_no
         self.mark = start.mark
         self.progress = start.progress
@@ -177,12 +187,6 @@ class Load:
         months = set(map(_month, self.new_folders))
         return self.read(None if None in months else months)
 
-    def months_of(self, rows: DataFrame) -> Months:
-        """The months that hold the given rows, or all months if the table is not split."""
-        if not self.is_monthly:
-            return None
-        return {month for (month,) in rows.select(self.table.month()).distinct().collect()}
-
     def scattered_months(self, most_folders: int) -> Months:
         """The months whose rows lie in more folders than that."""
         counts = Counter(map(_month, self.folders))

@@ -61,7 +61,8 @@ def upsert(load: Load, source: DataFrame, rule: MergeRule) -> None:
     months = None
     if load.is_monthly:
         source = materialize(source)
-        months = load.months_of(load.read().join(source, list(rule.keys), "left_semi"))
+        matched = load.read().join(source, list(rule.keys), "left_semi")
+        months = load.warehouse.months_of(load.table, matched)
     load.replace(merge(load.read(months), source, rule), months, affected=_IS_CHANGED)
 
 

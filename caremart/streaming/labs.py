@@ -1,4 +1,4 @@
-"""Streams over lab results: the lab fact, resends, alerts, and results near antibiotic doses."""
+"""Streams over lab results: the lab fact, results without their resends, and alerts."""
 
 from __future__ import annotations
 
@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from caremart.domain.labs import abnormal_results, current_tests, lab_measures
-from caremart.domain.treatments import antibiotic_doses
+from caremart.domain.labs import current_tests, lab_measures
 from caremart.functions import named
 from caremart.functions.text import is_abnormal
-from caremart.functions.times import HOUR, period_number, plus_seconds
+from caremart.operators.relational import drop_nearby_copies
 from caremart.settings import CORRECTED, Settings
 from caremart.sources.layouts import LAB_EVENTS, LAB_RESULTS
 from caremart.sources.tables import Sources
@@ -66,21 +65,7 @@ ALERTS = RevisedTable(
     )
 )
 
-DOSE_RESULT_PAIRS = Table(
-    "live_dose_result_pairs",
-    {
-        "dose_row_id": "bigint",
-        "lab_row_id": "bigint",
-        "patient_id": "bigint",
-        "dose_time": "timestamp_ntz",
-        "lab_item_id": "bigint",
-        "lab_time": "timestamp_ntz",
-    },
-    key=("dose_row_id", "lab_row_id"),
-)
-
 _ALERT_WINDOW, _ALERT_SLIDE, _ALERT_RESULTS = "24 hours", "6 hours", 10
-_DOSE_REACH_SECONDS = 6 * HOUR
 
 
 def start_lab_fact(
@@ -119,7 +104,8 @@ def start_lab_dedup(
     """Pass each distinct result on once, however late it is sent again."""
     results = sources.stream("lab_events").select(*DISTINCT_RESULTS.columns)
     # State compares bytes, so a negative zero is made an ordinary one first.
-    first_arrivals = results.withColumn("value_num", F.col("value_num") + 0.0).dropDuplicates()
+    results = results.withColumn("value_num", F.col("value_num") + 0.0)
+    first_arrivals = drop_nearby_copies(results).dropDuplicates()
     return start_appends(warehouse, DISTINCT_RESULTS, first_arrivals, every)
 
 
@@ -143,30 +129,6 @@ def start_abnormal_alerts(
     return start_upserts(warehouse, ALERTS, bursts, every)
 
 
-def start_antibiotic_lab_join(
-    sources: Sources, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
-    """Pair each antibiotic dose with the patient's abnormal results within six hours of it.
-
-    The join key includes a half-day period. That spreads a busy patient over many tasks, and a
-    row meets only the state of its own time rather than the patient's whole history.
-    """
-    period, shifts = 2 * _DOSE_REACH_SECONDS, (-_DOSE_REACH_SECONDS, _DOSE_REACH_SECONDS)
-    earliest, latest = (plus_seconds("dose_time", shift) for shift in shifts)
-    reached = F.array(*(period_number("dose_time", period, shift) for shift in shifts))
-    doses = (
-        antibiotic_doses(sources.stream("icu_events"), sources.read("d_items"))
-        .where(F.col("dose_time").isNotNull())
-        .withColumn("period", F.explode(reached))
-    )
-    results = abnormal_results(sources.stream("lab_events")).withColumn(
-        "period", period_number("lab_time", period)
-    )
-    pairs = doses.join(results, ["patient_id", "period"])
-    near = pairs.where(F.col("lab_time").between(earliest, latest))
-    return start_appends(warehouse, DOSE_RESULT_PAIRS, near, every)
-
-
 def stream_lab_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The lab fact once all results of a source folder have been streamed."""
     return drained(start_lab_fact, spark, source_dir).read(LAB_FACT)
@@ -180,8 +142,3 @@ def stream_lab_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_abnormal_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The alerts once all results of a source folder have been streamed."""
     return ALERTS.read(drained(start_abnormal_alerts, spark, source_dir))
-
-
-def stream_antibiotic_lab_join(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The pairs of dose and result once both streams of a source folder have been worked off."""
-    return read_appended(drained(start_antibiotic_lab_join, spark, source_dir), DOSE_RESULT_PAIRS)

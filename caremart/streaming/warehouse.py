@@ -16,6 +16,7 @@ from caremart.operators.lookup import Lookup
 from caremart.operators.merge import MergeRule
 from caremart.operators.relational import latest_rows, union_all
 from caremart.plans import clinical, dimensions, staging
+from caremart.plans.configuration import settle_settings
 from caremart.plans.integrity import check_integrity
 from caremart.plans.refresh import STAR_TABLES, Refresh, prepare
 from caremart.settings import CORRECTED, Settings
@@ -36,13 +37,17 @@ _RECEIVED = {
 
 
 def start_warehouse_refresh(
-    sources: Sources, warehouse: Warehouse, every: str | None = None, settings: Settings = CORRECTED
+    sources: Sources,
+    warehouse: Warehouse,
+    every: str | None = None,
+    settings: Settings | None = None,
 ) -> StreamingQuery:
-    """Keep staging, dimensions and marts current together.
+    """Keep staging, dimensions and marts current together; by default under the corrected rules.
 
     All sources share one query and one checkpoint, so a batch's dimensions are always loaded
     before its facts. The warehouse must be the stream's own, not one that `refresh` loads too.
     """
+    settings = settle_settings(warehouse, settings, default=CORRECTED)
     checked = warehouse.before_commit(check_integrity)
 
     def refresh(batch: DataFrame, batch_no: int) -> None:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 
-from caremart.plans import clinical, dimensions, operational
-from caremart.settings import CLASSIC, CORRECTED
+from caremart.functions.times import DayRange
+from caremart.plans import clinical, dimensions, operational, staging
+from caremart.settings import CLASSIC, CORRECTED, Settings
 from caremart.sources.tables import Extract
 from caremart.storage.warehouse import Warehouse
 from tests.support import at, rows_of, source
@@ -123,6 +125,27 @@ def test_lab_results_by_test_version_and_late_id(spark, hospital, settings, load
     assert (state.mark, state.affected_rows) == (5, 0)
 
 
+def test_staged_results_wait_for_their_patient_their_test_and_their_day(spark, hospital):
+    def run(patients: int, tests: int, day: date, settings: Settings = CORRECTED) -> list[int]:
+        known = source(spark, "patients", *({"subject_id": n + 1} for n in range(patients)))
+        dimensions.merge_patients(hospital, known, source(spark, "admissions"))
+        items = ({"item_id": n + 1, "label": str(day)} for n in range(tests))
+        dimensions.merge_lab_items(hospital, Extract(day, source(spark, "d_lab_items", *items)))
+        clinical.append_staged_lab_results(hospital, settings)
+        return [row_id for (row_id,) in rows_of(hospital.read(clinical.FACT_LAB_EVENT), "row_id")]
+
+    sent = ((1, 1, "03-01"), (2, 1, "03-01"), (2, 2, "03-01"), (1, 1, "2020-03-01"))
+    results = ({"patient_id": p, "item_id": i, "chart_time": at(day)} for p, i, day in sent)
+    with hospital.load(staging.STAGED["lab_events"], "INSERT") as load:
+        staging.append_staged(load, "lab_events", source(spark, "lab_events", *results))
+    longer = replace(CORRECTED, calendar=DayRange(date(2001, 1, 1), date(2020, 12, 31)))
+
+    assert run(patients=1, tests=1, day=date(2005, 1, 1)) == [1]
+    assert run(patients=2, tests=1, day=date(2005, 1, 2)) == [1, 2]
+    assert run(patients=2, tests=2, day=date(2005, 1, 3)) == [1, 2, 3]
+    assert run(patients=2, tests=2, day=date(2005, 1, 3), settings=longer) == [1, 2, 3, 4]
+
+
 @pytest.mark.parametrize(
     ("settings", "totals"), [(CLASSIC, (450, 80, 370)), (CORRECTED, (150, 40, 110))]
 )

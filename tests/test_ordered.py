@@ -13,7 +13,7 @@ from caremart.operators.incremental import unseen_rows
 from caremart.operators.keys import consecutive_keys
 from caremart.operators.ordered import following, previous, running_max, running_sum, scan_in_order
 from caremart.operators.quantiles import cumulative_counts, exact_quantiles
-from caremart.operators.relational import latest_rows
+from caremart.operators.relational import drop_nearby_copies, latest_rows
 from caremart.operators.sizing import SINGLE_TASK_ROWS
 from tests.support import assert_same_rows, frame, largest_task_share, rows_of
 
@@ -88,6 +88,14 @@ def test_latest_rows_take_all_values_from_one_row_and_count_null_as_oldest(spark
     ]
 
 
+def test_dropping_nearby_copies_thins_a_flood_and_loses_no_distinct_row(spark):
+    rows = spark.range(30_000, numPartitions=2).selectExpr("if(id % 3 = 0, NULL, id) AS value")
+    thinned = drop_nearby_copies(rows).selectExpr("count(value)", "count_if(value IS NULL)")
+    ((distinct_values, copies),) = rows_of(thinned)
+    assert distinct_values == 20_000
+    assert 1 <= copies < 10
+
+
 def test_unseen_rows_include_late_low_ids(either_session):
     rows = either_session.range(40).selectExpr("-id AS value", "id")
     seen = either_session.range(0, 30, 3)

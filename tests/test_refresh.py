@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
 import pytest
 
 from caremart.plans import clinical, dimensions, operational, staging
+from caremart.plans.configuration import settle_settings
 from caremart.plans.integrity import IntegrityError, check_integrity
 from caremart.plans.refresh import STAR_TABLES, RefreshError, refresh
 from caremart.replays.common import FIRST_RUN, LAST_RUN, fail_before_commit
 from caremart.session import run_together
-from caremart.settings import CORRECTED
+from caremart.settings import CLASSIC, CORRECTED
 from caremart.storage.table import Table
 from caremart.storage.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, rows_of, write_sources
@@ -98,6 +100,15 @@ def test_redoing_only_affected_rows_leaves_nothing_for_a_full_load(history):
     assert [warehouse.state(table).affected_rows for table in tables] == [0] * len(tables)
 
 
+def test_a_warehouse_keeps_its_settings_and_refuses_other_rules(spark, warehouse, empty_dir):
+    chosen = replace(CORRECTED, lookback_days=7, time_floor=datetime(1990, 1, 1, 12))
+    assert settle_settings(warehouse, None, default=CORRECTED) == CORRECTED
+    assert settle_settings(warehouse, chosen, default=CLASSIC) == chosen
+    assert settle_settings(Warehouse(spark, warehouse.root), None, default=CLASSIC) == chosen
+    with pytest.raises(ValueError, match="loaded under the corrected rules"):
+        refresh(spark, empty_dir, warehouse.root, LAST_RUN, settings=CLASSIC)
+
+
 def test_a_repeated_business_key_stops_the_refresh_in_staging(spark, warehouse, tmp_path):
     sources = write_sources(tmp_path / "sources", patients=[{"subject_id": 7}, {"subject_id": 7}])
     with pytest.raises(RefreshError, match="'staging'.*stage_patients: repeated key"):

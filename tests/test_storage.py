@@ -156,8 +156,8 @@ def test_compaction_merges_folders_and_keeps_rows_keys_and_mark(either_warehouse
 
 
 def test_a_backlog_is_cleared_by_a_successful_load_only(warehouse):
-    def backlog(rules: str = "same") -> Backlog:
-        return Backlog(warehouse, VISITS, STAGED_IDS, rules=rules)
+    def backlog(scope: str = "same") -> Backlog:
+        return Backlog(warehouse, VISITS, STAGED_IDS, scope=scope)
 
     stage_ids(warehouse, 5, 6)
     with backlog().warehouse.load(VISITS, "INSERT"):

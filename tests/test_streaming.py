@@ -19,15 +19,15 @@ from caremart.sources.tables import Sources
 from caremart.specs import spec_sql
 from caremart.storage.table import Table
 from caremart.storage.warehouse import Load, Warehouse
-from caremart.streaming import admissions, deliveries, icu, labs
+from caremart.streaming import admissions, antibiotics, deliveries, icu, labs
 from caremart.streaming.sinks import RevisedTable, drained, read_appended
 from caremart.streaming.warehouse import start_warehouse_refresh, stream_warehouse_refresh
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_spec, frame, rows_of, sql_rows, write_sources
+from tests.support import assert_matches_spec, at, frame, rows_of, sql_rows, write_sources
 
 RESULTS = {
     "abnormal_alerts": labs.ALERTS.read,
-    "antibiotic_lab_join": partial(read_appended, table=labs.DOSE_RESULT_PAIRS),
+    "antibiotic_lab_join": partial(Warehouse.read, table=antibiotics.DOSE_RESULT_PAIRS),
     "csv_deliveries": deliveries.file_tally,
     "daily_fluids": icu.DAILY_FLUIDS.read,
     "icu_milestones": icu.MILESTONES.read,
@@ -35,7 +35,7 @@ RESULTS = {
     "lab_fact": partial(Warehouse.read, table=labs.LAB_FACT),
     "readmissions": admissions.readmission_flags,
 }
-THROUGH_FILE_SINK = ("antibiotic_lab_join", "lab_dedup")
+THROUGH_FILE_SINK = ("lab_dedup",)
 STATIC = ("patients", "icu_stays", "d_items", "d_lab_items")
 
 
@@ -112,6 +112,18 @@ def test_every_result_reaches_the_lab_fact_or_its_side_table(spark, awkward_dir)
     assert reasons == {"no_time", "outside_calendar", "unknown_patient", "unknown_item"}
 
 
+def test_a_dose_finds_stored_results_in_the_month_before(spark, tmp_path):
+    warehouse, folder = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "sources"
+    times = ("01-31 20:59:59.999999", "01-31 21:00", "02-01 09:00", "02-01 09:00:00.000001")
+    results = [{"chart_time": at(time), "flag": "abnormal"} for time in times]
+    dose = {"feed": "input_mv", "item_id": 1, "event_time": at("02-01 03:00")}
+    write_sources(folder, d_items=[{"label": "Antibiotic"}])
+    for arriving in ({"lab_events": results}, {"icu_events": [dose]}):
+        sources = Sources(spark, write_sources(folder, **arriving))
+        antibiotics.start_antibiotic_lab_join(sources, warehouse).awaitTermination()
+    assert rows_of(warehouse.read(antibiotics.DOSE_RESULT_PAIRS), "lab_row_id") == [(2,), (3,)]
+
+
 def test_a_running_stream_picks_up_new_files(spark, warehouse, tmp_path):
     sources = Sources(spark, write_sources(tmp_path / "sources", lab_events=[{"value": "a"}]))
     query = labs.start_lab_dedup(sources, warehouse, every="1 second")

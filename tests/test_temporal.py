@@ -65,17 +65,17 @@ def test_previous_within_finds_predecessors_across_period_borders(spark):
     assert_same_rows(rows_of(previous_within(table, ["key"], "time", 2 * HOUR, ["id"])), expected)
 
 
-def test_window_summaries_agree_for_crowded_and_lonely_windows(spark):
+def test_window_summaries_agree_for_crowded_and_lonely_windows(either_session):
     windows = [row for row in timed_rows(4, 90, 24) if row[1]]
     events = timed_rows(6, 200, 36)
-    event_table = frame(spark, "key int, time timestamp_ntz, id int", *events)
+    event_table = frame(either_session, "key int, time timestamp_ntz, row_id int", *events)
     summaries = window_summaries(
-        frame(spark, "key int, time timestamp_ntz, window_id int", *windows),
-        event_table.selectExpr("*", "id % 2 AS odd"),
+        frame(either_session, "key int, time timestamp_ntz, window_id int", *windows),
+        event_table.selectExpr("*", "row_id % 2 AS odd"),
         "key",
         ["odd"],
         6 * HOUR,
-        {"events": (F.sum, "1"), "last_id": (F.max, "id")},
+        {"events": (F.sum, "1"), "last_id": (F.max, "row_id")},
     )
     expected = []
     for key, start, window_id in windows:
