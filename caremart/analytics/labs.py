@@ -64,8 +64,7 @@ def attribute_labs_to_admissions(spark: SparkSession, source_dir: str) -> DataFr
     """The admission during which each result that names none was taken.
 
     Of several open admissions the one that began last is chosen; `candidate_count` says how many
-    there were. Results are looked up in each patient's timeline, so overlapping admissions never
-    multiply rows, not even on the way.
+    there were. Overlapping admissions never multiply rows, not even on the way.
     """
     sources = Sources(spark, source_dir)
     admissions = (
@@ -80,11 +79,8 @@ def attribute_labs_to_admissions(spark: SparkSession, source_dir: str) -> DataFr
         .where("admission_id IS NULL")
         .select("row_id", "patient_id", "chart_time")
     )
-    steps = timeline.latest_in_progress()
-    matched = asof_join(results, steps, ["patient_id"], ("chart_time", "row_id"), ("time", "rank"))
-    return matched.selectExpr(
-        *results.columns, "latest.hadm_id", "coalesce(count, 0) AS candidate_count"
-    )
+    matched = timeline.containing(results, "chart_time", "row_id")
+    return matched.selectExpr(*results.columns, "latest.hadm_id", "count AS candidate_count")
 
 
 def lab_result_deltas(

@@ -35,12 +35,9 @@ _MERGE_TASKS = 256
 def store_patient_sketches(warehouse: Warehouse, results: DataFrame) -> None:
     """Store a HyperLogLog sketch of the patients of each test and year."""
     sketches = (
-        results.where(F.col("chart_time").isNotNull())
-        .groupBy("item_id", F.year(F.col("chart_time").cast("date")).alias("year"))
-        .agg(
-            F.count("*").alias("result_count"),
-            F.hll_sketch_agg("patient_id", _SKETCH_BITS).alias("patients"),
-        )
+        results.where("chart_time IS NOT NULL")
+        .groupBy("item_id", *named(year="year(date(chart_time))"))
+        .agg(*named(result_count="count(*)", patients=F.hll_sketch_agg("patient_id", _SKETCH_BITS)))
     )
     with warehouse.load(PATIENT_SKETCHES, "FULL LOAD") as load:
         load.replace(sketches)
@@ -48,15 +45,12 @@ def store_patient_sketches(warehouse: Warehouse, results: DataFrame) -> None:
 
 def patients_per_test(warehouse: Warehouse) -> DataFrame:
     """Estimated distinct patients per test, for each year and for 'all', from stored sketches."""
-    periods = F.array(F.col("year").cast("string"), F.lit("all"))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("patients"))
     return (
         warehouse.read(PATIENT_SKETCHES)
-        .withColumn("period", F.explode(periods))
+        .selectExpr("*", "explode(array(string(year), 'all')) AS period")
         .groupBy("item_id", "period")
-        .agg(
-            F.sum("result_count").alias("result_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("approx_patients"),
-        )
+        .agg(*named(result_count="sum(result_count)", approx_patients=estimate))
     )
 
 
@@ -70,18 +64,14 @@ def approx_patients_per_test(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_lab_reference_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each test's estimated median and central 95% range, with its exact count and extremes."""
     estimates = F.percentile_approx("value_num", list(_RANGE_QUANTILES.values()), _RANK_ACCURACY)
-    return (
-        Sources(spark, source_dir)
-        .read("lab_events")
-        .where(F.col("value_num").isNotNull())
-        .groupBy("item_id")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.min("value_num").alias("min_value"),
-            F.max("value_num").alias("max_value"),
-            *(estimates[index].alias(name) for index, name in enumerate(_RANGE_QUANTILES)),
-        )
+    measures = named(
+        value_count="count(*)",
+        min_value="min(value_num)",
+        max_value="max(value_num)",
+        **{name: estimates[index] for index, name in enumerate(_RANGE_QUANTILES)},
     )
+    results = Sources(spark, source_dir).read("lab_events").where("value_num IS NOT NULL")
+    return results.groupBy("item_id").agg(*measures)
 
 
 def approx_heavy_lab_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -90,16 +80,16 @@ def approx_heavy_lab_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     Frequent-item sketches are merged in two levels, so no task receives those of all the others.
     """
     sketches = {key: f"approx_top_k_accumulate({key}, {_HEAVY_COUNTERS})" for key in _HEAVY_COLUMNS}
-    merged = F.expr(f"approx_top_k_combine(sketch, {_HEAVY_COUNTERS})")
+    merged = f"approx_top_k_combine(sketch, {_HEAVY_COUNTERS})"
     return (
         Sources(spark, source_dir)
         .read("lab_events")
         .groupBy(F.spark_partition_id() % _MERGE_TASKS)
-        .agg(F.count("*").alias("rows"), *named(**sketches))
-        .unpivot("rows", list(sketches), "key_column", "sketch")
+        .agg(*named(row_count="count(*)", **sketches))
+        .unpivot("row_count", list(sketches), "key_column", "sketch")
         .groupBy("key_column")
-        .agg(F.sum("rows").alias("total_rows"), merged.alias("sketch"))
+        .agg(*named(total_rows="sum(row_count)", sketch=merged))
         .selectExpr("*", f"inline(approx_top_k_estimate(sketch, {_MOST_HEAVY_VALUES}))")
-        .where(F.col("item").isNotNull() & (F.col("count") >= F.col("total_rows") * _HEAVY_SHARE))
+        .where(f"item IS NOT NULL AND count >= total_rows * {_HEAVY_SHARE}")
         .selectExpr("key_column", "item AS key_value", "count AS approx_count", "total_rows")
     )

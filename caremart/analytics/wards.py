@@ -14,8 +14,8 @@ from caremart.operators.intervals import CELL, Intervals
 from caremart.operators.lookup import Lookup
 from caremart.operators.ordered import previous, scan_in_order
 from caremart.operators.relational import with_share_of_total
+from caremart.scratch import materialize
 from caremart.sources.tables import Sources
-from caremart.storage.scratch import materialize
 
 
 def ward_peak_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:

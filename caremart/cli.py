@@ -18,11 +18,11 @@ from caremart.plans.ingest import ingest_deliveries, read_quarantine
 from caremart.plans.refresh import STAR_TABLES, nightly_snapshot, refresh, refresh_from_dump
 from caremart.plans.staging import STAGED
 from caremart.reports.dashboards import DASHBOARDS
+from caremart.scratch import temporary_steps
 from caremart.session import build_session
 from caremart.settings import CLASSIC, CORRECTED, Settings
 from caremart.sources.delivered_files import read_delivered_lines
 from caremart.sources.tables import Sources
-from caremart.storage.scratch import temporary_steps
 from caremart.storage.warehouse import Warehouse
 from caremart.storage.writes import compact
 

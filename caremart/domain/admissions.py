@@ -17,8 +17,8 @@ from caremart.operators.incremental import affected_keys
 from caremart.operators.merge import ACTION, INSERT, KEEP, UPDATE
 from caremart.operators.ordered import following, scan_in_order
 from caremart.operators.relational import latest_rows
+from caremart.scratch import materialize
 from caremart.settings import READMISSION_DAYS
-from caremart.storage.scratch import materialize
 
 ADMISSION_ORDER = ("admit_time", "row_id")
 MINUTES_PER_DAY, HOURS_PER_DAY = 1440, 24

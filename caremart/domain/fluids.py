@@ -94,7 +94,7 @@ def _categorised(events: DataFrame, items: DataFrame) -> DataFrame:
     """Fluid events with their category. Words are searched once per item, not per event."""
     words = {f"is_{word}": mentions("category", word) for _, word in BUCKETS.values()}
     categories = items.select("item_id", *named(**words, category=folded("category")))
-    return fluid_events(events).join(categories, "item_id", "left")
+    return Lookup.counted(categories).join(fluid_events(events), "item_id", how="left")
 
 
 def _bucket_sums() -> list[Column]:

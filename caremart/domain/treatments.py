@@ -37,7 +37,8 @@ def treatment_events(events: DataFrame, items: DataFrame, *treatments: str) -> D
         for treatment, (feed, column, word) in chosen.items()
     )
     feeds = sorted({feed for feed, _, _ in chosen.values()})
-    return events.where(F.col("feed").isin(feeds)).join(treatment_items, ["item_id", "feed"])
+    candidates = events.where(F.col("feed").isin(feeds))
+    return Lookup.counted(treatment_items).join(candidates, "item_id", "feed")
 
 
 def milestones(events: DataFrame, items: DataFrame) -> DataFrame:

@@ -66,18 +66,18 @@ def first_icu_day(sources: Sources) -> DataFrame:
     labs = _until_first_day_ends(
         stays,
         sources.read("lab_events").withColumnRenamed("chart_time", "time"),
-        _LAB_DAYS,
-        results=(F.sum, F.lit(1)),
+        days=_LAB_DAYS,
+        results=(F.sum, "1"),
         abnormal=(F.sum, is_abnormal("flag").cast("int")),
     )
     urine = F.when((F.col("feed") == "output") & mentions("category", "urine"), F.col("value"))
+    items = sources.lookup("d_items", "item_id", "label", "category")
+    charted = items.join(sources.read("icu_events"), "item_id", how="left")
     care = _until_first_day_ends(
         stays,
-        sources.read("icu_events")
-        .withColumnsRenamed({"subject_id": "patient_id", "event_time": "time"})
-        .join(sources.read("d_items").select("item_id", "label", "category"), "item_id", "left"),
-        1,
-        events=(F.sum, F.lit(1)),
+        charted.withColumnsRenamed({"subject_id": "patient_id", "event_time": "time"}),
+        days=1,
+        events=(F.sum, "1"),
         urine=(F.sum, urine),
         urine_events=(F.sum, urine.isNotNull().cast("int")),
         **{

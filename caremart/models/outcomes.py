@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from caremart.models import features
 from caremart.models.training import Predictor
+from caremart.scratch import materialize_measured
 from caremart.sources.tables import Sources
-from caremart.storage.scratch import materialize_measured
 from caremart.storage.warehouse import Warehouse
 
 _FIRST_DAY = (features.FIRST_DAY_NUMBERS, features.FIRST_DAY_CATEGORIES)

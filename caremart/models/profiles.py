@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from caremart.functions import named
 from caremart.operators.lookup import Lookup
 from caremart.operators.quantiles import cumulative_counts, exact_quantiles
+from caremart.scratch import materialize
 from caremart.sources.tables import Sources
-from caremart.storage.scratch import materialize
 from caremart.storage.table import Table
 from caremart.storage.warehouse import Warehouse
 

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremart.functions import named
-from caremart.operators.sizing import shuffle_partitions
-from caremart.storage.scratch import materialize, materialize_measured
+from caremart.operators.lookup import Lookup
+from caremart.scratch import materialize_measured
+from caremart.sizing import shuffle_partitions
 
 
 def frequent_pairs(contents: DataFrame, min_count: int) -> DataFrame:
@@ -29,13 +30,13 @@ def frequent_pairs(contents: DataFrame, min_count: int) -> DataFrame:
     widest = baskets.orderBy(F.size("items").desc(), "basket").select("basket").take(min_count - 1)
     is_widest = F.col("basket").isin([row.basket for row in widest])
     members = baskets.select("basket", *named(is_widest=is_widest, item="explode(items)"))
-    frequent = materialize(
+    frequent = Lookup.materialized(
         members.groupBy("item")
         .agg(*named(count="count(*)", widest="collect_set(if(is_widest, basket, NULL))"))
         .where(f"count >= {min_count}")
     )
     pairs = (
-        _baskets(members.where("NOT is_widest").join(frequent, "item", "left_semi"))
+        _baskets(frequent.matching(members.where("NOT is_widest"), "item", spread_by=["basket"]))
         .groupBy("items")
         .count()
         .selectExpr("*", "posexplode(items) AS (place, item_a)")
@@ -44,8 +45,8 @@ def frequent_pairs(contents: DataFrame, min_count: int) -> DataFrame:
         .agg(*named(in_others="sum(count)"))
     )
     return (
-        pairs.join(frequent.toDF("item_a", "count_a", "widest_a"), "item_a")
-        .join(frequent.toDF("item_b", "count_b", "widest_b"), "item_b")
+        pairs.join(frequent.table.toDF("item_a", "count_a", "widest_a"), "item_a")
+        .join(frequent.table.toDF("item_b", "count_b", "widest_b"), "item_b")
         .selectExpr(
             "item_a",
             "item_b",

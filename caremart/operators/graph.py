@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from caremart.functions import named
 from caremart.operators.relational import union_all
-from caremart.operators.sizing import SINGLE_TASK_ROWS
-from caremart.storage.scratch import materialize, materialize_measured
+from caremart.scratch import materialize, materialize_measured
+from caremart.sizing import SINGLE_TASK_ROWS
 
 _STEPS_PER_CHECK = 8
 

@@ -6,17 +6,21 @@ An interval runs from its start up to but excluding its end, and has a positive
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremart.functions import named
+from caremart.operators.lookup import Lookup
 from caremart.operators.ordered import following, running_max, running_sum, scan_in_order
-from caremart.storage.scratch import materialize, materialize_measured
+from caremart.operators.temporal import asof_join
+from caremart.scratch import materialize, materialize_measured
 
 CELL = ("level", "cell")
 
+_MOST_IN_AN_ARRAY = 128
+
 
 @dataclass(frozen=True)
 class Intervals:
@@ -30,7 +34,7 @@ class Intervals:
     keys: Sequence[str]
     start: str
     end: str
-    ids: Sequence[str] = ()
+    ids: Sequence[str]
 
     def islands(self, join_touching: bool) -> DataFrame:
         """Group the intervals that overlap, directly or through others.
@@ -79,12 +83,49 @@ class Intervals:
             started.selectExpr(*columns, "false AS covers")
         )
 
-    def latest_in_progress(self) -> DataFrame:
-        """What is in progress after each boundary, as steps for an as-of join.
+    def containing(self, points: DataFrame, time: str, point_id: str) -> DataFrame:
+        """Add to each point the `count` of its key's intervals that contain its time.
 
-        Returns the keys, the boundary's `time` and `rank`, the `count` of intervals in progress,
-        and `latest`: the start and ids of the one that started last, ties going by the ids.
+        Also adds `latest`: the start and ids of the one that started last, ties going by the ids.
+        A key's intervals travel to its points as one short array. Only where they are too many for
+        that are the points sorted into the key's timeline. Points are never multiplied.
         """
+        crowded = Lookup.materialized(
+            self.rows.groupBy(*self.keys).count().where(f"count > {_MOST_IN_AN_ARRAY}")
+        )
+        if not crowded.row_count:
+            return self._search_arrays(points, time, point_id)
+
+        def part(how: str) -> tuple[Intervals, DataFrame]:
+            rows = crowded.join(self.rows, *self.keys, how=how, spread_by=self.ids)
+            their_points = crowded.join(points, *self.keys, how=how, spread_by=[point_id])
+            return replace(self, rows=rows), their_points
+
+        (few, points_of_few), (many, points_of_many) = part("left_anti"), part("left_semi")
+        searched = few._search_arrays(points_of_few, time, point_id)
+        steps = many._steps()
+        swept = asof_join(points_of_many, steps, self.keys, (time, point_id), ("time", "rank"))
+        return searched.unionByName(swept.drop("time", "rank").fillna({"count": 0}))
+
+    def _search_arrays(self, points: DataFrame, time: str, point_id: str) -> DataFrame:
+        first = f"struct({', '.join([self.start, *self.ids])})"
+        arrays = self.rows.groupBy(*self.keys).agg(
+            *named(_intervals=f"collect_list(struct({first} AS head, {self.end} AS tail))")
+        )
+        around = f"filter(_intervals, i -> i.head.{self.start} <= {time} AND {time} < i.tail)"
+        return (
+            Lookup(arrays, self.rows.count())
+            .join(points, *self.keys, how="left", spread_by=[point_id])
+            .selectExpr(*points.columns, f"{around}.head AS _around")
+            .selectExpr(
+                *points.columns,
+                "coalesce(array_size(_around), 0L) AS count",
+                "array_max(_around) AS latest",
+            )
+        )
+
+    def _steps(self) -> DataFrame:
+        """The `count` and the `latest` of the intervals in progress after each boundary."""
         boundaries = materialize(self._ranked_boundaries())
         spans, levels = self._spans(boundaries)
         per_cell = materialize(
@@ -106,7 +147,7 @@ class Intervals:
     def _ranked_boundaries(self) -> DataFrame:
         """Boundaries numbered from 1 per key. Ends come first, so touching is no overlap."""
         order = ["time", "is_start", self.start, self.end, *self.ids]
-        ranks = {"rank": running_sum(F.lit(1))}
+        ranks = {"rank": running_sum("1")}
         return scan_in_order(materialize(self._boundaries()), self.keys, order, ranks)
 
     def _spans(self, boundaries: DataFrame) -> tuple[DataFrame, int]:

@@ -9,8 +9,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caremart.operators.sizing import SINGLE_TASK_ROWS
-from caremart.storage.scratch import materialize
+from caremart.scratch import materialize
+from caremart.sizing import SINGLE_TASK_ROWS
 
 # Spark's generated ids hold the partition number above this many bits of row number.
 _ROW_BITS = 33

@@ -9,8 +9,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caremart.operators.sizing import BROADCAST_ROWS, SINGLE_TASK_ROWS, shuffle_partitions
-from caremart.storage.scratch import materialize_measured
+from caremart.scratch import materialize_measured
+from caremart.sizing import BROADCAST_ROWS, SINGLE_TASK_ROWS, shuffle_partitions
 
 # A key outside the most common thousand holds less than a thousandth of the rows.
 _MOST_HOT_KEYS = 1000
@@ -64,7 +64,7 @@ class Lookup:
         table = self.table.toDF(*on, *self.table.columns[len(on) :])
         if self.row_count <= BROADCAST_ROWS.of(rows.sparkSession):
             return rows.join(F.broadcast(table), list(on), how)
-        hot_keys = _hot_keys(rows if origin is None else origin, on)
+        hot_keys = None if rows.isStreaming else _hot_keys(rows if origin is None else origin, on)
         if hot_keys is None:
             return rows.join(table, list(on), how)
 

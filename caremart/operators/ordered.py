@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from caremart.functions import Expression, as_column
-from caremart.operators.sizing import SINGLE_TASK_ROWS, shuffle_partitions
-from caremart.storage.scratch import materialize, materialize_measured
+from caremart.scratch import materialize, materialize_measured
+from caremart.sizing import SINGLE_TASK_ROWS, shuffle_partitions
 
 _CUTS_PER_PARTITION = 16
 _MAX_CUTS = 65_536

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from caremart.functions import named
 from caremart.operators.ordered import running_max, running_sum, scan_in_order
-from caremart.storage.scratch import materialize
+from caremart.scratch import materialize
 
 
 def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -11,7 +11,7 @@ from caremart.functions import Expression, named
 from caremart.functions.times import period_number, plus_seconds
 from caremart.operators.lookup import Lookup
 from caremart.operators.ordered import running_max, scan_in_order
-from caremart.storage.scratch import materialize
+from caremart.scratch import materialize
 
 # An aggregate that can be applied again to its own results, and the value to apply it to.
 type Measure = tuple[Callable[[str], Column], Expression]

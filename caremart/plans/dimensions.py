@@ -173,6 +173,12 @@ def known_members(warehouse: Warehouse, dimension: Table, *columns: str) -> Look
     return Lookup(members.selectExpr(*columns, dimension.surrogate_key), size)
 
 
+def attributes_of(warehouse: Warehouse, dimension: Table, *columns: str) -> Lookup:
+    """The given columns of every member by surrogate key, for facts to be joined to."""
+    members = warehouse.read(dimension).selectExpr(dimension.surrogate_key, *columns)
+    return Lookup(members, warehouse.state(dimension).last_key + 1)
+
+
 def patient_keys(warehouse: Warehouse) -> Lookup:
     """The `patient_sk` of each known patient."""
     return known_members(warehouse, DIM_PATIENT, "patient_id")

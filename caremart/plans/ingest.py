@@ -11,7 +11,7 @@ from caremart.session import run_together
 from caremart.sources.deliveries import invalid, judge_records, last_valid_records, valid
 from caremart.sources.layouts import CSV_LINES, DELIVERED, LAB_RESULTS, Layout
 from caremart.storage.table import Table
-from caremart.storage.warehouse import Warehouse
+from caremart.storage.warehouse import Load, Warehouse
 from caremart.storage.writes import insert_missing
 
 BACKFILLED_LAB_RESULTS = Table(
@@ -56,12 +56,15 @@ def ingest_deliveries(warehouse: Warehouse, csv_lines: DataFrame) -> None:
     run_together(warehouse.spark, jobs)
 
 
-def ingest_lab_backfill(warehouse: Warehouse, csv_lines: DataFrame) -> None:
-    """Load the laboratory's delivered results; of a result sent twice, the later record counts."""
-    judged = judge_records(csv_lines, LAB_RESULTS)
+def replace_with_records(load: Load, csv_lines: DataFrame, layout: Layout) -> None:
+    """Fill a table with the last valid record of each of its keys; quarantine the invalid ones."""
+    judged = judge_records(csv_lines, layout)
+    accept = partial(load.replace, last_valid_records(judged, layout, *load.table.key))
+    reject = partial(quarantine, load.warehouse, judged, layout)
+    run_together(load.warehouse.spark, [accept, reject])
 
-    def accept() -> None:
-        with warehouse.load(BACKFILLED_LAB_RESULTS, "FULL LOAD") as load:
-            load.replace(last_valid_records(judged, LAB_RESULTS, "row_id"))
 
-    run_together(warehouse.spark, [accept, partial(quarantine, warehouse, judged, LAB_RESULTS)])
+def ingest_lab_backfill(warehouse: Warehouse, csv_lines: DataFrame) -> None:
+    """Load the laboratory's delivered results; of a result sent twice, the later record counts."""
+    with warehouse.load(BACKFILLED_LAB_RESULTS, "FULL LOAD") as load:
+        replace_with_records(load, csv_lines, LAB_RESULTS)

@@ -23,8 +23,8 @@ from caremart.plans.dimensions import (
     known_members,
     patient_keys,
 )
+from caremart.scratch import materialize
 from caremart.settings import CLASSIC, Settings
-from caremart.storage.scratch import materialize
 from caremart.storage.table import Table
 from caremart.storage.warehouse import Warehouse
 from caremart.storage.writes import insert_missing, upsert

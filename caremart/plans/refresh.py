@@ -10,17 +10,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caremart.files import Folder
 from caremart.operators.incremental import affected_keys
 from caremart.plans import clinical, dimensions, operational, staging
 from caremart.plans.configuration import settle_settings
 from caremart.plans.integrity import check_integrity
+from caremart.scratch import materialize, temporary_steps
 from caremart.session import run_together
 from caremart.settings import CLASSIC, CORRECTED, Settings
 from caremart.sources.dump import load_dump
 from caremart.sources.tables import Sources
 from caremart.storage.backlog import Backlog
-from caremart.storage.files import Folder
-from caremart.storage.scratch import materialize, temporary_steps
 from caremart.storage.warehouse import Load, Months, Warehouse
 
 FACTS = (*operational.OPERATIONAL_MART, *clinical.CLINICAL_MART)

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from caremart.functions.text import strip_cr
 from caremart.operators.incremental import above_mark, high_water_mark
 from caremart.operators.relational import union_all
-from caremart.plans.ingest import quarantine
+from caremart.plans.ingest import replace_with_records
 from caremart.settings import CLASSIC, Settings
 from caremart.sources import layouts
-from caremart.sources.deliveries import judge_records, last_valid_records
 from caremart.sources.layouts import DELIVERED_IN_FULL, FEEDS, Layout
 from caremart.sources.tables import Extract, Sources, latest_extract
 from caremart.storage.table import Table
@@ -112,13 +111,10 @@ def stage_full(warehouse: Warehouse, sources: Sources, source: str) -> None:
 
 def replace_with_extract(load: Load, source: str, extract: Extract) -> None:
     """Stage one copy and keep its date as the mark. Raw lines are parsed or quarantined."""
-    rows = extract.rows
-    if "line" in rows.columns:
-        layout = DELIVERED_IN_FULL[source]
-        judged = judge_records(rows, layout)
-        quarantine(load.warehouse, judged, layout)
-        rows = last_valid_records(judged, layout, *load.table.key)
-    load.replace(cleaned(source, rows))
+    if "line" in extract.rows.columns:
+        replace_with_records(load, extract.rows, DELIVERED_IN_FULL[source])
+    else:
+        load.replace(cleaned(source, extract.rows))
     load.mark = extract.day.isoformat() if extract.day else None
 
 

@@ -5,15 +5,16 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caremart.domain.diagnoses import with_comparable_codes
 from caremart.functions import named
 from caremart.operators.lookup import Lookup
 from caremart.operators.relational import literal_rows, union_all
+from caremart.scratch import materialize_measured
 from caremart.sources.deliveries import judge_records, valid
 from caremart.sources.layouts import DELIVERED_IN_FULL, FEEDS
 from caremart.sources.tables import Sources, latest_extract
-from caremart.storage.scratch import materialize_measured
 from caremart.storage.table import Table
 from caremart.storage.warehouse import Warehouse
 
@@ -76,7 +77,7 @@ def audit_foreign_keys(sources: Sources, warehouse: Warehouse) -> DataFrame:
     orphans = Lookup(verdicts, found["row_count"]).matching(links, "key_no", "id", "code")
     with warehouse.load(ORPHAN_ROWS, "FULL LOAD") as load:
         key_value = "if(column_name = 'icd9_code', code, string(id)) AS key_value"
-        load.replace(orphans.join(keys, "key_no").selectExpr("*", key_value))
+        load.replace(orphans.join(F.broadcast(keys), "key_no").selectExpr("*", key_value))
 
     measures = named(
         checked_rows="sum(row_count)",

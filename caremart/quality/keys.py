@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caremart.operators.checks import duplicate_keys
+from caremart.operators.lookup import Lookup
 from caremart.operators.relational import union_all
 from caremart.plans.dimensions import DIM_DATE
 from caremart.plans.operational import FACT_ADMISSIONS, FACT_BED_COORDINATION
@@ -27,7 +28,9 @@ def dangling_date_keys(marts: Marts) -> DataFrame:
         .unpivot(["table_name", "fact_id"], columns, "column_name", "date_sk")
         for fact, columns in _UNCHECKED_DATE_KEYS.items()
     )
-    return keys.join(marts.read(DIM_DATE), "date_sk", "left_anti").select(*keys.columns)
+    calendar = Lookup.counted(marts.read(DIM_DATE))
+    dangling = calendar.join(keys, "date_sk", how="left_anti", spread_by=["fact_id"])
+    return dangling.select(*keys.columns)
 
 
 def check_mart_date_keys(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from caremart.functions import named
 from caremart.functions.times import days_between, moment
 from caremart.operators.incremental import above_mark
+from caremart.operators.lookup import Lookup
 from caremart.operators.quantiles import cumulative_counts
 from caremart.settings import CLASSIC, Settings
 from caremart.sources.tables import Sources
@@ -47,7 +48,7 @@ def lab_result_fates(
         F.greatest(F.max("row_id"), F.lit(settings.id_floor)),
     ).first()
     extracts = sources.read("d_lab_items").groupBy("item_id")
-    tests = extracts.agg(*named(known_from="min(extract_date)"))
+    tests = Lookup.counted(extracts.agg(*named(known_from="min(extract_date)")))
     patients = sources.read("patients").selectExpr("subject_id AS patient_id", "true AS is_known")
 
     time, known_from = F.col("chart_time"), F.col("known_from")
@@ -74,8 +75,7 @@ def lab_result_fates(
     # Results are counted per patient first, so the patient lookup sees each patient only a few
     # times, the placeholder included.
     return (
-        sources.read("lab_events")
-        .join(tests, "item_id", "left")
+        tests.join(sources.read("lab_events"), "item_id", how="left")
         .groupBy("patient_id", *findings)
         .count()
         .join(patients.distinct(), "patient_id", "left")

@@ -7,8 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caremart.operators.lookup import Lookup
-from caremart.plans.dimensions import DIM_FACILITY, DIM_PATIENT, merge_patients
+from caremart.plans.dimensions import DIM_FACILITY, DIM_PATIENT, attributes_of, merge_patients
 from caremart.plans.staging import STAGED
 from caremart.sources.tables import Sources
 from caremart.storage.table import Table
@@ -56,8 +55,7 @@ def read_with_business_ids(warehouse: Warehouse, fact: Table) -> DataFrame:
     columns = list(fact.columns)
     for key, (dimension, name) in _BUSINESS_IDS.items():
         if key in columns:
-            members = warehouse.read(dimension).select(dimension.surrogate_key, *dimension.key)
-            ids = Lookup(members.toDF(key, name), warehouse.state(dimension).last_key + 1)
+            ids = attributes_of(warehouse, dimension, f"{dimension.key[0]} AS {name}")
             rows = ids.join(rows, key, spread_by=fact.key, origin=stored)
             columns[columns.index(key)] = name
     return rows.selectExpr(*columns)

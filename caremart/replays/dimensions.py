@@ -10,10 +10,10 @@ from caremart.plans import dimensions
 from caremart.plans.ingest import quarantine
 from caremart.plans.staging import cleaned
 from caremart.replays.common import FIRST_RUN, open_replay
+from caremart.scratch import materialize
 from caremart.sources.deliveries import judge_records, last_valid_records
 from caremart.sources.layouts import CAREGIVERS
 from caremart.sources.tables import all_extracts
-from caremart.storage.scratch import materialize
 
 
 def load_dim_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:

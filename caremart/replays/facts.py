@@ -140,23 +140,19 @@ def _lab_fact(
     add_tests(later)
     clinical.append_lab_results(warehouse, sources.read("lab_events"), settings)
 
-    tests = warehouse.read(dimensions.DIM_LAB_ITEMS)
-    return (
-        warehouse.read(clinical.FACT_LAB_EVENT)
-        .join(tests, "lab_test_sk")
-        .selectExpr(
-            "lab_event_sk",
-            "row_id",
-            "valid_from AS item_valid_from",
-            "date_sk",
-            "patient_id",
-            "item_id",
-            "admission_id",
-            "value_num",
-            "value_text",
-            "value_unit",
-            "flag",
-        )
+    tests = dimensions.attributes_of(warehouse, dimensions.DIM_LAB_ITEMS, "item_id", "valid_from")
+    return tests.join(warehouse.read(clinical.FACT_LAB_EVENT), "lab_test_sk").selectExpr(
+        "lab_event_sk",
+        "row_id",
+        "valid_from AS item_valid_from",
+        "date_sk",
+        "patient_id",
+        "item_id",
+        "admission_id",
+        "value_num",
+        "value_text",
+        "value_unit",
+        "flag",
     )
 
 

@@ -18,7 +18,7 @@ from caremart.replays.common import (
     read_with_business_ids,
     register_patients,
 )
-from caremart.storage.scratch import scratch_path
+from caremart.scratch import scratch_path
 from caremart.storage.warehouse import Warehouse
 
 # Three nights in a row, then one after three missed nights.

@@ -13,8 +13,8 @@ from caremart.functions.times import hours_between, is_weekend, minutes_between,
 from caremart.operators.ordered import following, previous, running_sum, scan_in_order
 from caremart.operators.relational import latest_rows
 from caremart.reports.marts import LiveMarts
+from caremart.scratch import materialize
 from caremart.sources.tables import Sources
-from caremart.storage.scratch import materialize
 
 
 def admissions_cube(spark: SparkSession, source_dir: str) -> DataFrame:

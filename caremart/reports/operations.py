@@ -14,10 +14,10 @@ from caremart.operators.ordered import following, scan_in_order
 from caremart.operators.quantiles import exact_quantiles
 from caremart.plans.dimensions import UNKNOWN_KEY
 from caremart.reports.marts import LiveMarts
+from caremart.scratch import materialize
 from caremart.sources.deliveries import judge_records, last_valid_records
 from caremart.sources.layouts import CAREGIVERS, SERVICES
 from caremart.sources.tables import Sources, latest_extract
-from caremart.storage.scratch import materialize
 
 _ANTIBIOTIC_TIMING = """CASE
     WHEN sepsis_suspected_flag = 0 THEN 'none'

@@ -11,8 +11,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
+from caremart.files import Folder
 from caremart.functions import Expression, named
-from caremart.storage.files import Folder
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 

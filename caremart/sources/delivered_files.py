@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caremart.functions import named
 from caremart.operators.lookup import Lookup
 from caremart.operators.ordered import running_max, running_sum, scan_in_order
-from caremart.storage.scratch import materialize
+from caremart.scratch import materialize
 
 _DELIVERY_PATH = r"^.*/(\d{4}-\d{2}-\d{2})/([^/]+\.csv)(?:/[^/]+)?$"
 

@@ -9,12 +9,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caremart.files import Folder
 from caremart.functions.times import moment
 from caremart.operators.incremental import high_water_mark
 from caremart.operators.lookup import Lookup
 from caremart.sources.deliveries import lines_of
 from caremart.sources.layouts import DELIVERED_IN_FULL, FEEDS, TABLES
-from caremart.storage.files import Folder
 
 # A stream works off a backlog in batches of this size, each committed on its own.
 _MAX_BYTES_PER_BATCH = 256 << 30

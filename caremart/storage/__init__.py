@@ -1 +1 @@
-"""Where loads put their rows: Parquet folders, a control record per load, and scratch space."""
+"""Where loads put their rows: Parquet folders, and a control record for every load."""

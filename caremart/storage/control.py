@@ -15,7 +15,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caremart.storage.files import Folder
+from caremart.files import Folder
 
 INITIAL, SUCCESS, FAILED = "INITIAL", "SUCCESS", "FAILED"
 

@@ -17,13 +17,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caremart.files import Folder
 from caremart.functions import Expression, as_column, named
 from caremart.operators.keys import fill_sparse_keys
 from caremart.operators.relational import latest_rows, literal_rows, union_all
-from caremart.operators.sizing import MONTHLY_FROM_BYTES
+from caremart.scratch import scratch_path, write_measured
+from caremart.sizing import MONTHLY_FROM_BYTES
 from caremart.storage.control import FAILED, INITIAL, SUCCESS, ControlLog, ControlRecord
-from caremart.storage.files import Folder
-from caremart.storage.scratch import scratch_path, write_measured
 from caremart.storage.table import Table
 
 # Some yyyyMM months of a table, or None for all of them.
@@ -145,7 +145,8 @@ class Warehouse:
     def unused_folders(self) -> Iterator[str]:
         """The paths of replaced and uncommitted rows. They can go while no job is running."""
         for table_name in self.control.table_names():
-            in_use = set(self.control.ensure(table_name).folders)
+            record = self.control.latest(table_name)
+            in_use = set(record.folders if record else ())
             for batch in self.folder.names(f"{table_name}/run-*"):
                 for folder in _month_folders(self.folder, table_name, batch) or [batch]:
                     if folder not in in_use:

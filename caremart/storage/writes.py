@@ -12,7 +12,7 @@ from caremart.operators.incremental import above_mark, high_water_mark
 from caremart.operators.keys import consecutive_keys
 from caremart.operators.merge import ACTION, INSERT, KEEP, MergeRule, merge, missing_rows
 from caremart.operators.relational import union_all
-from caremart.storage.scratch import materialize, materialize_measured
+from caremart.scratch import materialize, materialize_measured
 from caremart.storage.table import Table
 from caremart.storage.warehouse import Load, Warehouse
 

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from caremart.domain.admissions import is_readmitted, with_next_admission
 from caremart.functions.times import days_between
 from caremart.operators.incremental import affected_keys
+from caremart.scratch import materialize
 from caremart.sources.tables import Sources
-from caremart.storage.scratch import materialize
 from caremart.storage.table import Table
 from caremart.storage.warehouse import Warehouse
 from caremart.streaming.sinks import RevisedTable, drained, start_batches

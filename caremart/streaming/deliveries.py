@@ -11,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from caremart.functions import named
 from caremart.operators.relational import union_all
 from caremart.plans.ingest import delivered_table, quarantine_table
+from caremart.scratch import materialize
 from caremart.session import run_together
 from caremart.sources.deliveries import invalid, judge_records, valid
 from caremart.sources.layouts import DELIVERED, Layout
 from caremart.sources.tables import Sources
-from caremart.storage.scratch import materialize
 from caremart.storage.table import Table
 from caremart.storage.warehouse import Warehouse
 from caremart.storage.writes import append_once

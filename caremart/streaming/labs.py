@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from caremart.domain.labs import current_tests, lab_measures
 from caremart.functions import named
 from caremart.functions.text import is_abnormal
+from caremart.operators.lookup import Lookup
 from caremart.operators.relational import drop_nearby_copies
 from caremart.settings import CORRECTED, Settings
 from caremart.sources.layouts import LAB_EVENTS, LAB_RESULTS
@@ -87,11 +88,9 @@ def start_lab_fact(
         tests = current_tests(sources.read("d_lab_items")).selectExpr(
             "item_id", "label AS test_label", "category", "true AS has_test"
         )
-        judged = (
-            patients.join(results, "patient_id", how="left")
-            .join(tests, "item_id", "left")
-            .withColumn("reason", reason)
-        )
+        with_tests = Lookup.counted(tests).join(results, "item_id", how="left")
+        with_both = patients.join(with_tests, "patient_id", how="left", origin=results)
+        judged = with_both.withColumn("reason", reason)
         append_once(warehouse, LAB_FACT, batch_no, lab_measures(judged.where("reason IS NULL")))
         append_once(warehouse, UNMATCHED_RESULTS, batch_no, judged.where("reason IS NOT NULL"))
 

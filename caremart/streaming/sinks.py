@@ -14,8 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from caremart.operators.lookup import Lookup
 from caremart.operators.relational import latest_rows
+from caremart.scratch import materialize, temporary_steps
 from caremart.sources.tables import Sources
-from caremart.storage.scratch import materialize, temporary_steps
 from caremart.storage.table import Table
 from caremart.storage.warehouse import Load, Warehouse
 from caremart.storage.writes import load_once

@@ -19,11 +19,11 @@ from caremart.plans import clinical, dimensions, staging
 from caremart.plans.configuration import settle_settings
 from caremart.plans.integrity import check_integrity
 from caremart.plans.refresh import STAR_TABLES, Refresh, prepare
+from caremart.scratch import materialize, materialize_measured
 from caremart.settings import CORRECTED, Settings
 from caremart.sources.deliveries import judge_records, last_valid_records
 from caremart.sources.layouts import CAREGIVERS, CSV_LINES, TABLES
 from caremart.sources.tables import Sources, all_extracts, latest_extract
-from caremart.storage.scratch import materialize, materialize_measured
 from caremart.storage.table import Table
 from caremart.storage.warehouse import Warehouse
 from caremart.storage.writes import append_once, load_once, upsert

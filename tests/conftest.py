@@ -8,9 +8,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from caremart.operators.sizing import BROADCAST_ROWS, MONTHLY_FROM_BYTES, SINGLE_TASK_ROWS
+from caremart.scratch import SCRATCH_SETTING
 from caremart.session import build_session
-from caremart.storage.scratch import SCRATCH_SETTING
+from caremart.sizing import BROADCAST_ROWS, MONTHLY_FROM_BYTES, SINGLE_TASK_ROWS
 from caremart.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import write_sources

@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from caremart.operators.lookup import Lookup
-from caremart.operators.sizing import BROADCAST_ROWS, SINGLE_TASK_ROWS
+from caremart.sizing import BROADCAST_ROWS, SINGLE_TASK_ROWS
 from tests.support import frame, largest_task_share, plan_of, rows_of
 
 

@@ -14,7 +14,7 @@ from caremart.operators.keys import consecutive_keys
 from caremart.operators.ordered import following, previous, running_max, running_sum, scan_in_order
 from caremart.operators.quantiles import cumulative_counts, exact_quantiles
 from caremart.operators.relational import drop_nearby_copies, latest_rows
-from caremart.operators.sizing import SINGLE_TASK_ROWS
+from caremart.sizing import SINGLE_TASK_ROWS
 from tests.support import assert_same_rows, frame, largest_task_share, rows_of
 
 

@@ -11,9 +11,9 @@ from pyspark.errors import PySparkException
 
 from caremart.functions.times import DayRange
 from caremart.operators.merge import MergeRule
+from caremart.scratch import SCRATCH_SETTING, materialize, scratch_path, temporary_steps
 from caremart.session import run_together
 from caremart.storage.backlog import Backlog
-from caremart.storage.scratch import SCRATCH_SETTING, materialize, scratch_path, temporary_steps
 from caremart.storage.table import Table
 from caremart.storage.warehouse import Warehouse
 from caremart.storage.writes import append_once, compact, replace_days, upsert

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
-from itertools import permutations
+from itertools import permutations, product
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from caremart.functions.times import HOUR
@@ -27,11 +28,11 @@ def timed_rows(seed: int, count: int, hours: int) -> list[tuple]:
     ]
 
 
-def spells(spark) -> tuple[Intervals, list[tuple]]:
+def spells(spark, count: int = 90) -> tuple[Intervals, list[tuple]]:
     draw = Random(5)
     rows = [
         (draw.choice((1, 1, 2)), start, start + draw.choice((1, 1, 2, 3, 40)), number)
-        for number, start in enumerate(draw.choices(range(150), k=90))
+        for number, start in enumerate(draw.choices(range(150), k=count))
     ]
     table = frame(spark, "key int, begins int, ends int, id int", *rows)
     return Intervals(table, ["key"], "begins", "ends", ["id"]), rows
@@ -127,10 +128,14 @@ def test_meeting_cells_stay_few_when_everything_overlaps(spark):
     assert cells.count() < 3 * count * count.bit_length()
 
 
-def test_latest_in_progress_names_the_interval_that_started_last(either_session):
-    intervals, rows = spells(either_session)
-    steps = rows_of(intervals.latest_in_progress(), "key", "rank", "time", "count", "latest.id")
-    after_instant = {(key, time): (count, latest) for key, _, time, count, latest in steps}
-    for (key, time), found in after_instant.items():
-        running = [(begins, n) for k, begins, ends, n in rows if k == key and begins <= time < ends]
-        assert found == (len(running), max(running, default=(None, None))[1])
+@pytest.mark.parametrize("count", [90, 300], ids=["few per key", "one key crowded"])
+def test_points_find_the_intervals_that_contain_them(either_session, count):
+    intervals, rows = spells(either_session, count)
+    points = list(enumerate(product((1, 2, 3), (None, *range(-1, 191)))))
+    table = frame(either_session, "point int, key int, at int", *((n, *p) for n, p in points))
+    expected = []
+    for number, (key, at) in points:
+        around = [(start, n) for k, start, end, n in rows if k == key and at in range(start, end)]
+        expected.append((number, len(around), max(around)[1] if around else None))
+    found = intervals.containing(table, "at", "point")
+    assert rows_of(found, "point", "count", "latest.id") == expected
