@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caremart.catalog import all_queries, all_streams
 from caremart.functions.times import DayRange
-from caremart.plans.configuration import stored_settings
+from caremart.plans.configuration import settle_settings, stored_settings
 from caremart.plans.ingest import ingest_deliveries, read_quarantine
 from caremart.plans.refresh import STAR_TABLES, nightly_snapshot, refresh, refresh_from_dump
 from caremart.plans.staging import STAGED
@@ -41,14 +41,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _refresh(args: Namespace) -> None:
     """Take all sources through staging, the dimensions and both marts."""
     job = refresh_from_dump if args.csv else refresh
-    settings = _settings(args, default=CLASSIC)
+    settings = _settings(args, _warehouse(args), default=CLASSIC)
     warehouse = job(_session(args), args.sources, args.warehouse, args.at, settings=settings)
     warehouse.row_counts(STAR_TABLES).orderBy("table_name").show(truncate=False)
 
 
 def _nightly(args: Namespace) -> None:
     """Recompute the last days of the ICU fluid snapshot."""
-    settings = _settings(args, default=CORRECTED)
+    settings = _settings(args, _existing_warehouse(args), default=CORRECTED)
     nightly_snapshot(_session(args), args.sources, args.warehouse, args.at, settings=settings)
 
 
@@ -64,12 +64,13 @@ def _stream(args: Namespace) -> None:
     """Work off what has arrived for a stream, or keep it running."""
     sources = Sources(_session(args), args.sources)
     warehouse = Warehouse.for_size(sources.spark, args.warehouse, sources.size())
+    settle_settings(warehouse, _settings(args, warehouse, default=CORRECTED), default=CORRECTED)
     all_streams()[args.name](sources, warehouse, args.every).awaitTermination()
 
 
 def _report(args: Namespace) -> None:
     """Compute a dashboard from a stored warehouse."""
-    _deliver(DASHBOARDS[args.name](_warehouse(args)), args)
+    _deliver(DASHBOARDS[args.name](_existing_warehouse(args)), args)
 
 
 def _query(args: Namespace) -> None:
@@ -87,18 +88,19 @@ def _queries(args: Namespace) -> None:
 
 def _status(args: Namespace) -> None:
     """Show each table's last load, or the whole audit log."""
-    warehouse = _warehouse(args)
+    warehouse = _existing_warehouse(args)
     _deliver((warehouse.audit_log() if args.log else warehouse.status()).orderBy("log_id"), args)
 
 
 def _compact(args: Namespace) -> None:
     """Rewrite the parts of a table that many small loads have scattered."""
-    compact(_warehouse(args), _TABLES[args.name])
+    size = _existing_warehouse(args).folder.size()
+    compact(Warehouse.for_size(_session(args), args.warehouse, size), _TABLES[args.name])
 
 
 def _unused(args: Namespace) -> None:
     """List the folders of replaced and uncommitted rows. Nothing is deleted."""
-    for folder in _warehouse(args).unused_folders():
+    for folder in _existing_warehouse(args).unused_folders():
         print(folder)
 
 
@@ -121,8 +123,7 @@ def _parser() -> ArgumentParser:
 
     full = command(_refresh, "sources", "warehouse")
     full.add_argument("--csv", action="store_true", help="the sources are the sixteen CSV files")
-    _add_load_options(full)
-    _add_load_options(command(_nightly, "sources", "warehouse"))
+    nightly = command(_nightly, "sources", "warehouse")
     command(_ingest, "deliveries", "warehouse")
     stream = command(_stream, "sources", "warehouse", names=sorted(all_streams()))
     stream.add_argument("--every", help="keep running, with a batch per interval such as '1 hour'")
@@ -134,14 +135,20 @@ def _parser() -> ArgumentParser:
     status.add_argument("--log", action="store_true", help="show every load so far")
     command(_compact, "warehouse", names=list(_TABLES))
     command(_unused, "warehouse")
+
+    for scheduled in (full, nightly):
+        scheduled.add_argument(
+            "--at", type=datetime.fromisoformat, default=datetime.now(), help="the time of the run"
+        )
+    for loading in (full, nightly, stream):
+        _add_settings(loading)
     for with_result in (report, query, status):
         with_result.add_argument("--output", help="write the whole result to a new Parquet folder")
     return parser
 
 
-def _add_load_options(parser: ArgumentParser) -> None:
+def _add_settings(parser: ArgumentParser) -> None:
     as_time, as_days = datetime.fromisoformat, DayRange.fromisoformat
-    parser.add_argument("--at", type=as_time, default=datetime.now(), help="the time of the run")
     kept = parser.add_argument_group("settings, which the warehouse keeps for later runs")
     kept.add_argument("--rules", choices=[CLASSIC.rules, CORRECTED.rules], help="the fact rules")
     kept.add_argument("--calendar", type=as_days, help="its days, as FIRST/LAST")
@@ -176,7 +183,7 @@ def _session(args: Namespace) -> SparkSession:
     return build_session(args.master, dict(args.conf))
 
 
-def _settings(args: Namespace, default: Settings) -> Settings:
+def _settings(args: Namespace, warehouse: Warehouse, default: Settings) -> Settings:
     """The warehouse's settings, changed by the options that were given."""
     options = {
         "calendar": args.calendar,
@@ -185,13 +192,20 @@ def _settings(args: Namespace, default: Settings) -> Settings:
         "corrected": args.rules and args.rules == CORRECTED.rules,
     }
     given = {name: value for name, value in options.items() if value is not None}
-    return replace(stored_settings(_warehouse(args)) or default, **given)
+    return replace(stored_settings(warehouse) or default, **given)
 
 
 def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse(_session(args), args.warehouse)
 
 
+def _existing_warehouse(args: Namespace) -> Warehouse:
+    warehouse = _warehouse(args)
+    if not warehouse.control.table_names():
+        raise SystemExit(f"There is no warehouse in {args.warehouse}")
+    return warehouse
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)

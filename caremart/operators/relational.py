@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,27 +35,18 @@ def latest_rows(
     )
 
 
-def drop_nearby_copies(rows: DataFrame) -> DataFrame:
-    """Drop the rows that repeat another within the same few thousand, without a shuffle.
-
-    A stream's `dropDuplicates` has no such step of its own, and would send all copies of a row to
-    one task.
-    """
-
-    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct_rows, rows.schema)
-
-
 def with_share_of_total(rows: DataFrame, name: str, column: str) -> DataFrame:
     """Add each row's part of a column's grand total, computing the rows only once."""
     rows, found = materialize_measured(rows, total=f"double(sum({column}))")
     return rows.withColumn(name, F.col(column) / F.lit(found["total"]))
 
 
+def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """A frame that the optimiser knows to be empty, so that it drops all work on it."""
+    nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]]) -> DataFrame:
     """A frame of a few constant rows, built without starting Python workers."""
     names = list(rows[0])

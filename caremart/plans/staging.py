@@ -129,6 +129,8 @@ def stage_increment(
     table, column = INCREMENTAL_TABLES[source], MARK_COLUMNS[source]
     mark = settings.id_floor if table.columns[column] == layouts.ID else settings.time_floor
     with warehouse.load(table, INCREMENTAL_LOAD) as load:
+        if load.mark is not None:
+            raise ValueError(f"{table.name} is loaded by a stream, which would repeat these rows")
         if not load.is_empty:
             # Every write lies beyond those before it, so the tail holds the maximum.
             mark = high_water_mark(load.read_tail(), column, mark)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caremart.files import Folder
 from caremart.functions import Expression, as_column, named
 from caremart.operators.keys import fill_sparse_keys
-from caremart.operators.relational import latest_rows, literal_rows, union_all
+from caremart.operators.relational import latest_rows, literal_rows, no_rows, union_all
 from caremart.scratch import scratch_path, write_measured
 from caremart.sizing import MONTHLY_FROM_BYTES
 from caremart.storage.control import FAILED, INITIAL, SUCCESS, ControlLog, ControlRecord
@@ -83,8 +83,7 @@ class Warehouse:
     def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
         """The rows of some of the table's folders."""
         if not folders:
-            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
-            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+            return no_rows(self.spark, table.columns)
         paths = [f"{self.root}/{table.name}/{folder}" for folder in folders]
         reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", True)
         return reader.parquet(*paths)

@@ -66,5 +66,5 @@ def readmission_flags(warehouse: Warehouse) -> DataFrame:
 
 
 def stream_readmissions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The readmission flags once all admissions of a source folder have been streamed."""
+    """Each admission's successor and 30-day readmission flag, once all are streamed."""
     return readmission_flags(drained(start_readmissions, spark, source_dir))

@@ -76,7 +76,7 @@ def start_antibiotic_lab_join(
 
 
 def stream_antibiotic_lab_join(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The pairs of dose and result once both streams of a source folder have been worked off."""
+    """Each antibiotic dose with the abnormal results within six hours, once all are streamed."""
     return drained(start_antibiotic_lab_join, spark, source_dir).read(DOSE_RESULT_PAIRS)
 
 

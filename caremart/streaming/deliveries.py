@@ -58,7 +58,7 @@ def file_tally(warehouse: Warehouse) -> DataFrame:
 
 
 def stream_csv_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The tally per file once all delivered lines of a source folder have been streamed."""
+    """The valid and the quarantined records of each delivered file, once all are streamed."""
     return file_tally(drained(start_csv_deliveries, spark, source_dir))
 
 

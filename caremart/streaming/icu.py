@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from caremart.domain.fluids import daily_fluids
 from caremart.domain.treatments import milestones
 from caremart.functions.times import date_key
-from caremart.settings import CORRECTED, Settings
+from caremart.plans.configuration import stored_settings
+from caremart.settings import CORRECTED
 from caremart.sources.tables import Sources
 from caremart.storage.table import Table
 from caremart.storage.warehouse import Warehouse
@@ -48,10 +49,11 @@ MILESTONES = RevisedTable(
 
 
 def start_daily_fluids(
-    sources: Sources, warehouse: Warehouse, every: str | None = None, settings: Settings = CORRECTED
+    sources: Sources, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep each known stay's daily fluid totals current; late charting revises earlier days."""
-    events = sources.stream("icu_events").where(settings.calendar.holds("event_time"))
+    calendar = (stored_settings(warehouse) or CORRECTED).calendar
+    events = sources.stream("icu_events").where(calendar.holds("event_time"))
     days = daily_fluids(events, sources.read("d_items"), ["icu_stay_id"])
 
     # Stays are looked up after the totals, when even the busiest one is down to a row per day.
@@ -71,10 +73,10 @@ def start_icu_milestones(
 
 
 def stream_daily_fluids(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The daily fluid totals once all ICU events of a source folder have been streamed."""
+    """Each stay's fluid given and lost per day, late charting included, once all is streamed."""
     return DAILY_FLUIDS.read(drained(start_daily_fluids, spark, source_dir))
 
 
 def stream_icu_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The treatment milestones once all ICU events of a source folder have been streamed."""
+    """When each stay's ventilation, dialysis and antibiotics began, once all is streamed."""
     return MILESTONES.read(drained(start_icu_milestones, spark, source_dir))

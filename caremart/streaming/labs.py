@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,22 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 from caremart.domain.labs import current_tests, lab_measures
 from caremart.functions import named
 from caremart.functions.text import is_abnormal
+from caremart.operators.incremental import affected_keys
 from caremart.operators.lookup import Lookup
-from caremart.operators.relational import drop_nearby_copies
-from caremart.settings import CORRECTED, Settings
+from caremart.plans.configuration import stored_settings
+from caremart.scratch import materialize
+from caremart.settings import CORRECTED
 from caremart.sources.layouts import LAB_EVENTS, LAB_RESULTS
 from caremart.sources.tables import Sources
 from caremart.storage.table import Table
-from caremart.storage.warehouse import Warehouse
-from caremart.storage.writes import append_once
-from caremart.streaming.sinks import (
-    RevisedTable,
-    drained,
-    read_appended,
-    start_appends,
-    start_batches,
-    start_upserts,
-)
+from caremart.storage.warehouse import Load, Warehouse
+from caremart.storage.writes import append_once, load_once
+from caremart.streaming.sinks import RevisedTable, drained, start_batches, start_upserts
 
 LAB_FACT = Table(
     "live_lab_fact",
@@ -49,6 +46,7 @@ UNMATCHED_RESULTS = Table("live_lab_unmatched", {**LAB_EVENTS.columns, "reason":
 DISTINCT_RESULTS = Table(
     "live_distinct_lab_results",
     {name: kind for name, kind in LAB_RESULTS.columns.items() if name != "row_id"},
+    dated_by="chart_time",
 )
 
 ALERTS = RevisedTable(
@@ -70,15 +68,16 @@ _ALERT_WINDOW, _ALERT_SLIDE, _ALERT_RESULTS = "24 hours", "6 hours", 10
 
 
 def start_lab_fact(
-    sources: Sources, warehouse: Warehouse, every: str | None = None, settings: Settings = CORRECTED
+    sources: Sources, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Append results to the lab fact, and those that fail a lookup to a side table.
 
     Patients and tests are read anew for every batch.
     """
+    calendar = (stored_settings(warehouse) or CORRECTED).calendar
     reason = (
         F.when(F.isnull("chart_time"), "no_time")
-        .when(~settings.calendar.holds("chart_time"), "outside_calendar")
+        .when(~calendar.holds("chart_time"), "outside_calendar")
         .when(F.isnull("has_patient"), "unknown_patient")
         .when(F.isnull("has_test"), "unknown_item")
     )
@@ -100,12 +99,29 @@ def start_lab_fact(
 def start_lab_dedup(
     sources: Sources, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Pass each distinct result on once, however late it is sent again."""
-    results = sources.stream("lab_events").select(*DISTINCT_RESULTS.columns)
-    # State compares bytes, so a negative zero is made an ordinary one first.
-    results = results.withColumn("value_num", F.col("value_num") + 0.0)
-    first_arrivals = drop_nearby_copies(results).dropDuplicates()
-    return start_appends(warehouse, DISTINCT_RESULTS, first_arrivals, every)
+    """Pass each distinct result on once, however late it is sent again.
+
+    Stream state would be a second copy of every result, held on the executors. A batch is instead
+    compared with what is stored for its own months and patients.
+    """
+
+    def append_first_arrivals(load: Load, results: DataFrame) -> None:
+        arrivals = results.distinct()
+        if not load.is_empty:
+            arrivals = materialize(arrivals)
+            stored = load.read(warehouse.months_of(DISTINCT_RESULTS, arrivals))
+            of_same_patients = affected_keys("patient_id", arrivals).matching(
+                stored, "patient_id", spread_by=["item_id", "chart_time"]
+            )
+            arrivals = arrivals.subtract(of_same_patients)
+        load.append(arrivals)
+
+    def pass_on(results: DataFrame, batch_no: int) -> None:
+        append = partial(append_first_arrivals, results=results)
+        load_once(warehouse, DISTINCT_RESULTS, batch_no, append)
+
+    stream = sources.stream("lab_events").select(*DISTINCT_RESULTS.columns)
+    return start_batches(warehouse, DISTINCT_RESULTS.name, stream, pass_on, every)
 
 
 def start_abnormal_alerts(
@@ -129,15 +145,15 @@ def start_abnormal_alerts(
 
 
 def stream_lab_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The lab fact once all results of a source folder have been streamed."""
+    """The calendar's lab results of known patients and tests, once all are streamed."""
     return drained(start_lab_fact, spark, source_dir).read(LAB_FACT)
 
 
 def stream_lab_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The distinct results once all results of a source folder have been streamed."""
-    return read_appended(drained(start_lab_dedup, spark, source_dir), DISTINCT_RESULTS)
+    """Each distinct lab result, without its unchanged resends, once all are streamed."""
+    return drained(start_lab_dedup, spark, source_dir).read(DISTINCT_RESULTS)
 
 
 def stream_abnormal_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The alerts once all results of a source folder have been streamed."""
+    """The sliding days in which a patient has ten abnormal results, once all are streamed."""
     return ALERTS.read(drained(start_abnormal_alerts, spark, source_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -10,7 +10,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from caremart.operators.lookup import Lookup
 from caremart.operators.relational import latest_rows
@@ -92,8 +92,14 @@ def start_batches(
         with temporary_steps(warehouse.spark):
             handle(batch, batch_no)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
-    return _start(warehouse, name, writer, every)
+    writer = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(handle_and_tidy)
+        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+    )
+    with _state_defaults(warehouse):
+        return writer.start()
 
 
 def start_upserts(
@@ -118,19 +124,6 @@ def start_upserts(
     return start_batches(warehouse, target.table.name, aggregate, store, every)
 
 
-def start_appends(
-    warehouse: Warehouse, table: Table, stream: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Append a stream through Spark's own file sink, which keeps its own log of commits."""
-    writer = table.conform(stream).writeStream.format("parquet")
-    return _start(warehouse, table.name, writer.option("path", _sink_path(warehouse, table)), every)
-
-
-def read_appended(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The rows that `start_appends` has committed."""
-    return warehouse.spark.read.schema(table.schema).parquet(_sink_path(warehouse, table))
-
-
 def drained(
     start: Callable[[Sources, Warehouse], StreamingQuery], spark: SparkSession, source_dir: str
 ) -> Warehouse:
@@ -141,27 +134,14 @@ def drained(
     return warehouse
 
 
-def _sink_path(warehouse: Warehouse, table: Table) -> str:
-    return f"{warehouse.root}/{table.name}"
-
-
-def _start(
-    warehouse: Warehouse, name: str, writer: DataStreamWriter, every: str | None
-) -> StreamingQuery:
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
-    defaults = dict(_STATE_DEFAULTS)
-    if not warehouse.monthly:
-        # Spark never coalesces partitions of state, and each one is a database of its own.
-        cores = warehouse.spark.sparkContext.defaultParallelism
-        defaults["spark.sql.shuffle.partitions"] = str(max(cores, _FEWEST_STATE_PARTITIONS))
-    with _session_defaults(warehouse.spark, defaults):
-        return writer.trigger(**trigger).start()
-
-
 @contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+def _state_defaults(warehouse: Warehouse) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they are changed only for then."""
+    spark, defaults = warehouse.spark, dict(_STATE_DEFAULTS)
+    if not warehouse.monthly:
+        # Spark never coalesces the partitions of a small state, and each is a database of its own.
+        partitions = max(spark.sparkContext.defaultParallelism, _FEWEST_STATE_PARTITIONS)
+        defaults["spark.sql.shuffle.partitions"] = str(partitions)
     with _starting:
         unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:

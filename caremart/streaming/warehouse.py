@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 from caremart.operators.incremental import affected_keys
 from caremart.operators.lookup import Lookup
 from caremart.operators.merge import MergeRule
-from caremart.operators.relational import latest_rows, union_all
+from caremart.operators.relational import latest_rows, no_rows, union_all
 from caremart.plans import clinical, dimensions, staging
 from caremart.plans.configuration import settle_settings
 from caremart.plans.integrity import check_integrity
 from caremart.plans.refresh import STAR_TABLES, Refresh, prepare
-from caremart.scratch import materialize, materialize_measured
+from caremart.scratch import materialize
 from caremart.settings import CORRECTED, Settings
 from caremart.sources.deliveries import judge_records, last_valid_records
 from caremart.sources.layouts import CAREGIVERS, CSV_LINES, TABLES
@@ -35,6 +37,9 @@ _RECEIVED = {
     for source in ("d_icd_diagnoses", "d_lab_items", "services", "caregivers")
 }
 
+# What Spark would take for a pattern in the name of a file.
+_WILDCARDS = re.compile(r"[*?\[\]{}\\]")
+
 
 def start_warehouse_refresh(
     sources: Sources,
@@ -45,8 +50,12 @@ def start_warehouse_refresh(
     """Keep staging, dimensions and marts current together; by default under the corrected rules.
 
     All sources share one query and one checkpoint, so a batch's dimensions are always loaded
-    before its facts. The warehouse must be the stream's own, not one that `refresh` loads too.
+    before its facts. The query decides which files are new, and each load then reads only its own
+    columns from them.
     """
+    staged = map(warehouse.state, staging.INCREMENTAL_TABLES.values())
+    if any(state.folders and state.mark is None for state in staged):
+        raise ValueError(f"{warehouse.root} is loaded in batches; a stream would repeat its rows")
     settings = settle_settings(warehouse, settings, default=CORRECTED)
     checked = warehouse.before_commit(check_integrity)
 
@@ -55,12 +64,11 @@ def start_warehouse_refresh(
         ArrivalRefresh(checked, Arrivals.of(sources, batch), now, settings, batch_no).run()
 
     prepare(warehouse, settings)
-    tagged = (
-        sources.stream(name).selectExpr(f"'{name}' AS source", f"struct(*) AS {name}")
+    new_files = union_all(
+        sources.stream(name).selectExpr(f"'{name}' AS source", "_metadata.file_path")
         for name in TABLES
     )
-    arrivals = union_all(tagged, fill_missing=True)
-    return start_batches(warehouse, "warehouse", arrivals, refresh, every)
+    return start_batches(warehouse, "warehouse", new_files, refresh, every)
 
 
 def stream_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,20 +79,22 @@ def stream_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 @dataclass(frozen=True, kw_only=True)
 class Arrivals(Sources):
-    """The sources' rows in one batch. Spark skips all work on the tables that have none."""
+    """The sources' files in one batch. Spark skips all work on the tables that have none."""
 
-    batch: DataFrame
-    row_counts: Mapping[str, int]
+    files: Mapping[str, Sequence[str]]
 
     @classmethod
     def of(cls, sources: Sources, batch: DataFrame) -> Arrivals:
-        counts = {name: f"count_if(source = '{name}')" for name in TABLES}
-        batch, found = materialize_measured(batch, **counts)
-        return cls(sources.spark, sources.folder, batch=batch, row_counts=found)
+        """Only the names of the batch's files are collected."""
+        files = {}
+        for source, uri in batch.distinct().collect():
+            files.setdefault(source, []).append(_WILDCARDS.sub(r"\\\g<0>", unquote(uri)))
+        return cls(sources.spark, sources.folder, files=files)
 
     def _scan(self, name: str) -> DataFrame:
-        rows = self.batch.where(f"source = '{name}'").select(f"{name}.*")
-        return rows.where(F.lit(self.row_counts[name] > 0))
+        if name not in self.files:
+            return no_rows(self.spark, TABLES[name].columns)
+        return self.spark.read.schema(TABLES[name].schema).parquet(*self.files[name])
 
 
 @dataclass(frozen=True)
@@ -110,7 +120,7 @@ class ArrivalRefresh(Refresh):
                 latest = latest_extract(self.warehouse.read(_RECEIVED[source]))
                 with self.warehouse.load(table, staging.FULL_LOAD) as load:
                     staging.replace_with_extract(load, source, latest)
-        elif self.sources.row_counts[source]:
+        elif source in self.sources.files:
             rule = MergeRule(table.key, updated=table.columns_except(*table.key))
             with self.warehouse.load(table, "MERGE") as load:
                 upsert(load, latest_rows(rows, table.key, ["row_id"]), rule)
@@ -151,7 +161,7 @@ class ArrivalRefresh(Refresh):
 
     def _affected_stays(self) -> Lookup | None:
         """The stays that an arrival belongs to or completes; None if new items may affect any."""
-        if self.sources.row_counts["d_items"]:
+        if "d_items" in self.sources.files:
             return None
         patients = self.sources.lookup("patients", "subject_id")
         admissions = self.sources.lookup("admissions", "hadm_id")

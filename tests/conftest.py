@@ -15,7 +15,7 @@ from caremart.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import write_sources
 
-# Thousands of tiny jobs gain nothing from the optimising compiler or from a large young heap.
+# Thousands of tiny jobs gain nothing from the optimising compiler or from much fresh memory.
 _JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn600m"
 _TASK_ATTEMPTS = 2
 
@@ -26,6 +26,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": _JVM_OPTIONS,
+        "spark.buffer.pageSize": "1m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",

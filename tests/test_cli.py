@@ -71,6 +71,11 @@ def test_the_nightly_job_takes_its_time_and_calendar(spark, warehouse, tmp_path)
     assert rows_of(warehouse.read(clinical.FACT_DAILY_ICU), "date_sk") == [(21500301,)]
 
 
+def test_a_mistyped_warehouse_is_an_error_and_not_an_empty_report(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        run("report", "icu_usage", tmp_path / "mistyped")
+
+
 def test_ingest_shows_what_it_quarantined(warehouse, tmp_path, capsys):
     day = tmp_path / "deliveries" / "2005-01-01"
     day.mkdir(parents=True)

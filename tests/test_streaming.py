@@ -20,7 +20,7 @@ from caremart.specs import spec_sql
 from caremart.storage.table import Table
 from caremart.storage.warehouse import Load, Warehouse
 from caremart.streaming import admissions, antibiotics, deliveries, icu, labs
-from caremart.streaming.sinks import RevisedTable, drained, read_appended
+from caremart.streaming.sinks import RevisedTable, drained
 from caremart.streaming.warehouse import start_warehouse_refresh, stream_warehouse_refresh
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_spec, at, frame, rows_of, sql_rows, write_sources
@@ -31,11 +31,10 @@ RESULTS = {
     "csv_deliveries": deliveries.file_tally,
     "daily_fluids": icu.DAILY_FLUIDS.read,
     "icu_milestones": icu.MILESTONES.read,
-    "lab_dedup": partial(read_appended, table=labs.DISTINCT_RESULTS),
+    "lab_dedup": partial(Warehouse.read, table=labs.DISTINCT_RESULTS),
     "lab_fact": partial(Warehouse.read, table=labs.LAB_FACT),
     "readmissions": admissions.readmission_flags,
 }
-THROUGH_FILE_SINK = ("lab_dedup",)
 STATIC = ("patients", "icu_stays", "d_items", "d_lab_items")
 
 
@@ -44,7 +43,7 @@ def fail_every_load(load: Load) -> None:
 
 
 def stream_with_stops(
-    spark, start: Callable, folder: Path, failure: Callable | None, static: Sequence[str] = ()
+    spark, start: Callable, folder: Path, failure: Callable, static: Sequence[str] = ()
 ) -> Warehouse:
     """Stream the awkward tables, shuffled, in three batches and starting anew for each.
 
@@ -66,11 +65,8 @@ def stream_with_stops(
     start(sources, warehouse).awaitTermination()
 
     arrive(1)
-    if failure:
-        with pytest.raises(StreamingQueryException, match="DrillError"):
-            start(sources, warehouse.before_commit(failure)).awaitTermination()
-    else:
-        start(sources, warehouse).awaitTermination()
+    with pytest.raises(StreamingQueryException, match="DrillError"):
+        start(sources, warehouse.before_commit(failure)).awaitTermination()
 
     arrive(2)
     start(sources, warehouse).awaitTermination()
@@ -92,8 +88,7 @@ def streamed(start_cases, spark, tmp_path_factory):
     folders = {name: tmp_path_factory.mktemp(name) for name in RESULTS}
 
     def stream(name: str) -> Warehouse:
-        failure = None if name in THROUGH_FILE_SINK else fail_every_load
-        return stream_with_stops(spark, all_streams()[name], folders[name], failure, STATIC)
+        return stream_with_stops(spark, all_streams()[name], folders[name], fail_every_load, STATIC)
 
     return start_cases(test_order_batching_and_stops_do_not_change_a_result, stream)
 
@@ -124,16 +119,18 @@ def test_a_dose_finds_stored_results_in_the_month_before(spark, tmp_path):
     assert rows_of(warehouse.read(antibiotics.DOSE_RESULT_PAIRS), "lab_row_id") == [(2,), (3,)]
 
 
-def test_a_running_stream_picks_up_new_files(spark, warehouse, tmp_path):
-    sources = Sources(spark, write_sources(tmp_path / "sources", lab_events=[{"value": "a"}]))
-    query = labs.start_lab_dedup(sources, warehouse, every="1 second")
+def test_a_running_stream_picks_up_new_files(spark, either_warehouse, tmp_path):
+    first = [{"value": "untimed"}, {"value": "old", "chart_time": at("01-01")}]
+    sources = Sources(spark, write_sources(tmp_path / "sources", lab_events=first))
+    query = labs.start_lab_dedup(sources, either_warehouse, every="1 second")
     try:
         query.processAllAvailable()
-        write_sources(tmp_path / "sources", lab_events=[{"value": "a"}, {"value": "b"}])
+        write_sources(tmp_path / "sources", lab_events=[*first, {"value": "new"}])
         query.processAllAvailable()
     finally:
         query.stop()
-    assert rows_of(read_appended(warehouse, labs.DISTINCT_RESULTS), "value") == [("a",), ("b",)]
+    passed_on = rows_of(either_warehouse.read(labs.DISTINCT_RESULTS), "value")
+    assert passed_on == [("new",), ("old",), ("untimed",)]
 
 
 def test_revisions_are_folded_without_changing_what_readers_see(spark, warehouse):
@@ -181,7 +178,19 @@ def test_a_warehouse_streamed_in_pieces_revises_older_facts(whole_warehouses, aw
     assert set(qualifying) <= set(rows_of(stored))
 
 
-def test_streaming_empty_sources_leaves_a_prepared_warehouse(spark, empty_dir):
-    filled = stream_warehouse_refresh(spark, empty_dir).where("row_count > 0")
-    unknown_members = {dimension.name: 1 for dimension in dimensions.UNKNOWN_MEMBERS}
-    assert dict(rows_of(filled)) == {"dim_date": 4748, **unknown_members}
+def test_stream_and_batch_loads_cannot_share_a_warehouse(warehouse, whole_warehouses, awkward_dir):
+    sources = Sources(warehouse.spark, awkward_dir)
+    staging.stage_increment(warehouse, sources, "callout")
+    with pytest.raises(ValueError, match="loaded in batches"):
+        start_warehouse_refresh(sources, warehouse)
+    with pytest.raises(ValueError, match="loaded by a stream"):
+        staging.stage_increment(whole_warehouses[0], sources, "callout")
+
+
+def test_one_oddly_named_file_among_empty_sources_reaches_its_dimension(spark, tmp_path):
+    folder = write_sources(tmp_path, patients=[{}])
+    (file,) = tmp_path.glob("patients.parquet/*")
+    file.rename(file.with_name("new [1] é 100%.parquet"))
+    filled = stream_warehouse_refresh(spark, folder).where("row_count > 0")
+    prepared = {"dim_date": 4748} | {dimension.name: 1 for dimension in dimensions.UNKNOWN_MEMBERS}
+    assert dict(rows_of(filled)) == prepared | {"stage_patients": 1, "dim_patient": 2}
