@@ -25,8 +25,10 @@ from caremart.sources.layouts import (
 from caremart.sources.tables import Sources
 from caremart.storage.warehouse import Warehouse
 
-# The feed columns that `icu_events` lacks and that are not text.
+# The types of the feed columns that `icu_events` lacks, other than text.
 _FEED_ONLY_TYPES = {
+    "chart_time": TIME,
+    "start_time": TIME,
     "new_bottle": INT,
     "original_amount": DOUBLE,
     "original_rate": DOUBLE,
@@ -34,14 +36,14 @@ _FEED_ONLY_TYPES = {
     "continue_in_next_dept": INT,
     "comments_date": TIME,
 }
+_EVENT_TIME = {"chart_time": "event_time", "start_time": "event_time"}
 
 
 def _feed(name: str, columns: str, **types: str) -> Layout:
-    """A feed's file. Each begins with four ids and the time at which it was charted or began."""
-    shared = {field.name: field for field in ICU_EVENTS.fields}
-    types = _FEED_ONLY_TYPES | types
-    names = ("row_id", "subject_id", "hadm_id", "icu_stay_id", "event_time", *columns.split())
-    return Layout(name, tuple(shared.get(n) or Field(n, types.get(n, TEXT)) for n in names))
+    fields = {field.name: field for field in ICU_EVENTS.fields}
+    fields |= {column: Field(column, kind) for column, kind in (_FEED_ONLY_TYPES | types).items()}
+    in_order = (fields.get(column, Field(column, TEXT)) for column in columns.split())
+    return Layout(name, tuple(in_order))
 
 
 def _undated(layout: Layout) -> Layout:
@@ -49,33 +51,35 @@ def _undated(layout: Layout) -> Layout:
     return replace(layout, fields=fields)
 
 
-# The further columns of each feed's file, in file order.
+# The name and the columns of each feed's file, in file order.
 FEED_FILES = {
     "input_cv": _feed(
         "input_events_cv",
-        """item_id amount amount_uom rate rate_uom store_time cg_id order_id link_order_id stopped
-        new_bottle original_amount original_amount_uom original_route original_rate
-        original_rate_uom original_site""",
+        """row_id subject_id hadm_id icu_stay_id chart_time item_id amount amount_uom rate rate_uom
+        store_time cg_id order_id link_order_id stopped new_bottle original_amount
+        original_amount_uom original_route original_rate original_rate_uom original_site""",
     ),
     "input_mv": _feed(
         "input_events_mv",
-        """end_time item_id amount amount_uom rate rate_uom store_time cg_id order_id link_order_id
-        order_category_name secondary_order_category_name order_component_type_description
-        order_category_description patient_weight total_amount total_amount_uom is_open_bag
-        continue_in_next_dept cancel_reason status_description comments_edited_by
-        comments_canceled_by comments_date original_amount original_rate""",
+        """row_id subject_id hadm_id icu_stay_id start_time end_time item_id amount amount_uom rate
+        rate_uom store_time cg_id order_id link_order_id order_category_name
+        secondary_ordercategory_name order_component_type_description order_category_description
+        patient_weight total_amount total_amount_uom is_open_bag continue_in_next_dept cancel_reason
+        status_description comments_edited_by comments_canceled_by comments_date original_amount
+        original_rate""",
     ),
     "output": _feed(
         "output_events",
-        "item_id value value_uom store_time cg_id stopped new_bottle is_error",
+        """row_id subject_id hadm_id icu_stay_id chart_time item_id value value_uom store_time cg_id
+        stopped new_bottle is_error""",
         new_bottle=TEXT,
     ),
     "procedure": _feed(
         "procedure_events_mv",
-        """end_time item_id value value_uom location location_category store_time cg_id order_id
-        link_order_id order_category_name secondary_order_category_name order_category_description
-        is_open_bag continue_in_next_dept cancel_reason status_description comments_edited_by
-        comments_canceled_by comments_date""",
+        """row_id subject_id hadm_id icu_stay_id start_time end_time item_id value value_uom
+        location location_category store_time cg_id order_id link_order_id order_category_name
+        secondary_order_category_name order_category_description is_open_bag continue_in_next_dept
+        cancel_reason status_description comments_edited_by comments_canceled_by comments_date""",
     ),
 }
 
@@ -108,7 +112,10 @@ class _LoadedDump(Sources):
 
     def _scan(self, name: str) -> DataFrame:
         if name == ICU_EVENTS.name:
-            feeds = (self._loaded(feed).withColumn("feed", F.lit(feed)) for feed in FEED_FILES)
+            feeds = (
+                self._loaded(feed).withColumnsRenamed(_EVENT_TIME).withColumn("feed", F.lit(feed))
+                for feed in FEED_FILES
+            )
             return union_all(_in_layout(rows, ICU_EVENTS) for rows in feeds)
         return _in_layout(self._loaded(name), TABLES[name])
 

@@ -20,6 +20,14 @@ _JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseP
 _TASK_ATTEMPTS = 2
 
 
+@pytest.hookimpl(trylast=True)
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Start the comparisons with the specifications first, and collect them after other tests."""
+    comparing = [item for item in items if "comparisons" in item.fixturenames]
+    others = [item for item in items if "comparisons" not in item.fixturenames]
+    items[:] = comparing[:1] + others + comparing[1:]
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
@@ -72,7 +80,7 @@ def empty_dir(tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session")
 def start_cases(request) -> Iterator[Callable[[Callable, Callable], dict[tuple, Future]]]:
     """Starts `work` for all selected cases of a test at once, as each alone leaves cores idle.
 

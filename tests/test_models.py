@@ -81,6 +81,19 @@ def test_every_row_is_scored_and_held_out_ones_are_scored_well(scored, folders,
         assert held_out.prediction.mean() == pytest.approx(held_out.label.mean(), abs=0.05)
 
 
+@pytest.mark.parametrize("name", [*EXAMPLES, "cluster_admissions_by_labs"])
+def test_a_single_example_with_hardly_any_values_is_enough(spark, tmp_path, name):
+    folder = write_sources(
+        tmp_path,
+        patients=[{}],
+        admissions=[{"hospital_expire_flag": 0}],
+        icu_stays=[{"out_time": at("01-03")}],
+        lab_events=[{"admission_id": 1, "value_num": 1.0}],
+    )
+    ((*_, estimate),) = rows_of(all_queries()[name](spark, folder))
+    assert estimate == (48 if name == "predict_icu_stay_length" else 0)
+
+
 def test_nothing_after_the_first_icu_day_changes_its_predictors(spark, tmp_path):
     entry, next_day = at("03-01 10:00"), at("03-02 10:00")
     just_in_time = next_day - timedelta(microseconds=1)
