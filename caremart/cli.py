@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from caremart.catalog import all_queries, all_streams
+from caremart.files import Folder
 from caremart.functions.times import DayRange
 from caremart.plans.configuration import settle_settings, stored_settings
 from caremart.plans.ingest import ingest_deliveries, read_quarantine
@@ -21,6 +22,7 @@ from caremart.reports.dashboards import DASHBOARDS
 from caremart.scratch import temporary_steps
 from caremart.session import build_session
 from caremart.settings import CLASSIC, CORRECTED, Settings
+from caremart.sizing import size_shuffles
 from caremart.sources.delivered_files import read_delivered_lines
 from caremart.sources.tables import Sources
 from caremart.storage.warehouse import Warehouse
@@ -35,6 +37,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("caremart").setLevel(logging.INFO)
     args = _parser().parse_args(arguments)
+    if "sources" in args:
+        spark = _session(args)
+        size_shuffles(spark, Folder(spark, args.sources).size())
     args.run(args)
 
 

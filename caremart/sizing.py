@@ -27,8 +27,23 @@ BROADCAST_ROWS = Limit("spark.caremart.broadcastRows", 2_000_000)
 # From this source size on, dated tables get one folder per month.
 MONTHLY_FROM_BYTES = Limit("spark.caremart.monthlyFromBytes", 8 << 30)
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_SOURCE_BYTES_PER_PARTITION = 64 << 20
+_MOST_PARTITIONS = 100_000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(_PARTITIONS))
+
+
+def size_shuffles(spark: SparkSession, source_bytes: int) -> None:
+    """Give shuffles enough partitions for sources of that size, unless the session names a number.
+
+    Spark merges them again wherever a shuffle turns out small.
+    """
+    is_chosen = any(spark.conf.get(name, None) for name in (_PARTITIONS, _INITIAL_PARTITIONS))
+    needed = min(source_bytes // _SOURCE_BYTES_PER_PARTITION, _MOST_PARTITIONS)
+    if not is_chosen and needed > shuffle_partitions(spark):
+        spark.conf.set(_INITIAL_PARTITIONS, needed)
