@@ -64,7 +64,8 @@ class Lookup:
         table = self.table.toDF(*on, *self.table.columns[len(on) :])
         if self.row_count <= BROADCAST_ROWS.of(rows.sparkSession):
             return rows.join(F.broadcast(table), list(on), how)
-        hot_keys = None if rows.isStreaming else _hot_keys(rows if origin is None else origin, on)
+        origin = rows if origin is None else origin
+        hot_keys = None if rows.isStreaming else find_hot_keys(origin, on)
         if hot_keys is None:
             return rows.join(table, list(on), how)
 
@@ -83,8 +84,11 @@ class Lookup:
         return self.join(rows, *on, how="left_semi", **options).selectExpr(*rows.columns)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys, null included, with too many rows for one task, and into how many ways to split."""
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys, null included, with too many rows for one task; None if there is no such key.
+
+    Returns at most a thousand rows: the key as the struct `_hot`, and the `_ways` to split it.
+    """
     spark = rows.sparkSession
     fraction = min(_SAMPLE_PER_TASK / SINGLE_TASK_ROWS.of(spark), 1.0)
     per_task = fraction * SINGLE_TASK_ROWS.of(spark)

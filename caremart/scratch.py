@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -61,7 +61,7 @@ def materialize_measured(
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, but also return what `write_measured` does."""
     spark = rows.sparkSession
-    path = f"{_step_folder.get() or _scratch_root(spark)}/step-{uuid4().hex}"
+    path = _step_path(spark)
     measured = write_measured(rows, path, measures)
     return spark.read.schema(rows.schema).parquet(path), measured
 
@@ -75,6 +75,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return materialize_measured(rows)[0]
 
 
+def materialize_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the rows that `build` returns, and remove the steps that led to them."""
+    path = _step_path(spark)
+    with temporary_steps(spark):
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _step_path(spark: SparkSession) -> str:
+    return f"{_step_folder.get() or _scratch_root(spark)}/step-{uuid4().hex}"
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
