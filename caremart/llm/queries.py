@@ -9,15 +9,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caremart.functions import named
 from caremart.llm import quality_rules
 from caremart.llm.corpus import documents, read_table
 from caremart.llm.decontamination import find_contamination
+from caremart.llm.near_duplicates.join import near_duplicate_groups
 from caremart.llm.personal_data.detection import find_personal_data
 from caremart.llm.personal_data.labelers import BASE_KINDS, KIND_NAMES
+from caremart.llm.quality_classifier import train_classifier
+from caremart.llm.repeats.doubling import remove_repeats
 from caremart.llm.secret_scan import BASE_RULES, STANDARD_RULES, SecretLedger
 from caremart.llm.spans import summarize_spans
+from caremart.llm.tokens.fragments import tokenizer_file
+from caremart.llm.tokens.sentence_pieces import encode_pieces
+from caremart.llm.tokens.token_files import read_token_files, write_token_files
+from caremart.llm.warc.pages import archive_pages, archived_pages
 from caremart.scratch import scratch_path
 
+# Files in the folder that the environment variable TOKENIZER_DIR names.
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Learn quality from four fifths of the labels, and score every document."""
+    docs, labels = (read_table(spark, source_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = train_classifier(docs, labels.where(~held_out).selectExpr("doc_id", "quality AS label"))
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "score", *named(predicted="int(score >= 0.3D)")
+    )
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove all passages of 200 bytes that occur twice, and say what is left of each document."""
+    return remove_repeats(read_table(spark, source_dir, "documents"), length=200).select(
+        "doc_id",
+        "n_bytes",
+        *named(
+            n_removed="n_bytes - length(kept)",
+            n_spans="bigint(size(removed))",
+            kept_sha256="sha2(kept, 256)",
+        ),
+    )
+
 
 def personal_data_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count and list the spans of personal data in each document."""
@@ -26,6 +61,26 @@ def personal_data_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return summarize_spans(doc_ids, find_personal_data(docs), BASE_KINDS, KIND_NAMES)
 
 
+def web_archive_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the pages as deduplicated WARC files, and list what those files hold."""
+    path = scratch_path(spark, "web-archive")
+    archive_pages(read_table(spark, source_dir, "pages"), path, revisit_from=0)
+    return archived_pages(spark, path)
+
+
+def token_file_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the documents as compressed token files, and list what those files hold."""
+    docs, path = read_table(spark, source_dir, "documents"), scratch_path(spark, "token-files")
+    write_token_files(docs, path, tokenizer_file(BYTE_TOKENIZER), end_id=0)
+    stored = read_token_files(spark, path)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group the documents that are linked by sharing 85% of their four-word shingles."""
+    return near_duplicate_groups(read_table(spark, source_dir, "documents"), width=4, percent=85)
+
+
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure each document, and say which rules it fails and whether it is kept."""
     ledger = quality_rules.build_ledger(read_table(spark, source_dir, "documents"))
@@ -52,6 +107,11 @@ def secret_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return summarize_spans(scanned.select("doc_id"), spans, base_kinds, kinds)
 
 
+def sentence_piece_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encode each document with the SentencePiece model, and verify the ids by decoding them."""
+    return encode_pieces(read_table(spark, source_dir, "documents"), tokenizer_file(PIECE_MODEL))
+
+
 def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     """Say which benchmark items each document contains."""
     docs, benchmark = (read_table(spark, source_dir, name) for name in ("documents", "benchmark"))
