@@ -9,7 +9,6 @@ sample, and its margins become probabilities by Platt scaling on cross-validated
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from itertools import islice
+from itertools import batched, islice
 
 import numpy as np
 import pyarrow as pa
 
-from caremart.llm.batches import binary_array, distinct, flat_bytes
+from caremart.llm.batches import binary_array, flat_bytes, run_starts
 
 _REMEMBERED = 400_000
 _LONGEST_REMEMBERED = 64
+_CONVERTED_AT_ONCE = 8192
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -26,18 +27,10 @@ def use_threads(count: int) -> None:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
 
 
-def word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The spaces in UTF-8 bytes that follow a character other than white space and end no text.
-
-    Only printable ASCII and two-byte characters from U+00C0 are recognised as such. After any
-    other, the fragment simply goes on.
-    """
-    is_space = data == ord(" ")
-    is_space[:2] = False
-    is_space[bounds[bounds > 0] - 1] = False
-    spaces = np.flatnonzero(is_space)
-    last, lead = data[spaces - 1], data[spaces - 2]
-    return spaces[((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))]
+def find_seams(data: np.ndarray, is_seam: np.ndarray) -> np.ndarray:
+    """The places between two bytes that a table of 256 by 256 says no token can span."""
+    pairs = np.ndarray(max(len(data) - 1, 0), ">u2", data, strides=(1,))
+    return np.flatnonzero(is_seam.ravel()[pairs]) + 1
 
 
 class FragmentMemo:
@@ -54,20 +47,23 @@ class FragmentMemo:
     def __call__(
         self, data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Convert the rows of flat `data`, cut further at `cuts`, into flat bytes and bounds."""
-        edges = distinct(np.concatenate([bounds, cuts]))
+        """Convert the rows of flat `data`, cut also at the ascending `cuts`, into flat bytes and bounds."""
+        edges = np.insert(cuts, np.searchsorted(cuts, bounds), bounds)
+        edges = edges[run_starts(edges)]
         coded = binary_array(data, edges).dictionary_encode()
         converted = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        result, result_edges = flat_bytes(pa.array(converted, pa.large_binary()).take(coded.indices))
-        return result, result_edges[np.searchsorted(edges, bounds)]
+        result, ends = flat_bytes(pa.array(converted, pa.large_binary()).take(coded.indices))
+        return result, ends[np.searchsorted(edges, bounds)]
 
     def _look_up(self, fragments: list[bytes]) -> list[bytes]:
         results = list(map(self._known.get, fragments))
         missing = [at for at, result in enumerate(results) if result is None]
         if len(self._known) > _REMEMBERED:
             self._known = dict(islice(self._known.items(), _REMEMBERED // 2))
-        for at, result in zip(missing, self._convert([fragments[at] for at in missing]), strict=True):
-            results[at] = result
-            if len(fragments[at]) <= _LONGEST_REMEMBERED:
-                self._known[fragments[at]] = result
+        for places in batched(missing, _CONVERTED_AT_ONCE):
+            converted = self._convert([fragments[at] for at in places])
+            for at, result in zip(places, converted, strict=True):
+                results[at] = result
+                if len(fragments[at]) <= _LONGEST_REMEMBERED:
+                    self._known[fragments[at]] = result
         return results

@@ -6,8 +6,11 @@ import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import IntEnum
+from itertools import pairwise, product
+from string import punctuation, whitespace
 from typing import NamedTuple
 
+import numpy as np
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -61,7 +64,8 @@ class PieceModel:
         """Read a unigram or BPE model that marks spaces in the usual way; refuse any other."""
         fields = list(_fields(serialized))
         trainer, normalizer = (
-            dict(_fields(dict(fields).get(number, b""))) for number in (_TRAINER, _NORMALIZER)
+            dict(_fields(b"".join(value for number, value in fields if number == wanted)))
+            for wanted in (_TRAINER, _NORMALIZER)
         )
         if trainer.get(_MARKER_AS_SUFFIX) or not normalizer.get(_ESCAPE_SPACES, True):
             raise ValueError("Only models that put a marker before each word are supported")
@@ -79,12 +83,20 @@ class PieceModel:
     def unknown_id(self) -> int:
         return [piece.type for piece in self.pieces].index(PieceType.UNKNOWN)
 
-    @property
-    def splits_at_words(self) -> bool:
-        """Whether a text's ids are those of its words, each encoded as a text of its own."""
-        spans_words = any(MARKER in piece.text.lstrip(MARKER) for piece in self.pieces)
-        is_plain = self.dummy_prefix and not (self.character_map or self.squeeze_spaces)
-        return self.algorithm is Algorithm.BPE and is_plain and not spans_words
+    def seams(self) -> np.ndarray | None:
+        """The pairs of bytes, ending in a space or a sign, that no piece has side by side.
+
+        A text can be encoded in fragments cut there. None if the model needs whole texts.
+        """
+        normalises = self.character_map or self.squeeze_spaces
+        if normalises or self.algorithm is not Algorithm.BPE or not self.byte_fallback:
+            return None
+        is_seam = np.zeros((256, 256), bool)
+        is_seam[:, list((whitespace + punctuation).encode())] = True
+        for pair in {pair for piece in self.pieces for pair in pairwise(piece.text)}:
+            for first, second in product(*({one, one.replace(MARKER, " ")} for one in pair)):
+                is_seam[first.encode()[-1], second.encode()[0]] = False
+        return is_seam
 
     def build_tokenizer(self) -> Tokenizer:
         """An equivalent tokenizer. Its decoder keeps the space that the dummy prefix stands for."""
@@ -140,6 +152,12 @@ class PieceModel:
         )
 
 
+def without_dummy_prefix(serialized: bytes) -> bytes:
+    """A model file that adds no space before a text. Protobuf lets a later field override."""
+    setting = bytes([_DUMMY_PREFIX << 3 | _VARINT, False])
+    return serialized + bytes([_NORMALIZER << 3 | _DELIMITED, len(setting)]) + setting
+
+
 def _piece(serialized: bytes) -> Piece:
     fields = dict(_fields(serialized))
     (score,) = struct.unpack("<f", fields.get(_SCORE, bytes(4)))

@@ -41,7 +41,7 @@ class FrequencyTable:
         spare = (1 << SCALE_BITS) - np.count_nonzero(counts)
         if spare < 0:
             raise ValueError(f"At most 2^{SCALE_BITS} distinct symbols can be coded")
-        frequencies = (counts > 0) + np.floor(counts / max(counts.sum(), 1) * spare).astype(np.int64)
+        frequencies = (counts > 0) + (counts / max(counts.sum(), 1) * spare).astype(np.int64)
         frequencies[counts.argmax()] += (1 << SCALE_BITS) - frequencies.sum()
         return cls(frequencies)
 

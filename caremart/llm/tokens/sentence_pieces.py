@@ -22,8 +22,14 @@ from caremart.llm.batches import (
     map_slices,
 )
 from caremart.llm.corpus import documents
-from caremart.llm.tokens.fragments import FragmentMemo, use_threads, word_starts
-from caremart.llm.tokens.piece_model import MARKER, PieceModel, PieceType
+from caremart.llm.tokens.fragments import FragmentMemo, find_seams, use_threads
+from caremart.llm.tokens.piece_model import (
+    MARKER,
+    Piece,
+    PieceModel,
+    PieceType,
+    without_dummy_prefix,
+)
 
 _ID = np.dtype("<i4")
 _ENCODED_SCHEMA = """
@@ -91,21 +97,25 @@ class PieceCodec:
         self.model = PieceModel.parse(serialized)
         self.types = np.array([piece.type for piece in self.model.pieces], np.uint8)
         self._opens_word = np.array([piece.text.startswith(MARKER) for piece in self.model.pieces])
-        self._by_word, self._unknown_id = self.model.splits_at_words, self.model.unknown_id
-        self._tokenizer = self.model.build_tokenizer()
+        self._opens_character = np.array(list(map(_opens_character, self.model.pieces)))
+        self._is_seam, self._unknown_id = self.model.seams(), self.model.unknown_id
+
+        # A fragment must not get the dummy prefix, so `encode` then puts it before each text.
+        self._adds_prefix = self.model.dummy_prefix and self._is_seam is not None
+        if self._adds_prefix:
+            serialized = without_dummy_prefix(serialized)
+        self._tokenizer = PieceModel.parse(serialized).build_tokenizer()
         self._original = SentencePieceProcessor(model_proto=serialized)
         self._encoded, self._decoded = FragmentMemo(self._encode), FragmentMemo(self._decode)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The flat ids, their bounds, and for each text whether the libraries agreed on all."""
         data, bounds = flat_bytes(texts)
-        cuts = bounds
-        if self._by_word:
-            # With a space before each text, every fragment begins with one.
+        if self._adds_prefix:
             has_text = np.diff(bounds) > 0
             data = np.insert(data, bounds[:-1][has_text], ord(" "))
             bounds = bounds + bounds_of(has_text)
-            cuts = word_starts(data, bounds)
+        cuts = bounds if self._is_seam is None else find_seams(data, self._is_seam)
         packed, bounds = self._encoded(data, bounds, cuts)
         ids, bounds = packed.view(_ID).copy(), bounds // _ID.itemsize
         disputed = np.flatnonzero(ids < 0)
@@ -116,16 +126,16 @@ class PieceCodec:
         ids = np.where((ids < 0) | (ids >= len(self.types)), self._unknown_id, ids).astype(_ID)
         silent = np.flatnonzero(self.types[ids] == PieceType.CONTROL)
         ids, bounds = np.delete(ids, silent), bounds - np.searchsorted(silent, bounds)
-        opens_word = np.append(self._opens_word[ids], False)
-        texts = binary_array(*self._decoded(ids, bounds, np.flatnonzero(opens_word)))
+        cuts = np.flatnonzero(self._opens_character[ids])
+        texts = binary_array(*self._decoded(ids, bounds, cuts))
         if self.model.dummy_prefix:
-            trimmed = pc.binary_replace_slice(texts, 0, 1, b"")
-            texts = pc.if_else(opens_word[bounds[:-1]], trimmed, texts)
+            has_prefix = self._opens_word[np.append(ids, 0)[bounds[:-1]]]
+            texts = pc.if_else(has_prefix, pc.binary_replace_slice(texts, 0, 1, b""), texts)
         return texts.cast(pa.string())
 
     def _encode(self, fragments: list[bytes]) -> list[bytes]:
         """The ids of each fragment. Those that the libraries disagree on are stored inverted."""
-        texts = [fragment[self._by_word :].decode(errors="replace") for fragment in fragments]
+        texts = [fragment.decode(errors="replace") for fragment in fragments]
         rebuilt = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         expected = self._original.encode(texts, num_threads=1)
         checked = [
@@ -141,6 +151,11 @@ class PieceCodec:
         return [text.encode() for text in self._tokenizer.decode_batch(runs)]
 
 
+def _opens_character(piece: Piece) -> bool:
+    """All pieces do but those for the continuation bytes of UTF-8, <0x80> to <0xBF>."""
+    return piece.type is not PieceType.BYTE or piece.text[3] not in "89AB"
+
+
 def _read_model(path: str) -> bytes:
     """The model file, parsed once so that an unsupported one is refused before any job starts."""
     serialized = Path(path).read_bytes()

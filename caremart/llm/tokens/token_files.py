@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from functools import lru_cache, partial
 from itertools import groupby, pairwise
 from pathlib import Path
+from string import ascii_letters, punctuation
 from uuid import uuid4
 
 import numpy as np
@@ -25,7 +26,7 @@ from caremart.llm.batches import Batches, binary_array, bounds_of, flat_bytes, m
 from caremart.llm.corpus import documents
 from caremart.llm.storage import absolute, create_folder, locate, short_lived_shuffles
 from caremart.llm.tokens.blocks import Block
-from caremart.llm.tokens.fragments import FragmentMemo, use_threads, word_starts
+from caremart.llm.tokens.fragments import FragmentMemo, find_seams, use_threads
 from caremart.llm.tokens.rans import FrequencyTable
 from caremart.scratch import materialize, temporary_steps
 
@@ -106,13 +107,12 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._layout = np.dtype(layout)
-        self._splits_at_words = _splits_at_words(json.loads(definition))
+        self._is_seam = _seams(json.loads(definition))
         self._memo = FragmentMemo(self._encode)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = flat_bytes(texts)
-        cuts = word_starts(data, bounds) if self._splits_at_words else bounds
-        ids, bounds = self._memo(data, bounds, cuts)
+        ids, bounds = self._memo(data, bounds, find_seams(data, self._is_seam))
         return ids.view(self._layout), bounds // self._layout.itemsize
 
     def _encode(self, fragments: list[bytes]) -> list[bytes]:
@@ -121,16 +121,30 @@ class TextEncoder:
         return [np.array(encoding.ids, self._layout).tobytes() for encoding in encodings]
 
 
-def _splits_at_words(definition: dict) -> bool:
-    """Whether no token can span a space after a word, as with the byte-level split pattern."""
-    splitter = definition["pre_tokenizer"] or {}
-    return (
+def _seams(definition: dict) -> np.ndarray:
+    """The pairs of bytes between which the byte-level split pattern always cuts; else none.
+
+    It cuts where white space begins, and where a letter meets punctuation.
+    """
+    is_seam, splitter = np.zeros((256, 256), bool), definition["pre_tokenizer"] or {}
+    added = definition["added_tokens"]
+    is_plain = (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
+        and not splitter.get("add_prefix_space")
         and not definition["model"].get("dropout")
-        and not any(" " in one["content"] or one["rstrip"] for one in definition["added_tokens"])
+        and not any(token["rstrip"] or token["single_word"] for token in added)
     )
+    if is_plain:
+        spaces = (chr(point) for point in range(0x3001) if chr(point).isspace())
+        word_ends = sorted(set(range(0x21, 0xC0)) - {space.encode()[-1] for space in spaces})
+        is_seam[np.ix_(word_ends, list(b" \t\r\n"))] = True
+        is_seam[np.ix_(list(ascii_letters.encode()), list(punctuation.encode()))] = True
+        for token in added:
+            for pair in pairwise(token["content"].encode()):
+                is_seam[pair] = False
+    return is_seam
 
 
 @lru_cache(maxsize=1)

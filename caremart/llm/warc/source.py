@@ -146,7 +146,7 @@ class WarcReader(DataSourceReader):
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     def _archives(self) -> Iterator[fs.FileInfo]:
-        """The files to read. Names that begin with `_` or `.` are hidden, as everywhere in Spark."""
+        """The files to read. Names that begin with `_` or `.` are hidden, as usual in Spark."""
         files, root = locate(self.path)
         found = [files.get_file_info(root)]
         if not found[0].is_file:

@@ -20,10 +20,10 @@ from caremart.llm.tokens.token_files import TextEncoder, read_token_files, write
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, messy, prose
 
 PARTS = [
-    *"   \n\t.'sé1漢😀\x85\xa0",
+    *"   \n\t.,|'sñé1漢😀\x85\xa0",
     *["the", "ing", "<s>", "<0x41>", "<unk>", "<|endoftext|>", " " * 9, MARKER, "\N{EM SPACE}"],
 ]
-TRICKY = ["".join(random.Random(n).choices(PARTS, k=n % 40)) for n in range(400)]
+TRICKY = ["".join(random.Random(n).choices(PARTS, k=n % 40)) for n in range(2000)]
 TEXTS = ODD_TEXTS | dict(enumerate(TRICKY[:60])) | {70: prose(1, 40_000), 80: "x" * 5000}
 
 
@@ -111,8 +111,8 @@ def test_pieces_equal_those_of_sentencepiece_and_decode_alike(spark):
     known = [row[:2] for row in expected.values()] + [(100, [1, 272, 0, 200, 2]), (101, [0, 272])]
     odd = [(102, None), (103, [272, None, 99_999])]
     decoded = decode_pieces(spark.createDataFrame(known + odd, "doc_id long, ids array<int>"), path)
-    texts = {doc_id: original.decode(ids) for doc_id, ids in [*known, (102, []), (103, [272, 0, 0])]}
-    assert dict(decoded.collect()) == texts
+    meant = [*known, (102, []), (103, [272, 0, 0])]
+    assert dict(decoded.collect()) == {doc_id: original.decode(ids) for doc_id, ids in meant}
 
 
 def unigram_model(byte_fallback: bool, squeeze_spaces: bool) -> bytes:
