@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,13 +17,16 @@ from caremart.files import Folder
 from caremart.functions.times import DayRange
 from caremart.plans.configuration import settle_settings, stored_settings
 from caremart.plans.ingest import ingest_deliveries, read_quarantine
+from caremart.plans.publish import publish
 from caremart.plans.refresh import STAR_TABLES, nightly_snapshot, refresh, refresh_from_dump
 from caremart.plans.staging import STAGED
 from caremart.reports.dashboards import DASHBOARDS
+from caremart.reports.marts import UnsuitableRules
 from caremart.scratch import temporary_steps
 from caremart.session import build_session
 from caremart.settings import CLASSIC, CORRECTED, Settings
 from caremart.sizing import size_shuffles
+from caremart.sources.csv_files import CsvFormat
 from caremart.sources.delivered_files import read_delivered_lines
 from caremart.sources.tables import Sources
 from caremart.storage.warehouse import Warehouse
@@ -45,7 +49,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _refresh(args: Namespace) -> None:
     """Take all sources through staging, the dimensions and both marts."""
-    job = refresh_from_dump if args.csv else refresh
+    csv_format = CsvFormat(multiline=args.multiline, time_format=args.time_format)
+    job = partial(refresh_from_dump, csv_format=csv_format) if args.csv else refresh
     settings = _settings(args, _warehouse(args), default=CLASSIC)
     warehouse = job(_session(args), args.sources, args.warehouse, args.at, settings=settings)
     warehouse.row_counts(STAR_TABLES).orderBy("table_name").show(truncate=False)
@@ -59,23 +64,39 @@ def _nightly(args: Namespace) -> None:
 
 def _ingest(args: Namespace) -> None:
     """Route the records of delivered CSV files to typed tables or to quarantine."""
-    warehouse = _warehouse(args)
+    warehouse = _warehouse(args).for_job("ingest")
     with temporary_steps(warehouse.spark):
-        ingest_deliveries(warehouse, read_delivered_lines(warehouse.spark, args.deliveries))
+        ingest_deliveries(warehouse, read_delivered_lines(warehouse, args.deliveries))
     read_quarantine(warehouse).groupBy("file_name", "reason").count().show(truncate=False)
 
 
 def _stream(args: Namespace) -> None:
     """Work off what has arrived for a stream, or keep it running."""
     sources = Sources(_session(args), args.sources)
-    warehouse = Warehouse.for_size(sources.spark, args.warehouse, sources.size())
+    warehouse = Warehouse.for_size(sources.spark, args.warehouse, sources.size()).for_job("stream")
     settle_settings(warehouse, _settings(args, warehouse, default=CORRECTED), default=CORRECTED)
-    all_streams()[args.name](sources, warehouse, args.every).awaitTermination()
+    start = all_streams()[args.name]
+    options = {name: _option(start, name, text) for name, text in args.set}
+    start(sources, warehouse, args.every, **options).awaitTermination()
 
 
 def _report(args: Namespace) -> None:
     """Compute a dashboard from a stored warehouse."""
-    _deliver(DASHBOARDS[args.name](_existing_warehouse(args)), args)
+    try:
+        _deliver(DASHBOARDS[args.name](_existing_warehouse(args)), args)
+    except UnsuitableRules as refusal:
+        raise SystemExit(str(refusal)) from refusal
+
+
+def _sql(args: Namespace) -> None:
+    """Run a SQL statement on the dimensions and facts of a stored warehouse."""
+    publish(_existing_warehouse(args))
+    _deliver(_session(args).sql(args.statement), args)
+
+
+def _publish(args: Namespace) -> None:
+    """Export the dimensions and facts as one folder of plain Parquet each."""
+    publish(_existing_warehouse(args), args.export)
 
 
 def _query(args: Namespace) -> None:
@@ -100,7 +121,8 @@ def _status(args: Namespace) -> None:
 def _compact(args: Namespace) -> None:
     """Rewrite the parts of a table that many small loads have scattered."""
     size = _existing_warehouse(args).folder.size()
-    compact(Warehouse.for_size(_session(args), args.warehouse, size), _TABLES[args.name])
+    warehouse = Warehouse.for_size(_session(args), args.warehouse, size)
+    compact(warehouse.for_job("compact"), _TABLES[args.name])
 
 
 def _unused(args: Namespace) -> None:
@@ -128,11 +150,17 @@ def _parser() -> ArgumentParser:
 
     full = command(_refresh, "sources", "warehouse")
     full.add_argument("--csv", action="store_true", help="the sources are the sixteen CSV files")
+    full.add_argument("--multiline", action="store_true", help="quoted fields may span lines")
+    full.add_argument("--time-format", help="the pattern of the files' times, if not ISO")
     nightly = command(_nightly, "sources", "warehouse")
     command(_ingest, "deliveries", "warehouse")
     stream = command(_stream, "sources", "warehouse", names=sorted(all_streams()))
     stream.add_argument("--every", help="keep running, with a batch per interval such as '1 hour'")
+    stream.add_argument("--set", **_assignments("a parameter, such as state_partitions"))
     report = command(_report, "warehouse", names=list(DASHBOARDS))
+    sql = command(_sql, "warehouse")
+    sql.add_argument("statement", metavar="STATEMENT")
+    command(_publish, "warehouse", "export")
     query = command(_query, "sources", names=sorted(all_queries()))
     query.add_argument("--set", **_assignments("a parameter of the query"))
     command(_queries)
@@ -147,7 +175,7 @@ def _parser() -> ArgumentParser:
         )
     for loading in (full, nightly, stream):
         _add_settings(loading)
-    for with_result in (report, query, status):
+    for with_result in (report, sql, query, status):
         with_result.add_argument("--output", help="write the whole result to a new Parquet folder")
     return parser
 

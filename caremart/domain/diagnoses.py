@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caremart.functions import named
@@ -11,10 +13,10 @@ from caremart.operators.lookup import Lookup
 from caremart.operators.relational import latest_rows
 
 
-def one_row_per_code(dictionary: DataFrame) -> DataFrame:
-    """Of rows with equal codes, the one from the latest extract with the greatest spelling."""
+def one_row_per_code(dictionary: DataFrame, form: Callable[[str], Column] = folded) -> DataFrame:
+    """Of codes with the same `form`, the row from the latest extract with the greatest spelling."""
     order = [name for name in ("extract_date", "icd9_code") if name in dictionary.columns]
-    comparable = dictionary.withColumn("_code", folded("icd9_code"))
+    comparable = dictionary.withColumn("_code", form("icd9_code"))
     return latest_rows(comparable, ["_code"], order).drop("_code")
 
 

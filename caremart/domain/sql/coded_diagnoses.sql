@@ -1,3 +1,4 @@
+-- uses: dictionary_codes
 -- Diagnoses with the cleaned code, its comparable form and the day the dictionary first had it.
 WITH cleaned AS (
     SELECT *,
@@ -6,7 +7,6 @@ WITH cleaned AS (
         upper(rtrim(cleaned_code, ' ')) AS code
     FROM diagnoses_icd
 ), dictionary AS (
-    SELECT upper(rtrim(icd9_code, ' ')) AS code, min(extract_date) AS known_from
-    FROM d_icd_diagnoses GROUP BY ALL
+    SELECT code, min(extract_date) AS known_from FROM dictionary_codes GROUP BY ALL
 )
 SELECT * FROM cleaned LEFT JOIN dictionary USING (code)

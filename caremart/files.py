@@ -55,6 +55,13 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name} was written by another process")
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is not taken yet."""
+        target = self._at(new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._at(name), target):
+            raise OSError(f"{self.path}/{name} could not be renamed to {new_name}")
+
     @contextmanager
     def temporary_child(self) -> Iterator[str]:
         """Make a new folder below this one, and remove that folder again when the block ends."""

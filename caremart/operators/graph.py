@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremart.functions import named
+from caremart.operators.lookup import Lookup
 from caremart.operators.relational import union_all
 from caremart.scratch import materialize, materialize_measured
 from caremart.sizing import SINGLE_TASK_ROWS
@@ -29,16 +30,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges, found = materialize_measured(_simple(edges))
     while found["row_count"] > SINGLE_TASK_ROWS.of(edges.sparkSession):
-        leaders = materialize(_leaders(edges, salt=len(merges)))
-        merges.append(leaders)
-        merged = edges.join(leaders.toDF("a", "to_a"), "a").join(leaders.toDF("b", "to_b"), "b")
-        edges, found = materialize_measured(_simple(merged.selectExpr("to_a AS a", "to_b AS b")))
+        merges.append(Lookup.materialized(_leaders(edges, salt=len(merges))))
+        edges, found = materialize_measured(_simple(contracted(edges, merges[-1])))
 
-    components = materialize(_components_of_few(edges))
+    components = Lookup.materialized(_components_of_few(edges))
     for leaders in reversed(merges):
-        labelled = leaders.join(components.toDF("leader", "component"), "leader", "left")
-        components = labelled.selectExpr("node", "coalesce(component, leader) AS component")
-    return components
+        labelled = components.join(leaders.table, "leader", how="left", spread_by=["node"])
+        labelled = labelled.selectExpr("node", "coalesce(component, leader) AS component")
+        components = Lookup.materialized(labelled)
+    return components.table
+
+
+def contracted(edges: DataFrame, leaders: Lookup) -> DataFrame:
+    """The edges between the `leader`s of their ends. The edges of a hub are spread over tasks."""
+    half = leaders.join(edges, "a", spread_by=["b"]).withColumnRenamed("leader", "to_a")
+    both = leaders.join(half, "b", spread_by=["a"], origin=edges)
+    return both.selectExpr("to_a AS a", "leader AS b")
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:

@@ -59,6 +59,19 @@ def missing_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> D
     return source.join(target, list(keys), "left_anti").withColumn(ACTION, F.lit(INSERT))
 
 
+def differences(
+    before: DataFrame, after: DataFrame, keys: Sequence[str], compared: Sequence[str]
+) -> DataFrame:
+    """The keys whose rows are not exactly equal, with the whole `old` and `new` row or a null."""
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*keys, F.struct("*").alias(name))
+
+    is_equal = " AND ".join(f"old.{name} <=> new.{name}" for name in (*keys, *compared))
+    both = packed(before, "old").join(packed(after, "new"), list(keys), "full")
+    return both.where(f"NOT ({is_equal})")
+
+
 def version_changes(
     target: DataFrame, source: DataFrame, keys: Sequence[str], tracked: Sequence[str], day: date
 ) -> DataFrame:

@@ -12,7 +12,13 @@ from caremart.domain.fluids import icu_days
 from caremart.domain.labs import lab_measures
 from caremart.domain.treatments import journeys, milestones
 from caremart.functions.times import DayRange, day_of_key
-from caremart.operators.incremental import active_since, lookback_days, unseen_rows
+from caremart.operators.incremental import (
+    active_since,
+    high_water_mark,
+    lookback_days,
+    unseen_rows,
+)
+from caremart.operators.lookup import Lookup
 from caremart.operators.merge import MergeRule
 from caremart.plans.dimensions import DIM_LAB_ITEMS, DIM_PATIENT, known_members, patient_keys
 from caremart.plans.staging import STAGED
@@ -20,7 +26,7 @@ from caremart.settings import CLASSIC, Settings
 from caremart.storage.backlog import Backlog
 from caremart.storage.table import Table
 from caremart.storage.warehouse import Load, Warehouse
-from caremart.storage.writes import replace_days, take_new_ids, upsert
+from caremart.storage.writes import replace_days, restate, take_new_ids, upsert
 
 # Supplies a source table by its name. It is called within a load, so an input that cannot be
 # opened is recorded as a failure like any other.
@@ -102,11 +108,6 @@ _STAGED_RESULTS = STAGED["lab_events"]
 # The staged results whose patient or test was unknown when they came.
 UNMATCHED_LAB_RESULTS = Table("unmatched_lab_results", _STAGED_RESULTS.columns)
 
-_FLUID_MEASURES = FACT_DAILY_ICU.columns_except("snapshot_sk", *FACT_DAILY_ICU.key, "loaded_on")
-_ICU_DAY_RULE = MergeRule(
-    FACT_DAILY_ICU.key, updated=[*_FLUID_MEASURES, "loaded_on"], compared=_FLUID_MEASURES
-)
-
 _JOURNEY_RULE = MergeRule(
     FACT_ICU_JOURNEY.key,
     updated=FACT_ICU_JOURNEY.columns_except(
@@ -171,38 +172,61 @@ def snapshot_icu_days(
     warehouse: Warehouse, read: Reader, run_time: datetime, settings: Settings = CLASSIC
 ) -> None:
     """Replace the due days of the fluid snapshot; the last that has a row becomes the mark."""
-    with warehouse.load(FACT_DAILY_ICU, "REPLACE") as load:
+    with warehouse.load(FACT_DAILY_ICU, "INSERT") as load:
         days = due_snapshot_days(warehouse, run_time, settings)
         rows = _icu_day_rows(warehouse, read, days, run_time, settings)
         if last_day := replace_days(load, rows, days):
             load.mark = day_of_key(last_day).isoformat()
 
 
-def revise_icu_days(
-    warehouse: Warehouse, read: Reader, run_time: datetime, settings: Settings = CLASSIC
+def restate_icu_days(
+    warehouse: Warehouse,
+    read: Reader,
+    stays: Lookup | None,
+    days: DayRange,
+    run_time: datetime,
+    settings: Settings,
 ) -> None:
-    """Upsert all days of the stays that `read` supplies. It must supply all their events."""
-    with warehouse.load(FACT_DAILY_ICU, "MERGE") as load:
-        rows = _icu_day_rows(warehouse, read, settings.calendar, run_time, settings)
-        upsert(load, rows, _ICU_DAY_RULE)
+    """Recompute the snapshot of some stays, or of all; the table's last day becomes the mark."""
+    with warehouse.load(FACT_DAILY_ICU, "INSERT") as load:
+        rows = _icu_day_rows(warehouse, read, days, run_time, settings)
+        restate(load, rows, stays, stamps=["loaded_on"])
+        last_day = high_water_mark(load.read(), "date_sk", None)
+        load.mark = last_day and day_of_key(last_day).isoformat()
 
 
 def merge_icu_journeys(
     warehouse: Warehouse, read: Reader, run_time: datetime, settings: Settings = CLASSIC
 ) -> None:
-    """Add or redo the stays that began or ended since the last run, whose time is the mark."""
-    with warehouse.load(FACT_ICU_JOURNEY, "MERGE") as load:
-        stays = read("icu_stays")
-        if load.mark:
-            stays = active_since(stays, "in_time", "out_time", datetime.fromisoformat(load.mark))
-        _upsert_journeys(load, stays, read, settings)
+    """Add or redo the stays that began or ended since the last run, whose time is the mark.
+
+    An update leaves the patient and the entry alone.
+    """
+    with warehouse.load(FACT_ICU_JOURNEY, "INSERT") as load:
+        since = datetime.fromisoformat(load.mark) if load.mark else None
+        upsert(load, journey_rows(warehouse, read, settings, since), _JOURNEY_RULE)
+        load.mark = run_time.isoformat()
+
+
+def restate_icu_journeys(
+    warehouse: Warehouse, read: Reader, stays: Lookup | None, run_time: datetime, settings: Settings
+) -> None:
+    """Recompute the journeys of some stays, or of all; the run's time becomes the mark."""
+    with warehouse.load(FACT_ICU_JOURNEY, "INSERT") as load:
+        restate(load, journey_rows(warehouse, read, settings), stays)
         load.mark = run_time.isoformat()
 
 
-def revise_icu_journeys(warehouse: Warehouse, read: Reader, settings: Settings = CLASSIC) -> None:
-    """Add or redo all stays that `read` supplies. It must supply all their events."""
-    with warehouse.load(FACT_ICU_JOURNEY, "MERGE") as load:
-        _upsert_journeys(load, read("icu_stays"), read, settings)
+def journey_rows(
+    warehouse: Warehouse, read: Reader, settings: Settings, since: datetime | None = None
+) -> DataFrame:
+    """The journeys of all stays, or of those active `since` a moment and from their events only."""
+    stays, events = read("icu_stays"), read("icu_events")
+    if since:
+        stays = active_since(stays, "in_time", "out_time", since)
+        events = Lookup.counted(stays.select("icu_stay_id")).matching(events, "icu_stay_id")
+    reached = milestones(events, read("d_items"))
+    return journeys(stays, read("admissions"), reached, patient_keys(warehouse), settings.calendar)
 
 
 def _with_lab_keys(
@@ -242,11 +266,3 @@ def _icu_day_rows(
     events = read("icu_events").where(days.holds("event_time"))
     rows = icu_days(events, read("d_items"), read("icu_stays"), patient_keys(warehouse), settings)
     return rows.withColumn("loaded_on", F.lit(run_time.date()))
-
-
-def _upsert_journeys(load: Load, stays: DataFrame, read: Reader, settings: Settings) -> None:
-    """An update leaves the patient and the entry alone."""
-    reached = milestones(read("icu_events"), read("d_items"))
-    patients = patient_keys(load.warehouse)
-    rows = journeys(stays, read("admissions"), reached, patients, settings.calendar)
-    upsert(load, rows, _JOURNEY_RULE)

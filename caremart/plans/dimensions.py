@@ -80,6 +80,7 @@ DIM_PATIENT = Table(
     },
     key=("patient_id",),
     surrogate_key="patient_sk",
+    bucketed_by="patient_id",
 )
 
 DIM_CAREGIVER = Table(
@@ -128,6 +129,13 @@ UNKNOWN_MEMBERS = {
 
 DIMENSIONS = (DIM_DATE, *UNKNOWN_MEMBERS)
 
+# The facts' surrogate keys that can be shown as business ids: their dimension and the id's name.
+BUSINESS_IDS = {
+    "patient_sk": (DIM_PATIENT, "patient_id"),
+    "submit_ward_sk": (DIM_FACILITY, "submit_ward_id"),
+    "callout_ward_sk": (DIM_FACILITY, "callout_ward_id"),
+}
+
 
 def calendar_days(spark: SparkSession, days: DayRange) -> DataFrame:
     """One row per day with its calendar attributes. Sunday is weekday 1."""
@@ -179,6 +187,19 @@ def attributes_of(warehouse: Warehouse, dimension: Table, *columns: str) -> Look
     return Lookup(members, warehouse.state(dimension).last_key + 1)
 
 
+def with_business_ids(warehouse: Warehouse, fact: Table, stored: DataFrame) -> DataFrame:
+    """Rows of a fact with the ids of their patient and wards in place of the surrogate keys."""
+    rows, columns = stored, list(fact.columns)
+    for key, (dimension, name) in BUSINESS_IDS.items():
+        if key in columns and name in columns:
+            columns.remove(key)
+        elif key in columns:
+            ids = attributes_of(warehouse, dimension, f"{dimension.key[0]} AS {name}")
+            rows = ids.join(rows, key, spread_by=fact.key, origin=stored)
+            columns[columns.index(key)] = name
+    return rows.selectExpr(*columns)
+
+
 def patient_keys(warehouse: Warehouse) -> Lookup:
     """The `patient_sk` of each known patient."""
     return known_members(warehouse, DIM_PATIENT, "patient_id")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 
 from caremart.operators.checks import duplicate_keys, orphan_keys
@@ -24,22 +26,37 @@ class IntegrityError(ValueError):
 
 
 def check_integrity(load: Load) -> None:
-    """Raise if a row that the load wrote shares its key with another, or has a dangling key."""
-    warehouse, table = load.warehouse, load.table
+    """Raise if a row that the load wrote shares a key with another, or has a dangling key."""
+    table = load.table
     if not load.new_folders or not table.key:
         return
-    written = rivals = warehouse.read_folders(table, load.new_folders)
-    if load.folders != load.new_folders:
-        rivals = load.read_changed_months().join(written, list(table.key), "left_semi")
-    violations = [_described("repeated key", duplicate_keys(rivals, table.key))]
-    for column, dimension in DIMENSION_KEYS.get(table, {}).items():
-        members = warehouse.read(dimension).select(dimension.surrogate_key or dimension.key[0])
-        orphans = orphan_keys(written, members.toDF(column), [column])
-        violations.append(_described(f"key not in {dimension.name}", orphans))
+    violations = [_repeated_keys(load, key) for key in (table.key, *table.other_keys)]
+    if table in DIMENSION_KEYS:
+        violations.append(_dangling_keys(load, DIMENSION_KEYS[table]))
     example = union_all(violations).selectExpr("min(violation)").first()[0]
     if example:
         raise IntegrityError(f"{table.name}: {example}")
 
 
-def _described(problem: str, keys: DataFrame) -> DataFrame:
-    return keys.selectExpr(f"'{problem} ' || to_json(struct(*)) AS violation")
+def _repeated_keys(load: Load, key: Sequence[str]) -> DataFrame:
+    """A rival may lie in any part of the table, unless the key itself decides the part."""
+    rivals = load.read_written()
+    if load.folders != load.new_folders:
+        parts = load.written_parts() if load.table.split_by in key else None
+        rivals = load.read(parts).join(rivals, list(key), "left_semi")
+    repeated = duplicate_keys(rivals, key)
+    return repeated.selectExpr("'repeated key ' || to_json(struct(*)) AS violation")
+
+
+def _dangling_keys(load: Load, dimensions: Mapping[str, Table]) -> DataFrame:
+    """One pass over the written rows serves all dimensions."""
+    roles = ", ".join(f"'{table.name}', bigint({column})" for column, table in dimensions.items())
+    used = load.read_written().selectExpr(f"stack({len(dimensions)}, {roles}) AS (dimension, key)")
+    members = union_all(
+        load.warehouse.read(table).selectExpr(
+            f"'{table.name}' AS dimension", f"bigint({table.surrogate_key or table.key[0]}) AS key"
+        )
+        for table in dimensions.values()
+    )
+    orphans = orphan_keys(used, members, ["dimension", "key"])
+    return orphans.selectExpr("'key not in ' || dimension || ': ' || key AS violation")

@@ -105,7 +105,7 @@ def merge_lab_corrections(warehouse: Warehouse, results: DataFrame, batch_no: in
             last_stored = high_water_mark(load.read(), "chart_time", None)
             late = sent.where(F.col("chart_time") <= moment(last_stored))
             corrected = Lookup.materialized(late.select(*key).distinct())
-            months = warehouse.months_of(table, corrected.table)
+            months = warehouse.parts_of(table, corrected.table)
             stored = load.read(months)
             load.replace(corrected.join(stored, *key, how="left_anti"), months, affected="false")
             versions = corrected.matching(stored, *key).unionByName(sent)
@@ -129,14 +129,18 @@ def restate_daily_volumes(
         replace_days(load, _daily_volumes(standing.where(days.holds("event_time")), run_no), days)
 
 
-def publish_coverage_changes(warehouse: Warehouse, admissions: DataFrame, batch_no: int) -> None:
+def publish_coverage_changes(
+    warehouse: Warehouse, patients: DataFrame, admissions: DataFrame, batch_no: int
+) -> None:
     """Merge patients' latest insurance and ethnicity, and append what changed to a feed.
 
-    The feed is written first and the table is updated from it, so the two cannot disagree when a
-    run stops between them.
+    Admissions of anyone who is not among the patients are ignored. The feed is written first and
+    the table is updated from it, so the two cannot disagree when a run stops between them.
     """
+    known = patients.selectExpr("subject_id AS patient_id")
+    coverage = latest_coverage(admissions).join(known, "patient_id", "left_semi")
     changes = (
-        merge_changes(warehouse.read(PATIENT_COVERAGE), latest_coverage(admissions), _COVERAGE_RULE)
+        merge_changes(warehouse.read(PATIENT_COVERAGE), coverage, _COVERAGE_RULE)
         .withColumnsRenamed({name: f"new_{name}" for name in _COVERAGE})
         .withColumn("batch_no", F.lit(batch_no))
     )

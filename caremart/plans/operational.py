@@ -13,6 +13,7 @@ from caremart.domain.admissions import admission_measures, with_transfer_counts
 from caremart.domain.diagnoses import ranked_diagnoses, with_comparable_codes
 from caremart.domain.wards import bed_request_measures
 from caremart.functions import named
+from caremart.operators.incremental import affected_keys
 from caremart.operators.lookup import Lookup
 from caremart.operators.merge import MergeRule, missing_rows
 from caremart.plans.dimensions import (
@@ -27,7 +28,7 @@ from caremart.scratch import materialize
 from caremart.settings import CLASSIC, Settings
 from caremart.storage.table import Table
 from caremart.storage.warehouse import Warehouse
-from caremart.storage.writes import insert_missing, upsert
+from caremart.storage.writes import insert_missing, restate, upsert
 
 FACT_ADMISSIONS = Table(
     "fact_admissions",
@@ -128,9 +129,16 @@ def merge_admissions(
     leave out each patient's last admission, and with it nearly all deaths in hospital.
     """
     with warehouse.load(FACT_ADMISSIONS, "MERGE") as load:
-        measures = admission_measures(admissions, keep_last=settings.corrected)
-        keyed = patient_keys(warehouse).join(measures, "subject_id", origin=admissions)
-        upsert(load, with_transfer_counts(keyed, "admission_id", transfers), _ADMISSION_RULE)
+        upsert(load, _admission_rows(warehouse, admissions, transfers, settings), _ADMISSION_RULE)
+
+
+def restate_admissions(
+    warehouse: Warehouse, admissions: DataFrame, transfers: DataFrame, settings: Settings
+) -> None:
+    """Like `merge_admissions`, but every value is revised and rows that stop qualifying leave."""
+    with warehouse.load(FACT_ADMISSIONS, "MERGE") as load:
+        scope = Lookup.counted(admissions.selectExpr("hadm_id AS admission_id"))
+        restate(load, _admission_rows(warehouse, admissions, transfers, settings), scope)
 
 
 def link_diagnoses(
@@ -144,25 +152,69 @@ def link_diagnoses(
     with warehouse.load(BRIDGE_DIAGNOSIS, "INSERT") as load:
         present = load.read()
         if admissions:
-            diagnoses = admissions.matching(diagnoses, "hadm_id")
             present = admissions.matching(present, "diagnosis_group_sk", spread_by=["diagnosis_sk"])
-        ranked = ranked_diagnoses(with_comparable_codes(diagnoses))
-        pairs = materialize(_diagnosis_keys(warehouse).join(ranked, "icd9_code"))
-        with warehouse.load(UNRANKED_DIAGNOSES, "QUARANTINE") as set_aside:
-            insert_missing(set_aside, pairs.where("sequence_number IS NULL"))
-        complete = pairs.where("sequence_number IS NOT NULL")
-        load.append(missing_rows(present, complete, BRIDGE_DIAGNOSIS.key))
+        pairs = _complete_pairs(warehouse, diagnoses, admissions)
+        load.append(missing_rows(present, pairs, BRIDGE_DIAGNOSIS.key))
+
+
+def restate_diagnoses(
+    warehouse: Warehouse, diagnoses: DataFrame, admissions: Lookup | None = None
+) -> None:
+    """Like `link_diagnoses`, but a pair follows its latest row whenever that arrives."""
+    with warehouse.load(BRIDGE_DIAGNOSIS, "MERGE") as load:
+        group_key = BRIDGE_DIAGNOSIS.key[0]
+        scope = admissions and replace(admissions, table=admissions.table.toDF(group_key))
+        restate(load, _complete_pairs(warehouse, diagnoses, admissions), scope)
 
 
 def merge_bed_requests(warehouse: Warehouse, callouts: DataFrame) -> None:
     """Upsert bed requests. Unknown patients and wards go to the unknown member."""
     with warehouse.load(FACT_BED_COORDINATION, "MERGE") as load:
-        rows = bed_request_measures(callouts)
-        for key, (column, dimension) in _REQUEST_KEYS.items():
-            members = known_members(warehouse, dimension, *dimension.key)
-            rows = members.join(rows, column, how="left", origin=callouts)
-            rows = rows.withColumnRenamed(dimension.surrogate_key, key)
-        upsert(load, rows.fillna(UNKNOWN_KEY, list(_REQUEST_KEYS)), _REQUEST_RULE)
+        upsert(load, _request_rows(warehouse, callouts), _REQUEST_RULE)
+
+
+def restate_bed_requests(warehouse: Warehouse, callouts: DataFrame) -> None:
+    """Like `merge_bed_requests`, but every value and every key is revised."""
+    with warehouse.load(FACT_BED_COORDINATION, "MERGE") as load:
+        scope = Lookup.counted(callouts.selectExpr("row_id AS callout_sk"))
+        restate(load, _request_rows(warehouse, callouts), scope)
+
+
+def with_unresolved_requests(warehouse: Warehouse, new: DataFrame, staged: DataFrame) -> DataFrame:
+    """The new callouts, and the staged ones that are stored with an unknown patient or ward."""
+    stored = warehouse.read(FACT_BED_COORDINATION).withColumnRenamed("callout_sk", "row_id")
+    unresolved = stored.where(f"{UNKNOWN_KEY} IN ({', '.join(_REQUEST_KEYS)})")
+    return affected_keys("row_id", new, unresolved).matching(staged, "row_id")
+
+
+def _admission_rows(
+    warehouse: Warehouse, admissions: DataFrame, transfers: DataFrame, settings: Settings
+) -> DataFrame:
+    measures = admission_measures(admissions, keep_last=settings.corrected)
+    keyed = patient_keys(warehouse).join(measures, "subject_id", origin=admissions)
+    return with_transfer_counts(keyed, "admission_id", transfers)
+
+
+def _complete_pairs(
+    warehouse: Warehouse, diagnoses: DataFrame, admissions: Lookup | None
+) -> DataFrame:
+    """The pairs that have a sequence number; the others are quarantined."""
+    if admissions:
+        diagnoses = admissions.matching(diagnoses, "hadm_id")
+    ranked = ranked_diagnoses(with_comparable_codes(diagnoses))
+    pairs = materialize(_diagnosis_keys(warehouse).join(ranked, "icd9_code"))
+    with warehouse.load(UNRANKED_DIAGNOSES, "QUARANTINE") as set_aside:
+        insert_missing(set_aside, pairs.where("sequence_number IS NULL"))
+    return pairs.where("sequence_number IS NOT NULL")
+
+
+def _request_rows(warehouse: Warehouse, callouts: DataFrame) -> DataFrame:
+    rows = bed_request_measures(callouts)
+    for key, (column, dimension) in _REQUEST_KEYS.items():
+        members = known_members(warehouse, dimension, *dimension.key)
+        rows = members.join(rows, column, how="left", origin=callouts)
+        rows = rows.withColumnRenamed(dimension.surrogate_key, key)
+    return rows.fillna(UNKNOWN_KEY, list(_REQUEST_KEYS))
 
 
 def _diagnosis_keys(warehouse: Warehouse) -> Lookup:

@@ -5,23 +5,33 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caremart.files import Folder
+from caremart.functions.times import DayRange
 from caremart.operators.incremental import affected_keys
+from caremart.operators.lookup import Lookup
 from caremart.plans import clinical, dimensions, operational, staging
+from caremart.plans.changes import (
+    CHANGED,
+    ICU_INPUTS,
+    AffectedStays,
+    index_new_events,
+    note_changes,
+)
 from caremart.plans.configuration import settle_settings
 from caremart.plans.integrity import check_integrity
 from caremart.scratch import materialize, temporary_steps
 from caremart.session import run_together
 from caremart.settings import CLASSIC, CORRECTED, Settings
+from caremart.sources.csv_files import PLAIN_CSV, CsvFormat
 from caremart.sources.dump import load_dump
 from caremart.sources.tables import Sources
 from caremart.storage.backlog import Backlog
-from caremart.storage.warehouse import Load, Months, Warehouse
+from caremart.storage.warehouse import Load, Parts, Warehouse
 
 FACTS = (*operational.OPERATIONAL_MART, *clinical.CLINICAL_MART)
 STAR_TABLES = (*dimensions.DIMENSIONS, *FACTS)
@@ -59,7 +69,7 @@ def refresh(
         checks: Further checks to pass before each load commits.
     """
     sources = Sources(spark, source_dir, seen_before)
-    warehouse = Warehouse.for_size(spark, warehouse_dir, sources.size())
+    warehouse = Warehouse.for_size(spark, warehouse_dir, sources.size()).for_job("refresh")
     settings = settle_settings(warehouse, settings, default=CLASSIC)
     Refresh(warehouse.before_commit(check_integrity, *checks), sources, run_time, settings).run()
     return warehouse
@@ -72,12 +82,13 @@ def refresh_from_dump(
     run_time: datetime,
     *,
     settings: Settings | None = None,
-    **csv_options: str,
+    csv_format: CsvFormat = PLAIN_CSV,
 ) -> Warehouse:
     """Like `refresh`, but starting from the source systems' sixteen CSV files."""
-    warehouse = Warehouse.for_size(spark, warehouse_dir, Folder(spark, csv_dir).size())
+    size = Folder(spark, csv_dir).size()
+    warehouse = Warehouse.for_size(spark, warehouse_dir, size).for_job("refresh")
     settings = settle_settings(warehouse, settings, default=CLASSIC)
-    sources = load_dump(warehouse, csv_dir, run_time.date(), **csv_options)
+    sources = load_dump(warehouse, csv_dir, run_time.date(), csv_format)
     Refresh(warehouse.before_commit(check_integrity), sources, run_time, settings).run()
     return warehouse
 
@@ -92,16 +103,21 @@ def nightly_snapshot(
 ) -> Warehouse:
     """Recompute the last days of the ICU fluid snapshot from what was charted before the run.
 
-    Events are read from the source rather than from staging, whose time mark turns away the very
-    late charting that this job is there to take in. Patients are looked up in the patient
-    dimension as the last refresh left it. Sums are true ones, unless the warehouse is loaded under
-    the classic rules.
+    Events are read from the source, so that charting since the last refresh counts. Patients, stays
+    and items are those that the last refresh left. Sums are true ones, unless the warehouse is
+    loaded under the classic rules, whose next refresh also drops the late charting again.
     """
     sources = Sources(spark, source_dir).as_of(run_time, only=["icu_events"])
-    warehouse = Warehouse.for_size(spark, warehouse_dir, sources.size())
+    warehouse = Warehouse.for_size(spark, warehouse_dir, sources.size()).for_job("nightly")
     settings = settle_settings(warehouse, settings, default=CORRECTED)
+
+    def read(source: str) -> DataFrame:
+        table = staging.FULL_TABLES.get(source)
+        is_staged = table and warehouse.state(table).run_no
+        return warehouse.read(table) if is_staged else sources.read(source)
+
     with temporary_steps(spark):
-        clinical.snapshot_icu_days(warehouse, sources.read, run_time, settings)
+        clinical.snapshot_icu_days(warehouse, read, run_time, settings)
     return warehouse
 
 
@@ -150,27 +166,52 @@ class Refresh:
         )
         # The lab fact is by far the largest load and has the cluster to itself.
         self._phase("clinical mart", self.load_lab_results)
-        self._phase("clinical mart", self.load_icu_days, self.load_icu_journeys)
-
-    def staged(self, source: str, months: Months = None) -> DataFrame:
+        if self.restates:
+            self._phase("clinical mart", self.restate_icu_facts)
+        else:
+            self._phase("clinical mart", self.load_icu_days, self.load_icu_journeys)
+
+    @property
+    def restates(self) -> bool:
+        """Whether facts are kept equal to a fresh load, unlike with the classic merges."""
+        return self.settings.corrected
+
+    @property
+    def snapshot_days(self) -> DayRange:
+        """The days that are over, and so belong in the daily ICU fact."""
+        return DayRange(date.min, self.run_time.date() - timedelta(days=1)) & self.settings.calendar
+
+    @property
+    def staging_area(self) -> Warehouse:
+        """The view to stage through. Changes are logged once some load builds on staging."""
+        is_first = self.warehouse.state(dimensions.DIM_PATIENT).progress is None
+        return self.warehouse if is_first else self.warehouse.before_commit(note_changes)
+
+    def staged(self, source: str, months: Parts = None) -> DataFrame:
         """A staging table, or as `icu_events` the four staged feeds."""
         if source == "icu_events":
             return staging.staged_icu_events(self.warehouse, months)
         return self.warehouse.read(staging.STAGED[source])
 
     def stage_full(self, source: str) -> None:
-        staging.stage_full(self.warehouse, self.sources, source)
+        staging.stage_full(self.staging_area, self.sources, source, self.settings)
 
     def stage_increment(self, source: str) -> None:
-        staging.stage_increment(self.warehouse, self.sources, source, self.settings)
+        staging.stage_increment(self.staging_area, self.sources, source, self.settings)
 
     def load_diagnoses(self) -> None:
         extract = staging.staged_extract(self.warehouse, "d_icd_diagnoses")
         dimensions.merge_diagnoses(self.warehouse, extract)
 
     def load_patients(self) -> None:
-        patients, admissions = self.staged("patients"), self.staged("admissions")
-        dimensions.merge_patients(self.warehouse, patients, admissions)
+        """Redo the patients who are new or changed, or who have such an admission."""
+        inputs = (CHANGED["patients"], CHANGED["admissions"])
+        backlog = Backlog(self.warehouse, dimensions.DIM_PATIENT, *inputs)
+        tables = [self.staged("patients"), self.staged("admissions")]
+        if not backlog.is_everything:
+            affected = affected_keys("subject_id", *map(backlog.added, inputs))
+            tables = [affected.matching(rows, "subject_id") for rows in tables]
+        dimensions.merge_patients(backlog.warehouse, *tables)
 
     def load_caregivers(self) -> None:
         extract = staging.staged_extract(self.warehouse, "caregivers")
@@ -187,8 +228,8 @@ class Refresh:
         dimensions.add_new_wards(backlog.warehouse, backlog.added(transfers), stays)
 
     def load_admissions(self) -> None:
-        """Redo the patients who are new, or who have a new admission or transfer."""
-        inputs = (staging.STAGED["admissions"], staging.STAGED["transfers"], dimensions.DIM_PATIENT)
+        """Redo the patients who are new, or who have a new transfer or a changed admission."""
+        inputs = (CHANGED["admissions"], staging.STAGED["transfers"], dimensions.DIM_PATIENT)
         backlog = Backlog(self.warehouse, operational.FACT_ADMISSIONS, *inputs)
         admissions, transfers = self.staged("admissions"), self.staged("transfers")
         if not backlog.is_everything:
@@ -201,7 +242,8 @@ class Refresh:
             )
             admissions = materialize(patients.matching(admissions, "subject_id"))
             transfers = affected_keys("hadm_id", admissions).matching(transfers, "hadm_id")
-        operational.merge_admissions(backlog.warehouse, admissions, transfers, self.settings)
+        store = operational.restate_admissions if self.restates else operational.merge_admissions
+        store(backlog.warehouse, admissions, transfers, self.settings)
 
     def load_bridge(self) -> None:
         """Redo the admissions with a new diagnosis, or all of them if there are new codes."""
@@ -211,13 +253,23 @@ class Refresh:
         admissions = None
         if not backlog.is_everything:
             admissions = affected_keys("hadm_id", backlog.added(diagnoses))
-        operational.link_diagnoses(backlog.warehouse, self.staged("diagnoses_icd"), admissions)
+        self.store_bridge(backlog.warehouse, admissions)
+
+    def store_bridge(self, warehouse: Warehouse, admissions: Lookup | None) -> None:
+        operational.link_diagnoses(warehouse, self.staged("diagnoses_icd"), admissions)
 
     def load_bed_requests(self) -> None:
-        """Staged requests never change, so only the new ones are merged."""
+        """Take the new and revised requests, and retry failed lookups if a dimension has grown."""
         callouts = staging.STAGED["callout"]
-        backlog = Backlog(self.warehouse, operational.FACT_BED_COORDINATION, callouts)
-        operational.merge_bed_requests(backlog.warehouse, backlog.added(callouts))
+        members = (dimensions.DIM_PATIENT, dimensions.DIM_FACILITY)
+        backlog = Backlog(self.warehouse, operational.FACT_BED_COORDINATION, callouts, *members)
+        due = backlog.added(callouts)
+        if not self.restates:
+            operational.merge_bed_requests(backlog.warehouse, due)
+            return
+        if not backlog.is_everything and any(map(backlog.has_grown, members)):
+            due = operational.with_unresolved_requests(self.warehouse, due, self.staged("callout"))
+        operational.restate_bed_requests(backlog.warehouse, due)
 
     def load_lab_results(self) -> None:
         clinical.append_staged_lab_results(self.warehouse, self.settings)
@@ -230,6 +282,25 @@ class Refresh:
     def load_icu_journeys(self) -> None:
         clinical.merge_icu_journeys(self.warehouse, self.staged, self.run_time, self.settings)
 
+    def restate_icu_facts(self) -> None:
+        """Redo the affected stays in both facts. The journeys come last and clear the backlog."""
+        index_new_events(self.warehouse)
+        journeys, calendar = clinical.FACT_ICU_JOURNEY, self.settings.calendar.isoformat()
+        backlog = Backlog(self.warehouse, journeys, *ICU_INPUTS, scope=calendar)
+        stays, narrowed = None, {}
+        if not backlog.is_everything:
+            last_run = datetime.fromisoformat(self.warehouse.state(journeys).mark)
+            affected = AffectedStays.of(backlog, open_from=min(last_run, self.run_time).date())
+            stays = affected.keys
+            narrowed = {"icu_stays": affected.stays, "icu_events": affected.events}
+
+        def read(source: str) -> DataFrame:
+            return narrowed[source] if source in narrowed else self.staged(source)
+
+        run = (self.run_time, self.settings)
+        clinical.restate_icu_days(self.warehouse, read, stays, self.snapshot_days, *run)
+        clinical.restate_icu_journeys(backlog.warehouse, read, stays, *run)
+
     def _phase(self, name: str, *loads: Callable[[], None]) -> None:
         _log.info("Refresh of %s: %s", self.warehouse.root, name)
         try:

@@ -1,23 +1,24 @@
-"""The sixteen staging tables: seven replaced in full, nine appended beyond a high-water mark."""
+"""The sixteen staging tables: seven replaced in full, nine that take only what is new."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremart.functions.text import strip_cr
-from caremart.operators.incremental import above_mark, high_water_mark
+from caremart.operators.incremental import above_mark, unseen_rows
 from caremart.operators.relational import union_all
 from caremart.plans.ingest import replace_with_records
 from caremart.settings import CLASSIC, Settings
 from caremart.sources import layouts
-from caremart.sources.layouts import DELIVERED_IN_FULL, FEEDS, Layout
+from caremart.sources.layouts import DELIVERED_IN_FULL, FEEDS, REVISIONS, Layout
 from caremart.sources.tables import Extract, Sources, latest_extract
 from caremart.storage.table import Table
-from caremart.storage.warehouse import Load, Months, Warehouse
+from caremart.storage.warehouse import Load, Parts, Warehouse
+from caremart.storage.writes import restate
 
 FULL_LOAD, INCREMENTAL_LOAD = "FULL LOAD", "INCREMENTAL LOAD"
 
@@ -27,15 +28,16 @@ def _full(layout: Layout, key: str, drop: Sequence[str] = ()) -> Table:
     return Table(f"stage_{layout.name}", columns, key=(key,))
 
 
-def _incremental(layout: Layout, key: tuple[str, ...] = (), drop: Sequence[str] = ()) -> Table:
-    columns = _without(layout, "store_time", *drop)
-    return Table(f"stage_{layout.name}", {**columns, "run_no": "int"}, key=key)
+def _incremental(layout: Layout, drop: Sequence[str] = ()) -> Table:
+    columns = {**_without(layout, "store_time", *drop), "run_no": "int"}
+    return Table(f"stage_{layout.name}", columns, layout.unique[0], other_keys=layout.unique[1:])
 
 
 def _feed(feed: str, *measures: str) -> Table:
     ids = ("row_id", "subject_id", "hadm_id", "icu_stay_id", "item_id", "cg_id")
     columns = {name: layouts.ICU_EVENTS.columns[name] for name in (*ids, "event_time", *measures)}
-    return Table(f"stage_{feed}", {**columns, "run_no": "int"}, dated_by="event_time")
+    columns["run_no"] = "int"
+    return Table(f"stage_{feed}", columns, key=("row_id",), dated_by="event_time")
 
 
 def _without(layout: Layout, *names: str) -> dict[str, str]:
@@ -58,7 +60,6 @@ INCREMENTAL_TABLES = {
     "lab_events": _incremental(layouts.LAB_EVENTS),
     "admissions": _incremental(
         layouts.ADMISSIONS,
-        key=("hadm_id",),
         drop=("death_time", "language", "religion", "marital_status", "ed_reg_time", "ed_out_time"),
     ),
     "diagnoses_icd": _incremental(layouts.DIAGNOSES_ICD),
@@ -99,14 +100,16 @@ def cleaned(source: str, rows: DataFrame) -> DataFrame:
     return rows
 
 
-def stage_full(warehouse: Warehouse, sources: Sources, source: str) -> None:
+def stage_full(
+    warehouse: Warehouse, sources: Sources, source: str, settings: Settings = CLASSIC
+) -> None:
     """Replace a staging table with its source, or with the latest of its source's dated copies."""
     with warehouse.load(FULL_TABLES[source], FULL_LOAD) as load:
         rows = sources.copies(source)
         if "extract_date" in rows.columns:
             replace_with_extract(load, source, latest_extract(rows))
         else:
-            load.replace(rows)
+            load.replace(sources.read_amended(source) if settings.corrected else rows)
 
 
 def replace_with_extract(load: Load, source: str, extract: Extract) -> None:
@@ -121,25 +124,28 @@ def replace_with_extract(load: Load, source: str, extract: Extract) -> None:
 def stage_increment(
     warehouse: Warehouse, sources: Sources, source: str, settings: Settings = CLASSIC
 ) -> None:
-    """Append the source's rows that lie strictly beyond the greatest staged mark value.
+    """Stage what is new in a source.
 
-    Rows without a value, ties with the mark and rows that arrive behind it are never staged;
+    Under the corrected rules that is every row not staged yet, whatever its time or id, and every
+    revision. The classic rules take only rows strictly beyond the greatest staged mark value. They
+    never stage rows without a value, ties with the mark or rows that arrive behind it;
     `reconcile_lab_load` and `late_arrival_profile` show how many those are.
     """
-    table, column = INCREMENTAL_TABLES[source], MARK_COLUMNS[source]
-    mark = settings.id_floor if table.columns[column] == layouts.ID else settings.time_floor
-    with warehouse.load(table, INCREMENTAL_LOAD) as load:
+    with warehouse.load(INCREMENTAL_TABLES[source], INCREMENTAL_LOAD) as load:
         if load.mark is not None:
-            raise ValueError(f"{table.name} is loaded by a stream, which would repeat these rows")
-        if not load.is_empty:
-            # Every write lies beyond those before it, so the tail holds the maximum.
-            mark = high_water_mark(load.read_tail(), column, mark)
-        append_staged(load, source, above_mark(sources.read(source), column, mark))
+            raise ValueError(f"{load.table.name} is loaded by a stream, which would repeat rows")
+        if not settings.corrected:
+            _append_beyond_mark(load, source, sources.read(source), settings)
+        elif source in REVISIONS:
+            rows = _labelled(load, source, sources.read_amended(source))
+            restate(load, rows, scope=sources.lookup(source, "row_id"), stamps=["run_no"])
+        else:
+            append_staged(load, source, unseen_rows(sources.read(source), load.read(), "row_id"))
 
 
 def append_staged(load: Load, source: str, rows: DataFrame) -> None:
     """Append new source rows, cleaned and labelled with the run that added them."""
-    load.append(cleaned(source, rows).withColumn("run_no", F.lit(load.run_no)))
+    load.append(_labelled(load, source, rows))
 
 
 def staged_extract(warehouse: Warehouse, source: str) -> Extract:
@@ -149,7 +155,23 @@ def staged_extract(warehouse: Warehouse, source: str) -> Extract:
     return Extract(date.fromisoformat(mark) if mark else None, warehouse.read(table))
 
 
-def staged_icu_events(warehouse: Warehouse, months: Months = None) -> DataFrame:
+def staged_icu_events(warehouse: Warehouse, months: Parts = None) -> DataFrame:
     """The four staged feeds stacked, with nulls where a feed lacks a column."""
     feeds = (warehouse.read(STAGED[feed], months).withColumn("feed", F.lit(feed)) for feed in FEEDS)
     return union_all(feeds, fill_missing=True)
+
+
+def _labelled(load: Load, source: str, rows: DataFrame) -> DataFrame:
+    return cleaned(source, rows).withColumn("run_no", F.lit(load.run_no))
+
+
+def _append_beyond_mark(load: Load, source: str, rows: DataFrame, settings: Settings) -> None:
+    """The greatest value is observed during the write and committed with it."""
+    column = MARK_COLUMNS[source]
+    is_id = load.table.columns[column] == layouts.ID
+    mark = settings.id_floor if is_id else settings.time_floor
+    if load.progress:
+        mark = (int if is_id else datetime.fromisoformat)(load.progress[column])
+    new_rows = _labelled(load, source, above_mark(rows, column, mark))
+    if greatest := load.append(new_rows, greatest=f"string(max({column}))")["greatest"]:
+        load.progress = {column: greatest}

@@ -26,6 +26,11 @@ class ForeignKey(NamedTuple):
     column_name: str
     parent: str
 
+    @property
+    def source(self) -> str:
+        """What is scanned for the child's rows: the four feeds are one table."""
+        return "icu_events" if self.child in FEEDS else self.child
+
 
 _OF_AN_ADMISSION = ("callout", "diagnoses_icd", "icu_stays", "transfers", "services", *FEEDS)
 
@@ -44,7 +49,7 @@ ORPHAN_ROWS = Table(
     {**dict.fromkeys(ForeignKey._fields, "string"), "key_value": "string", "row_id": "bigint"},
 )
 
-_CHILDREN = tuple(dict.fromkeys(key.child for key in FOREIGN_KEYS))
+_CHILDREN = tuple(dict.fromkeys(key.source for key in FOREIGN_KEYS))
 _PARENT_COLUMNS = {key.parent: key.column_name for key in FOREIGN_KEYS}
 
 # A value of any foreign key, in one shape: its parent's number, then an id or a text code.
@@ -101,15 +106,16 @@ def _checked_rows(sources: Sources, name: str) -> DataFrame:
     return with_comparable_codes(rows) if "icd9_code" in rows.columns else rows
 
 
-def _links(child: str, rows: DataFrame) -> DataFrame:
-    """One row per row of the child and foreign key that it fills."""
-    links = [
-        ", ".join([str(key_no), *_value(key.parent)])
-        for key_no, key in enumerate(FOREIGN_KEYS)
-        if key.child == child
-    ]
+def _links(source: str, rows: DataFrame) -> DataFrame:
+    """One row per row of the source and foreign key that it fills."""
+
+    def link(key_no: int, key: ForeignKey) -> str:
+        applies = f"feed = '{key.child}'" if key.child in FEEDS else "true"
+        return ", ".join([f"if({applies}, {key_no}, NULL)", *_value(key.parent)])
+
+    links = [link(key_no, key) for key_no, key in enumerate(FOREIGN_KEYS) if key.source == source]
     stacked = f"stack({len(links)}, {', '.join(links)}) AS (key_no, {', '.join(_VALUE)})"
-    return rows.selectExpr("row_id", stacked).where("id IS NOT NULL AND code IS NOT NULL")
+    return rows.selectExpr("row_id", stacked).dropna(subset=["key_no", "id", "code"])
 
 
 def _value(parent: str) -> tuple[str, str, str]:

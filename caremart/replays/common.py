@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caremart.plans.dimensions import DIM_FACILITY, DIM_PATIENT, attributes_of, merge_patients
+from caremart.plans.dimensions import merge_patients, with_business_ids
 from caremart.plans.staging import STAGED
 from caremart.sources.tables import Sources
 from caremart.storage.table import Table
@@ -16,13 +16,6 @@ from caremart.storage.warehouse import Load, Warehouse
 FIRST_RUN = datetime(2009, 1, 1)
 LAST_RUN = datetime(2015, 1, 1)
 
-# The surrogate keys that replays show as business ids: their dimension and the id's name.
-_BUSINESS_IDS = {
-    "patient_sk": (DIM_PATIENT, "patient_id"),
-    "submit_ward_sk": (DIM_FACILITY, "submit_ward_id"),
-    "callout_ward_sk": (DIM_FACILITY, "callout_ward_id"),
-}
-
 
 class DrillError(RuntimeError):
     """A failure raised on purpose, to rehearse recovery."""
@@ -51,11 +44,4 @@ def register_patients(warehouse: Warehouse, sources: Sources) -> None:
 
 def read_with_business_ids(warehouse: Warehouse, fact: Table) -> DataFrame:
     """A stored fact with the ids of its patient and wards in place of their surrogate keys."""
-    stored = rows = warehouse.read(fact)
-    columns = list(fact.columns)
-    for key, (dimension, name) in _BUSINESS_IDS.items():
-        if key in columns:
-            ids = attributes_of(warehouse, dimension, f"{dimension.key[0]} AS {name}")
-            rows = ids.join(rows, key, spread_by=fact.key, origin=stored)
-            columns[columns.index(key)] = name
-    return rows.selectExpr(*columns)
+    return with_business_ids(warehouse, fact, warehouse.read(fact))

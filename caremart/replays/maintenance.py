@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from caremart.domain.admissions import revised_admissions
 from caremart.functions.times import DayRange, moment
 from caremart.operators.incremental import high_water_mark
-from caremart.plans import maintenance
-from caremart.replays.common import FIRST_RUN, open_replay
-from caremart.settings import CLASSIC
+from caremart.plans import dimensions, maintenance, operational, revisions
+from caremart.replays.common import FIRST_RUN, open_replay, register_patients
+from caremart.session import run_together
+from caremart.settings import CLASSIC, CORRECTED
 from caremart.sources.tables import Sources
 
 _RESTATED_DAYS = DayRange(date(2008, 12, 20), date(2009, 3, 10))
@@ -58,10 +60,26 @@ def patient_change_feed(
     """The patients whose coverage the second of two runs inserts or updates, old and new."""
     sources, warehouse = open_replay(spark, source_dir)
     for batch_no, seen in enumerate((sources.as_of(first_run), sources), start=1):
-        maintenance.publish_coverage_changes(warehouse, seen.read("admissions"), batch_no)
+        patients, admissions = seen.read("patients"), seen.read("admissions")
+        maintenance.publish_coverage_changes(warehouse, patients, admissions, batch_no)
     return maintenance.coverage_changes(warehouse, batch_no=2)
 
 
+def apply_source_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every stored value of the operational facts that merging the sources' revisions alters."""
+    sources, warehouse = open_replay(spark, source_dir)
+    admissions, transfers = sources.read("admissions"), sources.read("transfers")
+    wards = partial(dimensions.add_new_wards, warehouse, transfers, sources.read("icu_stays"))
+    run_together(spark, [partial(register_patients, warehouse, sources), wards])
+    first_loads = [
+        partial(operational.merge_admissions, warehouse, admissions, transfers, CORRECTED),
+        partial(operational.merge_bed_requests, warehouse, sources.read("callout")),
+    ]
+    run_together(spark, first_loads)
+    revisions.merge_revisions(warehouse, sources)
+    return revisions.value_changes(warehouse).drop("run_no")
+
+
 def revise_affected_admissions(
     spark: SparkSession, source_dir: str, first_run: datetime = FIRST_RUN
 ) -> DataFrame:

@@ -1,13 +1,18 @@
-"""Replays of the scheduled jobs: a first refresh, a catch-up, a restart and a run of nights."""
+"""Replays of the scheduled jobs: refreshes, restarts, runs of nights and publishing."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caremart.operators.relational import literal_rows
-from caremart.plans.clinical import FACT_DAILY_ICU, FACT_LAB_EVENT
+from caremart.functions import named
+from caremart.operators.relational import literal_rows, union_all
+from caremart.plans.clinical import CLINICAL_MART, FACT_DAILY_ICU, FACT_LAB_EVENT
+from caremart.plans.dimensions import BUSINESS_IDS, DIM_PATIENT, UNKNOWN_KEY
+from caremart.plans.publish import publish
 from caremart.plans.refresh import FACTS, STAR_TABLES, RefreshError, nightly_snapshot, refresh
 from caremart.replays.common import (
     FIRST_RUN,
@@ -18,7 +23,9 @@ from caremart.replays.common import (
     read_with_business_ids,
     register_patients,
 )
-from caremart.scratch import scratch_path
+from caremart.scratch import materialize, scratch_path
+from caremart.settings import CORRECTED
+from caremart.storage.table import Table
 from caremart.storage.warehouse import Warehouse
 
 # Three nights in a row, then one after three missed nights.
@@ -28,6 +35,17 @@ _NIGHTS = (
     datetime(2009, 1, 2, 2),
     datetime(2009, 1, 6, 2),
 )
+_DAY_AFTER_THE_NIGHTS = datetime(2009, 1, 7)
+
+# One measure of each fact, whose sum shows whether two states of it agree.
+_TOTALLED = (
+    "days_until_next_admission",
+    "sequence_number",
+    "bed_placement_delay_hours",
+    "value_num",
+    "net_fluid_ml",
+    "vent_duration_hours",
+)
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -50,16 +68,60 @@ def refresh_warehouse_catch_up(
 
 def refresh_warehouse_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Status and size of each fact after a refresh stopped at the lab fact, and after its rerun."""
-    warehouse = Warehouse.in_scratch(spark)
-    try:
-        drill = fail_before_commit(FACT_LAB_EVENT)
-        refresh(spark, source_dir, warehouse.root, LAST_RUN, checks=[drill])
-    except RefreshError as error:
-        if not isinstance(error.__cause__, DrillError):
-            raise
-    after_failure = _fact_states(warehouse, attempt=1)
-    restarted = refresh(spark, source_dir, warehouse.root, LAST_RUN)
-    return after_failure.unionByName(_fact_states(restarted, attempt=2))
+    attempts = enumerate(_stopped_and_restarted(spark, source_dir), start=1)
+    return union_all([_fact_states(warehouse, attempt) for attempt, warehouse in attempts])
+
+
+def refresh_warehouse_corrected(
+    spark: SparkSession, source_dir: str, first_run: datetime = FIRST_RUN
+) -> DataFrame:
+    """Size, unknown keys and total of each table after two refreshes under the corrected rules."""
+    run = partial(refresh, spark, source_dir, scratch_path(spark, "warehouse"), settings=CORRECTED)
+    totals = []
+    for run_no, (run_time, seen_before) in enumerate([(first_run,) * 2, (LAST_RUN, None)], start=1):
+        warehouse = run(run_time, seen_before=seen_before)
+        for table in STAR_TABLES:
+            totals.append(_totals(table, warehouse.read(table)).selectExpr(f"{run_no} run_no", "*"))
+    return union_all(totals)
+
+
+def warehouse_job_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The log of the clinical facts over a refresh, two nightly runs and another refresh."""
+    folder = scratch_path(spark, "warehouse")
+
+    def refresh_at(moment: datetime) -> Warehouse:
+        return refresh(spark, source_dir, folder, moment, settings=CORRECTED, seen_before=moment)
+
+    nightly_at = partial(nightly_snapshot, spark, source_dir, folder)
+    runs = (
+        (refresh_at, FIRST_RUN, CLINICAL_MART),
+        *((nightly_at, night, [FACT_DAILY_ICU]) for night in _NIGHTS[2:]),
+        (refresh_at, _DAY_AFTER_THE_NIGHTS, CLINICAL_MART),
+    )
+    totals = []
+    for run_no, (job, run_time, facts) in enumerate(runs, start=1):
+        warehouse = job(run_time)
+        for fact in facts:
+            labels = named(run_no=str(run_no), log_id=f"{warehouse.state(fact).log_id}L")
+            totals.append(_totals(fact, warehouse.read(fact)).select("row_count", "total", *labels))
+    entries = warehouse.audit_log().drop("run_no").join(union_all(totals), "log_id")
+    logged = ("table_name", "job_name", "action_name", "affected_rows")
+    return entries.select("run_no", *logged, "row_count", "total", "log_id", "logged_at")
+
+
+def publish_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the views and the export show after a refresh that stopped, and after its rerun."""
+    export_dir, shown = scratch_path(spark, "export"), []
+    channels = {
+        "view": spark.table,
+        "export": lambda name: spark.read.parquet(f"{export_dir}/{name}"),
+    }
+    for attempt, warehouse in enumerate(_stopped_and_restarted(spark, source_dir), start=1):
+        publish(warehouse, export_dir)
+        for channel, read in channels.items():
+            labels = named(attempt=str(attempt), channel=repr(channel))
+            shown.append(materialize(_published_totals(read).select(*labels, "*")))
+    return union_all(shown)
 
 
 def nightly_icu_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -79,6 +141,50 @@ def nightly_icu_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _stopped_and_restarted(spark: SparkSession, source_dir: str) -> Iterator[Warehouse]:
+    """A new warehouse after a refresh that is stopped at the lab fact, and after its rerun."""
+    warehouse = Warehouse.in_scratch(spark)
+    try:
+        drill = fail_before_commit(FACT_LAB_EVENT)
+        refresh(spark, source_dir, warehouse.root, LAST_RUN, checks=[drill])
+    except RefreshError as error:
+        if not isinstance(error.__cause__, DrillError):
+            raise
+    yield warehouse
+    yield refresh(spark, source_dir, warehouse.root, LAST_RUN)
+
+
+def _total(table: Table) -> str:
+    measure = next((name for name in _TOTALLED if name in table.columns), "0")
+    return f"coalesce(double(sum({measure})), 0)"
+
+
+def _totals(table: Table, rows: DataFrame) -> DataFrame:
+    keys = [key for key in BUSINESS_IDS if key in table.columns and table in FACTS]
+    unknown = (f"count_if({key} = {UNKNOWN_KEY})" for key in keys)
+    measures = named(row_count="count(*)", unknown_keys=" + ".join(unknown) or "0L")
+    return rows.agg(*named(table_name=repr(table.name)), *measures, *named(total=_total(table)))
+
+
+def _published_totals(read: Callable[[str], DataFrame]) -> DataFrame:
+    """Each table's rows, the patients that its keys reach in the dimension, and its total."""
+
+    def per_patient(table: Table) -> DataFrame:
+        key = "patient_sk" if table in FACTS and "patient_sk" in table.columns else "bigint(NULL)"
+        groups = read(table.name).groupBy(*named(table_name=repr(table.name), patient_sk=key))
+        return groups.agg(*named(n="count(*)", total=_total(table)))
+
+    patients = read(DIM_PATIENT.name).select("patient_sk", "patient_id")
+    zeros = [{"table_name": table.name, "n": 0, "total": 0.0} for table in STAR_TABLES]
+    groups = [literal_rows(patients.sparkSession, zeros), *map(per_patient, STAR_TABLES)]
+    return (
+        union_all(groups, fill_missing=True)
+        .join(patients, "patient_sk", "left")
+        .groupBy("table_name")
+        .agg(*named(row_count="sum(n)", patient_count="count(patient_id)", total="sum(total)"))
+    )
+
+
 def _fact_states(warehouse: Warehouse, attempt: int) -> DataFrame:
     states = [
         {"table_name": r.table_name, "status": r.status, "has_error": r.error_message is not None}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caremart.domain.diagnoses import with_comparable_codes
 from caremart.functions import named
 from caremart.functions.text import folded, is_abnormal
 from caremart.functions.times import year_of_key
@@ -11,7 +12,7 @@ from caremart.operators.relational import union_all, with_share_of_total
 from caremart.plans.clinical import FACT_DAILY_ICU, FACT_ICU_JOURNEY, FACT_LAB_EVENT
 from caremart.plans.dimensions import DIM_DATE, DIM_DIAGNOSIS, DIM_LAB_ITEMS, DIM_PATIENT
 from caremart.plans.operational import BRIDGE_DIAGNOSIS, FACT_ADMISSIONS, FACT_BED_COORDINATION
-from caremart.reports.marts import LiveMarts, Marts
+from caremart.reports.marts import LiveMarts, Marts, require_last_admissions
 from caremart.sources.tables import Sources
 
 
@@ -85,13 +86,15 @@ def icu_usage(marts: Marts) -> DataFrame:
 def mortality_rate(marts: Marts) -> DataFrame:
     """Deaths in hospital over admissions, by year and primary diagnosis.
 
-    A stored warehouse must have been loaded under the corrected rules; the classic ones leave
-    out the admissions in which patients die.
+    Of several spellings of a code, the one that was added last gives the title.
+
+    Raises:
+        UnsuitableRules: If the marts follow the classic rules.
     """
+    require_last_admissions(marts)
     primary = marts.read(BRIDGE_DIAGNOSIS).where("is_primary_diagnosis")
-    titles = marts.read(DIM_DIAGNOSIS).select(
-        "diagnosis_sk", *named(short_title=folded("short_title"))
-    )
+    codes = with_comparable_codes(marts.read(DIM_DIAGNOSIS)).groupBy("icd9_code")
+    titles = codes.agg(*named(short_title=folded("max_by(short_title, diagnosis_sk)")))
     measures = {
         "admission_count": "count(*)",
         "death_count": "count_if(is_hospital_mortality)",
@@ -100,9 +103,9 @@ def mortality_rate(marts: Marts) -> DataFrame:
     return (
         marts.read(FACT_ADMISSIONS)
         .join(primary, "diagnosis_group_sk")
-        .groupBy(*named(year=year_of_key("admit_date_sk")), "diagnosis_sk", "icd9_code")
+        .groupBy(*named(year=year_of_key("admit_date_sk")), "icd9_code")
         .agg(*named(**measures))
-        .join(titles, "diagnosis_sk")
+        .join(titles, "icd9_code")
         .select("year", "icd9_code", "short_title", *measures)
     )
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,16 +16,16 @@ from caremart.domain.treatments import journeys, milestones
 from caremart.domain.wards import bed_request_measures
 from caremart.functions.text import diagnosis_code
 from caremart.operators.lookup import Lookup
+from caremart.plans.configuration import stored_settings
 from caremart.plans.dimensions import calendar_days
 from caremart.settings import CORRECTED, Settings
 from caremart.sources.tables import Sources
 from caremart.storage.table import Table
+from caremart.storage.warehouse import Warehouse
 
 
-class Marts(Protocol):
-    """Anything that can supply dimensions and facts, such as a `Warehouse`."""
-
-    def read(self, table: Table) -> DataFrame: ...
+class UnsuitableRules(ValueError):
+    """A report would mislead on marts that were loaded under these rules."""
 
 
 @dataclass(frozen=True)
@@ -50,7 +49,7 @@ class LiveMarts:
         return coverage.withColumnRenamed("patient_id", "patient_sk")
 
     def dim_diagnosis(self) -> DataFrame:
-        codes = one_row_per_code(self.sources.read("d_icd_diagnoses"))
+        codes = one_row_per_code(self.sources.read("d_icd_diagnoses"), diagnosis_code)
         return codes.withColumn("diagnosis_sk", diagnosis_code("icd9_code"))
 
     def dim_lab_items(self) -> DataFrame:
@@ -93,3 +92,16 @@ class LiveMarts:
 
     def _tables(self, *names: str) -> list[DataFrame]:
         return [self.sources.read(name) for name in names]
+
+
+type Marts = Warehouse | LiveMarts
+
+
+def require_last_admissions(marts: Marts) -> None:
+    """Refuse marts under the classic rules, which lack the admissions in which patients die."""
+    settings = stored_settings(marts) if isinstance(marts, Warehouse) else marts.settings
+    if settings and not settings.corrected:
+        raise UnsuitableRules(
+            "The classic rules leave out each patient's last admission, and with it nearly all "
+            "deaths. Load a warehouse under the corrected rules for this report."
+        )

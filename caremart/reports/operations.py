@@ -14,7 +14,7 @@ from caremart.operators.ordered import following, scan_in_order
 from caremart.operators.quantiles import exact_quantiles
 from caremart.plans.dimensions import UNKNOWN_KEY
 from caremart.reports.marts import LiveMarts
-from caremart.scratch import materialize
+from caremart.scratch import materialize, materialize_measured
 from caremart.sources.deliveries import judge_records, last_valid_records
 from caremart.sources.layouts import CAREGIVERS, SERVICES
 from caremart.sources.tables import Sources, latest_extract
@@ -102,13 +102,14 @@ def caregiver_workload_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = Sources(spark, source_dir)
     judged = judge_records(sources.read("csv_lines"), CAREGIVERS)
     by_delivery = Window.partitionBy("cg_id").orderBy("extract_date")
-    careers = Lookup.materialized(
+    careers, found = materialize_measured(
         last_valid_records(judged, CAREGIVERS, "cg_id", "extract_date")
         .withColumn("role", folded("label"))
         .withColumn("role_before", F.lag("role").over(by_delivery))
         .where("role IS DISTINCT FROM role_before")
         .groupBy("cg_id")
-        .agg(*named(changes="collect_list(struct(extract_date, role))"))
+        .agg(*named(changes="collect_list(struct(extract_date, role))")),
+        n_changes="coalesce(sum(size(changes)), 0)",
     )
     last_change = "array_max(filter(changes, c -> c.extract_date <= date(event_time)))"
     groups = named(
@@ -121,7 +122,8 @@ def caregiver_workload_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     events = sources.read("icu_events").where("event_time IS NOT NULL")
     return (
-        careers.join(events, "cg_id", how="left")
+        Lookup(careers, found["n_changes"])
+        .join(events, "cg_id", how="left")
         .groupBy(*groups, "cg_id", "icu_stay_id")
         .count()
         .groupBy("year", "feed", "role")

@@ -1,28 +1,28 @@
-"""Bulk load of a folder of CSV files, `<SOURCE>.csv`, into typed tables."""
+"""Bulk load of a folder of CSV files, `<SOURCE>.csv`, into typed tables.
+
+Records follow the strict rules of `deliveries`, except that times may have fractions of a second.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from caremart.functions import named
+from caremart.operators.ordered import running_max, running_sum, scan_in_order
+from caremart.scratch import materialize, temporary_steps
 from caremart.session import run_together
+from caremart.sources.deliveries import REQUIRED, SHAPE, TYPE, WIDTH, judge_lines
 from caremart.sources.layouts import CSV_LINES, FEEDS, ICU_EVENTS, TABLES, Layout
 from caremart.storage.table import Table
 from caremart.storage.warehouse import Warehouse
 
-# Quotes are doubled inside a quoted field, a backslash is ordinary and nothing is trimmed. With
-# no line separator named, LF and CRLF files both load cleanly. With no time format named, times
-# are read in ISO order by Spark's fastest parser.
-CSV_FORMAT = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 # A source folder as CSV: one set of files per table, except that each ICU feed has its own.
 FILE_LAYOUTS = (
     *(layout for layout in TABLES.values() if layout not in (ICU_EVENTS, CSV_LINES)),
@@ -30,10 +30,48 @@ FILE_LAYOUTS = (
 )
 
 
-def read_csv(spark: SparkSession, path: str, layout: Layout, **options: str) -> DataFrame:
-    """A CSV file, or a folder of them, bound to a layout by position. A bad line is an error."""
-    strict = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
-    return spark.read.schema(layout.schema).options(**CSV_FORMAT | strict | options).csv(path)
+@dataclass(frozen=True)
+class CsvFormat:
+    """How a set of files differs from the plain format.
+
+    Attributes:
+        multiline: Whether quoted fields may hold line breaks. This costs a shuffle.
+        most_lines: A record of more lines is taken for an unclosed quote, and fails the load.
+        time_format: A pattern of Spark's, if times are not written in ISO order.
+        constrained: Whether a missing required value or an overlong text fails the load too.
+    """
+
+    multiline: bool = False
+    most_lines: int = 100_000
+    time_format: str | None = None
+    constrained: bool = False
+
+
+PLAIN_CSV = CsvFormat()
+
+
+def read_csv(
+    spark: SparkSession, path: str, layout: Layout, csv_format: CsvFormat = PLAIN_CSV
+) -> DataFrame:
+    """A CSV file, or a folder of them, bound to a layout by position. A bad record is an error.
+
+    Large files are read as blocks in parallel, also when their records span lines. The error names
+    the file and the fault but not the record, which may identify a patient.
+    """
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS path", "_metadata.file_block_start AS block", "value AS line"
+    )
+    if csv_format.multiline:
+        records = _joined_records(lines, csv_format.most_lines)
+    else:
+        marked = lines.withColumn("first_block", F.expr("if(block = 0, xxhash64(path) | 1, 0)"))
+        records = marked.mapInArrow(_without_headers, "path string, line string")
+    judged = judge_lines(records, layout, fractions=True, time_format=csv_format.time_format)
+
+    faults = (SHAPE, TYPE, REQUIRED, WIDTH) if csv_format.constrained else (SHAPE, TYPE)
+    message = F.concat_ws(" ", F.lit("Bad record in"), "path", F.lit("-"), "reason", "column_name")
+    is_sound = F.when(F.col("reason").isin(*faults), F.raise_error(message)).otherwise(True)
+    return judged.where(is_sound).select(*layout.columns)
 
 
 def source_table(layout: Layout) -> Table:
@@ -42,17 +80,56 @@ def source_table(layout: Layout) -> Table:
 
 
 def load_csv_folder(
-    warehouse: Warehouse, folder: str, layouts: Sequence[Layout] = FILE_LAYOUTS, **options: str
+    warehouse: Warehouse,
+    folder: str,
+    layouts: Sequence[Layout] = FILE_LAYOUTS,
+    csv_format: CsvFormat = PLAIN_CSV,
 ) -> None:
     """Replace each source's typed table with its files.
 
-    A malformed line fails that source's load and is raised once the others have finished.
-    `options` override those of Spark's CSV reader, for instance the timestamp format.
+    A bad record fails that source's load and is raised once the others have finished.
     """
 
     def load_source(layout: Layout) -> None:
         with warehouse.load(source_table(layout), "BULK LOAD") as load:
             path = f"{folder}/{layout.file_name}"
-            load.replace(read_csv(warehouse.spark, path, layout, **options))
+            load.replace(read_csv(warehouse.spark, path, layout, csv_format))
+
+    with temporary_steps(warehouse.spark):
+        run_together(warehouse.spark, [partial(load_source, layout) for layout in layouts])
+
+
+def _without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the line with which a file's first block begins. In SQL that would take a shuffle."""
+    last = 0
+    for lines in filter(len, batches):
+        blocks = lines["first_block"].to_numpy()
+        is_header = (blocks != 0) & (blocks != np.append(last, blocks[:-1]))
+        last = blocks[-1]
+        yield lines.select(["path", "line"]).filter(~is_header)
+
 
-    run_together(warehouse.spark, [partial(load_source, layout) for layout in layouts])
+def _joined_records(lines: DataFrame, most_lines: int) -> DataFrame:
+    """The records after each file's first. A line begins one if the quotes before it are even."""
+    quotes = """length(line) - length(replace(line, '"'))"""
+    numbered = lines.select("*", *named(place="monotonically_increasing_id()", quotes=quotes))
+    placed = materialize(
+        scan_in_order(
+            materialize(numbered),
+            ["path"],
+            ["block", "place"],
+            {"line_no": running_sum("1"), "quotes_through": running_sum("quotes")},
+            {"first_line": running_max("if((quotes_through - quotes) % 2 = 0, line_no, NULL)")},
+        )
+    )
+    is_whole = F.expr("line_no = first_line AND quotes % 2 = 0")
+    unclosed = F.raise_error(F.concat(F.lit("Bad record in "), "path", F.lit(" - unclosed quote")))
+    joined = (
+        placed.where(~is_whole)
+        .where(F.when(F.expr(f"line_no - first_line >= {most_lines}"), unclosed).otherwise(True))
+        .groupBy("path", "first_line")
+        .agg(*named(lines="sort_array(collect_list(struct(line_no, line)))", quotes="sum(quotes)"))
+        .where("first_line > 1 OR quotes % 2 = 1")
+        .selectExpr("path", "array_join(lines.line, '\n') AS line")
+    )
+    return placed.where(is_whole).where("line_no > 1").select("path", "line").unionByName(joined)

@@ -2,62 +2,81 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from caremart.files import Folder
 from caremart.functions import named
 from caremart.operators.lookup import Lookup
-from caremart.operators.ordered import running_max, running_sum, scan_in_order
+from caremart.operators.merge import missing_rows
+from caremart.operators.ordered import running_sum, scan_in_order
+from caremart.operators.relational import no_rows
 from caremart.scratch import materialize
+from caremart.sources.layouts import CSV_LINES
+from caremart.storage.table import Table
+from caremart.storage.warehouse import Warehouse
+from caremart.storage.writes import store_changes
 
-_DELIVERY_PATH = r"^.*/(\d{4}-\d{2}-\d{2})/([^/]+\.csv)(?:/[^/]+)?$"
+# Every file ever read, by its path from the delivery date on.
+KNOWN_FILES = Table(
+    "known_files", {"file_id": "bigint", "path": "string"}, key=("path",), surrogate_key="file_id"
+)
 
+_DELIVERIES = "????-??-??/*.csv"
+_DELIVERY_PATH = r"/(\d{4}-\d{2}-\d{2}/[^/]+\.csv(?:/[^/]+)?)$"
+_LINE_BITS = 31
 
-def read_delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
+
+def read_delivered_lines(warehouse: Warehouse, folder: str) -> DataFrame:
     """The lines of `<folder>/<yyyy-MM-dd>/<SOURCE>.csv`, in the layout of `csv_lines`.
 
-    `<SOURCE>.csv` is a file or a folder of files. Lines and files are numbered in the order of
-    their paths, so adding a later delivery changes no number of an earlier one.
+    `<SOURCE>.csv` is a file or a folder of files. The warehouse gives each file a lasting id, and a
+    line's id is made of that and its number. Ids therefore stay the same when other files are
+    added, under whatever date, or archived.
 
     A large file is read as blocks in parallel. Lines are numbered within their block, and each
     block is then shifted by the lines of those before it.
     """
+    spark = warehouse.spark
+    if Folder(spark, folder).exists("") and not Folder(spark, folder).count(_DELIVERIES):
+        return no_rows(spark, CSV_LINES.columns)
     lines = materialize(
-        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+        spark.read.text(f"{folder}/{_DELIVERIES}", lineSep="\n", recursiveFileLookup=True)
         .where(f"_metadata.file_path RLIKE r'{_DELIVERY_PATH}'")
         .selectExpr(
-            "_metadata.file_path AS path",
+            "_metadata.file_path AS uri",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS place",
             "value AS line",
         )
     )
-    blocks = Lookup.materialized(_numbered_blocks(lines))
-    return blocks.join(lines, "path", "block", spread_by=["place"]).selectExpr(
-        "place + to_line_id AS line_id",
+    blocks = Lookup.materialized(_numbered_blocks(warehouse, lines))
+    return blocks.join(lines, "uri", "block", spread_by=["place"]).selectExpr(
+        f"shiftleft(file_id, {_LINE_BITS}) + (place + to_line_no) AS line_id",
         "file_id",
         "file_name",
         "extract_date",
-        "int(place + to_line_id - lines_before_file) AS line_no",
+        "int(place + to_line_no) AS line_no",
         "line",
     )
 
 
-def _numbered_blocks(lines: DataFrame) -> DataFrame:
-    blocks = lines.groupBy("path", "block").agg(
-        *named(size="count(*)", last_place="max(place)", all_blocks="0")
+def _numbered_blocks(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    blocks = materialize(
+        lines.groupBy("uri", "block")
+        .agg(*named(size="count(*)", last_place="max(place)"))
+        .selectExpr("*", f"regexp_extract(uri, r'{_DELIVERY_PATH}') AS path")
     )
-    return scan_in_order(
-        materialize(blocks),
-        ["all_blocks"],
-        ["path", "block"],
-        {"lines_through": running_sum("size"), "file_id": running_sum("int(block = 0)")},
-        {"lines_before_file": running_max("if(block = 0, lines_through - size, NULL)")},
-    ).selectExpr(
-        "path",
-        "block",
-        "file_id",
-        f"regexp_extract(path, r'{_DELIVERY_PATH}', 2) AS file_name",
-        f"date(regexp_extract(path, r'{_DELIVERY_PATH}', 1)) AS extract_date",
-        "lines_through - last_place AS to_line_id",
-        "lines_before_file",
+    with warehouse.load(KNOWN_FILES, "INSERT") as load:
+        store_changes(load, missing_rows(load.read(), blocks.select("path").distinct(), ["path"]))
+    return (
+        scan_in_order(blocks, ["uri"], ["block"], {"lines_through": running_sum("size")})
+        .join(warehouse.read(KNOWN_FILES), "path")
+        .selectExpr(
+            "uri",
+            "block",
+            "file_id",
+            "split_part(path, '/', 2) AS file_name",
+            "date(split_part(path, '/', 1)) AS extract_date",
+            "lines_through - last_place AS to_line_no",
+        )
     )

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from caremart.operators.relational import latest_rows
-from caremart.sources.layouts import CSV_LINES, DOUBLE, ID, TEXT, TIME, Field, Layout
+from caremart.sources.layouts import CSV_LINES, DATE, DOUBLE, ID, INT, TEXT, TIME, Field, Layout
 
 SHAPE, TYPE, REQUIRED, WIDTH = "shape", "type", "required", "width"
 
@@ -24,9 +24,12 @@ SHAPE, TYPE, REQUIRED, WIDTH = "shape", "type", "required", "width"
 _FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
 _TYPE_PATTERNS = {
     ID: r"\A-?[0-9]++\z",
+    INT: r"\A-?[0-9]++\z",
     DOUBLE: r"\A[-+]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?\z",
     TIME: r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z",
+    DATE: r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
 }
+_PRECISE_TIME = _TYPE_PATTERNS[TIME].replace(r"\z", r"(?:\.[0-9]{1,9})?\z")
 
 _BODY = "if(endswith(line, '\r'), left(line, length(line) - 1), line)"
 _IS_PLAIN = """NOT contains(_body, '"')"""
@@ -41,24 +44,34 @@ def lines_of(csv_lines: DataFrame, layout: Layout) -> DataFrame:
 
 
 def judge_records(csv_lines: DataFrame, layout: Layout) -> DataFrame:
-    """Every record of one source: its line's columns, its typed fields and a verdict.
+    """Every record of one source: its line's columns, its typed fields and a verdict."""
+    records = lines_of(csv_lines, layout).where("line_no > 1")
+    return judge_lines(records.select(*CSV_LINES.columns), layout)
+
+
+def judge_lines(
+    lines: DataFrame, layout: Layout, fractions: bool = False, time_format: str | None = None
+) -> DataFrame:
+    """Add the typed fields of the record in each `line`, and a verdict.
 
     `reason` is null for a valid record. Otherwise it is the first of shape, type, required and
     width that applies, and `column_name` is the leftmost field with that fault.
+
+    Args:
+        fractions: Whether times may have fractions of a second.
+        time_format: A pattern of Spark's in which times are written instead.
     """
     fields = layout.fields
     typed = (
-        lines_of(csv_lines, layout)
-        .where("line_no > 1")
-        .selectExpr("*", f"{_BODY} AS _body")
+        lines.selectExpr("*", f"{_BODY} AS _body")
         .selectExpr("*", f"{_PARTS} AS _parts")
         .selectExpr("*", *(f"{_unquoted(n)} AS {_text(field)}" for n, field in enumerate(fields)))
-        .selectExpr("*", *(f"{_typed(field)} AS {field.name}" for field in fields))
+        .selectExpr("*", *(f"{_typed(f, fractions, time_format)} AS {f.name}" for f in fields))
     )
     # Filters cannot be pushed below a generator. Without it, Spark would copy the parsing into
     # each condition of the verdict and split every line dozens of times.
     verdict = f"inline(array({_verdict(layout)})) AS (reason, column_name)"
-    return typed.selectExpr(*CSV_LINES.columns, *layout.columns, verdict)
+    return typed.selectExpr(*lines.columns, *layout.columns, verdict)
 
 
 def valid(judged: DataFrame) -> DataFrame:
@@ -95,13 +108,16 @@ def _text(field: Field) -> str:
     return f"_text_{field.name}"
 
 
-def _typed(field: Field) -> str:
+def _typed(field: Field, fractions: bool, time_format: str | None) -> str:
     """The field's value; null if its text is not of its type."""
     text = _text(field)
     if field.type == TEXT:
         return text
+    if field.type == TIME and time_format:
+        return f"to_timestamp_ntz({text}, {time_format!r})"
     value = f"try_cast({text} AS {field.type})"
-    is_typed = f"{text} RLIKE r'{_TYPE_PATTERNS[field.type]}'"
+    pattern = _PRECISE_TIME if field.type == TIME and fractions else _TYPE_PATTERNS[field.type]
+    is_typed = f"{text} RLIKE r'{pattern}'"
     if field.type == DOUBLE:
         is_typed += f" AND abs({value}) < double('inf')"
     return f"if({is_typed}, {value}, NULL)"

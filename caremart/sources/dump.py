@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremart.operators.relational import union_all
-from caremart.sources.csv_files import load_csv_folder, source_table
+from caremart.sources.csv_files import PLAIN_CSV, CsvFormat, load_csv_folder, source_table
 from caremart.sources.layouts import (
     CSV_LINES,
     DELIVERED_IN_FULL,
@@ -91,14 +91,18 @@ DUMP_FILES = (
 )
 
 
-def load_dump(warehouse: Warehouse, folder: str, taken_on: date, **options: str) -> Sources:
+def load_dump(
+    warehouse: Warehouse, folder: str, taken_on: date, csv_format: CsvFormat = PLAIN_CSV
+) -> Sources:
     """Load the sixteen files into typed tables, and present those as the sources of a refresh.
 
+    A record that is malformed, lacks a required value or has an overlong text is an error.
+
     Args:
         taken_on: The date of the dump. New dimension versions are valid from then.
-        options: Overrides for Spark's CSV reader, for instance the timestamp format.
     """
-    load_csv_folder(warehouse, folder, list(DUMP_FILES.values()), **options)
+    constrained = replace(csv_format, constrained=True)
+    load_csv_folder(warehouse, folder, list(DUMP_FILES.values()), constrained)
     return _LoadedDump(warehouse.spark, folder, warehouse=warehouse, taken_on=taken_on)
 
 

@@ -331,6 +331,28 @@ TABLES = {
     )
 }
 
+
+def _revisions(name: str, revised: Layout) -> Layout:
+    fields = (Field("revision_id", ID, required=True), *revised.fields)
+    return Layout(name, fields, unique=(("revision_id",),), visible_from="store_time")
+
+
+# The rows of a source that were sent again under their old ids.
+REVISIONS = {
+    "admissions": _revisions("admission_revisions", ADMISSIONS),
+    "callout": _revisions("callout_revisions", CALLOUT),
+}
+
+PATIENT_REGISTRATIONS = Layout(
+    "patient_registrations",
+    (_SUBJECT_ID, _STORE_TIME),
+    unique=(("subject_id",),),
+    visible_from="store_time",
+)
+
+# The Parquet tables that a source folder may have besides.
+AMENDMENTS = {layout.name: layout for layout in (PATIENT_REGISTRATIONS, *REVISIONS.values())}
+
 # The sources that `icu_events` stacks, by the value of its `feed` column.
 FEEDS = ("input_cv", "input_mv", "output", "procedure")
 

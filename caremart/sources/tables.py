@@ -13,8 +13,19 @@ from caremart.files import Folder
 from caremart.functions.times import moment
 from caremart.operators.incremental import high_water_mark
 from caremart.operators.lookup import Lookup
+from caremart.operators.relational import latest_rows
 from caremart.sources.deliveries import lines_of
-from caremart.sources.layouts import DELIVERED_IN_FULL, FEEDS, TABLES
+from caremart.sources.layouts import (
+    AMENDMENTS,
+    DELIVERED_IN_FULL,
+    FEEDS,
+    PATIENT_REGISTRATIONS,
+    REVISIONS,
+    TABLES,
+)
+
+_LAYOUTS = TABLES | AMENDMENTS
+_REVISED_ROW = ["row_id", "hadm_id"]
 
 # A stream works off a backlog in batches of this size, each committed on its own.
 _MAX_BYTES_PER_BATCH = 256 << 30
@@ -27,9 +38,9 @@ class Sources:
     spark: SparkSession
     folder: str
     before: datetime | None = None
-    limited: Collection[str] = tuple(TABLES)
+    limited: Collection[str] = tuple(_LAYOUTS)
 
-    def as_of(self, before: datetime | None, only: Collection[str] = tuple(TABLES)) -> Sources:
+    def as_of(self, before: datetime | None, only: Collection[str] = tuple(_LAYOUTS)) -> Sources:
         """The same sources, limited to the rows that could be seen before that moment."""
         return replace(self, before=before, limited=only)
 
@@ -38,11 +49,27 @@ class Sources:
         if name in FEEDS:
             return self.read("icu_events").where(f"feed = '{name}'")
         rows = self._scan(name)
-        visible_from = TABLES[name].visible_from
+        visible_from = _LAYOUTS[name].visible_from
         if self.before is None or visible_from is None or name not in self.limited:
             return rows
         return rows.where(F.col(visible_from) < moment(self.before))
 
+    def read_amended(self, name: str) -> DataFrame:
+        """Like `read`, but heeding the folder's revisions and registrations, if it has any.
+
+        A row that was sent again is replaced, whole, by its newest revision. Before a given moment,
+        only the patients who were registered by then can be seen.
+        """
+        rows = self.read(name)
+        if name == "patients" and self.before and self._has(PATIENT_REGISTRATIONS.name):
+            return rows.join(self.read(PATIENT_REGISTRATIONS.name), "subject_id", "left_semi")
+        if name not in REVISIONS or not self._has(REVISIONS[name].name):
+            return rows
+        newest = latest_rows(self.read(REVISIONS[name].name), _REVISED_ROW, ["revision_id"])
+        revisions = newest.select(*_REVISED_ROW, F.struct(*rows.columns).alias("revision"))
+        revised = F.coalesce("revision", F.struct(*rows.columns)).alias("row")
+        return rows.join(revisions, _REVISED_ROW, "left").select(revised).select("row.*")
+
     def lookup(self, name: str, *columns: str) -> Lookup:
         """Some columns of a table, the key first, for other rows to be joined to."""
         return Lookup.counted(self.read(name).selectExpr(*columns))
@@ -52,13 +79,15 @@ class Sources:
         layout = DELIVERED_IN_FULL.get(name)
         return lines_of(self.read("csv_lines"), layout) if layout else self.read(name)
 
-    def stream(self, name: str) -> DataFrame:
-        """A table as a stream of the files that arrive in it."""
+    def stream(self, name: str, most_files: int | None = None) -> DataFrame:
+        """A table as a stream of its arriving files; batches are bounded in bytes or files."""
         path = self._path(name)
         if Folder(self.spark, self.folder).is_file(f"{name}.parquet"):
             # A stream needs a folder or a pattern, so the one file is named by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
         reader = self.spark.readStream.schema(TABLES[name].schema)
+        if most_files:
+            return reader.option("maxFilesPerTrigger", most_files).parquet(path)
         return reader.option("maxBytesPerTrigger", _MAX_BYTES_PER_BATCH).parquet(path)
 
     def size(self) -> int:
@@ -66,8 +95,11 @@ class Sources:
         folder = Folder(self.spark, self.folder)
         return sum(folder.size(f"{name}.parquet") for name in TABLES)
 
+    def _has(self, name: str) -> bool:
+        return Folder(self.spark, self.folder).exists(f"{name}.parquet")
+
     def _scan(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name].schema).parquet(self._path(name))
+        return self.spark.read.schema(_LAYOUTS[name].schema).parquet(self._path(name))
 
     def _path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"

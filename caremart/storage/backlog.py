@@ -11,8 +11,8 @@ from caremart.storage.warehouse import Load, Warehouse
 class Backlog:
     """The rows that `consumer` has not yet seen, so that it can redo only what they affect.
 
-    An input is a staging table, whose rows carry the run that added them, or a dimension, whose
-    keys rise. Unlike a mark on source ids or times, this misses no row that arrives out of order.
+    An input is a table whose rows carry the run that added them, or a dimension, whose keys
+    rise. Unlike a mark on source ids or times, this misses no row that arrives out of order.
 
     Attributes:
         warehouse: The view through which to load the consumer. That load clears the backlog in
@@ -32,7 +32,11 @@ class Backlog:
 
     def seen(self, table: Table) -> int:
         """The input's last run, or a dimension's last key, that the consumer has seen."""
-        return 0 if self.is_everything else self._seen[table.name]
+        return 0 if self.is_everything else self._seen.get(table.name, 0)
+
+    def has_grown(self, dimension: Table) -> bool:
+        """Whether a dimension has members that are new to the consumer."""
+        return self._reached[dimension.name] > self.seen(dimension)
 
     def added(self, table: Table) -> DataFrame:
         """The input's rows that are new to the consumer. Older staged files are not opened."""

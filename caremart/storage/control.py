@@ -20,8 +20,8 @@ from caremart.files import Folder
 INITIAL, SUCCESS, FAILED = "INITIAL", "SUCCESS", "FAILED"
 
 _HISTORY_SCHEMA = """
-    log_id bigint, logged_at timestamp_ntz, table_name string, run_no int, action_name string,
-    status string, affected_rows bigint, mark string, error_message string
+    log_id bigint, logged_at timestamp_ntz, job_name string, table_name string, run_no int,
+    action_name string, status string, affected_rows bigint, mark string, error_message string
 """
 
 
@@ -31,6 +31,7 @@ class ControlRecord:
 
     Attributes:
         run_no: The number of the attempt; 0 before the first.
+        job_name: The job that made the attempt, such as 'refresh' or 'nightly'.
         mark: How far the table is loaded: an id, a date, a time or a batch number.
         progress: How far the table has followed each of its inputs; see `Backlog`.
         last_key: The greatest surrogate key given out.
@@ -42,6 +43,7 @@ class ControlRecord:
     table_name: str
     run_no: int = 0
     status: str = INITIAL
+    job_name: str | None = None
     action_name: str | None = None
     affected_rows: int = 0
     error_message: str | None = None

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from caremart.functions.times import date_key
 
+_BUCKETS = 64
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -18,21 +20,35 @@ class Table:
     Attributes:
         columns: Column names and their Spark types, in stored order.
         key: The columns that identify a row.
+        other_keys: Further sets of columns that do.
         surrogate_key: A generated key. Rows written with a null there are given one.
-        dated_by: A date, time or yyyyMMdd column that never changes for a row. It decides the
-            row's month folder in a monthly warehouse.
+        dated_by: A date, time or yyyyMMdd column. In a large warehouse, its month is the part of
+            the table that a row is stored in.
+        bucketed_by: For a table without such a column, an id whose hash decides the part.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
+    other_keys: tuple[tuple[str, ...], ...] = ()
     surrogate_key: str | None = None
     dated_by: str | None = None
+    bucketed_by: str | None = None
 
     @property
     def schema(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    @property
+    def split_by(self) -> str | None:
+        """The column from which a row's part follows."""
+        return self.dated_by or self.bucketed_by
+
+    @property
+    def part_column(self) -> str:
+        """The partition column of the table's folders."""
+        return "yyyymm" if self.dated_by else "bucket"
+
     def columns_except(self, *names: str) -> list[str]:
         return [name for name in self.columns if name not in names]
 
@@ -41,8 +57,10 @@ class Table:
         is_key = self.columns[self.dated_by] == "int"
         return F.col(self.dated_by) if is_key else date_key(self.dated_by)
 
-    def month(self) -> Column:
-        """A row's month as yyyyMM; 0 if it has none."""
+    def part(self) -> Column:
+        """A row's bucket, or its month as yyyyMM and 0 if it has none."""
+        if self.bucketed_by:
+            return F.expr(f"int(pmod(xxhash64(bigint({self.bucketed_by})), {_BUCKETS}))")
         return F.coalesce((self.day() / 100).cast("int"), F.lit(0))
 
     def conform(self, rows: DataFrame, *extra_columns: str) -> DataFrame:

@@ -16,9 +16,11 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caremart.files import Folder
 from caremart.functions import Expression, as_column, named
+from caremart.functions.times import DayRange, key_of_day
 from caremart.operators.keys import fill_sparse_keys
 from caremart.operators.relational import latest_rows, literal_rows, no_rows, union_all
 from caremart.scratch import scratch_path, write_measured
@@ -26,18 +28,17 @@ from caremart.sizing import MONTHLY_FROM_BYTES
 from caremart.storage.control import FAILED, INITIAL, SUCCESS, ControlLog, ControlRecord
 from caremart.storage.table import Table
 
-# Some yyyyMM months of a table, or None for all of them.
-type Months = Collection[int | None] | None
+# Some yyyyMM months or buckets of a table, or None for all of them.
+type Parts = Collection[int | None] | None
 
-_MONTH, _AFFECTED = "yyyymm", "_affected"
-_ERROR_LENGTH = 4000
+_AFFECTED = "_affected"
 
 
 class Warehouse:
     """A folder of tables and their control records.
 
-    With `monthly`, dated tables are written as one folder per month, so that later changes
-    rewrite only the months they touch. It may differ from one run to the next.
+    With `monthly`, dated tables are partitioned by month and some others by bucket, so that later
+    changes rewrite only the parts they touch. It may differ from one run to the next.
     """
 
     def __init__(self, spark: SparkSession, root: str, monthly: bool = True) -> None:
@@ -46,6 +47,7 @@ class Warehouse:
         self.root = self.folder.path
         self.monthly = monthly
         self.control = ControlLog(spark, f"{self.root}/control")
+        self._job_name: str | None = None
         self._last_steps: tuple[Callable[[Load], None], ...] = ()
 
     @classmethod
@@ -58,6 +60,12 @@ class Warehouse:
         """A new, empty warehouse in the session's scratch folder."""
         return cls.for_size(spark, scratch_path(spark, "warehouse"), source_bytes)
 
+    def for_job(self, job_name: str) -> Warehouse:
+        """A view whose loads are logged under the job's name."""
+        view = copy(self)
+        view._job_name = job_name
+        return view
+
     def before_commit(self, *steps: Callable[[Load], None]) -> Warehouse:
         """A view whose loads pass through the steps last of all. Raising fails the load."""
         view = copy(self)
@@ -68,50 +76,64 @@ class Warehouse:
         """The table's current control record."""
         return self.control.latest(table.name) or ControlRecord(table.name)
 
-    def read(self, table: Table, months: Months = None) -> DataFrame:
+    def read(self, table: Table, parts: Parts = None) -> DataFrame:
         """The committed rows. Later loads do not change a frame that was already returned.
 
-        With `months`, folders of other months are skipped; rows are not filtered.
+        With `parts`, other partitions are pruned; rows that were stored unsplit are not filtered.
         """
-        return self.read_folders(table, _holding(self.state(table).folders, months))
+        return self.read_folders(table, self.state(table).folders, parts)
+
+    def read_days(self, table: Table, days: DayRange) -> DataFrame:
+        """The committed rows of a dated table on the given days."""
+        inside = table.day().between(key_of_day(days.first), key_of_day(days.last))
+        return self.read(table, days.months()).where(inside)
 
     def read_since(self, table: Table, run_no: int) -> DataFrame:
         """The committed rows that runs after `run_no` wrote."""
         folders = self.state(table).folders
         return self.read_folders(table, [folder for folder in folders if _run_no(folder) > run_no])
 
-    def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
+    def read_folders(self, table: Table, folders: Sequence[str], parts: Parts = None) -> DataFrame:
         """The rows of some of the table's folders."""
-        if not folders:
+        if not folders or (parts is not None and not parts):
             return no_rows(self.spark, table.columns)
-        paths = [f"{self.root}/{table.name}/{folder}" for folder in folders]
-        reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*paths)
+        base, scans = f"{self.root}/{table.name}", []
+        if whole := [f"{base}/{folder}" for folder in folders if _part(folder) is None]:
+            scans.append(self.spark.read.schema(table.schema).parquet(*whole))
+        if split := [f"{base}/{folder}" for folder in folders if _part(folder) is not None]:
+            reader = self.spark.read.schema(f"{table.schema}, run string, {table.part_column} int")
+            rows, part = reader.option("basePath", base).parquet(*split), F.col(table.part_column)
+            if parts is not None:
+                rows = rows.where(part.isin(*parts))
+            if table.columns[table.split_by] != "timestamp_ntz":
+                # Always true, but from it Spark derives the one partition of a given day or id.
+                rows = rows.where(part == table.part())
+            scans.append(rows.select(*table.columns))
+        return union_all(scans)
 
     def is_split(self, table: Table) -> bool:
-        """Whether the table is written as one folder per month."""
-        return self.monthly and table.dated_by is not None
+        """Whether the table is written as one folder per part."""
+        return self.monthly and table.split_by is not None
 
-    def months_of(self, table: Table, rows: DataFrame) -> Months:
-        """The table's months that the rows fall in, or all months if it is not split."""
+    def parts_of(self, table: Table, rows: DataFrame) -> Parts:
+        """The table's parts that the rows fall in, or all parts if it is not split."""
         if not self.is_split(table):
             return None
-        return {month for (month,) in rows.select(table.month()).distinct().collect()}
+        return {part for (part,) in rows.select(table.part()).distinct().collect()}
 
     @contextmanager
     def load(self, table: Table, action_name: str) -> Iterator[Load]:
         """Change a table: commit when the block ends, or record the error and raise it."""
         before = self.control.ensure(table.name)
-        attempt = replace(
-            before, run_no=before.run_no + 1, action_name=action_name, affected_rows=0
-        )
+        labels = {"job_name": self._job_name, "action_name": action_name}
+        attempt = replace(before, run_no=before.run_no + 1, affected_rows=0, **labels)
         load = Load(self, table, attempt)
         try:
             yield load
             for step in self._last_steps:
                 step(load)
         except Exception as error:
-            message = f"{type(error).__name__}: {error}"[:_ERROR_LENGTH]
+            message = f"{type(error).__name__}: {error}"
             self.control.add(replace(attempt, status=FAILED, error_message=message))
             raise
         self.control.add(
@@ -146,8 +168,8 @@ class Warehouse:
         for table_name in self.control.table_names():
             record = self.control.latest(table_name)
             in_use = set(record.folders if record else ())
-            for batch in self.folder.names(f"{table_name}/run-*"):
-                for folder in _month_folders(self.folder, table_name, batch) or [batch]:
+            for batch in self.folder.names(f"{table_name}/run*"):
+                for folder in _part_folders(self.folder, table_name, batch) or [batch]:
                     if folder not in in_use:
                         yield f"{self.root}/{table_name}/{folder}"
 
@@ -158,7 +180,7 @@ class Load:
     def __init__(self, warehouse: Warehouse, table: Table, start: ControlRecord) -> None:
         self.warehouse = warehouse
         self.table = table
-        self.is_monthly = warehouse.is_split(table)
+        self.is_split = warehouse.is_split(table)
         self.run_no = start.run_no
         self.mark = start.mark
         self.progress = start.progress
@@ -171,26 +193,28 @@ class Load:
     def is_empty(self) -> bool:
         return not self.folders
 
-    def read(self, months: Months = None) -> DataFrame:
+    def read(self, parts: Parts = None) -> DataFrame:
         """Like `Warehouse.read`, but with this load's changes so far."""
-        return self.warehouse.read_folders(self.table, _holding(self.folders, months))
+        return self.warehouse.read_folders(self.table, self.folders, parts)
+
+    def read_written(self) -> DataFrame:
+        """The rows that this load has written, copied ones included."""
+        return self.warehouse.read_folders(self.table, self.new_folders)
 
-    def read_tail(self) -> DataFrame:
-        """The end of a table that is appended to in order: its last write or latest month."""
-        unsplit = [folder for folder in self.folders if _month(folder) is None]
-        last_month = max(filter(None, map(_month, self.folders)), default=0)
-        tail = unsplit[-1:] + [folder for folder in self.folders if _month(folder) == last_month]
-        return self.warehouse.read_folders(self.table, tail)
+    def read_replaced(self) -> DataFrame:
+        """The committed rows that the written ones take the place of."""
+        replaced = set(self.warehouse.state(self.table).folders).difference(self.folders)
+        return self.warehouse.read_folders(self.table, sorted(replaced))
 
-    def read_changed_months(self) -> DataFrame:
-        """All rows, old and new, of the months that this load wrote to."""
-        months = set(map(_month, self.new_folders))
-        return self.read(None if None in months else months)
+    def written_parts(self) -> Parts:
+        """The parts that this load has written to."""
+        parts = set(map(_part, self.new_folders))
+        return None if None in parts else parts
 
-    def scattered_months(self, most_folders: int) -> Months:
-        """The months whose rows lie in more folders than that."""
-        counts = Counter(map(_month, self.folders))
-        return {month for month, folders in counts.items() if folders > most_folders}
+    def scattered_parts(self, most_folders: int) -> Parts:
+        """The parts whose rows lie in more folders than that."""
+        counts = Counter(map(_part, self.folders))
+        return {part for part, folders in counts.items() if folders > most_folders}
 
     def append(
         self, rows: DataFrame, affected: Expression = "true", **measures: Expression
@@ -200,21 +224,21 @@ class Load:
         `affected` picks the rows that the log counts, as opposed to those that are only copied.
         """
         table = self.table
-        batch = f"run-{self.run_no:06d}-{uuid4().hex[:8]}"
+        batch = f"run={self.run_no:06d}-{uuid4().hex[:8]}"
         path = f"{self.warehouse.root}/{table.name}/{batch}"
 
         rows = table.conform(rows.withColumn(_AFFECTED, as_column(affected)), _AFFECTED)
         measures["affected_rows"] = f"count_if({_AFFECTED})"
-        if self.is_monthly:
-            rows = rows.withColumn(_MONTH, table.month()).hint("rebalance", _MONTH)
+        partition_by = table.part_column if self.is_split else None
+        if partition_by:
+            rows = rows.withColumn(partition_by, table.part()).hint("rebalance", partition_by)
         if table.surrogate_key:
             rows = fill_sparse_keys(rows, table.surrogate_key, after=self.last_key)
             measures["last_key"] = f"max({table.surrogate_key})"
-        partition_by = _MONTH if self.is_monthly else None
         measured = write_measured(rows, path, measures, partition_by, omit=[_AFFECTED])
 
-        if self.is_monthly:
-            written = _month_folders(self.warehouse.folder, table.name, batch)
+        if partition_by:
+            written = _part_folders(self.warehouse.folder, table.name, batch)
         else:
             written = [batch] if measured["row_count"] else []
         self.folders += written
@@ -224,30 +248,25 @@ class Load:
         return measured
 
     def replace(
-        self, rows: DataFrame, months: Months = None, **options: Expression
+        self, rows: DataFrame, parts: Parts = None, **options: Expression
     ) -> dict[str, Any]:
-        """Append `rows` in place of what `read(months)` returns; by default, of everything."""
-        replaced = set(_holding(self.folders, months))
-        self.folders = [folder for folder in self.folders if folder not in replaced]
+        """Append `rows` in place of what `read(parts)` returns; by default, of everything."""
+        if parts is None:
+            self.folders = []
+        elif parts:
+            replaced = {None, *parts}
+            self.folders = [folder for folder in self.folders if _part(folder) not in replaced]
         return self.append(rows, **options)
 
 
 def _run_no(folder: str) -> int:
-    return int(folder.split("-")[1])
-
-
-def _month(folder: str) -> int | None:
-    month = folder.partition(f"{_MONTH}=")[2]
-    return int(month) if month else None
+    return int(folder[len("run=") :].partition("-")[0])
 
 
-def _month_folders(root: Folder, table_name: str, batch: str) -> list[str]:
-    return [f"{batch}/{month}" for month in root.names(f"{table_name}/{batch}/{_MONTH}=*")]
+def _part(folder: str) -> int | None:
+    """The month or bucket of a committed folder; None if it is not split and may hold any."""
+    return int(folder.rpartition("=")[2]) if "/" in folder else None
 
 
-def _holding(folders: Sequence[str], months: Months) -> list[str]:
-    """The folders that may hold rows of the months. One that is not split may hold any."""
-    if months is None:
-        return list(folders)
-    wanted = {None, *months} if months else set()
-    return [folder for folder in folders if _month(folder) in wanted]
+def _part_folders(root: Folder, table_name: str, batch: str) -> list[str]:
+    return [f"{batch}/{part}" for part in root.names(f"{table_name}/{batch}/*=*")]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 from caremart.functions.times import DayRange, key_of_day
 from caremart.operators.incremental import above_mark, high_water_mark
 from caremart.operators.keys import consecutive_keys
-from caremart.operators.merge import ACTION, INSERT, KEEP, MergeRule, merge, missing_rows
+from caremart.operators.lookup import Lookup
+from caremart.operators.merge import (
+    ACTION,
+    INSERT,
+    KEEP,
+    MergeRule,
+    differences,
+    merge,
+    missing_rows,
+)
 from caremart.operators.relational import union_all
 from caremart.scratch import materialize, materialize_measured
 from caremart.storage.table import Table
@@ -21,15 +30,13 @@ _IS_CHANGED = f"{ACTION} != '{KEEP}'"
 
 def load_once(
     warehouse: Warehouse, table: Table, batch_no: int, change: Callable[[Load], object]
-) -> bool:
-    """Apply a numbered batch, unless the table's mark shows it done; say whether it was new."""
+) -> None:
+    """Apply a numbered batch, unless the table's mark shows it done."""
     mark = warehouse.state(table).mark
-    if mark is not None and mark >= batch_no:
-        return False
-    with warehouse.load(table, "BATCH") as load:
-        change(load)
-        load.mark = batch_no
-    return True
+    if mark is None or mark < batch_no:
+        with warehouse.load(table, "BATCH") as load:
+            change(load)
+            load.mark = batch_no
 
 
 def append_once(warehouse: Warehouse, table: Table, batch_no: int, rows: DataFrame) -> None:
@@ -50,26 +57,71 @@ def insert_missing(load: Load, source: DataFrame) -> None:
     load.append(missing_rows(load.read(), source, load.table.key))
 
 
-def upsert(load: Load, source: DataFrame, rule: MergeRule) -> None:
+def upsert(load: Load, source: DataFrame, rule: MergeRule | None = None) -> None:
     """Insert new keys and update changed rows, and count those as the load's affected rows.
 
-    Of a monthly table, only the months that hold one of the source's keys are rewritten.
+    Of a split table, only the parts that hold one of the source's keys are rewritten. Without a
+    rule, a source row overwrites all values of the row with its key.
     """
+    table, parts = load.table, None
+    rule = rule or MergeRule(table.key, updated=table.columns_except(*table.key))
     if load.is_empty:
         load.append(source)
         return
-    months = None
-    if load.is_monthly:
-        source = materialize(source)
-        matched = load.read().join(source, list(rule.keys), "left_semi")
-        months = load.warehouse.months_of(load.table, matched)
-    load.replace(merge(load.read(months), source, rule), months, affected=_IS_CHANGED)
+    if load.is_split:
+        located = source = materialize(source)
+        if table.split_by not in rule.keys:
+            located = load.read().join(source, list(rule.keys), "left_semi")
+        parts = load.warehouse.parts_of(table, located)
+    load.replace(merge(load.read(parts), source, rule), parts, affected=_IS_CHANGED)
+
+
+def upsert_once(warehouse: Warehouse, table: Table, batch_no: int, rows: DataFrame) -> None:
+    """Upsert a numbered batch unless the table has it already."""
+    load_once(warehouse, table, batch_no, lambda load: upsert(load, rows))
+
+
+def restate(
+    load: Load, rows: DataFrame, scope: Lookup | None = None, stamps: Sequence[str] = ()
+) -> None:
+    """Make the stored rows within a scope equal `rows`: insert, update and delete as needed.
+
+    Rows keep their surrogate keys, and only parts with an update or a deletion are rewritten.
+
+    Args:
+        scope: Values of one of the table's columns, under its name. By default, all rows.
+        stamps: Columns that say when a row was written, and so are not compared.
+    """
+    table, stored = load.table, load.read()
+    if load.is_empty:
+        load.append(rows)
+        return
+    if scope:
+        stored = scope.matching(stored, scope.table.columns[0], spread_by=table.key)
+    compared = table.columns_except(table.surrogate_key, *stamps)
+    changes, found = materialize_measured(
+        differences(stored, table.conform(rows), table.key, compared), n_stale="count(old)"
+    )
+    new = F.col("new")
+    if table.surrogate_key:
+        new = new.withField(table.surrogate_key, F.col("old")[table.surrogate_key])
+    fresh = changes.where("new IS NOT NULL").select(new.alias("new")).select("new.*")
+    if found["n_stale"]:
+        stale = changes.where("old IS NOT NULL").select("old.*")
+        parts = load.warehouse.parts_of(table, stale)
+        kept = Lookup(stale.select(*table.key), found["n_stale"]).join(
+            load.read(parts), *table.key, how="left_anti", spread_by=table.key
+        )
+        rewritten = union_all([kept, fresh.withColumn(ACTION, F.lit(INSERT))], fill_missing=True)
+        load.replace(rewritten, parts, affected=f"{ACTION} IS NOT NULL")
+    elif found["row_count"]:
+        load.append(fresh)
 
 
 def store_changes(load: Load, changes: DataFrame) -> None:
     """Apply the INSERT and UPDATE rows of a merge, numbering inserts without gaps in key order.
 
-    The table is rewritten only if there are updates, and a run without changes writes nothing.
+    Only parts with an update are rewritten, and a run without changes writes nothing.
     """
     table = load.table
     is_insert = f"{ACTION} = '{INSERT}'"
@@ -83,9 +135,10 @@ def store_changes(load: Load, changes: DataFrame) -> None:
         )
     if found["row_count"] > found["inserts"]:
         updates = changes.where(f"NOT {is_insert}")
-        kept = load.read().join(updates, list(table.key), "left_anti")
+        parts = load.warehouse.parts_of(table, updates)
+        kept = load.read(parts).join(updates, list(table.key), "left_anti")
         rows = union_all([kept.withColumn(ACTION, F.lit(KEEP)), updates, inserts])
-        load.replace(rows, affected=_IS_CHANGED)
+        load.replace(rows, parts, affected=_IS_CHANGED)
     elif found["inserts"]:
         load.append(inserts)
 
@@ -110,7 +163,7 @@ def replace_days(load: Load, rows: DataFrame, days: DayRange) -> int | None:
 
 
 def compact(warehouse: Warehouse, table: Table, most_folders: int = 8) -> None:
-    """Rewrite the months that many small appends have scattered. No row or mark changes."""
+    """Rewrite the parts that many small appends have scattered. No row or mark changes."""
     with warehouse.load(table, "COMPACT") as load:
-        if months := load.scattered_months(most_folders):
-            load.replace(load.read(months), months, affected="false")
+        if parts := load.scattered_parts(most_folders):
+            load.replace(load.read(parts), parts, affected="false")

@@ -13,24 +13,24 @@ from caremart.scratch import materialize
 from caremart.sources.tables import Sources
 from caremart.storage.table import Table
 from caremart.storage.warehouse import Warehouse
-from caremart.streaming.sinks import RevisedTable, drained, start_batches
+from caremart.storage.writes import upsert_once
+from caremart.streaming.sinks import drained, start_batches
 
 # Stored beside the flags, so that a late admission can take its place between the others.
 _PLACING = {"row_id": "bigint", "admit_time": "timestamp_ntz", "disch_time": "timestamp_ntz"}
 
-READMISSIONS = RevisedTable(
-    Table(
-        "live_readmissions",
-        {
-            "hadm_id": "bigint",
-            "subject_id": "bigint",
-            "next_hadm_id": "bigint",
-            "gap_days": "int",
-            "is_readmission_30_days": "boolean",
-            **_PLACING,
-        },
-        key=("subject_id", "hadm_id"),
-    )
+READMISSIONS = Table(
+    "live_readmissions",
+    {
+        "hadm_id": "bigint",
+        "subject_id": "bigint",
+        "next_hadm_id": "bigint",
+        "gap_days": "int",
+        "is_readmission_30_days": "boolean",
+        **_PLACING,
+    },
+    key=("subject_id", "hadm_id"),
+    bucketed_by="subject_id",
 )
 
 
@@ -44,7 +44,9 @@ def start_readmissions(
     """
 
     def revise(arrivals: DataFrame, batch_no: int) -> None:
-        stored = READMISSIONS.read(warehouse, among=affected_keys("subject_id", arrivals)).select(
+        patients = affected_keys("subject_id", arrivals)
+        in_buckets = warehouse.read(READMISSIONS, warehouse.parts_of(READMISSIONS, patients.table))
+        stored = patients.matching(in_buckets, "subject_id").select(
             *arrivals.columns, F.struct("next_hadm_id").alias("stored")
         )
         histories = materialize(arrivals.unionByName(stored, allowMissingColumns=True))
@@ -54,15 +56,15 @@ def start_readmissions(
             .withColumn("gap_days", days_between("disch_time", "next_admit_time"))
             .withColumn("is_readmission_30_days", is_readmitted())
         )
-        READMISSIONS.upsert(warehouse, changed, batch_no)
+        upsert_once(warehouse, READMISSIONS, batch_no, changed)
 
     admissions = sources.stream("admissions").select("hadm_id", "subject_id", *_PLACING)
-    return start_batches(warehouse, READMISSIONS.table.name, admissions, revise, every)
+    return start_batches(warehouse, READMISSIONS.name, admissions, revise, every)
 
 
 def readmission_flags(warehouse: Warehouse) -> DataFrame:
     """Each admission so far with its successor, the days between them and its flag."""
-    return READMISSIONS.read(warehouse).drop(*_PLACING)
+    return warehouse.read(READMISSIONS).drop(*_PLACING)
 
 
 def stream_readmissions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from caremart.domain.labs import abnormal_results
 from caremart.domain.treatments import antibiotic_doses
 from caremart.functions.times import HOUR, period_number, plus_seconds
+from caremart.operators.pairing import join_many_to_many
 from caremart.operators.relational import union_all
 from caremart.sources.tables import Sources
 from caremart.storage.backlog import Backlog
@@ -88,7 +89,7 @@ def _append_new_pairs(warehouse: Warehouse) -> None:
         pairs = [_near(doses=new, results=new)]
         if not backlog.is_everything:
             ends = F.explode(F.array(*(plus_seconds("time", shift) for shift in _REACH)))
-            months = warehouse.months_of(_TIMELINE, new.withColumn("time", ends))
+            months = warehouse.parts_of(_TIMELINE, new.withColumn("time", ends))
             old = warehouse.read(_TIMELINE, months).where(f"run_no <= {backlog.seen(_TIMELINE)}")
             pairs += [_near(doses=new, results=old), _near(doses=old, results=new)]
         load.append(union_all(pairs))
@@ -109,4 +110,4 @@ def _near(doses: DataFrame, results: DataFrame) -> DataFrame:
         .selectExpr("patient_id", "period", "lab_row_id", "lab_item_id", "time AS lab_time")
     )
     is_near = F.col("lab_time").between(*(plus_seconds("dose_time", shift) for shift in _REACH))
-    return doses.join(results, ["patient_id", "period"]).where(is_near)
+    return join_many_to_many(doses, results, ["patient_id", "period"]).where(is_near)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,43 +15,44 @@ from caremart.settings import CORRECTED
 from caremart.sources.tables import Sources
 from caremart.storage.table import Table
 from caremart.storage.warehouse import Warehouse
-from caremart.streaming.sinks import RevisedTable, drained, start_upserts
-
-DAILY_FLUIDS = RevisedTable(
-    Table(
-        "live_daily_fluids",
-        {
-            "icu_stay_id": "bigint",
-            "date_sk": "int",
-            "event_count": "bigint",
-            "total_input_ml": "double",
-            "total_output_ml": "double",
-            "net_fluid_ml": "double",
-        },
-        key=("icu_stay_id", "date_sk"),
-    )
+from caremart.streaming.sinks import STATE_PARTITIONS, drained, start_upserts
+
+DAILY_FLUIDS = Table(
+    "live_daily_fluids",
+    {
+        "icu_stay_id": "bigint",
+        "date_sk": "int",
+        "event_count": "bigint",
+        "total_input_ml": "double",
+        "total_output_ml": "double",
+        "net_fluid_ml": "double",
+    },
+    key=("icu_stay_id", "date_sk"),
+    dated_by="date_sk",
 )
 
-MILESTONES = RevisedTable(
-    Table(
-        "live_icu_milestones",
-        {
-            "icu_stay_id": "bigint",
-            "vent_start_time": "timestamp_ntz",
-            "vent_end_time": "timestamp_ntz",
-            "first_antibiotic_time": "timestamp_ntz",
-            "dialysis_start_time": "timestamp_ntz",
-            "ventilated_flag": "int",
-            "sepsis_suspected_flag": "int",
-            "dialysis_flag": "int",
-        },
-        key=("icu_stay_id",),
-    )
+MILESTONES = Table(
+    "live_icu_milestones",
+    {
+        "icu_stay_id": "bigint",
+        "vent_start_time": "timestamp_ntz",
+        "vent_end_time": "timestamp_ntz",
+        "first_antibiotic_time": "timestamp_ntz",
+        "dialysis_start_time": "timestamp_ntz",
+        "ventilated_flag": "int",
+        "sepsis_suspected_flag": "int",
+        "dialysis_flag": "int",
+    },
+    key=("icu_stay_id",),
+    bucketed_by="icu_stay_id",
 )
 
 
 def start_daily_fluids(
-    sources: Sources, warehouse: Warehouse, every: str | None = None
+    sources: Sources,
+    warehouse: Warehouse,
+    every: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keep each known stay's daily fluid totals current; late charting revises earlier days."""
     calendar = (stored_settings(warehouse) or CORRECTED).calendar
@@ -61,22 +64,30 @@ def start_daily_fluids(
         known = changed.join(sources.read("icu_stays"), "icu_stay_id", "left_semi")
         return known.withColumn("date_sk", date_key("event_date"))
 
-    return start_upserts(warehouse, DAILY_FLUIDS, days, every, finish=of_known_stays)
+    return start_upserts(warehouse, DAILY_FLUIDS, days, every, state_partitions, of_known_stays)
 
 
 def start_icu_milestones(
-    sources: Sources, warehouse: Warehouse, every: str | None = None
+    sources: Sources,
+    warehouse: Warehouse,
+    every: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keep each stay's treatment milestones current, in whatever order its events arrive."""
     reached = milestones(sources.stream("icu_events"), sources.read("d_items"))
-    return start_upserts(warehouse, MILESTONES, reached, every)
+    return start_upserts(warehouse, MILESTONES, reached, every, state_partitions)
 
 
 def stream_daily_fluids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each stay's fluid given and lost per day, late charting included, once all is streamed."""
-    return DAILY_FLUIDS.read(drained(start_daily_fluids, spark, source_dir))
+    return _replayed(start_daily_fluids, spark, source_dir).read(DAILY_FLUIDS)
 
 
 def stream_icu_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
     """When each stay's ventilation, dialysis and antibiotics began, once all is streamed."""
-    return MILESTONES.read(drained(start_icu_milestones, spark, source_dir))
+    return _replayed(start_icu_milestones, spark, source_dir).read(MILESTONES)
+
+
+def _replayed(start: Callable, spark: SparkSession, source_dir: str) -> Warehouse:
+    """The state of a replay is never resumed, so it needs only a partition for each core."""
+    return drained(start, spark, source_dir, state_partitions=spark.sparkContext.defaultParallelism)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from caremart.domain.labs import current_tests, lab_measures
 from caremart.functions import named
 from caremart.functions.text import is_abnormal
+from caremart.functions.times import HOUR, plus_seconds
 from caremart.operators.incremental import affected_keys
 from caremart.operators.lookup import Lookup
 from caremart.plans.configuration import stored_settings
@@ -20,8 +22,8 @@ from caremart.sources.layouts import LAB_EVENTS, LAB_RESULTS
 from caremart.sources.tables import Sources
 from caremart.storage.table import Table
 from caremart.storage.warehouse import Load, Warehouse
-from caremart.storage.writes import append_once, load_once
-from caremart.streaming.sinks import RevisedTable, drained, start_batches, start_upserts
+from caremart.storage.writes import append_once, load_once, upsert_once
+from caremart.streaming.sinks import drained, start_batches
 
 LAB_FACT = Table(
     "live_lab_fact",
@@ -49,22 +51,34 @@ DISTINCT_RESULTS = Table(
     dated_by="chart_time",
 )
 
-ALERTS = RevisedTable(
-    Table(
-        "live_abnormal_alerts",
-        {
-            "patient_id": "bigint",
-            "window_start": "timestamp_ntz",
-            "window_end": "timestamp_ntz",
-            "result_count": "bigint",
-            "abnormal_count": "bigint",
-            "last_abnormal_time": "timestamp_ntz",
-        },
-        key=("patient_id", "window_start"),
-    )
+ALERTS = Table(
+    "live_abnormal_alerts",
+    {
+        "patient_id": "bigint",
+        "window_start": "timestamp_ntz",
+        "window_end": "timestamp_ntz",
+        "result_count": "bigint",
+        "abnormal_count": "bigint",
+        "last_abnormal_time": "timestamp_ntz",
+    },
+    key=("patient_id", "window_start"),
+    dated_by="window_start",
+)
+
+# What each batch adds to each patient's six-hour periods. A window is four of those.
+_PERIOD_TOTALS = Table(
+    "live_lab_period_totals",
+    {
+        "patient_id": "bigint",
+        "period_start": "timestamp_ntz",
+        "result_count": "bigint",
+        "abnormal_count": "bigint",
+        "last_abnormal_time": "timestamp_ntz",
+    },
+    dated_by="period_start",
 )
 
-_ALERT_WINDOW, _ALERT_SLIDE, _ALERT_RESULTS = "24 hours", "6 hours", 10
+_PERIOD, _PERIODS_PER_WINDOW, _ALERT_RESULTS = 6 * HOUR, 4, 10
 
 
 def start_lab_fact(
@@ -109,7 +123,7 @@ def start_lab_dedup(
         arrivals = results.distinct()
         if not load.is_empty:
             arrivals = materialize(arrivals)
-            stored = load.read(warehouse.months_of(DISTINCT_RESULTS, arrivals))
+            stored = load.read(warehouse.parts_of(DISTINCT_RESULTS, arrivals))
             of_same_patients = affected_keys("patient_id", arrivals).matching(
                 stored, "patient_id", spread_by=["item_id", "chart_time"]
             )
@@ -127,21 +141,19 @@ def start_lab_dedup(
 def start_abnormal_alerts(
     sources: Sources, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep an alert for every sliding day in which a patient has a burst of abnormal results."""
-    measures = named(
-        result_count="count(*)",
-        abnormal_count="count(abnormal_time)",
-        last_abnormal_time="max(abnormal_time)",
-    )
-    bursts = (
-        sources.stream("lab_events")
-        .withColumn("abnormal_time", F.when(is_abnormal("flag"), F.col("chart_time")))
-        .groupBy("patient_id", F.window("chart_time", _ALERT_WINDOW, _ALERT_SLIDE))
-        .agg(*measures)
-        .where(F.col("abnormal_count") >= _ALERT_RESULTS)
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-    )
-    return start_upserts(warehouse, ALERTS, bursts, every)
+    """Keep an alert for every sliding day in which a patient has a burst of abnormal results.
+
+    No result is too late, so windows could never leave Spark's state. Six-hour totals are stored
+    instead, and a batch sums up again only the windows that it touches.
+    """
+
+    def alert(results: DataFrame, batch_no: int) -> None:
+        append_once(warehouse, _PERIOD_TOTALS, batch_no, _period_totals(results))
+        arrived = warehouse.read_since(_PERIOD_TOTALS, warehouse.state(_PERIOD_TOTALS).run_no - 1)
+        upsert_once(warehouse, ALERTS, batch_no, _alerts_around(warehouse, arrived))
+
+    results = sources.stream("lab_events").select("patient_id", "chart_time", "flag")
+    return start_batches(warehouse, ALERTS.name, results, alert, every)
 
 
 def stream_lab_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -156,4 +168,44 @@ def stream_lab_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_abnormal_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sliding days in which a patient has ten abnormal results, once all are streamed."""
-    return ALERTS.read(drained(start_abnormal_alerts, spark, source_dir))
+    return drained(start_abnormal_alerts, spark, source_dir).read(ALERTS)
+
+
+def _period_totals(results: DataFrame) -> DataFrame:
+    measures = named(
+        result_count="count(*)",
+        abnormal_count="count(abnormal_time)",
+        last_abnormal_time="max(abnormal_time)",
+    )
+    return (
+        results.withColumn("abnormal_time", F.when(is_abnormal("flag"), F.col("chart_time")))
+        .groupBy("patient_id", F.window("chart_time", f"{_PERIOD} seconds"))
+        .agg(*measures)
+        .withColumn("period_start", F.col("window.start"))
+    )
+
+
+def _alerts_around(warehouse: Warehouse, arrived: DataFrame) -> DataFrame:
+    """The alerts among the windows that hold one of the arrived periods."""
+
+    def shifted(rows: DataFrame, name: str, periods: Iterable[int]) -> DataFrame:
+        starts = (plus_seconds("period_start", n * _PERIOD) for n in periods)
+        return rows.withColumn(name, F.explode(F.array(*starts)))
+
+    back = range(1 - _PERIODS_PER_WINDOW, 1)
+    furthest = shifted(arrived, "period_start", (back[0], -back[0]))
+    nearby = warehouse.read(_PERIOD_TOTALS, warehouse.parts_of(_PERIOD_TOTALS, furthest))
+    stored, new = (shifted(periods, "window_start", back) for periods in (nearby, arrived))
+    touched = Lookup.materialized(new.select(*ALERTS.key).distinct())
+    measures = named(
+        result_count="sum(result_count)",
+        abnormal_count="sum(abnormal_count)",
+        last_abnormal_time="max(last_abnormal_time)",
+    )
+    return (
+        touched.matching(stored, *ALERTS.key, spread_by=["period_start"])
+        .groupBy(*ALERTS.key)
+        .agg(*measures)
+        .where(F.col("abnormal_count") >= _ALERT_RESULTS)
+        .withColumn("window_end", plus_seconds("window_start", _PERIODS_PER_WINDOW * _PERIOD))
+    )

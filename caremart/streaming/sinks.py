@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
-from functools import cached_property
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from caremart.operators.lookup import Lookup
-from caremart.operators.relational import latest_rows
 from caremart.scratch import materialize, temporary_steps
 from caremart.sources.tables import Sources
 from caremart.storage.table import Table
-from caremart.storage.warehouse import Load, Warehouse
-from caremart.storage.writes import load_once
+from caremart.storage.warehouse import Warehouse
+from caremart.storage.writes import upsert_once
+
+# The partitions of an aggregate's state, unless the caller names a number. A stream's checkpoint
+# fixes it for good, so it should suit the size that the state will reach, not its first day's.
+STATE_PARTITIONS = 256
 
 # State that never expires would fill the heap, so it is kept on disk unless the session says
 # otherwise. Counting its rows would cost a second read for every write.
@@ -29,56 +28,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_FEWEST_STATE_PARTITIONS = 8
 _starting = Lock()
 
 
-@dataclass(frozen=True)
-class RevisedTable:
-    """A keyed table that a stream upserts into.
-
-    Late rows touch every part of a table, so rewriting what a batch touches would cost the whole
-    table each time. A batch therefore appends only its new and revised rows, readers take each
-    key's newest, and every `fold_every` batches the revisions are folded into one copy.
-    """
-
-    table: Table
-    fold_every: int = 50
-
-    def read(self, warehouse: Warehouse, among: Lookup | None = None) -> DataFrame:
-        """The current row of every key, or of the keys whose first column is `among` some."""
-        folders = warehouse.state(self._stored).folders
-        return self._current(warehouse, folders, among).drop("batch_no")
-
-    def upsert(self, warehouse: Warehouse, rows: DataFrame, batch_no: int) -> bool:
-        """Store a batch with at most one row per key; say whether it was new."""
-
-        def store(load: Load) -> None:
-            load.append(rows.withColumn("batch_no", F.lit(batch_no)))
-            if len(load.folders) > self.fold_every:
-                load.replace(self._current(warehouse, load.folders), affected="false")
-
-        return load_once(warehouse, self._stored, batch_no, store)
-
-    @cached_property
-    def _stored(self) -> Table:
-        return replace(self.table, columns={**self.table.columns, "batch_no": "bigint"})
-
-    def _current(
-        self, warehouse: Warehouse, folders: Sequence[str], among: Lookup | None = None
-    ) -> DataFrame:
-        """The first folder holds the bulk of the rows, and is only filtered by the revisions."""
-        key = list(self.table.key)
-
-        def read(some_folders: Sequence[str]) -> DataFrame:
-            rows = warehouse.read_folders(self._stored, some_folders)
-            return among.matching(rows, key[0], spread_by=key) if among else rows
-
-        bulk, revisions = read(folders[:1]), read(folders[1:])
-        unrevised = bulk.join(revisions, key, "left_anti")
-        return latest_rows(revisions, key, ["batch_no"]).unionByName(unrevised)
-
-
 def start_batches(
     warehouse: Warehouse,
     name: str,
@@ -92,62 +44,60 @@ def start_batches(
         with temporary_steps(warehouse.spark):
             handle(batch, batch_no)
 
-    writer = (
+    return (
         stream.writeStream.outputMode("update")
         .foreachBatch(handle_and_tidy)
         .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .start()
     )
-    with _state_defaults(warehouse):
-        return writer.start()
 
 
 def start_upserts(
     warehouse: Warehouse,
-    target: RevisedTable,
+    target: Table,
     aggregate: DataFrame,
-    every: str | None = None,
-    finish: Callable[[DataFrame], DataFrame] | None = None,
+    every: str | None,
+    state_partitions: int,
+    finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
 ) -> StreamingQuery:
-    """Upsert the groups of a streaming aggregate as they change, after `finish` if one is given.
+    """Upsert the groups of a streaming aggregate as they change, after `finish`.
 
     Spark saves a batch's state only if the whole batch is computed. It is therefore computed even
-    when the table has it already, and before `finish`, whose joins might not read all of it.
+    when the table has it already, and before any join that might not read all of it.
     """
 
     def store(changed: DataFrame, batch_no: int) -> None:
-        if finish:
-            target.upsert(warehouse, finish(materialize(changed)), batch_no)
-        elif not target.upsert(warehouse, changed, batch_no):
-            changed.write.format("noop").mode("append").save()
+        upsert_once(warehouse, target, batch_no, finish(materialize(changed)))
 
-    return start_batches(warehouse, target.table.name, aggregate, store, every)
+    spark = warehouse.spark
+    settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+    with _starting_with(spark, settings | {"spark.sql.shuffle.partitions": str(state_partitions)}):
+        return start_batches(warehouse, target.name, aggregate, store, every)
 
 
 def drained(
-    start: Callable[[Sources, Warehouse], StreamingQuery], spark: SparkSession, source_dir: str
+    start: Callable[..., StreamingQuery], spark: SparkSession, source_dir: str, **options: object
 ) -> Warehouse:
     """A scratch warehouse in which a stream has worked off everything in a source folder."""
     sources = Sources(spark, source_dir)
-    warehouse = Warehouse.in_scratch(spark, sources.size())
-    start(sources, warehouse).awaitTermination()
+    warehouse = Warehouse.in_scratch(spark, sources.size()).for_job("stream")
+    start(sources, warehouse, **options).awaitTermination()
     return warehouse
 
 
 @contextmanager
-def _state_defaults(warehouse: Warehouse) -> Iterator[None]:
+def _starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they are changed only for then."""
-    spark, defaults = warehouse.spark, dict(_STATE_DEFAULTS)
-    if not warehouse.monthly:
-        # Spark never coalesces the partitions of a small state, and each is a database of its own.
-        partitions = max(spark.sparkContext.defaultParallelism, _FEWEST_STATE_PARTITIONS)
-        defaults["spark.sql.shuffle.partitions"] = str(partitions)
     with _starting:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, defaults[name])
+        before = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         try:
             yield
         finally:
-            for name in unset:
-                spark.conf.unset(name)
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

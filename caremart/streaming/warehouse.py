@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from caremart.operators.incremental import affected_keys
+from caremart.functions.times import DayRange
 from caremart.operators.lookup import Lookup
-from caremart.operators.merge import MergeRule
 from caremart.operators.relational import latest_rows, no_rows, union_all
-from caremart.plans import clinical, dimensions, staging
+from caremart.plans import dimensions, operational, staging
 from caremart.plans.configuration import settle_settings
 from caremart.plans.integrity import check_integrity
 from caremart.plans.refresh import STAR_TABLES, Refresh, prepare
@@ -37,6 +36,10 @@ _RECEIVED = {
     for source in ("d_icd_diagnoses", "d_lab_items", "services", "caregivers")
 }
 
+# The most files of one source in a batch, whose names are collected.
+_FILES_PER_BATCH = 5000
+_FILE_PATH = "_metadata.file_path"
+
 # What Spark would take for a pattern in the name of a file.
 _WILDCARDS = re.compile(r"[*?\[\]{}\\]")
 
@@ -57,7 +60,7 @@ def start_warehouse_refresh(
     if any(state.folders and state.mark is None for state in staged):
         raise ValueError(f"{warehouse.root} is loaded in batches; a stream would repeat its rows")
     settings = settle_settings(warehouse, settings, default=CORRECTED)
-    checked = warehouse.before_commit(check_integrity)
+    checked = warehouse.for_job("stream").before_commit(check_integrity)
 
     def refresh(batch: DataFrame, batch_no: int) -> None:
         now = datetime.now(UTC).replace(tzinfo=None)
@@ -65,7 +68,7 @@ def start_warehouse_refresh(
 
     prepare(warehouse, settings)
     new_files = union_all(
-        sources.stream(name).selectExpr(f"'{name}' AS source", "_metadata.file_path")
+        sources.stream(name, _FILES_PER_BATCH).select(F.lit(name).alias("source"), _FILE_PATH)
         for name in TABLES
     )
     return start_batches(warehouse, "warehouse", new_files, refresh, every)
@@ -108,9 +111,19 @@ class ArrivalRefresh(Refresh):
     sources: Arrivals
     batch_no: int
 
+    @property
+    def restates(self) -> bool:
+        """Always, as the facts would otherwise depend on how the rows fall into batches."""
+        return True
+
+    @property
+    def snapshot_days(self) -> DayRange:
+        """Today is included; later batches revise it."""
+        return self.settings.calendar
+
     def stage_increment(self, source: str) -> None:
         append = partial(staging.append_staged, source=source, rows=self.sources.read(source))
-        load_once(self.warehouse, staging.STAGED[source], self.batch_no, append)
+        load_once(self.staging_area, staging.STAGED[source], self.batch_no, append)
 
     def stage_full(self, source: str) -> None:
         rows, table = self.sources.copies(source), staging.STAGED[source]
@@ -121,20 +134,13 @@ class ArrivalRefresh(Refresh):
                 with self.warehouse.load(table, staging.FULL_LOAD) as load:
                     staging.replace_with_extract(load, source, latest)
         elif source in self.sources.files:
-            rule = MergeRule(table.key, updated=table.columns_except(*table.key))
-            with self.warehouse.load(table, "MERGE") as load:
-                upsert(load, latest_rows(rows, table.key, ["row_id"]), rule)
+            with self.staging_area.load(table, "MERGE") as load:
+                upsert(load, latest_rows(rows, table.key, ["row_id"]))
 
     def load_diagnoses(self) -> None:
         for extract in all_extracts(self._copies_to_merge("d_icd_diagnoses")):
             dimensions.merge_diagnoses(self.warehouse, extract)
 
-    def load_patients(self) -> None:
-        affected = affected_keys("subject_id", *map(self.sources.read, ("patients", "admissions")))
-        patients = affected.matching(self.staged("patients"), "subject_id")
-        admissions = affected.matching(self.staged("admissions"), "subject_id")
-        dimensions.merge_patients(self.warehouse, patients, admissions)
-
     def load_caregivers(self) -> None:
         judged = judge_records(self._copies_to_merge("caregivers"), CAREGIVERS)
         records = materialize(last_valid_records(judged, CAREGIVERS, "cg_id", "extract_date"))
@@ -146,36 +152,10 @@ class ArrivalRefresh(Refresh):
         for extract in all_extracts(items):
             dimensions.merge_lab_items(self.warehouse, extract)
 
-    def load_icu_days(self) -> None:
-        read = partial(self._staged_of_stays, self._affected_stays())
-        clinical.revise_icu_days(self.warehouse, read, self.run_time, self.settings)
-
-    def load_icu_journeys(self) -> None:
-        read = partial(self._staged_of_stays, self._affected_stays())
-        clinical.revise_icu_journeys(self.warehouse, read, self.settings)
+    def store_bridge(self, warehouse: Warehouse, admissions: Lookup | None) -> None:
+        operational.restate_diagnoses(warehouse, self.staged("diagnoses_icd"), admissions)
 
     def _copies_to_merge(self, source: str) -> DataFrame:
         """All rows received of the oldest copy that this batch adds to, and of the later ones."""
         oldest = self.sources.copies(source).selectExpr("min(extract_date)").first()[0]
         return self.warehouse.read(_RECEIVED[source]).where(F.col("extract_date") >= F.lit(oldest))
-
-    def _affected_stays(self) -> Lookup | None:
-        """The stays that an arrival belongs to or completes; None if new items may affect any."""
-        if "d_items" in self.sources.files:
-            return None
-        patients = self.sources.lookup("patients", "subject_id")
-        admissions = self.sources.lookup("admissions", "hadm_id")
-        return affected_keys(
-            "icu_stay_id",
-            self.sources.read("icu_stays"),
-            self.sources.read("icu_events"),
-            admissions.matching(self.staged("icu_stays"), "hadm_id"),
-            patients.matching(self.staged("icu_stays"), "subject_id"),
-            patients.matching(self.staged("icu_events"), "subject_id"),
-        )
-
-    def _staged_of_stays(self, stays: Lookup | None, source: str) -> DataFrame:
-        rows = self.staged(source)
-        if stays and source in ("icu_stays", "icu_events"):
-            return stays.matching(rows, "icu_stay_id")
-        return rows

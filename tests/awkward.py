@@ -83,7 +83,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "d_lab_items": draw.extracts(draw.lab_test, range(1, 8)),
         "d_icd_diagnoses": draw.extracts(draw.code, _CODES[:6]),
         "csv_lines": draw.deliveries(),
+        "patient_registrations": [draw.registration(key) for key in (*range(1, 23), 99)],
     }
+    tables["admission_revisions"] = draw.revisions(tables["admissions"], lambda: draw.admission(0))
+    tables["callout_revisions"] = draw.revisions(tables["callout"], draw.callout)
     return {
         name: [{"row_id": number, **row} for number, row in enumerate(rows, start=1)]
         for name, rows in tables.items()
@@ -130,6 +133,19 @@ class _Draw(Random):
             if self.random() < 0.7
         ]
 
+    def revisions(self, rows: list[dict], make) -> list[dict]:
+        """Rows sent again with a few values changed, now and then under another admission's id."""
+
+        def revised(row: dict) -> dict:
+            changes = dict(self.sample(sorted(make().items()), self.randint(0, 3)))
+            return {**row, **changes, "store_time": self.stored(self.time())}
+
+        return [revised(row) for row in self.choices(rows, k=len(rows))]
+
+    def registration(self, key: int) -> dict:
+        moments = (_ANCHORS[0], _ANCHORS[0], self.stored(self.time()))
+        return {"subject_id": key, "store_time": self.choice(moments)}
+
     def patient(self, key: int) -> dict:
         return {
             "subject_id": key,

@@ -16,11 +16,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from caremart.sources.layouts import TABLES
+from caremart.sources.layouts import AMENDMENTS, TABLES
 from caremart.specs import spec_sql
 
 type Rows = Iterable[Mapping[str, object]]
 
+_LAYOUTS = TABLES | AMENDMENTS
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -35,6 +36,7 @@ _SQL_TYPES = {
     "integer": "int",
     "varchar": "string",
     "varchar[]": "array<string>",
+    "bigint[]": "array<bigint>",
     "timestamp": "timestamp_ntz",
 }
 
@@ -56,12 +58,12 @@ def frame(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
 
 def source(spark: SparkSession, table: str, *rows: Mapping[str, object]) -> DataFrame:
     """A source table from partial rows: ids count up and other required values are filled in."""
-    return spark.createDataFrame(_source_table(table, rows), TABLES[table].schema)
+    return spark.createDataFrame(_source_table(table, rows), _LAYOUTS[table].schema)
 
 
 def write_sources(folder: Path, **tables: Rows) -> str:
     """Add one file of partial rows to each named table; tables not yet present start empty."""
-    for name in TABLES:
+    for name in _LAYOUTS:
         path = folder / f"{name}.parquet"
         if name in tables or not path.exists():
             path.mkdir(parents=True, exist_ok=True)
@@ -149,15 +151,14 @@ def _hashable(row: tuple) -> tuple:
 
 def _relation(sql: str, source_dir: str):
     database = duckdb.connect(config={"threads": 2})
-    for name in TABLES:
-        path = Path(source_dir, f"{name}.parquet")
+    for path in Path(source_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        database.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        database.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return database.sql(sql)
 
 
 def _source_table(table: str, rows: Rows) -> pa.Table:
-    layout = TABLES[table]
+    layout = _LAYOUTS[table]
     filled = {field.name: _FILLERS.get(field.type, 1) for field in layout.fields if field.required}
     first = layout.fields[0].name
     return _arrow(layout.columns, ({**filled, first: n, **row} for n, row in enumerate(rows, 1)))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from caremart.catalog import all_queries
 from caremart.cli import main
 from caremart.plans import clinical, dimensions
+from caremart.plans.configuration import settle_settings
 from caremart.replays.common import register_patients
+from caremart.settings import CLASSIC
 from caremart.sources.dump import DUMP_FILES
 from caremart.sources.tables import Sources
 from caremart.streaming.icu import MILESTONES
@@ -18,7 +22,7 @@ DUMP = {
     "ADMISSIONS.csv": "1,7,70,2005-03-01 08:00:00,2005-03-03 20:00:00,,A,B,C,Private,,,,E,,,,1",
     "ICU_STAYS.csv": "1,7,70,700,mv,MICU,MICU,5,5,2005-03-01 09:00:00,2005-03-03 09:00:00,2",
     "DIAGNOSES_ICD.csv": "1,7,70,1,0389",
-    "D_ICD_DIAGNOSES.csv": '1,0389,Fever,"Fever, ""mild"""',
+    "D_ICD_DIAGNOSES.csv": '1,0389,Fever,"Fever,\n""mild"""',
     "CAREGIVERS.csv": "1,40,Nurse,",
     "D_ITEMS.csv": "1,1,Antibiotic,,,,Intake,,,\r\n2,2,,,,,Urine,,,\r\n3,3,,,,,Respiratory,,,",
     "D_LAB_ITEMS.csv": "1,50,Sodium,Blood,Chemistry,",
@@ -38,8 +42,9 @@ def test_a_csv_dump_goes_through_to_the_marts_and_a_dashboard(spark, warehouse,
     dump = tmp_path / "dump"
     dump.mkdir()
     for name in (layout.file_name for layout in DUMP_FILES.values()):
-        (dump / name).write_bytes(f"HEADER\r\n{DUMP.get(name, '')}\r\n".encode())
-    run("refresh", dump, warehouse.root, "--csv", "--rules=corrected", "--at=2005-04-01")
+        (dump / name).write_bytes(f"HEADER\r\n{DUMP.get(name, '')}".encode())
+    options = ("--csv", "--multiline", "--rules=corrected", "--at=2005-04-01")
+    run("refresh", dump, warehouse.root, *options)
 
     fluids = warehouse.read(clinical.FACT_DAILY_ICU)
     assert rows_of(fluids, "date_sk", "total_input_ml", "total_output_ml") == [(20050302, 150, 30)]
@@ -53,6 +58,12 @@ def test_a_csv_dump_goes_through_to_the_marts_and_a_dashboard(spark, warehouse,
     report = spark.read.parquet(str(tmp_path / "report"))
     assert rows_of(report) == [(2005, "0389", "FEVER", 1, 1, 1.0)]
 
+    statement = "SELECT gender FROM fact_lab_event JOIN dim_patient USING (patient_sk)"
+    run("sql", warehouse.root, statement)
+    assert "|Female|" in capsys.readouterr().out
+    run("publish", warehouse.root, tmp_path / "export")
+    assert spark.read.parquet(str(tmp_path / "export" / "fact_lab_event")).count() == 1
+
     run("compact", "fact_lab_event", warehouse.root)
     run("status", warehouse.root)
     assert "COMPACT" in capsys.readouterr().out
@@ -76,6 +87,12 @@ def test_a_mistyped_warehouse_is_an_error_and_not_an_empty_report(spark, tmp_pat
         run("report", "icu_usage", tmp_path / "mistyped")
 
 
+def test_the_mortality_report_refuses_a_classic_warehouse(warehouse):
+    settle_settings(warehouse, CLASSIC, default=CLASSIC)
+    with pytest.raises(SystemExit, match="under the corrected rules"):
+        run("report", "mortality_rate", warehouse.root)
+
+
 def test_ingest_shows_what_it_quarantined(warehouse, tmp_path, capsys):
     day = tmp_path / "deliveries" / "2005-01-01"
     day.mkdir(parents=True)
@@ -85,8 +102,9 @@ def test_ingest_shows_what_it_quarantined(warehouse, tmp_path, capsys):
 
 
 def test_a_stream_works_off_its_arrivals(warehouse, awkward_dir):
-    run("stream", "icu_milestones", awkward_dir, warehouse.root)
-    assert_matches_spec(MILESTONES.read(warehouse), "stream_icu_milestones", awkward_dir)
+    run("stream", "icu_milestones", awkward_dir, warehouse.root, "--set=state_partitions=3")
+    assert len(list(Path(warehouse.root).glob("checkpoints/*/state/0/[0-9]*"))) == 3
+    assert_matches_spec(warehouse.read(MILESTONES), "stream_icu_milestones", awkward_dir)
 
 
 def test_a_query_takes_parameters_of_the_type_of_their_default(spark, awkward_dir, tmp_path):

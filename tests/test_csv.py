@@ -6,14 +6,16 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from caremart.plans.ingest import delivered_table, ingest_deliveries, read_quarantine
-from caremart.sources.csv_files import load_csv_folder, read_csv, source_table
+from caremart.plans.refresh import refresh_from_dump
+from caremart.sources.csv_files import CsvFormat, load_csv_folder, read_csv, source_table
 from caremart.sources.delivered_files import read_delivered_lines
 from caremart.sources.deliveries import judge_records, valid
 from caremart.sources.dump import DUMP_FILES
 from caremart.sources.layouts import CAREGIVERS, CSV_LINES, LAB_RESULTS, SERVICES
+from caremart.storage.warehouse import Warehouse
 from tests.support import at, delivery, plan_of, rows_of, source
 
 DAY = date(2005, 1, 1)
@@ -89,14 +91,30 @@ def test_delivered_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_pat
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "500")
 
-    lines = read_delivered_lines(session, str(tmp_path))
+    lines = read_delivered_lines(Warehouse(session, str(tmp_path / "warehouse")), str(tmp_path))
     expected = (
         (file_id, name.split("/")[1], date.fromisoformat(name[:10]), line_no, line)
         for file_id, (name, file_lines) in enumerate(files.items(), start=1)
         for line_no, line in enumerate(file_lines, start=1)
     )
     assert dict(lines.dtypes) == CSV_LINES.columns
-    assert rows_of(lines) == [(line_id, *row) for line_id, row in enumerate(expected, start=1)]
+    by_line_id = {line_id: tuple(row) for line_id, *row in rows_of(lines)}
+    assert list(by_line_id.values()) == list(expected)
+
+
+def test_back_dated_added_and_archived_files_leave_each_record_once(warehouse, tmp_path):
+    folder = tmp_path / "deliveries"
+
+    def deliver(name: str, row_id: int) -> list[int]:
+        write(folder / name, f"head\n{row_id},1,Nurse,\n")
+        ingest_deliveries(warehouse, read_delivered_lines(warehouse, str(folder)))
+        return [key for (key,) in rows_of(warehouse.read(delivered_table(CAREGIVERS)), "row_id")]
+
+    assert deliver("2005-02-01/CAREGIVERS.csv/second", 1) == [1]
+    assert deliver("2005-01-01/CAREGIVERS.csv", 2) == [1, 2]
+    assert deliver("2005-02-01/CAREGIVERS.csv/first", 3) == [1, 2, 3]
+    (folder / "2005-01-01").rename(tmp_path / "archive")
+    assert deliver("2005-03-01/CAREGIVERS.csv", 4) == [1, 2, 3, 4]
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -108,17 +126,72 @@ def test_files_bind_by_position_whatever_their_header_says(strained, tmp_path, l
     ]
 
 
-@pytest.mark.parametrize("bad_line", ["x,2,,", "1,2,", "1,2,,,", '1,2,"a"b,'])
+@pytest.mark.parametrize(
+    "bad_line",
+    [
+        "x,2,,3,,,,,",
+        "1,2,,3,,,,",
+        "1,2,,3,,,,,,",
+        '1,2,,3,,"a"b,,,',
+        '1,2,,3,,a"b,,,',
+        '1,2,,3,,,,,"open',
+        "1,2,,3,,,NaN,,",
+        "1,2,,3,,,1e999,,",
+        "1,2,,3,2005,,,,",
+        "",
+    ],
+)
 def test_a_malformed_line_fails_its_own_source_only(warehouse, tmp_path, bad_line):
-    write(tmp_path / "CAREGIVERS.csv", f"head\n1,1,Nurse,\n{bad_line}\n")
+    write(tmp_path / "LAB_EVENTS.csv", f"head\n1,2,,3,,,,,\n{bad_line}\n")
     write(tmp_path / "SERVICES.csv", "head\n1,2,3,2005-01-01 00:00:00,,\n")
-    with pytest.raises(Py4JJavaError):
-        load_csv_folder(warehouse, str(tmp_path), [CAREGIVERS, SERVICES])
+    with pytest.raises(SparkRuntimeException, match="Bad record in .*LAB_EVENTS.csv"):
+        load_csv_folder(warehouse, str(tmp_path), [LAB_RESULTS, SERVICES])
     assert rows_of(warehouse.status(), "table_name", "status", "affected_rows") == [
-        ("source_caregivers", "FAILED", 0),
+        ("source_lab_events", "FAILED", 0),
         ("source_services", "SUCCESS", 1),
     ]
-    assert warehouse.read(source_table(CAREGIVERS)).isEmpty()
+    assert warehouse.read(source_table(LAB_RESULTS)).isEmpty()
+
+
+def test_records_span_lines_and_blocks_without_changing(spark, tmp_path):
+    texts = ["a\nb", "\r\n", '"\n\n"', "plain", "1,2,\n3,4,x,y\r"]
+    expected = [(n, n, texts[n % 5], texts[n % 4 + 1]) for n in range(60)]
+    quoted = [",".join('"' + str(v).replace('"', '""') + '"' for v in row) for row in expected]
+    write(tmp_path / "unix", "\n".join(['"two\nlines"', *quoted[:30]]))
+    write(tmp_path / "windows", "\r\n".join(["head", *quoted[30:], ""]))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "150")
+    records = read_csv(session, str(tmp_path), CAREGIVERS, CsvFormat(multiline=True))
+    assert rows_of(records) == expected
+
+
+@pytest.mark.parametrize("rest", ["", "3,3,,\n" * 5])
+def test_an_unclosed_quote_leaves_the_loaded_table_as_it_was(warehouse, tmp_path, rest):
+    def load(records: str) -> None:
+        write(tmp_path / "CAREGIVERS.csv", f"head\n{records}")
+        multiline = CsvFormat(multiline=True, most_lines=3)
+        load_csv_folder(warehouse, str(tmp_path), [CAREGIVERS], multiline)
+
+    load("1,1,,\n")
+    with pytest.raises(SparkRuntimeException, match="Bad record"):
+        load(f'2,2,,"open\n{rest}')
+    assert rows_of(warehouse.read(source_table(CAREGIVERS))) == [(1, 1, None, None)]
+
+
+def test_times_may_have_another_format(spark, tmp_path):
+    write(tmp_path / "SERVICES.csv", "head\n1,2,3,31.01.2005 08:15,,\n")
+    rows = read_csv(spark, str(tmp_path), SERVICES, CsvFormat(time_format="dd.MM.yyyy HH:mm"))
+    assert rows_of(rows, "transfer_time") == [(at("01-31 08:15"),)]
+
+
+def test_a_dump_that_breaks_a_constraint_stops_the_refresh_before_staging(warehouse, tmp_path):
+    records = {"LAB_EVENTS.csv": ",,,,,,,,\n", "CAREGIVERS.csv": f"1,1,{'w' * 16},\n"}
+    for name in (layout.file_name for layout in DUMP_FILES.values()):
+        write(tmp_path / "dump" / name, f"head\n{records.get(name, '')}")
+    with pytest.raises(SparkRuntimeException, match="required row_id"):
+        refresh_from_dump(warehouse.spark, str(tmp_path / "dump"), warehouse.root, at("04-01"))
+    assert "width label" in warehouse.state(source_table(CAREGIVERS)).error_message
+    assert not [name for name in warehouse.control.table_names() if name.startswith("stage")]
 
 
 def test_the_dump_has_sixteen_files_of_known_width():

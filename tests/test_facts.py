@@ -10,10 +10,11 @@ import pytest
 
 from caremart.functions.times import DayRange
 from caremart.plans import clinical, dimensions, operational, staging
+from caremart.reports.dashboards import report_mortality_rate
 from caremart.settings import CLASSIC, CORRECTED, Settings
 from caremart.sources.tables import Extract
 from caremart.storage.warehouse import Warehouse
-from tests.support import at, rows_of, source
+from tests.support import at, rows_of, source, write_sources
 
 ITEMS = [
     {"item_id": 1, "category": "Fluid Intake"},
@@ -92,6 +93,17 @@ def test_the_bridge_takes_the_last_entry_and_never_revises_a_pair(spark, warehou
     assert rows_of(warehouse.read(operational.UNRANKED_DIAGNOSES)) == [(4, 1, "250")]
 
 
+def test_a_code_that_gains_a_cr_is_reported_once_under_its_latest_title(spark, tmp_path):
+    # The corrupted code is made up for the test.
+    codes = [
+        {"icd9_code": "4019", "short_title": "Old", "extract_date": date(2004, 1, 1)},
+        {"icd9_code": "4019\r", "short_title": "New"},
+    ]
+    coded = {"d_icd_diagnoses": codes, "diagnoses_icd": [{"icd9_code": "4019", "seq_num": 1}]}
+    folder = write_sources(tmp_path, patients=[{}], admissions=[{}], **coded)
+    assert rows_of(report_mortality_rate(spark, folder)) == [(2005, "4019", "NEW", 1, 0, 0.0)]
+
+
 def test_a_wait_is_severe_beyond_six_hours_and_only_progress_updates_it(spark, hospital):
     def merge(*requests: tuple[int, int]) -> list[tuple]:
         rows = (

@@ -2,7 +2,9 @@ from __future__ import annotations
 
 import pytest
 
+from caremart.operators.graph import contracted
 from caremart.operators.lookup import Lookup
+from caremart.operators.pairing import join_many_to_many
 from caremart.sizing import BROADCAST_ROWS, SINGLE_TASK_ROWS
 from tests.support import frame, largest_task_share, plan_of, rows_of
 
@@ -40,6 +42,22 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(unbroadcast, hot_ke
     assert largest_task_share(Lookup.counted(table).join(rows, "key", how="left")) < 1 / 5
 
 
+def test_the_edges_of_a_never_empty_ward_are_spread_over_tasks(unbroadcast):
+    edges = unbroadcast.range(30_000).selectExpr("id AS a", "if(id % 3 = 0, 7, id + 1) AS b")
+    leaders = Lookup.counted(unbroadcast.range(30_001).selectExpr("id AS node", "id AS leader"))
+    assert largest_task_share(contracted(edges, leaders)) < 1 / 5
+
+
+def test_the_pairs_of_one_crowded_half_day_are_spread_over_tasks(unbroadcast):
+    doses, results = (
+        unbroadcast.range(300).selectExpr("if(id < 200, 7, id) AS key", f"id AS {name}")
+        for name in ("dose", "result")
+    )
+    plain, spread = doses.join(results, "key"), join_many_to_many(doses, results, ["key"])
+    assert rows_of(spread) == rows_of(plain)
+    assert largest_task_share(spread) < 1 / 4 < largest_task_share(plain)
+
+
 def test_only_a_table_within_the_limit_is_broadcast(unbroadcast):
     rows = unbroadcast.range(100).selectExpr("id AS row_id", "id AS key")
     assert "Broadcast" in plan_of(Lookup(unbroadcast.range(1), 0).matching(rows, "key"))

@@ -5,9 +5,10 @@ from datetime import date
 import pytest
 
 from caremart.functions.times import DayRange
-from caremart.plans import maintenance
-from caremart.replays.common import DrillError, fail_before_commit
-from tests.support import at, rows_of, source
+from caremart.plans import dimensions, maintenance, operational, revisions
+from caremart.replays.common import DrillError, fail_before_commit, register_patients
+from caremart.sources.tables import Sources
+from tests.support import at, rows_of, source, write_sources
 
 
 def test_corrections_give_one_result_however_they_are_batched(spark, either_warehouse):
@@ -57,13 +58,30 @@ def test_restating_removes_days_whose_events_are_all_voided(spark, either_wareho
     ]
 
 
-def test_the_change_feed_and_its_table_agree_after_a_stop_between_them(spark, warehouse):
-    admissions = source(spark, "admissions", {"insurance": "Private"})
+def test_the_change_feed_and_its_table_hold_known_patients_and_survive_a_stop(spark, warehouse):
+    patients = source(spark, "patients", {})
+    admissions = source(spark, "admissions", {"insurance": "Private"}, {"subject_id": 404})
     failing = warehouse.before_commit(fail_before_commit(maintenance.PATIENT_COVERAGE))
     with pytest.raises(DrillError):
-        maintenance.publish_coverage_changes(failing, admissions, batch_no=1)
+        maintenance.publish_coverage_changes(failing, patients, admissions, batch_no=1)
     for batch_no in (1, 2):
-        maintenance.publish_coverage_changes(warehouse, admissions, batch_no)
+        maintenance.publish_coverage_changes(warehouse, patients, admissions, batch_no)
     feed = warehouse.read(maintenance.COVERAGE_CHANGES)
     assert rows_of(feed, "action", "new_insurance", "batch_no") == [("INSERT", "Private", 1)]
     assert rows_of(warehouse.read(maintenance.PATIENT_COVERAGE), "insurance") == [("Private",)]
+
+
+def test_a_revision_is_traced_once_despite_a_failure_and_a_repeat(spark, warehouse, tmp_path):
+    revised = [{"callout_status": status, "callout_service": "other"} for status in ("old", "new")]
+    sources = Sources(spark, write_sources(tmp_path, callout=[{}], callout_revisions=revised))
+    register_patients(warehouse, sources)
+    dimensions.seed_unknown_member(warehouse, dimensions.DIM_FACILITY)
+    operational.merge_bed_requests(warehouse, sources.read("callout"))
+    with pytest.raises(DrillError):
+        drill = fail_before_commit(operational.FACT_BED_COORDINATION)
+        revisions.merge_revisions(warehouse.before_commit(drill), sources)
+    for _ in range(2):
+        revisions.merge_revisions(warehouse, sources)
+    assert rows_of(revisions.value_changes(warehouse)) == [
+        ("fact_bed_coordination", 1, "callout_status", "UPDATE", "x", "new", 3)
+    ]

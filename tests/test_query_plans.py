@@ -10,6 +10,9 @@ import pytest
 from caremart.catalog import all_queries
 from caremart.functions.times import DayRange
 from caremart.operators.incremental import above_mark
+from caremart.plans.clinical import journey_rows
+from caremart.replays.common import register_patients
+from caremart.settings import CLASSIC
 from caremart.sources.tables import Sources
 from tests.support import plan_of
 
@@ -61,6 +64,18 @@ def test_a_day_range_reaches_the_scan(sources):
     assert "LessThan(event_time,2009-01-04T00:00)" in scan_of("icu_events", plan)
 
 
+def test_a_later_journey_load_aggregates_the_events_of_active_stays_only(sources, warehouse):
+    register_patients(warehouse, sources)
+    plan = plan_of(journey_rows(warehouse, sources.read, CLASSIC, since=datetime(2009, 1, 1)))
+    steps = [step for step in plan.split("\n\n") if step.startswith("(")]
+    semi_join, aggregation = (
+        next(place for place, step in enumerate(steps) if mark in step)
+        for mark in ("LeftSemi", "partial_min(event_time")
+    )
+    assert "Left keys [1]: [icu_stay_id" in steps[semi_join]
+    assert semi_join < aggregation
+
+
 def test_a_dashboard_reads_only_the_lab_columns_it_needs(sources):
     plan = plan_of(all_queries()["report_abnormal_results"](sources.spark, sources.folder))
     read_schema = scan_of("lab_events", plan).partition("ReadSchema:")[2]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -11,13 +12,17 @@ import pytest
 from caremart.plans import clinical, dimensions, operational, staging
 from caremart.plans.configuration import settle_settings
 from caremart.plans.integrity import IntegrityError, check_integrity
-from caremart.plans.refresh import STAR_TABLES, RefreshError, refresh
+from caremart.plans.refresh import STAR_TABLES, Refresh, RefreshError, nightly_snapshot, refresh
 from caremart.replays.common import FIRST_RUN, LAST_RUN, fail_before_commit
+from caremart.replays.refresh import warehouse_job_log
 from caremart.session import run_together
 from caremart.settings import CLASSIC, CORRECTED
+from caremart.sizing import MONTHLY_FROM_BYTES
+from caremart.sources.layouts import FEEDS
+from caremart.sources.tables import Sources
 from caremart.storage.table import Table
 from caremart.storage.warehouse import Warehouse
-from tests.support import assert_same_rows, frame, rows_of, write_sources
+from tests.support import assert_matches_spec, assert_same_rows, at, frame, rows_of, write_sources
 
 type Contents = dict[Table, list[tuple]]
 
@@ -45,7 +50,9 @@ class History:
     def __init__(self, spark, source_dir: str, folder) -> None:
         self._refresh = partial(refresh, spark, source_dir, settings=CORRECTED)
         smooth, troubled = str(folder / "smooth"), str(folder / "troubled")
-        run_together(spark, [partial(self._smoothly, smooth), partial(self._troubled, troubled)])
+        runs = [partial(self._smoothly, smooth), partial(self._troubled, troubled)]
+        runs.append(partial(warehouse_job_log, spark, source_dir))
+        *_, self.job_log = run_together(spark, runs)
 
     def _smoothly(self, folder: str) -> None:
         self.warehouse = self._refresh(folder, FIRST_RUN, seen_before=FIRST_RUN)
@@ -70,6 +77,9 @@ def history(spark, awkward_dir, tmp_path_factory) -> History:
 def test_catching_up_keeps_every_surrogate_key(history):
     for table, early in history.early_keys.items():
         now = keys(history.warehouse, table)
+        if table is operational.FACT_ADMISSIONS:
+            # Admissions that a later one overlaps have left the fact.
+            early = {row for row in early if row[1] in {admission for _, admission in now}}
         assert early and early <= now
         assert len({surrogate for surrogate, *_ in now}) == len(now)
 
@@ -126,8 +136,60 @@ def test_a_key_that_an_earlier_load_stored_is_a_repeat(spark, either_warehouse):
 
     add((1, 20050101))
     add((2, 20050101))
-    with pytest.raises(IntegrityError, match='"id":1,"row_count":2'):
-        add((1, 20050102))
+    for day in (20050102, 20050201):
+        with pytest.raises(IntegrityError, match='"id":1,"row_count":2'):
+            add((1, day))
+
+
+@pytest.mark.parametrize("source", staging.INCREMENTAL_TABLES)
+def test_every_appended_staging_table_checks_its_row_id(spark, warehouse, tmp_path, source):
+    timed = dict.fromkeys(("chart_time", "event_time"), at("01-31"))
+    rows = [{"row_id": 1, "hadm_id": hadm_id, "feed": source, **timed} for hadm_id in (1, 2)]
+    folder = write_sources(tmp_path, **{"icu_events" if source in FEEDS else source: rows})
+    checked = warehouse.before_commit(check_integrity)
+    with pytest.raises(IntegrityError, match='repeated key {"row_id":1'):
+        staging.stage_increment(checked, Sources(spark, folder), source)
+
+
+def test_a_refresh_keeps_late_charting_and_reads_only_its_months(spark, tmp_path):
+    session, root = spark.newSession(), str(tmp_path / "warehouse")
+    session.conf.set(MONTHLY_FROM_BYTES.setting, "0")
+
+    def output(row_id: int, stay: int, day: str, value: float) -> dict:
+        charted = {"event_time": at(day), "store_time": at(day), "item_id": 1, "value": value}
+        return {"feed": "output", "row_id": row_id, "icu_stay_id": stay, **charted}
+
+    def run(job: Callable, day: str, **arriving: list[dict]) -> list[tuple]:
+        folder = write_sources(tmp_path / "sources", **arriving)
+        warehouse = job(session, folder, root, at(day), settings=CORRECTED)
+        return rows_of(warehouse.read(clinical.FACT_DAILY_ICU), "date_sk", "total_output_ml")
+
+    known = {"patients": [{}], "d_items": [{"category": "Urine"}]}
+    events = [output(1, 1, "01-05", 7.0), output(2, 2, "03-01", 100.0)]
+    run(refresh, "03-02", icu_events=events, icu_stays=[{}, {"icu_stay_id": 2}], **known)
+    expected = [(20050105, 7), (20050301, 150)]
+    assert run(nightly_snapshot, "03-03", icu_events=[output(0, 2, "03-01", 50.0)]) == expected
+    assert run(refresh, "03-04") == expected
+
+    # Corrupted on purpose: more charting in March gives no reason to read January.
+    (january,) = tmp_path.glob("warehouse/stage_output/*/yyyymm=200501/*.parquet")
+    january.write_bytes(b"unreadable")
+    folder = write_sources(tmp_path / "sources", icu_events=[output(3, 2, "03-01", 5.0)])
+    second = Refresh(Warehouse(session, root), Sources(session, folder), at("03-05"), CORRECTED)
+    with second.warehouse.load(staging.STAGED["output"], "INSERT") as load:
+        staging.append_staged(load, "output", second.sources.read("output").where("row_id = 3"))
+    second.restate_icu_facts()
+    days = second.warehouse.read(clinical.FACT_DAILY_ICU)
+    assert rows_of(days, "date_sk", "total_output_ml") == [(20050105, 7), (20050301, 155)]
+
+
+def test_refreshes_and_nightly_runs_share_one_log(history, awkward_dir):
+    assert_matches_spec(history.job_log.drop("affected_rows"), "job_log_totals", awkward_dir)
+    entries = history.job_log.orderBy("log_id").collect()
+    assert [entry.run_no for entry in entries] == [1, 1, 1, 2, 3, 4, 4, 4]
+    assert all(entry.affected_rows == entry.row_count for entry in entries[:3])
+    assert all(0 < entry.affected_rows < entry.row_count for entry in entries[3:])
+    assert entries[5].affected_rows == entries[5].row_count - entries[0].row_count
 
 
 def test_a_clinical_fact_may_not_point_outside_a_dimension(spark, warehouse):

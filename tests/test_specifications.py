@@ -28,15 +28,16 @@ UNSPECIFIED = {
     "predict_readmission",
     "stream_warehouse_refresh",
     "ward_flow_rank",
+    "warehouse_job_log",
 }
 
 
 @pytest.fixture(scope="session")
 def comparisons(start_cases, spark, strained, sample_data, awkward_dir, empty_dir):
     setups = {
-        "sample": (spark, str(sample_data / "sf0.01")),
+        "sample": (spark.newSession(), str(sample_data / "sf0.01")),
         "awkward": (strained, awkward_dir),
-        "empty": (spark, empty_dir),
+        "empty": (spark.newSession(), empty_dir),
     }
 
     def compare(name: str, data: str) -> None:

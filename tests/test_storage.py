@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,14 +11,15 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from caremart.functions.times import DayRange
+from caremart.operators.lookup import Lookup
 from caremart.operators.merge import MergeRule
 from caremart.scratch import SCRATCH_SETTING, materialize, scratch_path, temporary_steps
 from caremart.session import run_together
 from caremart.storage.backlog import Backlog
 from caremart.storage.table import Table
 from caremart.storage.warehouse import Warehouse
-from caremart.storage.writes import append_once, compact, replace_days, upsert
-from tests.support import frame, rows_of
+from caremart.storage.writes import append_once, compact, replace_days, restate, upsert
+from tests.support import frame, plan_of, rows_of
 
 VISITS = Table(
     "visits",
@@ -63,6 +65,13 @@ def test_a_failed_load_is_recorded_and_changes_neither_rows_nor_mark(spark, eith
     assert log.collect() == [(1, "SUCCESS", 1), (2, "FAILED", 0), (3, "SUCCESS", 1)]
 
 
+def test_an_error_is_stored_whole_under_the_name_of_its_job(warehouse):
+    with pytest.raises(OSError), warehouse.for_job("nightly").load(VISITS, "INSERT"):
+        raise OSError("noise " * 5000 + "root cause")
+    ((job_name, message),) = rows_of(warehouse.audit_log(), "job_name", "error_message")
+    assert (job_name, message[-10:]) == ("nightly", "root cause")
+
+
 def test_tasks_that_die_midway_leave_no_extra_rows_keys_or_counts(spark, either_warehouse):
     def die_on_first_attempt(batches):
         yield from batches
@@ -116,6 +125,33 @@ def test_an_upsert_rewrites_only_the_months_of_its_keys(spark, tmp_path):
     assert list(warehouse.unused_folders()) == [f"{tmp_path}/visits/{january}"]
 
 
+def test_restating_inserts_updates_and_deletes_within_its_scope(spark, either_warehouse):
+    add_visits(either_warehouse, *((n, 20050001 + 100 * n, "a") for n in range(1, 6)))
+    keys = dict(rows_of(either_warehouse.read(VISITS), "id", "visit_sk"))
+    rows = [(1, 20050101, "a"), (2, 20050901, "a"), (3, 20050301, "A"), (6, None, None)]
+    scope = Lookup.counted(frame(spark, "id int", (1,), (2,), (3,), (4,), (6,)))
+    for expected_changes in (3, 0):
+        with either_warehouse.load(VISITS, "MERGE") as load:
+            restate(load, visits(spark, *rows), scope)
+        assert either_warehouse.state(VISITS).affected_rows == expected_changes
+    stored = either_warehouse.read(VISITS)
+    assert rows_of(stored, "id", "date_sk", "note") == [*rows[:3], (5, 20050501, "a"), rows[3]]
+    assert rows_of(stored, "id", "visit_sk")[:4] == [(n, keys[n]) for n in (1, 2, 3, 5)]
+
+
+def test_a_dated_read_filters_partitions(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), monthly=True)
+    add_visits(warehouse, (1, 20050101, "a"), (2, 20050201, "a"))
+    add_visits(warehouse, (3, 20050202, "a"))
+    day = date(2005, 2, 1)
+    for rows in (
+        warehouse.read(VISITS).where("date_sk = 20050201"),
+        warehouse.read_days(VISITS, DayRange(day, day)),
+    ):
+        assert re.search(r"PartitionFilters: .*yyyymm#\d+ = 200502", plan_of(rows))
+        assert rows_of(rows, "id") == [(2,)]
+
+
 def test_replacing_days_clears_emptied_ones_and_leaves_the_others(spark, either_warehouse):
     days = (20050130, 20050131, 20050215, 20050301, 20050302)
     add_visits(either_warehouse, *((n, day, "old") for n, day in enumerate(days)))
@@ -136,7 +172,7 @@ def test_a_table_may_change_its_layout_between_runs(spark, warehouse):
     with monthly.load(VISITS, "MERGE") as load:
         upsert(load, visits(spark, (1, 20050101, "b")), MergeRule(["id"], ["note"]))
     assert rows_of(warehouse.read(VISITS), "id", "note") == [(1, "b"), (2, "a"), (3, "a")]
-    assert rows_of(warehouse.read(VISITS, months=[200502]), "id") == [(2,)]
+    assert rows_of(warehouse.read(VISITS, parts=[200502]), "id") == [(2,)]
 
 
 def test_a_numbered_batch_is_stored_once(spark, warehouse):

@@ -12,29 +12,29 @@ from pyspark.errors import StreamingQueryException
 
 from caremart.catalog import all_streams
 from caremart.plans import clinical, dimensions, operational, staging
+from caremart.plans.refresh import FACTS
 from caremart.replays.common import DrillError, fail_before_commit, read_with_business_ids
 from caremart.reports.dashboards import DASHBOARDS
 from caremart.session import run_together
 from caremart.sources.tables import Sources
-from caremart.specs import spec_sql
-from caremart.storage.table import Table
 from caremart.storage.warehouse import Load, Warehouse
 from caremart.streaming import admissions, antibiotics, deliveries, icu, labs
-from caremart.streaming.sinks import RevisedTable, drained
+from caremart.streaming.sinks import drained
 from caremart.streaming.warehouse import start_warehouse_refresh, stream_warehouse_refresh
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_spec, at, frame, rows_of, sql_rows, write_sources
+from tests.support import assert_matches_spec, assert_same_rows, at, rows_of, write_sources
 
 RESULTS = {
-    "abnormal_alerts": labs.ALERTS.read,
+    "abnormal_alerts": partial(Warehouse.read, table=labs.ALERTS),
     "antibiotic_lab_join": partial(Warehouse.read, table=antibiotics.DOSE_RESULT_PAIRS),
     "csv_deliveries": deliveries.file_tally,
-    "daily_fluids": icu.DAILY_FLUIDS.read,
-    "icu_milestones": icu.MILESTONES.read,
+    "daily_fluids": partial(Warehouse.read, table=icu.DAILY_FLUIDS),
+    "icu_milestones": partial(Warehouse.read, table=icu.MILESTONES),
     "lab_dedup": partial(Warehouse.read, table=labs.DISTINCT_RESULTS),
     "lab_fact": partial(Warehouse.read, table=labs.LAB_FACT),
     "readmissions": admissions.readmission_flags,
 }
+OPTIONS = dict.fromkeys(("daily_fluids", "icu_milestones"), {"state_partitions": 3})
 STATIC = ("patients", "icu_stays", "d_items", "d_lab_items")
 
 
@@ -88,7 +88,8 @@ def streamed(start_cases, spark, tmp_path_factory):
     folders = {name: tmp_path_factory.mktemp(name) for name in RESULTS}
 
     def stream(name: str) -> Warehouse:
-        return stream_with_stops(spark, all_streams()[name], folders[name], fail_every_load, STATIC)
+        start = partial(all_streams()[name], **OPTIONS.get(name, {}))
+        return stream_with_stops(spark, start, folders[name], fail_every_load, STATIC)
 
     return start_cases(test_order_batching_and_stops_do_not_change_a_result, stream)
 
@@ -133,16 +134,26 @@ def test_a_running_stream_picks_up_new_files(spark, either_warehouse, tmp_path):
     assert passed_on == [("new",), ("old",), ("untimed",)]
 
 
-def test_revisions_are_folded_without_changing_what_readers_see(spark, warehouse):
-    target = RevisedTable(Table("t", {"id": "int", "value": "int"}, key=("id",)), fold_every=2)
-    for batch_no in range(3):
-        rows = frame(spark, "id int, value int", (-1, batch_no), (batch_no, None))
-        target.upsert(warehouse, rows, batch_no)
-        assert rows_of(target.read(warehouse)) == [
-            (-1, batch_no),
-            *((earlier, None) for earlier in range(batch_no + 1)),
-        ]
-    assert len(warehouse.state(target.table).folders) == 1
+def test_an_alert_is_revised_across_the_end_of_a_month(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    for time, count in (("01-31 06:00", 9), ("02-01 05:59", 1), ("01-31 07:00", 1)):
+        results = [{"chart_time": at(time), "flag": "abnormal"}] * count
+        sources = Sources(spark, write_sources(tmp_path / "sources", lab_events=results))
+        labs.start_abnormal_alerts(sources, warehouse).awaitTermination()
+    alerts = rows_of(warehouse.read(labs.ALERTS), "window_start", "abnormal_count")
+    assert [count for _, count in alerts] == [10, 10, 10, 11]
+    assert alerts[-1][0] == at("01-31 06:00")
+
+
+def test_a_late_admission_rewrites_only_its_patients_bucket(spark, tmp_path):
+    warehouse, folders = Warehouse(spark, str(tmp_path / "warehouse")), []
+    first = [{"subject_id": n, "hadm_id": n} for n in range(6)]
+    for arriving in (first, [{"row_id": 9, "hadm_id": 9}]):
+        sources = Sources(spark, write_sources(tmp_path / "sources", admissions=arriving))
+        admissions.start_readmissions(sources, warehouse).awaitTermination()
+        folders.append(set(warehouse.state(admissions.READMISSIONS).folders))
+    assert len(folders[0]) > len(folders[0] - folders[1]) == 1
+    assert (1, 9) in rows_of(admissions.readmission_flags(warehouse), "hadm_id", "next_hadm_id")
 
 
 @pytest.mark.parametrize("name", DASHBOARDS)
@@ -157,25 +168,31 @@ def test_a_warehouse_streamed_in_pieces_loses_and_repeats_nothing(whole_warehous
         **{table: table.columns_except("run_no") for table in staging.STAGED.values()},
         dimensions.DIM_PATIENT: ["patient_id", "gender"],
         dimensions.DIM_FACILITY: ["ward_id"],
-        operational.FACT_BED_COORDINATION: ["callout_sk", "bed_placement_delay_hours"],
-        clinical.FACT_LAB_EVENT: ["row_id", "date_sk", "patient_id"],
-        clinical.FACT_ICU_JOURNEY: clinical.FACT_ICU_JOURNEY.columns_except("patient_sk"),
     }
     for table, columns in compared.items():
         expected = rows_of(at_once.read(table), *columns)
         assert rows_of(in_pieces.read(table), *columns) == expected != [], table.name
 
 
-def test_a_warehouse_streamed_in_pieces_revises_older_facts(whole_warehouses, awkward_dir):
-    _, in_pieces = whole_warehouses
-    days = read_with_business_ids(in_pieces, clinical.FACT_DAILY_ICU)
-    measures = days.drop("snapshot_sk", "loaded_on")
-    assert_matches_spec(measures, "load_fact_daily_icu_corrected", awkward_dir)
-
-    # The fact also keeps the admissions that stopped qualifying when a later one arrived.
-    stored = read_with_business_ids(in_pieces, operational.FACT_ADMISSIONS).drop("admission_sk")
-    qualifying = sql_rows(spec_sql("load_fact_admissions_corrected"), awkward_dir)
-    assert set(qualifying) <= set(rows_of(stored))
+@pytest.mark.parametrize("fact", FACTS, ids=lambda fact: fact.name)
+def test_facts_do_not_depend_on_the_batching(whole_warehouses, fact):
+    # Left out: generated keys, the day of writing, and the version that a result's test then had.
+    historical = ("admission_sk", "lab_event_sk", "snapshot_sk", "diagnosis_sk", "loaded_on")
+    at_once, in_pieces = (
+        rows_of(read_with_business_ids(warehouse, fact).drop(*historical, "lab_test_sk"))
+        for warehouse in whole_warehouses
+    )
+    assert at_once
+    assert_same_rows(in_pieces, at_once)
+
+
+def test_a_warehouse_streamed_in_pieces_equals_fresh_loads(whole_warehouses, awkward_dir):
+    read = partial(read_with_business_ids, whole_warehouses[1])
+    days = read(clinical.FACT_DAILY_ICU).drop("snapshot_sk", "loaded_on")
+    assert_matches_spec(days, "load_fact_daily_icu_corrected", awkward_dir)
+    stays, requests = map(read, (operational.FACT_ADMISSIONS, operational.FACT_BED_COORDINATION))
+    assert_matches_spec(stays, "load_fact_admissions_corrected", awkward_dir)
+    assert_matches_spec(requests, "load_fact_bed_coordination", awkward_dir)
 
 
 def test_stream_and_batch_loads_cannot_share_a_warehouse(warehouse, whole_warehouses, awkward_dir):
