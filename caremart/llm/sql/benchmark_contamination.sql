@@ -11,8 +11,8 @@ shingles AS (
     SELECT DISTINCT
         side,
         id,
-        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))])
-            AS shingle
+        unnest([array_to_string(words[i:i + 4], ' ')
+            FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM worded
     WHERE len(words) > 0
 ),

@@ -3,7 +3,7 @@ WITH RECURSIVE worded AS (
     SELECT
         doc_id,
         regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x20\x09-\x0D]+'
         ) AS words
     FROM documents
@@ -11,8 +11,8 @@ WITH RECURSIVE worded AS (
 shingles AS (
     SELECT DISTINCT
         doc_id,
-        unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))])
-            AS shingle
+        unnest([array_to_string(words[i:i + 3], ' ')
+            FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
     FROM worded
     WHERE len(words) > 0
 ),

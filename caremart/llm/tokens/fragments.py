@@ -47,7 +47,7 @@ class FragmentMemo:
     def __call__(
         self, data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Convert the rows of flat `data`, cut also at the ascending `cuts`, into flat bytes and bounds."""
+        """Convert flat rows, cut also at the ascending `cuts`, into flat bytes and bounds."""
         edges = np.insert(cuts, np.searchsorted(cuts, bounds), bounds)
         edges = edges[run_starts(edges)]
         coded = binary_array(data, edges).dictionary_encode()

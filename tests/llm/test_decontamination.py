@@ -40,9 +40,10 @@ def test_misses_nothing_among_shared_shingles_without_a_broadcast(strained):
 
     docs, items = texts(1, 60, 60), texts(2, 40, 40)
     wanted = {item_id: shingles(text, 2) for item_id, text in items.items()}
+    held = {doc_id: shingles(text, 2) for doc_id, text in docs.items()}
     expected = {
-        doc_id: [n for n, own in wanted.items() if 10 * len(own & shingles(text, 2)) >= 7 * len(own)]
-        for doc_id, text in docs.items()
+        doc_id: [n for n, own in wanted.items() if 10 * len(own & held[doc_id]) >= 7 * len(own)]
+        for doc_id in docs
     }
     found = find_contamination(frame(strained, docs), frame(strained, items, "item_id"), 2, 70)
     assert {doc_id: row.item_ids for doc_id, row in by_id(found).items()} == expected

@@ -33,13 +33,13 @@ HARMLESS = [
     "Buy Buy Buy now",
     prose(1, 30_000),
 ]
-PARTS = [*"0123456789....  --+()@@ab_é", "255", "256", "007", "\N{GRINNING FACE}", "4111111111111111"]
+PARTS = [*"0123456789....  --+()@@ab_é", "255", "256", "007", "😀", "4111111111111111"]
 TEXTS = (
     ODD_TEXTS
     | dict(enumerate(ADDED, 10))
     | dict(enumerate(HARMLESS, 30))
     | {
-        1: "\N{GRINNING FACE} a@b.c_d@e.f 1.2.3.4.5.6.7.8 +1 (555) 555-0123\N{ZERO WIDTH NO-BREAK SPACE}é",
+        1: "😀 a@b.c_d@e.f 1.2.3.4.5.6.7.8 +1 (555) 555-0123\N{ZERO WIDTH NO-BREAK SPACE}é",
         2: "+3782 822463 10005 and 10.0.0.1@example.org end",
         3: "x" * 200_000 + " @ a@" + "b." * 50_000 + "c " + "1 " * 100_000,
         4: "10.0.0.1 " * 5000,
@@ -79,7 +79,8 @@ def spans(spark):
 
 
 def test_base_spans_equal_those_of_the_plain_patterns(spark, spans):
-    rows = by_id(summarize_spans(frame(spark, TEXTS).select("doc_id"), spans, BASE_KINDS, KIND_NAMES))
+    doc_ids = frame(spark, TEXTS).select("doc_id")
+    rows = by_id(summarize_spans(doc_ids, spans, BASE_KINDS, KIND_NAMES))
     assert rows.keys() == TEXTS.keys()
     for doc_id, text in TEXTS.items():
         expected = base_spans(text)
@@ -91,7 +92,7 @@ def test_base_spans_equal_those_of_the_plain_patterns(spark, spans):
 
 def test_the_classifier_adds_other_kinds_and_leaves_harmless_text_alone(spans):
     rows = spans.where("doc_id BETWEEN 10 AND 99").collect()
-    found = [(TEXTS[row.doc_id], (row.kind, TEXTS[row.doc_id][row.start : row.end])) for row in rows]
+    found = [(TEXTS[key], (kind, TEXTS[key][start:end])) for key, kind, start, end, *_ in rows]
     assert sorted(found) == sorted(ADDED.items())
 
 
@@ -100,7 +101,7 @@ def test_redaction_replaces_the_spans_and_nothing_else(spark, spans):
     redacted = redact(docs, spans)
     texts = {doc_id: row.text for doc_id, row in by_id(redacted).items()}
     assert redacted.columns == docs.columns
-    assert texts[1] == "\N{GRINNING FACE} [EMAIL][EMAIL] [IP].[IP] [PHONE]" + TEXTS[1][-2:]
+    assert texts[1] == "😀 [EMAIL][EMAIL] [IP].[IP] [PHONE]" + TEXTS[1][-2:]
     assert texts[2] == "[PHONE] and [EMAIL] end"
     assert texts[4] == "[IP] " * 5000
     assert all(texts[doc_id] == TEXTS[doc_id] for doc_id in (*ODD_TEXTS, 30, 34))

@@ -41,7 +41,8 @@ def test_removes_just_the_bytes_of_repeated_windows(spark):
     texts = ODD_TEXTS | {1: original, 2: original, 3: prose(2, 40_000), 4: prose(3, 40) * 3}
     for size in (199, 200, 201, 230, 290):
         passage = prose(size, 80).encode("ascii", "ignore").decode()[:size]
-        texts |= {size: f"{prose(-size - 1, 30)}<{passage}>", -size: f"{passage}]{prose(size + 1000, 9)}"}
+        texts[size] = f"{prose(size + 2000, 30)}<{passage}>"
+        texts[-size] = f"{passage}]{prose(size + 1000, 9)}"
     for doc_id in range(1000, 1020):
         first, cut = chance.randrange(2000), chance.randrange(2100, 2600)
         texts[doc_id] = f"{prose(doc_id, 20)}{original[first:cut]}ü{original[cut + 1 : cut + 300]}"
@@ -54,7 +55,7 @@ def test_removes_just_the_bytes_of_repeated_windows(spark):
 def test_crowded_ranks_give_the_same_result(strained, length):
     chance = random.Random(length)
     alphabet = "abcdefghijklmnopqrstuvwxyzé" if length == 2 else "aaaaaab"
-    texts = {n: "".join(chance.choices(alphabet, k=chance.randrange(3 * length + 9))) for n in range(60)}
+    texts = {n: "".join(chance.choices(alphabet, k=n % (3 * length + 9))) for n in range(70)}
     texts |= {100 + n: f"{prose(n, 2)}a passage that all of these share{n}" for n in range(12)}
     assert found(frame(strained, texts), length) == brute_force(texts, length)
 

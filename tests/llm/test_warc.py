@@ -22,7 +22,7 @@ from tests.llm.corpora import CLASHING_COLUMNS, ODD_TEXTS, by_id, prose
 PAGES = [
     *((page_id, None, html) for page_id, html in ODD_TEXTS.items()),
     *((page_id, "http://example.org/same", "<p>same</p>") for page_id in range(10, 30)),
-    (1, "http://example.org/é\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"),
+    (1, "http://é.example\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n"),
     (2, "", prose(1, 60_000)),
 ]
 
@@ -65,7 +65,8 @@ def test_each_payload_is_stored_once_and_read_back(request, tmp_path, session, r
         original = max(other for other in payloads if payloads[other] == payload)
         is_revisit = original != page_id and len(payload) >= revisit_from
         role = ("revisit", original) if is_revisit else ("response", None)
-        expected[page_id] = (page_id, len(payload), b32encode(sha1(payload).digest()).decode(), *role)
+        digest = b32encode(sha1(payload).digest()).decode()
+        expected[page_id] = (page_id, len(payload), digest, *role)
     listed = by_id(archived_pages(spark, str(tmp_path)), "page_id")
     assert {page_id: tuple(row) for page_id, row in listed.items()} == expected
     stored = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.iterdir())
@@ -104,7 +105,8 @@ def test_unwanted_files_and_payloads_are_not_decoded(spark, crawl, monkeypatch):
     monkeypatch.setattr(source, "decode_block", lambda _, block: (decoded.append(block), block))
 
     def read(schema: str, *conditions) -> tuple[list, int]:
-        reader = WarcReader(StructType.fromDDL(schema), {"path": str(crawl), "partition_bytes": "1"})
+        options = {"path": str(crawl), "partition_bytes": "1"}
+        reader = WarcReader(StructType.fromDDL(schema), options)
         left = list(reader.pushFilters(list(conditions)))
         return left, [sum(map(len, reader.read(files))) for files in reader.partitions()]
 
