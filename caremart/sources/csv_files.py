@@ -18,6 +18,7 @@ from caremart.functions import named
 from caremart.operators.ordered import running_max, running_sum, scan_in_order
 from caremart.scratch import materialize, temporary_steps
 from caremart.session import run_together
+from caremart.shipping import ship_library
 from caremart.sources.deliveries import REQUIRED, SHAPE, TYPE, WIDTH, judge_lines
 from caremart.sources.layouts import CSV_LINES, FEEDS, ICU_EVENTS, TABLES, Layout
 from caremart.storage.table import Table
@@ -64,6 +65,7 @@ def read_csv(
     if csv_format.multiline:
         records = _joined_records(lines, csv_format.most_lines)
     else:
+        ship_library(spark)
         marked = lines.withColumn("first_block", F.expr("if(block = 0, xxhash64(path) | 1, 0)"))
         records = marked.mapInArrow(_without_headers, "path string, line string")
     judged = judge_lines(records, layout, fractions=True, time_format=csv_format.time_format)

@@ -89,7 +89,7 @@ class ControlLog:
         logged_at = now.replace(tzinfo=None).isoformat(timespec="milliseconds")
         record = replace(record, log_id=log_id, logged_at=logged_at)
         name = _file(record.table_name, record.run_no)
-        self._folder.publish_text(name, json.dumps(asdict(record)))
+        self._folder.publish(name, json.dumps(asdict(record)).encode())
         return record
 
     def table_names(self) -> list[str]:
