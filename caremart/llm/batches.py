@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
+from caremart.shipping import ship_library
+
 type Batches = Iterator[pa.RecordBatch]
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -32,6 +34,7 @@ def map_slices(
 
     Spark's own batches are made smaller too, unless the session names a size for them.
     """
+    ship_library(rows.sparkSession)
     settings = rows.sparkSession.conf
     if settings.get(_BATCH_BYTES_SETTING, None) is None:
         settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)

@@ -30,6 +30,7 @@ from caremart.llm.tokens.piece_model import (
     PieceType,
     without_dummy_prefix,
 )
+from caremart.shipping import ship_library
 
 _ID = np.dtype("<i4")
 _ENCODED_SCHEMA = """
@@ -77,6 +78,7 @@ def decode_pieces(encoded: DataFrame, model_path: str, threads: int = 2) -> Data
     Null ids give an empty text. Control symbols give nothing, and an id that is null or not in the
     vocabulary reads like the unknown piece.
     """
+    ship_library(encoded.sparkSession)
     model = encoded.sparkSession.sparkContext.broadcast(_read_model(model_path))
 
     def decode(batches: Batches) -> Batches:

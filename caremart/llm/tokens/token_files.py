@@ -29,6 +29,7 @@ from caremart.llm.tokens.blocks import Block
 from caremart.llm.tokens.fragments import FragmentMemo, find_seams, use_threads
 from caremart.llm.tokens.rans import FrequencyTable
 from caremart.scratch import materialize, temporary_steps
+from caremart.shipping import ship_library
 
 _TABLE_FILE, _INDEX_FOLDER = "frequencies.bin", "index"
 _INDEX_SCHEMA = """
@@ -85,6 +86,7 @@ def read_token_files(
     Args:
         doc_ids: Only the documents from the first id to the second; other blocks are not read.
     """
+    ship_library(spark)
     path = absolute(path)
     index = spark.read.schema(_INDEX_SCHEMA).parquet(f"{path}/{_INDEX_FOLDER}")
     if doc_ids:

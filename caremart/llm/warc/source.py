@@ -28,6 +28,7 @@ from pyspark.sql.types import IntegralType, StringType, StructType
 
 from caremart.llm.storage import absolute, locate
 from caremart.llm.warc.records import Headers, MalformedArchive, decode_block, read_records
+from caremart.shipping import ship_library
 
 DEFAULT_SCHEMA = """
     file string, warc_type string, warc_record_id string, warc_date string, warc_target_uri string,
@@ -71,6 +72,7 @@ def read_warc(
             instead of failing the query.
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    ship_library(spark)
     spark.dataSource.register(WarcDataSource)
     options = {"min_partitions": spark.sparkContext.defaultParallelism, **options}
     reader = spark.read.format("warc").schema(f"{schema}, `{_NO_HEADER}` string").options(**options)
