@@ -18,7 +18,7 @@ def documents(rows: DataFrame, key: str = "doc_id", content: str = "text") -> Da
     """The id and the text of every document, neither of them null.
 
     A null text is an empty one. Other columns are dropped, so their names cannot clash with
-    anything. Ids are treated as by `one_row_per_id`.
+    anything. Ids are treated as by `one_row_per_id`. No text is cut, and none is too long.
     """
     text = F.coalesce(F.col(content).cast("string"), F.lit(""))
     return one_row_per_id(rows.select(F.col(key).cast("long"), text.alias(content)), key, content)

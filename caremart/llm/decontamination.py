@@ -33,6 +33,8 @@ def find_contamination(
     not hide a leak. A text with fewer words is one shingle, so an item that short matches only a
     document of just those words. A null or wordless text matches nothing. In either table, rows
     without an id are left out, rows that share one count once, and other columns are ignored.
+    Texts of any length are searched whole, and equal items are all reported. No documents give no
+    rows, and without items every document is clean.
 
     Returns `doc_id`, `contaminated`, `n_items`, the ascending `item_ids` and the greatest
     `containment` among them, which is 0 for a clean document.

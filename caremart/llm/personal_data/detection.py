@@ -52,7 +52,8 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     Base spans are well-formed email and IP addresses and card and phone numbers. They are always
     returned. Any other candidate is returned if the classifier gives it at least `threshold` and
     it does not lie within another span. A null or empty text has no spans. Rows without an id are
-    left out and rows that share one count once; other columns are ignored.
+    left out and rows that share one count once; other columns are ignored. Texts of any length are
+    searched whole, and an empty table gives no spans.
     """
     candidates = materialize(label_candidates(docs))
     return classify_spans(candidates, fit_span_models(candidates), threshold)

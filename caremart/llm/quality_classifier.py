@@ -56,7 +56,8 @@ class QualityModel:
         """Per document, `doc_id` and the `score` from 0 to 1 that its label is 1.
 
         Only the text counts, and all of it. A null or wordless text gets the score of the bias.
-        Rows without an id are left out and rows that share one count once.
+        Equal texts get equal scores. Rows without an id are left out, rows that share one count
+        once, and an empty table gives no rows.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
 

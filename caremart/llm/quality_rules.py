@@ -79,7 +79,8 @@ def build_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
 
     Words are separated by ASCII white space and lines by line feeds; a line without a word does
     not count. A null or empty text measures 0 throughout and fails `too_short`. Rows without an
-    id are left out and rows that share one count once; other columns are ignored.
+    id are left out and rows that share one count once; other columns are ignored. Texts of any
+    length are measured whole, and an empty table gives an empty ledger.
 
     Args:
         path: A new folder for the ledger. By default it goes to the session's scratch folder.

@@ -109,6 +109,7 @@ class SecretLedger:
         Every row gives one row, repeated rows and null places included: the columns of `place`,
         `blob_id` and `findings`, a list of `start`, `end` and `kind` in that order. Only the given
         versions of the rules count. A null text is an empty one, and other columns are ignored.
+        Texts of any length are scanned whole, and an empty table gives no rows.
         """
         if not rules or len({rule.kind for rule in rules}) < len(rules):
             raise ValueError("Give one or more rules, each of another kind")

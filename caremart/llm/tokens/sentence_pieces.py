@@ -46,7 +46,7 @@ def encode_pieces(docs: DataFrame, model_path: str, threads: int = 2) -> DataFra
     fell back to bytes, whether the ids decode to the very text (`round_trip`), and whether both
     libraries gave the same ids (`parity`). Where they did not, the ids are SentencePiece's. A null
     or empty text has no ids. Rows without an id are left out and rows that share one count once;
-    other columns are ignored.
+    other columns are ignored. No text is truncated, and an empty table gives no rows.
 
     Args:
         threads: How many threads a Python worker encodes and decodes its batches with.
@@ -76,7 +76,7 @@ def decode_pieces(encoded: DataFrame, model_path: str, threads: int = 2) -> Data
     """The `doc_id` and `text` of each row of `ids`.
 
     Null ids give an empty text. Control symbols give nothing, and an id that is null or not in the
-    vocabulary reads like the unknown piece.
+    vocabulary reads like the unknown piece. Every row gives one row, whatever its `doc_id`.
     """
     ship_library(encoded.sparkSession)
     model = encoded.sparkSession.sparkContext.broadcast(_read_model(model_path))

@@ -46,7 +46,7 @@ def write_token_files(
 
     No special tokens are added but `end_id` after each document, so a null or empty text is just
     that id. Rows without an id are left out and rows that share one count once; other columns are
-    ignored. An empty table gives an empty index.
+    ignored. No text is truncated, and an empty table gives an empty index.
 
     Args:
         tokenizer_path: A JSON file of the tokenizers library.

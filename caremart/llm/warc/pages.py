@@ -33,7 +33,8 @@ def archive_pages(
     Among pages with equal payloads of at least `revisit_from` bytes, the one with the greatest id
     is a response and the others are revisits that refer to it. Null html is an empty payload, and
     a null or empty URL becomes `urn:page:<page_id>`. Rows without an id are left out and rows
-    that share one count once; other columns are ignored.
+    that share one count once; other columns are ignored. No payload is ever truncated, and an
+    empty table gives an empty folder.
     """
     html = F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html")
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html)

@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder.
 All but the last return those documents with the columns they came with. In every stage, rows
-without an id are left out, rows that share one count once, and a null text is an empty one.
+without an id are left out, rows that share one count once, and a null text is an empty one. Texts
+of any length are judged whole, extra columns may have any name, and no rows in give no rows out.
 """
 
 from __future__ import annotations
