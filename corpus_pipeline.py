@@ -65,11 +65,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, each written as Parquet for the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_outcome(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Take the folder's documents through all stages, each written as Parquet for the next.
+
+    Only the last stage's files remain in the session's scratch folder.
+    """
+
+    def through_all_stages() -> DataFrame:
+        docs = read_table(spark, sf_dir, "documents")
+        *filters, (_, last) = STAGES
+        for _, stage in filters:
+            docs = materialize_outcome(spark, partial(stage, spark, docs, sf_dir))
+        return last(spark, docs, sf_dir)
+
+    return materialize_outcome(spark, through_all_stages)
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
