@@ -177,6 +177,13 @@ def snapshot_icu_days(
         rows = _icu_day_rows(warehouse, read, days, run_time, settings)
         if last_day := replace_days(load, rows, days):
             load.mark = day_of_key(last_day).isoformat()
+        load.progress = {"replaced_from": str(min(days.first, first_replaced_day(warehouse)))}
+
+
+def first_replaced_day(warehouse: Warehouse) -> date:
+    """The earliest day that `snapshot_icu_days` has replaced since `restate_icu_days` last ran."""
+    progress = warehouse.state(FACT_DAILY_ICU).progress
+    return date.fromisoformat(progress["replaced_from"]) if progress else date.max
 
 
 def restate_icu_days(
@@ -192,7 +199,7 @@ def restate_icu_days(
         rows = _icu_day_rows(warehouse, read, days, run_time, settings)
         restate(load, rows, stays, stamps=["loaded_on"])
         last_day = high_water_mark(load.read(), "date_sk", None)
-        load.mark = last_day and day_of_key(last_day).isoformat()
+        load.mark, load.progress = last_day and day_of_key(last_day).isoformat(), None
 
 
 def merge_icu_journeys(

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from caremart.operators.checks import duplicate_keys, orphan_keys
+from caremart.operators.lookup import Lookup
 from caremart.operators.relational import union_all
 from caremart.plans.clinical import FACT_DAILY_ICU, FACT_ICU_JOURNEY, FACT_LAB_EVENT
 from caremart.plans.dimensions import DIM_DATE, DIM_LAB_ITEMS, DIM_PATIENT
@@ -43,7 +44,8 @@ def _repeated_keys(load: Load, key: Sequence[str]) -> DataFrame:
     rivals = load.read_written()
     if load.folders != load.new_folders:
         parts = load.written_parts() if load.table.split_by in key else None
-        rivals = load.read(parts).join(rivals, list(key), "left_semi")
+        written = Lookup(rivals.select(*key), load.written_rows)
+        rivals = written.matching(load.read(parts), *key, spread_by=key)
     repeated = duplicate_keys(rivals, key)
     return repeated.selectExpr("'repeated key ' || to_json(struct(*)) AS violation")
 

@@ -290,7 +290,9 @@ class Refresh:
         stays, narrowed = None, {}
         if not backlog.is_everything:
             last_run = datetime.fromisoformat(self.warehouse.state(journeys).mark)
-            affected = AffectedStays.of(backlog, open_from=min(last_run, self.run_time).date())
+            nightly = clinical.first_replaced_day(self.warehouse)
+            open_from = min(last_run.date(), self.run_time.date(), nightly)
+            affected = AffectedStays.of(backlog, open_from)
             stays = affected.keys
             narrowed = {"icu_stays": affected.stays, "icu_events": affected.events}
 

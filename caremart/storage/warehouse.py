@@ -187,6 +187,7 @@ class Load:
         self.last_key = start.last_key
         self.folders = list(start.folders)
         self.new_folders: list[str] = []
+        self.written_rows = 0
         self.affected_rows = 0
 
     @property
@@ -243,6 +244,7 @@ class Load:
             written = [batch] if measured["row_count"] else []
         self.folders += written
         self.new_folders += written
+        self.written_rows += measured["row_count"]
         self.affected_rows += measured["affected_rows"]
         self.last_key = max(self.last_key, measured.get("last_key") or 0)
         return measured

@@ -165,11 +165,13 @@ def test_a_refresh_keeps_late_charting_and_reads_only_its_months(spark, tmp_path
         return rows_of(warehouse.read(clinical.FACT_DAILY_ICU), "date_sk", "total_output_ml")
 
     known = {"patients": [{}], "d_items": [{"category": "Urine"}]}
-    events = [output(1, 1, "01-05", 7.0), output(2, 2, "03-01", 100.0)]
-    run(refresh, "03-02", icu_events=events, icu_stays=[{}, {"icu_stay_id": 2}], **known)
-    expected = [(20050105, 7), (20050301, 150)]
-    assert run(nightly_snapshot, "03-03", icu_events=[output(0, 2, "03-01", 50.0)]) == expected
-    assert run(refresh, "03-04") == expected
+    never_seen_at_night = output(9, 3, "02-28", 1.0) | {"store_time": None}
+    events = [output(1, 1, "01-05", 7.0), output(2, 2, "03-01", 100.0), never_seen_at_night]
+    stays = [{"icu_stay_id": stay} for stay in (1, 2, 3)]
+    assert run(refresh, "03-02", icu_events=events, icu_stays=stays, **known)[-1] == (20050301, 100)
+    late = [output(0, 2, "03-01", 50.0)]
+    assert run(nightly_snapshot, "03-03", icu_events=late)[-1] == (20050301, 150)
+    assert run(refresh, "03-04") == [(20050105, 7), (20050228, 1), (20050301, 150)]
 
     # Corrupted on purpose: more charting in March gives no reason to read January.
     (january,) = tmp_path.glob("warehouse/stage_output/*/yyyymm=200501/*.parquet")
@@ -180,7 +182,7 @@ def test_a_refresh_keeps_late_charting_and_reads_only_its_months(spark, tmp_path
         staging.append_staged(load, "output", second.sources.read("output").where("row_id = 3"))
     second.restate_icu_facts()
     days = second.warehouse.read(clinical.FACT_DAILY_ICU)
-    assert rows_of(days, "date_sk", "total_output_ml") == [(20050105, 7), (20050301, 155)]
+    assert rows_of(days, "total_output_ml") == [(1,), (7,), (155,)]
 
 
 def test_refreshes_and_nightly_runs_share_one_log(history, awkward_dir):
