@@ -25,6 +25,7 @@ from caremart.scratch import materialize, materialize_measured, materialize_outc
 
 # More passes than any text needs; a rank times this, plus its pass, is unique among all passes.
 _MOST_PASSES = 32
+_PAIR = ("first_rank", "second_rank", "distance")
 
 
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -62,12 +63,21 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
 
 def _repeated_runs(texts: DataFrame, sampling: Sampling) -> DataFrame:
+    """Per document with a repeat, the maximal runs that are `removed`."""
+    ranked = materialize_outcome(texts.sparkSession, lambda: _proven_and_open(texts, sampling))
+    proven = ranked.where("group IS NULL").select("doc_id", "start", "end")
+    fringes = repeated_windows(texts, ranked.where("group IS NOT NULL"), sampling)
+    runs = _merged(proven.unionByName(fringes)).groupBy("doc_id")
+    return runs.agg(*named(removed="sort_array(collect_list(struct(start, end)))"))
+
+
+def _proven_and_open(texts: DataFrame, sampling: Sampling) -> DataFrame:
+    """All that is kept of the passes: the runs they prove, and each `group` of cores left open."""
     prefixes = _tied_prefixes(texts, sampling)
     cores = prefixes.where("is_core").select("group", "doc_id", "start", "end", "is_crowded")
     unsettled = Lookup.materialized(_unsettled_groups(prefixes, sampling))
     members = unsettled.matching(cores, "group", spread_by=["doc_id", "start"])
-    proven = prefixes.where("is_repeat").select("doc_id", "start", "end")
-    return _merged(proven.unionByName(repeated_windows(texts, members, sampling)))
+    return union_all([members, _merged(prefixes.where("is_repeat"))], fill_missing=True)
 
 
 def _tied_prefixes(texts: DataFrame, sampling: Sampling) -> DataFrame:
@@ -78,13 +88,13 @@ def _tied_prefixes(texts: DataFrame, sampling: Sampling) -> DataFrame:
     """
     ranks = materialize_outcome(texts.sparkSession, lambda: _rank_seeds(texts, sampling))
     is_short = F.col("end") - F.col("start") < sampling.length
-    passes = [ranks]
-    n_short = ranks.where(is_short).count()
-    while n_short:
-        doubled = _double(ranks, 1 << (len(passes) - 1), is_short)
-        ranks, found = materialize_measured(doubled, n_short=F.count_if(is_short))
+    tallies = {"n_short": F.count_if(is_short), "n_crowded": F.count_if("is_crowded")}
+    passes, found = [ranks], ranks.agg(*named(**tallies)).first()
+    while found["n_short"]:
+        pairs = _rank_pairs(ranks, 1 << (len(passes) - 1), is_short)
+        reranked = rank_ties(pairs, _PAIR, may_be_crowded=found["n_crowded"] > 0)
+        ranks, found = materialize_measured(reranked, **tallies)
         passes.append(ranks)
-        n_short = found["n_short"]
     return union_all(
         [
             ranks.withColumns(
@@ -109,8 +119,8 @@ def _rank_seeds(texts: DataFrame, sampling: Sampling) -> DataFrame:
     return ranks.withColumn("end", F.col("start") + sampling.seed)
 
 
-def _double(ranks: DataFrame, offset: int, is_short: Column) -> DataFrame:
-    """From the ranks of prefixes of `offset` anchors to those of twice as many.
+def _rank_pairs(ranks: DataFrame, offset: int, is_short: Column) -> DataFrame:
+    """Pair the rank of each short prefix of `offset` anchors with that of the next as many.
 
     If any of the following suffixes has left for being unique, the longer prefix is unique too.
     """
@@ -132,8 +142,7 @@ def _double(ranks: DataFrame, offset: int, is_short: Column) -> DataFrame:
             distance=ahead("start") - F.col("start"),
         ),
     )
-    pairs = materialize(pairs.where("goes_on").drop("goes_on"))
-    return rank_ties(pairs, ["first_rank", "second_rank", "distance"])
+    return pairs.where("goes_on").drop("goes_on")
 
 
 def _unsettled_groups(prefixes: DataFrame, sampling: Sampling) -> DataFrame:
@@ -157,7 +166,7 @@ def _unsettled_groups(prefixes: DataFrame, sampling: Sampling) -> DataFrame:
 
 
 def _merged(spans: DataFrame) -> DataFrame:
-    """Per document, the maximal runs `removed` that overlapping or adjacent spans make."""
+    """The maximal runs that a document's overlapping or adjacent spans make."""
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -165,6 +174,4 @@ def _merged(spans: DataFrame) -> DataFrame:
         .withColumn("run", F.count("opens").over(in_order))
         .groupBy("doc_id", "run")
         .agg(*named(start="min(start)", end="max(end)"))
-        .groupBy("doc_id")
-        .agg(*named(removed="sort_array(collect_list(struct(start, end)))"))
     )

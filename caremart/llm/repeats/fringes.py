@@ -17,9 +17,12 @@ from caremart.llm.batches import flat_bytes, run_starts
 from caremart.llm.corpus import sized_for_join
 from caremart.llm.repeats.anchors import Sampling
 from caremart.llm.ties import rank_ties
-from caremart.scratch import materialize_measured
+from caremart.operators.relational import union_all
+from caremart.scratch import materialize
 
 _CORES_PER_BUCKET = 20_000
+# Flanks overlap, so together they can outweigh the texts. Buckets take turns to share the disk.
+_TURNS = 2
 
 
 def repeated_windows(texts: DataFrame, cores: DataFrame, sampling: Sampling) -> DataFrame:
@@ -28,21 +31,21 @@ def repeated_windows(texts: DataFrame, cores: DataFrame, sampling: Sampling) ->
     Args:
         cores: Whole groups, as `doc_id`, `start`, `end`, `group` and `is_crowded`.
     """
-    cores, found = materialize_measured(cores, n_crowded="count_if(is_crowded)")
-    bucket = F.pmod(F.xxhash64("group"), F.lit(found["row_count"] // _CORES_PER_BUCKET + 1))
+    n_cores, n_crowded = cores.selectExpr("count(*)", "count_if(is_crowded)").first()
+    bucket = F.pmod(F.xxhash64("group"), F.lit(n_cores // _CORES_PER_BUCKET + _TURNS))
 
     def compare(members: pa.Table) -> pa.Table:
         return _compare_flanks(members, sampling)
 
-    spans = (
-        _with_flanks(texts, cores.where("NOT is_crowded"), sampling)
-        .groupBy(bucket)
-        .applyInArrow(compare, "doc_id long, start int, end int")
-    )
-    if not found["n_crowded"]:
-        return spans
-    crowded = _with_flanks(texts, cores.where("is_crowded"), sampling)
-    return spans.unionByName(_rank_windows(crowded, sampling))
+    spans = []
+    for turn in range(_TURNS):
+        due = cores.where("NOT is_crowded").where(bucket % _TURNS == turn)
+        buckets = _with_flanks(texts, due, sampling).groupBy(bucket)
+        spans.append(materialize(buckets.applyInArrow(compare, "doc_id long, start int, end int")))
+    if n_crowded:
+        crowded = _with_flanks(texts, cores.where("is_crowded"), sampling)
+        spans.append(_rank_windows(materialize(crowded), sampling))
+    return union_all(spans)
 
 
 def _with_flanks(texts: DataFrame, cores: DataFrame, sampling: Sampling) -> DataFrame:

@@ -11,7 +11,9 @@ from caremart.operators.lookup import find_hot_keys
 from caremart.sizing import SINGLE_TASK_ROWS
 
 
-def rank_ties(rows: DataFrame, keys: Sequence[str], **of_run: Column) -> DataFrame:
+def rank_ties(
+    rows: DataFrame, keys: Sequence[str], may_be_crowded: bool = True, **of_run: Column
+) -> DataFrame:
     """The rows whose `keys` are not unique, with a `rank` in place of those keys.
 
     One shuffle sorts equal keys into a run, and the rank is the place where that run begins, so
@@ -19,10 +21,11 @@ def rank_ties(rows: DataFrame, keys: Sequence[str], **of_run: Column) -> DataFra
     It is found from a sample, given a negative rank in advance, and cut into several runs.
 
     Args:
+        may_be_crowded: False spares the sample, for which the rows are read a second time.
         of_run: Aggregates to add to each row, taken over its run.
     """
     others = [name for name in rows.columns if name not in keys]
-    hot_keys = find_hot_keys(rows, keys)
+    hot_keys = find_hot_keys(rows, keys) if may_be_crowded else None
     if hot_keys is None:
         parts, hot_rank = list(keys), F.lit(None).cast("long")
     else:
@@ -34,6 +37,7 @@ def rank_ties(rows: DataFrame, keys: Sequence[str], **of_run: Column) -> DataFra
 
     run = Window.partitionBy(*parts)
     size = F.count("*").over(run)
+    is_crowded = hot_rank.isNotNull() | (size > SINGLE_TASK_ROWS.of(rows.sparkSession))
     return (
         rows.repartition(*parts)
         .sortWithinPartitions(*parts)
@@ -41,9 +45,7 @@ def rank_ties(rows: DataFrame, keys: Sequence[str], **of_run: Column) -> DataFra
         .select(
             *others,
             F.coalesce(hot_rank, F.min("_place").over(run)).alias("rank"),
-            (hot_rank.isNotNull() | (size > SINGLE_TASK_ROWS.of(rows.sparkSession))).alias(
-                "is_crowded"
-            ),
+            is_crowded.alias("is_crowded"),
             size.alias("_size"),
             *(aggregate.over(run).alias(name) for name, aggregate in of_run.items()),
         )
