@@ -6,13 +6,15 @@ all of a bucket would be quadratic in a large group of copies, and the groups do
 1. Equal sets are reduced to one representative.
 2. Each member of a bucket is compared with the bucket's most typical member only.
 3. Buckets whose members are now all connected are done. In the others, the members outside the
-   largest group are compared with those that they are not connected to yet.
+   largest group are compared with those that they are not connected to yet. Most of these pairs
+   are near misses, which small bitmaps rule out before any text is moved.
 
 No link that could join two groups is left untested, so the groups are exact.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -27,6 +29,8 @@ from caremart.llm.corpus import documents, sized_for_join
 from caremart.llm.near_duplicates.signatures import (
     CLASS_FREQUENCIES,
     class_table,
+    may_be_similar,
+    parity_bitmap,
     prefix_signatures,
     shingle_sets,
 )
@@ -37,7 +41,9 @@ from caremart.operators.lookup import Lookup
 from caremart.scratch import materialize, materialize_measured, materialize_outcome
 from caremart.sizing import SINGLE_TASK_ROWS
 
-_PROFILE_SCHEMA = "doc_id long, size int, digest binary, signature array<long>, room array<int>"
+_PROFILE_SCHEMA = """
+    doc_id long, size int, digest binary, bitmap binary, signature array<long>, room array<int>
+"""
 # A task looks for recurring tokens among this many at a time.
 _TOKENS_PER_COUNT = 4_000_000
 # The most frequent tokens that are told from rare ones. This affects speed, never the result.
@@ -79,9 +85,11 @@ class _Join:
         unconnected = self._candidates(_unconnected(members, components), "outsider", "member")
         untested, found = materialize_measured(unconnected.join(to_pivots, ["a", "b"], "left_anti"))
         if found["row_count"]:
-            more_links, found = materialize_measured(self._verified(untested))
-            if found["row_count"]:
-                components = _components(links.unionByName(more_links))
+            may_be_linked = partial(_may_be_linked, percent=self.percent)
+            likely = _passing(untested, profiles.select("doc_id", "bitmap"), may_be_linked)
+            untested, found = materialize_measured(likely)
+        if found["row_count"]:
+            components = _components(links.unionByName(self._verified(untested)))
 
         labelled = profiles.join(components, F.expr("representative = node"), "left")
         return labelled.select(
@@ -90,7 +98,7 @@ class _Join:
         )
 
     def _profiles(self) -> DataFrame:
-        """Each set's size, digest and signatures, under one order of the whole corpus's tokens."""
+        """Each set's size, digest, bitmap and signatures, under one order of all tokens."""
         recurring = partial(_recurring_tokens, width=self.width)
         frequent = (
             map_slices(self.texts.select("text"), recurring, "token long, n_docs long")
@@ -138,16 +146,27 @@ class _Join:
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs (`a`, `b`) that are linked, judged on their whole sets."""
-        ids = sized_for_join(pairs.selectExpr("explode(array(a, b)) AS doc_id").distinct())
-        needed, found = materialize_measured(
-            self.texts.join(ids, "doc_id", "left_semi"),
-            weight=f"coalesce(sum(octet_length(text) DIV {_BYTES_PER_ROW} + 1), 0)",
-        )
-        texts = Lookup(needed, found["weight"])
-        with_one = texts.join(pairs, "a", spread_by=["b"]).withColumnRenamed("text", "other_text")
-        with_both = texts.join(with_one, "b", spread_by=["a"], origin=pairs)
-        compare = partial(_similar_pairs, width=self.width, percent=self.percent)
-        return map_slices(with_both, compare, "a long, b long")
+        are_linked = partial(_are_linked, width=self.width, percent=self.percent)
+        return _passing(pairs, self.texts, are_linked)
+
+
+def _passing(
+    pairs: DataFrame, values: DataFrame, test: Callable[[pa.Array, pa.Array], list[bool]]
+) -> DataFrame:
+    """The pairs whose two values pass a test. `values` has a `doc_id` and a text or bytes."""
+
+    def keep(slices: Batches) -> Batches:
+        return (rows.select(["a", "b"]).filter(test(rows["one"], rows["value"])) for rows in slices)
+
+    ids = sized_for_join(pairs.selectExpr("explode(array(a, b)) AS doc_id").distinct())
+    needed, found = materialize_measured(
+        values.toDF("doc_id", "value").join(ids, "doc_id", "left_semi"),
+        weight=f"coalesce(sum(octet_length(value) DIV {_BYTES_PER_ROW} + 1), 0)",
+    )
+    lookup = Lookup(needed, found["weight"])
+    with_one = lookup.join(pairs, "a", spread_by=["b"]).withColumnRenamed("value", "one")
+    with_both = lookup.join(with_one, "b", spread_by=["a"], origin=pairs)
+    return map_slices(with_both, keep, "a long, b long", sized_by="value")
 
 
 def _bucket_members(profiles: DataFrame) -> DataFrame:
@@ -235,17 +254,20 @@ def _profile(docs: pa.RecordBatch, width: int, percent: int, classes: np.ndarray
             "doc_id": docs["doc_id"],
             "size": pa.array(map(len, sets), pa.int32()),
             "digest": pa.array(map(xxh3_128_digest, sets), pa.binary()),
+            "bitmap": pa.array(map(parity_bitmap, sets), pa.binary()),
             "signature": list_array(np.concatenate(signatures).view(np.int64), bounds),
             "room": list_array(np.concatenate(rooms).astype(np.int32), bounds),
         }
     )
 
 
-def _similar_pairs(slices: Batches, width: int, percent: int) -> Batches:
+def _may_be_linked(ones: pa.Array, others: pa.Array, percent: int) -> list[bool]:
+    return list(map(partial(may_be_similar, percent=percent), ones.to_pylist(), others.to_pylist()))
+
+
+def _are_linked(ones: pa.Array, others: pa.Array, width: int, percent: int) -> list[bool]:
     def is_link(one: np.ndarray, other: np.ndarray) -> bool:
         shared = len(np.intersect1d(one, other, assume_unique=True))
         return 100 * shared >= percent * (len(one) + len(other) - shared)
 
-    for pairs in slices:
-        ones, others = (shingle_sets(pairs[name], width) for name in ("text", "other_text"))
-        yield pairs.select(["a", "b"]).filter(pa.array(map(is_link, ones, others), pa.bool_()))
+    return list(map(is_link, shingle_sets(ones, width), shingle_sets(others, width)))

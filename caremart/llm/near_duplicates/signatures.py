@@ -38,7 +38,9 @@ _CLASS_CELLS = 1 << 23
 _UNCOMBINED = sum(range(len(CLASS_FREQUENCIES) + 1))
 
 
-def shingle_sets(texts: pa.Array, width: int, classes: np.ndarray | None = None) -> list[np.ndarray]:
+def shingle_sets(
+    texts: pa.Array, width: int, classes: np.ndarray | None = None
+) -> list[np.ndarray]:
     """The ascending distinct tokens of each text. A text of fewer words, if any, has one."""
     words, bounds = word_hashes(pc.ascii_lower(texts))
     n_words = np.diff(bounds)
@@ -91,6 +93,24 @@ def prefix_signatures(tokens: np.ndarray, percent: int) -> tuple[np.ndarray, np.
     return signatures[order], size - lacking[order]
 
 
+def parity_bitmap(tokens: np.ndarray) -> bytes:
+    """A set's size, then whether each of a power of two of cells holds an odd number of tokens."""
+    n_cells = max(4 << len(tokens).bit_length(), 64)
+    is_odd = np.bincount(tokens.view(np.int64) & (n_cells - 1), minlength=n_cells) & 1
+    return np.uint64(len(tokens)).tobytes() + np.packbits(is_odd.astype(bool)).tobytes()
+
+
+def may_be_similar(one: bytes, other: bytes, percent: int) -> bool:
+    """False only if two bitmaps prove their sets less similar (Sandes et al., 2020).
+
+    Each cell in which they differ holds a token that just one of the sets has.
+    """
+    short, long = sorted((np.frombuffer(bitmap, np.uint64) for bitmap in (one, other)), key=len)
+    folded = np.bitwise_xor.reduce(long[1:].reshape(-1, len(short) - 1))
+    n_unshared = int(np.bitwise_count(folded ^ short[1:]).sum())
+    return (100 + percent) * n_unshared <= (100 - percent) * int(short[0] + long[0])
+
+
 def _combinations(tokens: np.ndarray, needed: int, n_ranges: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashed combinations of the prefix, and how many tokens are lacking before each."""
     extra = (tokens >> np.uint64(_CLASS_SHIFT)).astype(np.int64) * (n_ranges > 0)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from caremart.llm.near_duplicates.join import near_duplicate_groups
-from caremart.llm.near_duplicates.signatures import prefix_signatures
+from caremart.llm.near_duplicates.signatures import may_be_similar, parity_bitmap, prefix_signatures
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, messy, prose
 
 
@@ -75,10 +75,16 @@ def test_similar_sets_share_a_signature_with_room_for_their_overlap(percent):
         if overlap and 100 * overlap >= percent * len(np.union1d(one, other)):
             n_similar += 1
             mine, theirs = (dict(zip(*prefix_signatures(side, percent))) for side in (one, other))
-            assert any(min(mine[key], theirs[key]) >= overlap for key in mine.keys() & theirs.keys())
+            assert any(min(mine[key], theirs.get(key, 0)) >= overlap for key in mine)
+            assert may_be_similar(parity_bitmap(one), parity_bitmap(other), percent)
     assert n_similar > 100
 
 
+def test_bitmaps_rule_out_a_near_miss():
+    tokens = np.random.default_rng(0).integers(0, 1 << 62, 1000, np.uint64)
+    assert not may_be_similar(parity_bitmap(tokens[:900]), parity_bitmap(tokens[100:]), 85)
+
+
 def test_frequent_tokens_are_combined_but_only_linearly_often():
     tokens = np.unique(np.random.default_rng(0).integers(0, 1 << 62, 50_000, np.uint64))
     frequent = tokens | np.uint64(2 << 62)
