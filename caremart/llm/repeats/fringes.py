@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from caremart.functions import named
 from caremart.llm.batches import flat_bytes, run_starts
-from caremart.llm.corpus import sized_for_join
 from caremart.llm.repeats.anchors import Sampling
 from caremart.llm.ties import rank_ties
 from caremart.operators.relational import union_all
@@ -49,11 +48,14 @@ def repeated_windows(texts: DataFrame, cores: DataFrame, sampling: Sampling) ->
 
 
 def _with_flanks(texts: DataFrame, cores: DataFrame, sampling: Sampling) -> DataFrame:
-    """Add the bytes `before` and `after` each core, padded, and the splits that the text allows."""
+    """Add the bytes `before` and `after` each core, padded, and the splits that the text allows.
+
+    Cores are a steady share of all suffixes, so they are joined by a shuffle at every size.
+    """
     length, spacing = sampling.length, sampling.spacing
     listed = cores.groupBy("doc_id").agg(*named(cores="collect_list(struct(start, end, group))"))
     return (
-        texts.join(sized_for_join(listed, "sum(size(cores))"), "doc_id")
+        texts.join(listed, "doc_id")
         .selectExpr("doc_id", "binary(text) AS data", "cores")
         .selectExpr("doc_id", "data", "inline(cores)")
         .withColumn("last_split", F.least("start", F.lit(spacing - 1)))
