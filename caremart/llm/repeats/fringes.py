@@ -77,18 +77,30 @@ def _with_flanks(texts: DataFrame, cores: DataFrame, sampling: Sampling) -> Data
 
 
 def _rank_windows(members: DataFrame, sampling: Sampling) -> DataFrame:
-    """For groups too large for a task: let Spark sort their windows one by one."""
-    length = sampling.length
+    """For groups too large for a task: let Spark sort their windows one by one.
+
+    Members with the very same flanks repeat each other throughout, so one of them stands for all.
+    """
+    length, context = sampling.length, ["group", "flanks"]
+    everything = "before, after, binary(first_split || '-' || last_split)"
+    members = members.withColumn("flanks", F.expr(f"unhex(md5(concat({everything})))"))
+    outermost = named(start="start - last_split", end=f"start - first_split + {length}")
+    copies = rank_ties(members.select("doc_id", *context, *outermost), context)
+
     before = f"substr(before, {sampling.spacing} - split + 1, split)"
     after = f"substr(after, 1, start - split + {length} - end)"
-    windows = members.selectExpr("*", "explode(sequence(first_split, last_split)) AS split").select(
-        "doc_id",
-        "group",
-        "split",
-        *named(start="start - split", flanks=f"unhex(md5(concat({before}, {after})))"),
+    window = named(
+        start="start - split",
+        end=f"start - split + {length}",
+        flanks=f"unhex(md5(concat({before}, {after})))",
+    )
+    windows = (
+        materialize(members.dropDuplicates(context))
+        .selectExpr("*", "explode(sequence(first_split, last_split)) AS split")
+        .select("doc_id", "group", "split", *window)
     )
-    repeated = rank_ties(windows, ["group", "split", "flanks"])
-    return repeated.selectExpr("doc_id", "start", f"start + {length} AS end")
+    repeated = copies.unionByName(rank_ties(windows, [*context, "split"]))
+    return repeated.select("doc_id", "start", "end")
 
 
 def _compare_flanks(members: pa.Table, sampling: Sampling) -> pa.Table:
