@@ -59,7 +59,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     shingles of `width` words; fewer words make one shingle. Two documents are linked if their
     intersection is at least `percent` of their union, and links are followed transitively. A null
     or wordless text has an empty set and no links. Rows without an id are left out and rows that
-    share one count once; other columns are ignored.
+    share one count once; other columns are ignored. Texts of any length are compared whole, and an
+    empty table gives no rows.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("The width must be positive and the percentage from 1 to 100")

@@ -3,7 +3,7 @@
 As in Manber and Myers' construction, each pass pairs a suffix's rank with the rank at an offset,
 has Spark sort the pairs, and reranks; then the offset doubles. A suffix leaves as soon as it is
 unique (Dementiev et al., 2008) or its tied prefix has reached the threshold, which proves that
-prefix a repeat. Only the suffixes at anchors take part, one in 29 at the default length, and
+prefix a repeat. Only the suffixes at anchors take part, about one in 28 by default, and
 offsets count anchors. The bytes at the ends of a repeat are settled afterwards by `fringes`.
 """
 
@@ -34,7 +34,8 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     Texts are taken as UTF-8, and a match never crosses documents. All occurrences go, the first
     included, and they may overlap or lie in one document. A null text is an empty one, and a text
     shorter than `length` stays whole. Rows without an id are left out and rows that share one
-    count once, so they do not repeat each other; other columns are ignored.
+    count once, so they do not repeat each other; other columns are ignored. Texts of any length are
+    searched whole, and an empty table gives no rows.
 
     Returns `doc_id`, `n_bytes`, the maximal `removed` runs (`start`, exclusive `end`) and the
     `kept` bytes. A cut may fall within a character.
