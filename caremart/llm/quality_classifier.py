@@ -23,6 +23,7 @@ from caremart.llm.batches import (
     list_array,
     map_slices,
     owners_of,
+    ranges,
     word_hashes,
 )
 from caremart.llm.corpus import documents, one_row_per_id, sized_for_join
@@ -31,6 +32,7 @@ from caremart.llm.logistic import fit_logistic, sigmoid
 FEATURE_BITS = 18
 N_FEATURES = 1 << FEATURE_BITS
 
+_REPEAT_STEPS = 32
 _FOLDS = 3
 _MOST_EPOCHS, _TOLERANCE = 30, 0.1
 
@@ -110,14 +112,22 @@ def train_classifier(
 
 
 def indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct features of each text, flat, and their bounds. Case and punctuation count."""
+    """The distinct features of each text, flat, and their bounds. Case and punctuation count.
+
+    A set of n-grams cannot show that a text repeats itself. The first few features therefore say,
+    in steps, how many of its n-grams had occurred in it before.
+    """
     words, bounds = word_hashes(texts)
-    owners = owners_of(bounds)
+    owners, first_keys = owners_of(bounds), np.arange(len(bounds)) << FEATURE_BITS
     is_pair = owners[1:] == owners[:-1]
     hashes = np.concatenate([words, chain(words[:-1], words[1:])[is_pair]])
-    features = (hashes >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
+    features = np.maximum((hashes >> np.uint64(64 - FEATURE_BITS)).view(np.int64), _REPEAT_STEPS)
     keys = distinct(np.concatenate([owners, owners[1:][is_pair]]) << FEATURE_BITS | features)
-    return keys & (N_FEATURES - 1), np.searchsorted(keys, np.arange(len(bounds)) << FEATURE_BITS)
+
+    starts, n_grams = np.searchsorted(keys, first_keys), np.maximum(2 * np.diff(bounds) - 1, 0)
+    n_steps = _REPEAT_STEPS * (n_grams - np.diff(starts)) // np.maximum(n_grams, 1)
+    keys = np.insert(keys, np.repeat(starts[:-1], n_steps), ranges(first_keys[:-1], n_steps))
+    return keys & (N_FEATURES - 1), starts + bounds_of(n_steps)
 
 
 def log_count_ratios(counts: np.ndarray) -> np.ndarray:

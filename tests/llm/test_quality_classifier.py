@@ -51,6 +51,13 @@ def test_an_empty_table_gives_no_rows(spark):
     assert train_classifier(nothing, labels(spark, LABELS)).score(nothing).count() == 0
 
 
+def test_repeating_a_text_adds_indicators_although_it_adds_no_n_gram():
+    features, bounds = indicators(pa.array(["buy now buy", "", "buy now " * 50]))
+    once, empty, repeated = map(set, np.split(features, bounds[1:-1]))
+    assert not empty
+    assert once < repeated
+
+
 def test_coordinate_descent_finds_the_widest_margin():
     points = [(2.0, 1), (5.0, 1), (-2.0, -1), (-7.0, -1)]
     rows = [(np.array([3]), np.array([place])) for place, _ in points]
