@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from math import ceil, log
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +11,6 @@ from caremart.functions import named
 from caremart.operators.lookup import Lookup
 from caremart.operators.relational import union_all
 from caremart.scratch import materialize, materialize_measured
-from caremart.sizing import SINGLE_TASK_ROWS
 
 _STEPS_PER_CHECK = 8
 
@@ -21,19 +18,22 @@ _STEPS_PER_CHECK = 8
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` of the edges (`a`, `b`) a `component` label that its component shares.
 
-    Each pass merges every node into the member of its neighbourhood with the least hash, under a
-    new hash each time. That shrinks any graph by a constant factor on average, so long chains
-    need only a logarithmic number of ever smaller passes (Boegeholz, Brand and Todor, "In-database
-    connected component analysis", 2020). The passes stop when the edges left are few enough for
-    one task. Nodes that are tied only to themselves are left out.
+    Each pass merges every node into a nearby one with a low hash, under a new hash each time.
+    Stars and cliques collapse at once, and any graph shrinks by a constant factor on average, so
+    long chains need only a logarithmic number of ever smaller passes (after Boegeholz, Brand and
+    Todor, "In-database connected component analysis", 2020). The passes are the same joins at
+    every size and end when no edge is left. Nodes that are tied only to themselves are left out.
     """
     merges = []
     edges, found = materialize_measured(_simple(edges))
-    while found["row_count"] > SINGLE_TASK_ROWS.of(edges.sparkSession):
+    while found["row_count"]:
         merges.append(Lookup.materialized(_leaders(edges, salt=len(merges))))
         edges, found = materialize_measured(_simple(contracted(edges, merges[-1])))
+    if not merges:
+        return edges.toDF("node", "component")
 
-    components = Lookup.materialized(_components_of_few(edges))
+    last = merges.pop()
+    components = Lookup(last.table.toDF("node", "component"), last.row_count)
     for leaders in reversed(merges):
         labelled = components.join(leaders.table, "leader", how="left", spread_by=["node"])
         labelled = labelled.selectExpr("node", "coalesce(component, leader) AS component")
@@ -53,27 +53,28 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
 
     Returns `node`, `weight_in`, `weight_out` and `score`. The walk follows an edge with
     probability `damping`; otherwise, or at a dead end, it jumps to any node. Jumps pass through
-    one extra node, so a step is a single join and needs no global sum.
+    one extra node, so a step is a single join and needs no global sum. The moves out of that
+    node, and out of any other with very many, are spread over tasks.
     """
     edges = materialize(edges)
-    nodes, found = materialize_measured(_weighted_nodes(edges))
-    if not found["row_count"]:
-        return nodes.withColumn("score", F.lit(0.0))
-    share = 1 / found["row_count"]
+    nodes = Lookup.materialized(_weighted_nodes(edges))
+    if not nodes.row_count:
+        return nodes.table.withColumn("score", F.lit(0.0))
+    share = 1 / nodes.row_count
     moves = materialize(_moves(edges, nodes, damping, share))
 
-    scores = nodes.selectExpr(f"{_place('node')} AS place", f"{share}D AS score")
+    scores = nodes.table.selectExpr(f"{_place('node')} AS place", f"{share}D AS score")
     slowest_rate = max(damping, 0.5)
     for _ in range(ceil(log(tolerance / 2, slowest_rate) / _STEPS_PER_CHECK) + 1):
         scores, found = materialize_measured(
-            _walk(scores, moves),
+            _walk(scores, moves, n_places=nodes.row_count + 1),
             change="sum(abs(change))",
             on_nodes="sum(if(place.node IS NULL, 0, score))",
         )
         if found["change"] < tolerance:
             break
     ranks = scores.selectExpr("place.node", f"score / {found['on_nodes']}D AS score")
-    return nodes.join(ranks, "node")
+    return nodes.table.join(ranks, "node")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -82,28 +83,23 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, salt: int) -> DataFrame:
-    better_end = f"if(xxhash64({salt}, a) < xxhash64({salt}, b), a, b)"
-    return (
-        edges.selectExpr("explode(array(a, b)) AS node", f"{better_end} AS leader")
-        .groupBy("node")
-        .agg(*named(leader=f"min_by(leader, xxhash64({salt}, leader))"))
-    )
+    """A node's `choice` is its neighbour with the least hash.
 
+    Its `leader` is that neighbour or the neighbour's own choice, whichever has the lesser hash.
+    """
 
-def _components_of_few(edges: DataFrame) -> DataFrame:
-    """The components of edges that are known to be few, by hooking and pointer jumping."""
-
-    def label(ends: pa.Table) -> pa.Table:
-        nodes, places = np.unique(np.concatenate([ends["a"], ends["b"]]), return_inverse=True)
-        a, b = places.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        return pa.table({"node": nodes, "component": nodes[root]})
+    def hashed(node: str) -> str:
+        return f"xxhash64({salt}, {node})"
 
-    return edges.groupBy().applyInArrow(label, "node bigint, component bigint")
+    choices = Lookup.materialized(
+        edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+        .groupBy("node")
+        .agg(*named(choice=f"min_by(neighbour, {hashed('neighbour')})"))
+    )
+    onwards = Lookup(choices.table.toDF("node", "onward"), choices.row_count)
+    return onwards.join(choices.table, "choice", spread_by=["node"]).selectExpr(
+        "node", f"if({hashed('choice')} < {hashed('onward')}, choice, onward) AS leader"
+    )
 
 
 def _weighted_nodes(edges: DataFrame) -> DataFrame:
@@ -118,28 +114,29 @@ def _place(node: str | None) -> str:
     return f"struct(bigint({node or 'NULL'}) AS node)"
 
 
-def _moves(edges: DataFrame, nodes: DataFrame, damping: float, share: float) -> DataFrame:
+def _moves(edges: DataFrame, nodes: Lookup, damping: float, share: float) -> DataFrame:
     """The probability `p` of each move. The hub keeps half its mass, which stops oscillation."""
 
     def moves(rows: DataFrame, start: str | None, end: str | None, p: str) -> DataFrame:
         return rows.select(*named(place=_place(start), next_place=_place(end), p=p))
 
-    weighted = edges.join(nodes.selectExpr("node AS source", "weight_out"), "source")
+    weighted = nodes.join(edges, "source", spread_by=["target"])
     return union_all(
         [
             moves(weighted, "source", "target", f"{damping}D * weight / weight_out"),
-            moves(nodes, "node", None, f"if(weight_out > 0, 1 - {damping}D, 1)"),
-            moves(nodes, None, "node", f"{share}D / 2"),
+            moves(nodes.table, "node", None, f"if(weight_out > 0, 1 - {damping}D, 1)"),
+            moves(nodes.table, None, "node", f"{share}D / 2"),
             moves(edges.sparkSession.range(1, numPartitions=1), None, None, "0.5D"),
         ]
     )
 
 
-def _walk(scores: DataFrame, moves: DataFrame) -> DataFrame:
+def _walk(scores: DataFrame, moves: DataFrame, n_places: int) -> DataFrame:
     """Take several steps; `change` is what the last of them did to each score."""
 
     def step(rows: DataFrame) -> DataFrame:
-        return rows.join(moves, "place").selectExpr(
+        taken = Lookup(rows, n_places).join(moves, "place", spread_by=["next_place"])
+        return taken.selectExpr(
             "next_place AS place", "score * p AS score", "change * p AS change"
         )
 

@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from itertools import pairwise
+from itertools import combinations, pairwise
 from random import Random
 
 import numpy as np
 import pytest
 
 from caremart.analytics.wards import ward_flow_rank
+from caremart.operators import graph
 from caremart.operators.graph import connected_components, page_rank
 from tests.support import frame, rows_of, sql_rows
 
@@ -36,6 +37,28 @@ def test_components_of_a_long_chain_a_hub_a_cycle_and_a_pair(either_session):
     assert sorted(members.values()) == expected
 
 
+def test_stars_and_cliques_collapse_in_one_pass(spark, monkeypatch):
+    passes, contract = [], graph.contracted
+    monkeypatch.setattr(graph, "contracted", lambda *given: passes.append(1) or contract(*given))
+    ties = [*((0, spoke) for spoke in range(1, 3000)), *combinations(range(-30, 0), 2)]
+    components = connected_components(frame(spark, "a bigint, b bigint", *ties))
+    assert rows_of(components.groupBy("component").count(), "count") == [(30,), (3000,)]
+    assert len(passes) == 1
+
+
+def test_loops_alone_make_no_component(spark):
+    components = connected_components(frame(spark, "a bigint, b bigint", (1, 1), (2, None)))
+    assert components.columns == ["node", "component"]
+    assert components.isEmpty()
+
+
+def test_ranks_when_the_moves_of_hubs_are_spread(strained):
+    edges = [(0, spoke, spoke) for spoke in range(1, 20)]
+    moves = frame(strained, "source bigint, target bigint, weight bigint", *edges)
+    ranks = page_rank(moves, tolerance=1e-2)
+    assert dict(rows_of(ranks, "node", "score")) == pytest.approx(exact_ranks(edges), abs=1e-3)
+
+
 def test_ranks_with_a_dead_end_and_a_cycle_that_mixes_slowly(spark):
     edges = [(1, 2, 1), (2, 1, 1), (3, 1, 5), (3, 4, 1), (5, 3, 2)]
     ranks = page_rank(frame(spark, "source bigint, target bigint, weight bigint", *edges), 0.6)
