@@ -17,7 +17,7 @@ from caremart.functions import named
 from caremart.llm.corpus import documents, sized_for_join
 from caremart.llm.expressions import let, matches, word_windows
 from caremart.operators.lookup import Lookup
-from caremart.scratch import materialize_measured
+from caremart.scratch import materialize, materialize_measured
 
 # Sketch values beyond those that a match may lack. With two, one shared phrase is no candidate.
 _SURE_HITS = 2
@@ -43,7 +43,8 @@ def find_contamination(
         raise ValueError("The width must be positive and the percentage from 1 to 100")
     texts = documents(docs)
     items = _items(benchmark, width, percent)
-    candidates = _candidates(texts, Lookup.materialized(_sketches(items.table, percent)), width)
+    sketches = Lookup.materialized(_sketches(items.table, percent))
+    candidates = materialize(_candidates(texts, sketches, width))
     leaks = (
         _verified(texts, candidates, items, width)
         .groupBy("doc_id")
@@ -107,7 +108,7 @@ def _sketches(items: DataFrame, percent: int) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, sketches: Lookup, width: int) -> DataFrame:
-    """Per document the `item_ids` of whose sketches it has enough; at most the whole benchmark."""
+    """Each `doc_id` beside each `item_id` of whose sketch it has enough."""
     # Hashing skips nulls, so this is also the hash of a shingle that is cut short.
     shingle_hash = F.xxhash64(*(F.get("words", F.col("start") + at) for at in range(width)))
     probes = (
@@ -122,20 +123,28 @@ def _candidates(texts: DataFrame, sketches: Lookup, width: int) -> DataFrame:
         .groupBy("doc_id", "item_id", "hits_needed")
         .agg(F.size(F.collect_set("slot")).alias("hits"))
         .where("hits >= hits_needed")
-        .groupBy("doc_id")
-        .agg(F.collect_list("item_id").alias("item_ids"))
+        .select("doc_id", "item_id")
     )
 
 
 def _verified(texts: DataFrame, candidates: DataFrame, items: Lookup, width: int) -> DataFrame:
-    suspects = (
-        texts.join(sized_for_join(candidates, "sum(size(item_ids))"), "doc_id")
-        .select("doc_id", "item_ids", _shingles(width).alias("shingles"))
-        .select("doc_id", "shingles", F.explode("item_ids").alias("item_id"))
+    """The candidates that share enough of the shingles themselves, with their `containment`.
+
+    A document is gone through once however many items it may hold, as some are copies of a whole
+    benchmark. Only those of its shingles that occur in some item are kept for the comparison.
+    """
+    item_shingle = F.explode("item_shingles").alias("shingle")
+    wanted = items.join(candidates, "item_id", spread_by=["doc_id"]).select(
+        "doc_id", "item_id", "size", "overlap", item_shingle
     )
+    suspects = texts.join(sized_for_join(candidates.select("doc_id").distinct()), "doc_id")
+    shingles = suspects.select("doc_id", F.explode(_shingles(width)).alias("shingle"))
+    known = Lookup(items.table.select(item_shingle).distinct(), items.row_count)
+    present = known.matching(shingles, "shingle", spread_by=["doc_id"])
     return (
-        items.join(suspects, "item_id", spread_by=["doc_id"])
-        .withColumn("shared", F.size(F.array_intersect("shingles", "item_shingles")))
+        wanted.join(present, ["doc_id", "shingle"], "left_semi")
+        .groupBy("doc_id", "item_id", "size", "overlap")
+        .agg(F.count("*").alias("shared"))
         .where("shared >= overlap")
         .selectExpr("doc_id", "item_id", "shared / size AS containment")
     )

@@ -54,3 +54,10 @@ def test_empty_tables(spark):
     assert find_contamination(frame(spark, {}), frame(spark, some, "item_id")).count() == 0
     (row,) = find_contamination(frame(spark, some), frame(spark, {}, "item_id")).collect()
     assert not row.contaminated
+
+
+def test_a_copy_of_the_whole_benchmark_holds_every_item(spark):
+    items = {item_id: prose(item_id, 30) for item_id in range(4000)}
+    docs = frame(spark, {1: "\n".join(items.values()), 2: prose(-5000, 300)})
+    found = by_id(find_contamination(docs, frame(spark, items, "item_id")))
+    assert (found[1].item_ids, found[2].item_ids) == (list(items), [])
