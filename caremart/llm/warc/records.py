@@ -13,6 +13,10 @@ type Headers = dict[str, str]
 _VERSION = b"WARC/1.1\r\n"
 _RECORD_END = b"\r\n\r\n"
 _LONGEST_LINE = 16 << 20
+# The most that one binary value of Spark can hold.
+_LONGEST_BLOCK = (1 << 31) - 1
+_MOST_INFLATED_BYTES = 64 << 20
+_LENGTH = re.compile(r"[0-9]{1,18}")
 _CONTROL_CHARACTER = re.compile(r"[\x00-\x1f\x7f]")
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _STATUS_LINE = re.compile(rb"HTTP/\S+ +(\d{3})")
@@ -51,13 +55,15 @@ def read_records(
         if not line.startswith(b"WARC/"):
             raise MalformedArchive(f"Expected a record, but found {line[:40]!r}")
         headers = _read_headers(stream)
-        if not headers.get("content_length", "").isdecimal():
+        if not _LENGTH.fullmatch(headers.get("content_length", "")):
             raise MalformedArchive("A record has no valid Content-Length")
         length, wanted, block = int(headers["content_length"]), is_wanted(headers), None
-        if wanted and with_blocks:
+        if not (wanted and with_blocks):
+            _step_over(stream, length)
+        elif length <= _LONGEST_BLOCK:
             block = stream.read(length)
         else:
-            stream.seek(length, io.SEEK_CUR)
+            raise MalformedArchive(f"A block of {length} bytes does not fit into one value")
         if stream.readline(2) not in (b"\r\n", b"\n"):
             raise MalformedArchive("A record is cut short or longer than it says")
         if wanted:
@@ -68,7 +74,8 @@ def decode_block(headers: Headers, block: bytes) -> tuple[int | None, bytes]:
     """The HTTP status, if any, and the payload without chunking and compression.
 
     A block that is no HTTP message is its own payload. Crawlers often store bodies decoded but
-    keep the headers, so a body that cannot be decoded is returned as it is.
+    keep the headers, so a body that cannot be decoded is returned as it is. So is one that would
+    inflate beyond 64 MB, since some servers answer crawlers with decompression bombs.
     """
     if not headers.get("content_type", "").lower().startswith("application/http"):
         return None, block
@@ -84,6 +91,16 @@ def decode_block(headers: Headers, block: bytes) -> tuple[int | None, bytes]:
     return int(status[1]) if status else None, body
 
 
+def _step_over(stream: BinaryIO, length: int) -> None:
+    """Seek in strides, as file systems refuse positions far beyond the end of a file."""
+    while length > _LONGEST_BLOCK:
+        stream.seek(_LONGEST_BLOCK - 1, io.SEEK_CUR)
+        if not stream.read(1):
+            return
+        length -= _LONGEST_BLOCK
+    stream.seek(length, io.SEEK_CUR)
+
+
 def _read_headers(stream: BinaryIO) -> Headers:
     """Headers up to a blank line, named like columns. Repeated ones are joined by commas."""
     headers: Headers = {}
@@ -111,8 +128,11 @@ def _unchunked(body: bytes) -> bytes:
 
 def _inflated(body: bytes) -> bytes:
     for window_bits in (_ANY_ZLIB_WRAPPER, -zlib.MAX_WBITS):
+        inflater = zlib.decompressobj(window_bits)
         try:
-            return zlib.decompress(body, window_bits)
+            inflated = inflater.decompress(body, _MOST_INFLATED_BYTES)
         except zlib.error:
             continue
+        if inflater.eof:
+            return inflated
     return body

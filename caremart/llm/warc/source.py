@@ -1,7 +1,8 @@
 """A Python data source that reads `.warc` and `.warc.gz` files, one row per record.
 
 A column is the header of the same name, in lower case and with underscores, or one of `file`,
-`headers` (all of them), `http_status` and `payload`. A header that a record lacks is null.
+`headers` (all of them), `http_status` and `payload`. A header that a record lacks is null, and so
+is one that does not fit an integer column.
 
 Conditions on the file and the headers are pushed down. Files that fail them are never opened, and
 a record that fails them has its block stepped over: by a seek in a plain file, and in a gzip file
@@ -14,6 +15,7 @@ from __future__ import annotations
 import gzip
 import io
 import operator
+import re
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -23,7 +25,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, datasource
 from pyspark.sql.datasource import DataSource, DataSourceReader, Filter, InputPartition
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import IntegralType, StringType, StructType
 
 from caremart.llm.storage import absolute, locate
@@ -43,6 +45,7 @@ _PARTITION_BYTES = 128 << 20
 _BATCH_BYTES = 4 << 20
 _ROW_BYTES = 1024
 _BUFFER_BYTES = 1 << 16
+_INTEGER = re.compile(r"-?[0-9]{1,19}")
 
 _COMPARISONS: dict[type, Callable[[Any, Any], bool | None]] = {
     datasource.EqualTo: operator.eq,
@@ -110,8 +113,11 @@ class WarcReader(DataSourceReader):
             for field in schema
             if field.name not in ("headers", *_BLOCK_COLUMNS)
         }
+        self.integer_bits = {}
         for name, kind in self.header_types.items():
-            if not isinstance(kind, IntegralType) and kind != StringType():
+            if isinstance(kind, IntegralType):
+                self.integer_bits[name] = to_arrow_type(kind).bit_width
+            elif kind != StringType():
                 raise TypeError(f"The header column {name} must be a string or an integer")
 
     def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
@@ -167,8 +173,8 @@ class WarcReader(DataSourceReader):
 
         def value(headers: Headers, column: str) -> str | int | None:
             text = path if column == "file" else headers.get(column)
-            is_text = text is None or isinstance(self.header_types[column], StringType)
-            return text if is_text else _integer(text)
+            is_text = text is None or column not in self.integer_bits
+            return text if is_text else _integer(text, self.integer_bits[column])
 
         def is_wanted(headers: Headers) -> bool:
             return all(_holds(condition, value(headers, column)) for condition, column in tests)
@@ -192,8 +198,9 @@ def _is_hidden(name: str) -> bool:
     return name.startswith(("_", "."))
 
 
-def _integer(text: str) -> int | None:
-    return int(text) if text.removeprefix("-").isdecimal() else None
+def _integer(text: str, bits: int) -> int | None:
+    limit = 1 << (bits - 1)
+    return int(text) if _INTEGER.fullmatch(text) and -limit <= int(text) < limit else None
 
 
 def _column_of(condition: Filter) -> str | None:

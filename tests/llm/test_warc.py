@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from caremart.llm.warc import source
 from caremart.llm.warc.pages import archive_pages, archived_pages
-from caremart.llm.warc.records import format_record
+from caremart.llm.warc.records import MalformedArchive, decode_block, format_record
 from caremart.llm.warc.sink import write_warc
 from caremart.llm.warc.source import DEFAULT_SCHEMA, WarcReader, read_warc
 from tests.llm.corpora import CLASHING_COLUMNS, ODD_TEXTS, by_id, prose
@@ -127,6 +127,38 @@ def test_a_cut_file_fails_unless_damage_is_to_be_skipped(spark, crawl, tmp_path)
     assert read_warc(spark, str(tmp_path), on_malformed="skip").count() == 6
 
 
+def read_directly(path, schema: str, **options: str) -> list[dict]:
+    reader = WarcReader(StructType.fromDDL(schema), {"path": str(path), **options})
+    (files,) = reader.partitions()
+    return [row for batch in reader.read(files) for row in batch.to_pylist()]
+
+
+@pytest.mark.parametrize("length", ["9" * 17, "9" * 30, "9" * 5000], ids=len)
+@pytest.mark.parametrize("schema", ["warc_type string", "payload binary"])
+@pytest.mark.parametrize("name", ["plain.warc", "packed.warc.gz"])
+def test_an_absurd_length_counts_as_damage(spark, tmp_path, name, schema, length):
+    # The second record's length is corrupted on purpose.
+    content = format_record({"WARC-Type": "resource"}, b"sound")
+    content += f"WARC/1.1\r\nContent-Length: {length}\r\n\r\nshort\r\n\r\n".encode()
+    (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    with pytest.raises(MalformedArchive):
+        read_directly(tmp_path, schema)
+    assert len(read_directly(tmp_path, schema, on_malformed="skip")) == 1
+
+
+def test_a_header_that_fits_no_integer_is_null(spark, tmp_path):
+    values = {"-2147483648": -(2**31), "2147483648": None, "9" * 5000: None, "1e3": None, "": None}
+    records = [format_record({"X-Count": text}, b"") for text in values]
+    (tmp_path / "counts.warc").write_bytes(b"".join(records))
+    assert [row["x_count"] for row in read_directly(tmp_path, "x_count int")] == [*values.values()]
+
+
+def test_a_decompression_bomb_stays_as_it_was_stored():
+    bomb = gzip.compress(bytes(65 << 20), 1)
+    block = b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\n\r\n" + bomb
+    assert len(decode_block({"content_type": "application/http"}, block)[1]) == len(bomb)
+
+
 def test_a_repeated_task_writes_no_record_twice(spark, tmp_path):
     def fail_once(batches):
         yield from batches
