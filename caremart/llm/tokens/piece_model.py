@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -11,7 +12,7 @@ from string import punctuation, whitespace
 from typing import NamedTuple
 
 import numpy as np
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers
+from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 
@@ -25,6 +26,8 @@ _VARINT, _DELIMITED = 0, 2
 _FIXED_SIZES = {1: 8, 5: 4}
 
 _DEFAULT_SURFACE = " \N{DOUBLE QUESTION MARK} "
+# In a unigram model a user-defined piece has this score, whatever the file says.
+_USER_SYMBOL_SCORE = -0.1
 
 
 class Algorithm(IntEnum):
@@ -83,6 +86,12 @@ class PieceModel:
     def unknown_id(self) -> int:
         return [piece.type for piece in self.pieces].index(PieceType.UNKNOWN)
 
+    @property
+    def user_symbols(self) -> list[str]:
+        """The pieces that a BPE model sets apart before it merges, the longest first."""
+        symbols = (piece.text for piece in self.pieces if piece.type is PieceType.USER_DEFINED)
+        return sorted(symbols, key=len, reverse=True)
+
     def seams(self) -> np.ndarray | None:
         """The pairs of bytes, ending in a space or a sign, that no piece has side by side.
 
@@ -108,6 +117,9 @@ class PieceModel:
         if self.dummy_prefix:
             steps.append(normalizers.Prepend(MARKER))
         tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
+        if self.user_symbols and not is_unigram:
+            any_symbol = Regex("|".join(map(re.escape, self.user_symbols)))
+            tokenizer.pre_tokenizer = pre_tokenizers.Split(any_symbol, "isolated")
         tokenizer.decoder = decoders.Sequence(
             [decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse()]
         )
@@ -127,7 +139,8 @@ class PieceModel:
     def _unigram(self) -> models.Unigram:
         # Byte pieces must keep their names, so their scores keep such a text from matching them.
         hopeless = 10 * min(piece.score for piece in self.pieces) - 100
-        scores = [hopeless if one.type is PieceType.BYTE else one.score for one in self.pieces]
+        fixed = {PieceType.BYTE: hopeless, PieceType.USER_DEFINED: _USER_SYMBOL_SCORE}
+        scores = [fixed.get(piece.type, piece.score) for piece in self.pieces]
         scored = list(zip(self._names(), scores, strict=True))
         return models.Unigram(scored, self.unknown_id, self.byte_fallback)
 
@@ -149,6 +162,7 @@ class PieceModel:
             unk_token=self.unknown_surface,
             fuse_unk=True,
             byte_fallback=self.byte_fallback,
+            ignore_merges=bool(self.user_symbols),
         )
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from caremart.llm.tokens.blocks import Block
@@ -115,16 +115,25 @@ def test_pieces_equal_those_of_sentencepiece_and_decode_alike(spark):
     assert dict(decoded.collect()) == {doc_id: original.decode(ids) for doc_id, ids in meant}
 
 
-def unigram_model(byte_fallback: bool, squeeze_spaces: bool) -> bytes:
-    """A model file with invented pieces and scores."""
+def message(number: int, content: bytes) -> bytes:
+    return bytes([number << 3 | 2, len(content)]) + content
+
+
+def piece(text: str, kind: PieceType, score: float = 0) -> bytes:
+    typed = b"\x15" + struct.pack("<f", score) + bytes([0x18, kind])
+    return message(1, message(1, text.encode()) + typed)
+
 
-    def message(number: int, content: bytes) -> bytes:
-        return bytes([number << 3 | 2, len(content)]) + content
+def assert_parity(serialized: bytes, texts: list[str]) -> None:
+    original, codec = SentencePieceProcessor(model_proto=serialized), PieceCodec(serialized)
+    ids, bounds, parity = codec.encode(pa.array(texts))
+    assert rows_of(ids, bounds) == original.encode(texts)
+    assert [text for text, agrees in zip(texts, parity, strict=True) if not agrees] == []
+    assert codec.decode(ids, bounds).to_pylist() == list(map(original.decode, rows_of(ids, bounds)))
 
-    def piece(text: str, kind: PieceType, score: float = 0) -> bytes:
-        typed = b"\x15" + struct.pack("<f", score) + bytes([0x18, kind])
-        return message(1, message(1, text.encode()) + typed)
 
+def unigram_model(byte_fallback: bool, squeeze_spaces: bool) -> bytes:
+    """A model file with invented pieces and scores."""
     chance = random.Random(0)
     texts = [*"theings.<>0x41", MARKER, "th", "he", "in", "ing", "gt", f"{MARKER}the", MARKER * 2]
     pieces = [piece("<unk>", PieceType.UNKNOWN), piece("<s>", PieceType.CONTROL)]
@@ -139,12 +148,31 @@ def test_the_rebuilt_tokenizer_has_parity(options):
     given = Path(tokenizer_file("piece_bpe_32k.model"))
     serialized = unigram_model(*options) if options else given.read_bytes()
     texts = [text for text in TRICKY if not options or MARKER not in text]
-    texts += [f"a{' ' * width}b" for width in range(70)]
-    original, codec = SentencePieceProcessor(model_proto=serialized), PieceCodec(serialized)
-    ids, bounds, parity = codec.encode(pa.array(texts))
-    assert rows_of(ids, bounds) == original.encode(texts)
-    assert parity.all()
-    assert codec.decode(ids, bounds).to_pylist() == list(map(original.decode, rows_of(ids, bounds)))
+    assert_parity(serialized, texts + [f"a{' ' * width}b" for width in range(70)])
+
+
+@pytest.mark.parametrize("is_unigram", [False, True])
+def test_user_defined_symbols_are_encoded_alike(is_unigram):
+    given = Path(tokenizer_file("piece_bpe_32k.model"))
+    serialized = unigram_model(True, False) if is_unigram else given.read_bytes()
+    symbols = ["<turn>", "<turn>.+", "[sep|1]", "hegt"]
+    serialized += b"".join(piece(symbol, PieceType.USER_DEFINED) for symbol in symbols)
+    parts = [*symbols, "the", "ing", " ", "<", "t", "漢"]
+    texts = ["".join(random.Random(n).choices(parts, k=n % 12)) for n in range(500)]
+    assert_parity(serialized, texts)
+
+
+@pytest.mark.parametrize("rule", ["nmt_nfkc", "nmt_nfkc_cf"])
+def test_a_character_map_normalises_alike(rule):
+    normalizer = SentencePieceNormalizer(
+        rule_name=rule,
+        add_dummy_prefix=True,
+        escape_whitespaces=True,
+        remove_extra_whitespaces=True,
+    )
+    parts = [*" \t\n\xa0\N{EM SPACE}ｔｈｅﬁ①½™漢é", "THE", "ing", "Ⅳ"]
+    texts = ["".join(random.Random(n).choices(parts, k=n % 12)) for n in range(500)]
+    assert_parity(unigram_model(True, True) + normalizer.serialized_model_proto(), texts)
 
 
 def test_a_disagreement_is_reported_and_settled_by_sentencepiece(monkeypatch):
