@@ -32,7 +32,8 @@ def map_slices(
 ) -> DataFrame:
     """`mapInArrow` on slices with about `slice_bytes` of one column. No row is ever split.
 
-    Spark's own batches are made smaller too, unless the session names a size for them.
+    Spark's own batches are made smaller too, unless the session names a size for them. Workers
+    outlive their tasks, so each task ends by handing its freed memory back to the system.
     """
     ship_library(rows.sparkSession)
     settings = rows.sparkSession.conf
@@ -47,7 +48,12 @@ def map_slices(
             for first, end in pairwise(np.unique(np.searchsorted(bounds, marks))):
                 yield batch.slice(first, end - first)
 
-    return rows.mapInArrow(lambda batches: work(sliced(batches)), schema)
+    def task(batches: Batches) -> Batches:
+        yield from work(sliced(batches))
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(task, schema)
 
 
 def bounds_of(lengths: np.ndarray | list[int]) -> np.ndarray:

@@ -11,7 +11,6 @@ import pyarrow as pa
 
 from caremart.llm.batches import binary_array, flat_bytes, run_starts
 
-_REMEMBERED = 400_000
 _LONGEST_REMEMBERED = 64
 _CONVERTED_AT_ONCE = 8192
 
@@ -36,12 +35,15 @@ def find_seams(data: np.ndarray, is_seam: np.ndarray) -> np.ndarray:
 class FragmentMemo:
     """Applies a conversion of bytes whose result for a whole is that of its fragments, joined.
 
-    A bounded number of short fragments is remembered from call to call. Those met first are
+    About `capacity` short fragments are remembered from call to call. Those met first are
     mostly the common ones, so the later half makes room when needed.
     """
 
-    def __init__(self, convert: Callable[[list[bytes]], list[bytes]]) -> None:
+    def __init__(
+        self, convert: Callable[[list[bytes]], list[bytes]], capacity: int = 400_000
+    ) -> None:
         self._convert = convert
+        self._capacity = capacity
         self._known: dict[bytes, bytes] = {}
 
     def __call__(
@@ -58,8 +60,8 @@ class FragmentMemo:
     def _look_up(self, fragments: list[bytes]) -> list[bytes]:
         results = list(map(self._known.get, fragments))
         missing = [at for at, result in enumerate(results) if result is None]
-        if len(self._known) > _REMEMBERED:
-            self._known = dict(islice(self._known.items(), _REMEMBERED // 2))
+        if len(self._known) > self._capacity:
+            self._known = dict(islice(self._known.items(), self._capacity // 2))
         for places in batched(missing, _CONVERTED_AT_ONCE):
             converted = self._convert([fragments[at] for at in places])
             for at, result in zip(places, converted, strict=True):

@@ -33,6 +33,10 @@ from caremart.llm.tokens.piece_model import (
 from caremart.shipping import ship_library
 
 _ID = np.dtype("<i4")
+# Encoding and decoding a slice takes about forty times its size in working memory.
+_SLICE_BYTES = 384 << 10
+# A worker keeps its codec, with this many fragments, for as long as it lives.
+_REMEMBERED = 200_000
 _ENCODED_SCHEMA = """
     doc_id long, ids array<int>, n_tokens long, n_byte_tokens long, round_trip boolean,
     parity boolean
@@ -69,7 +73,7 @@ def encode_pieces(docs: DataFrame, model_path: str, threads: int = 2) -> DataFra
                 }
             )
 
-    return map_slices(documents(docs), encode, _ENCODED_SCHEMA, slice_bytes=2 << 20)
+    return map_slices(documents(docs), encode, _ENCODED_SCHEMA, slice_bytes=_SLICE_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str, threads: int = 2) -> DataFrame:
@@ -108,7 +112,8 @@ class PieceCodec:
             serialized = without_dummy_prefix(serialized)
         self._tokenizer = PieceModel.parse(serialized).build_tokenizer()
         self._original = SentencePieceProcessor(model_proto=serialized)
-        self._encoded, self._decoded = FragmentMemo(self._encode), FragmentMemo(self._decode)
+        self._encoded = FragmentMemo(self._encode, _REMEMBERED)
+        self._decoded = FragmentMemo(self._decode, _REMEMBERED)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The flat ids, their bounds, and for each text whether the libraries agreed on all."""
