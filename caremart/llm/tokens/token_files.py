@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from pathlib import Path
 from string import ascii_letters, punctuation
 from uuid import uuid4
@@ -37,6 +37,7 @@ _INDEX_SCHEMA = """
     last_doc_id long
 """
 _TOKENS_PER_READER = 32_000_000
+_FRAGMENTS_PER_TEXT = 32
 
 
 def write_token_files(
@@ -110,6 +111,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._layout = np.dtype(layout)
         self._is_seam = _seams(json.loads(definition))
+        self._token_bytes = _token_bytes(self._tokenizer)
         self._memo = FragmentMemo(self._encode)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -119,8 +121,40 @@ class TextEncoder:
 
     def _encode(self, fragments: list[bytes]) -> list[bytes]:
         texts = [fragment.decode(errors="replace") for fragment in fragments]
+        ids, bounds = self._encode_joined(texts) or self._encode_each(texts)
+        return binary_array(ids, bounds).to_numpy(zero_copy_only=False).tolist()
+
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, self._layout).tobytes() for encoding in encodings]
+        ids = [encoding.ids for encoding in encodings]
+        return np.fromiter(chain.from_iterable(ids), self._layout), bounds_of(list(map(len, ids)))
+
+    def _encode_joined(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """Join fragments wherever that makes a seam, as each text costs more than a word does.
+
+        The ids are parted again by the bytes that they stand for. None if those do not add up.
+        """
+        if not self._is_seam.any():
+            return None
+        data, bounds = flat_bytes(pa.array(texts, pa.large_string()))
+        is_cut, inner = np.ones(len(bounds), bool), bounds[1:-1]
+        is_cut[1:-1] = ~self._is_seam[data[inner - 1], data[inner]]
+        is_cut[::_FRAGMENTS_PER_TEXT] = True
+        ids, _ = self._encode_each(binary_array(data, bounds[is_cut]).cast(pa.string()).to_pylist())
+        token_bounds = bounds_of(self._token_bytes[ids])
+        places = np.minimum(np.searchsorted(token_bounds, bounds), len(ids))
+        adds_up = places[-1] == len(ids) and np.array_equal(token_bounds[places], bounds)
+        return (ids, places) if adds_up else None
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id stands for, if the vocabulary is byte-level."""
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
+    return sizes
 
 
 def _seams(definition: dict) -> np.ndarray:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 import random
 import struct
 from pathlib import Path
@@ -64,6 +65,14 @@ def test_encoding_by_fragments_equals_encoding_whole_texts(name):
         assert rows_of(*encoder(pa.array(TRICKY))) == [encoding.ids for encoding in whole]
 
 
+def test_a_vocabulary_that_drops_bytes_still_gives_each_text_its_own_ids():
+    definition = json.loads(Path(tokenizer_file("byte_bpe_50k.json")).read_text(encoding="utf-8"))
+    definition["model"] |= {"vocab": {"t": 0, "h": 1, "e": 2, "th": 3}, "merges": [["t", "h"]]}
+    lossy = json.dumps(definition | {"added_tokens": []})
+    whole = Tokenizer.from_str(lossy).encode_batch(TRICKY, add_special_tokens=False)
+    assert rows_of(*TextEncoder(lossy, "<u2")(pa.array(TRICKY))) == [one.ids for one in whole]
+
+
 def test_token_files_hold_every_document_in_order(strained, tmp_path):
     tokenizer_path, folder = tokenizer_file("byte_bpe_50k.json"), tmp_path / "tokens"
     write_token_files(messy(strained, TEXTS), str(folder), tokenizer_path, 0, block_tokens=200)
