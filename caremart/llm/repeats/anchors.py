@@ -31,8 +31,11 @@ class Sampling:
 
     @property
     def spacing(self) -> int:
-        """A window has an anchor within this many bytes; anchors are half as far apart usually."""
-        return max(2 * self.length // 7, 1)
+        """A window has an anchor within this many bytes; anchors are half as far apart usually.
+
+        Any spacing that leaves a `reach` of zero or more finds the same repeats.
+        """
+        return max(3 * (self.length - _WORD_BYTES) // 7, 1)
 
     @property
     def gram(self) -> int:

@@ -3,7 +3,7 @@
 As in Manber and Myers' construction, each pass pairs a suffix's rank with the rank at an offset,
 has Spark sort the pairs, and reranks; then the offset doubles. A suffix leaves as soon as it is
 unique (Dementiev et al., 2008) or its tied prefix has reached the threshold, which proves that
-prefix a repeat. Only the suffixes at anchors take part, about one in 28 by default, and
+prefix a repeat. Only the suffixes at anchors take part, about one in 41 by default, and
 offsets count anchors. The bytes at the ends of a repeat are settled afterwards by `fringes`.
 """
 
