@@ -44,6 +44,7 @@ def write_measured(
     measures: Mapping[str, Expression],
     partition_by: str | None = None,
     omit: Sequence[str] = (),
+    compression: str | None = None,
 ) -> dict[str, Any]:
     """Write a new Parquet folder; return its `row_count` and the given aggregates.
 
@@ -52,7 +53,7 @@ def write_measured(
     """
     observation = Observation()
     observed = rows.observe(observation, *named(row_count="count(*)", **measures))
-    observed.drop(*omit).write.parquet(path, partitionBy=partition_by)
+    observed.drop(*omit).write.parquet(path, partitionBy=partition_by, compression=compression)
     return observation.get
 
 

@@ -14,13 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremart.functions import named
-from caremart.operators.ordered import running_max, running_sum, scan_in_order
-from caremart.scratch import materialize, temporary_steps
+from caremart.scratch import temporary_steps
 from caremart.session import run_together
 from caremart.shipping import ship_library
 from caremart.sources.deliveries import REQUIRED, SHAPE, TYPE, WIDTH, judge_lines
 from caremart.sources.layouts import CSV_LINES, FEEDS, ICU_EVENTS, TABLES, Layout
+from caremart.sources.multiline import joined_records, steady_blocks
 from caremart.storage.table import Table
 from caremart.storage.warehouse import Warehouse
 
@@ -36,7 +35,7 @@ class CsvFormat:
     """How a set of files differs from the plain format.
 
     Attributes:
-        multiline: Whether quoted fields may hold line breaks. This costs a shuffle.
+        multiline: Whether quoted fields may hold line breaks. This costs up to two more reads.
         most_lines: A record of more lines is taken for an unclosed quote, and fails the load.
         time_format: A pattern of Spark's, if times are not written in ISO order.
         constrained: Whether a missing required value or an overlong text fails the load too.
@@ -59,13 +58,16 @@ def read_csv(
     Large files are read as blocks in parallel, also when their records span lines. The error names
     the file and the fault but not the record, which may identify a patient.
     """
+    ship_library(spark)
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS path", "_metadata.file_block_start AS block", "value AS line"
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS block",
+        "_metadata.file_block_length AS block_length",
+        "value AS line",
     )
     if csv_format.multiline:
-        records = _joined_records(lines, csv_format.most_lines)
+        records = joined_records(lines, csv_format.most_lines)
     else:
-        ship_library(spark)
         marked = lines.withColumn("first_block", F.expr("if(block = 0, xxhash64(path) | 1, 0)"))
         records = marked.mapInArrow(_without_headers, "path string, line string")
     judged = judge_lines(records, layout, fractions=True, time_format=csv_format.time_format)
@@ -97,7 +99,7 @@ def load_csv_folder(
             path = f"{folder}/{layout.file_name}"
             load.replace(read_csv(warehouse.spark, path, layout, csv_format))
 
-    with temporary_steps(warehouse.spark):
+    with temporary_steps(warehouse.spark), steady_blocks(warehouse.spark):
         run_together(warehouse.spark, [partial(load_source, layout) for layout in layouts])
 
 
@@ -109,29 +111,3 @@ def _without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         is_header = (blocks != 0) & (blocks != np.append(last, blocks[:-1]))
         last = blocks[-1]
         yield lines.select(["path", "line"]).filter(~is_header)
-
-
-def _joined_records(lines: DataFrame, most_lines: int) -> DataFrame:
-    """The records after each file's first. A line begins one if the quotes before it are even."""
-    quotes = """length(line) - length(replace(line, '"'))"""
-    numbered = lines.select("*", *named(place="monotonically_increasing_id()", quotes=quotes))
-    placed = materialize(
-        scan_in_order(
-            materialize(numbered),
-            ["path"],
-            ["block", "place"],
-            {"line_no": running_sum("1"), "quotes_through": running_sum("quotes")},
-            {"first_line": running_max("if((quotes_through - quotes) % 2 = 0, line_no, NULL)")},
-        )
-    )
-    is_whole = F.expr("line_no = first_line AND quotes % 2 = 0")
-    unclosed = F.raise_error(F.concat(F.lit("Bad record in "), "path", F.lit(" - unclosed quote")))
-    joined = (
-        placed.where(~is_whole)
-        .where(F.when(F.expr(f"line_no - first_line >= {most_lines}"), unclosed).otherwise(True))
-        .groupBy("path", "first_line")
-        .agg(*named(lines="sort_array(collect_list(struct(line_no, line)))", quotes="sum(quotes)"))
-        .where("first_line > 1 OR quotes % 2 = 1")
-        .selectExpr("path", "array_join(lines.line, '\n') AS line")
-    )
-    return placed.where(is_whole).where("line_no > 1").select("path", "line").unionByName(joined)

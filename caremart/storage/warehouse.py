@@ -33,6 +33,9 @@ type Parts = Collection[int | None] | None
 
 _AFFECTED = "_affected"
 
+# A row is stored in up to three layers, so tables are packed tighter than Spark does by default.
+_CODEC_SETTING, _DEFAULT_CODEC = "spark.sql.parquet.compression.codec", "zstd"
+
 
 class Warehouse:
     """A folder of tables and their control records.
@@ -236,7 +239,8 @@ class Load:
         if table.surrogate_key:
             rows = fill_sparse_keys(rows, table.surrogate_key, after=self.last_key)
             measures["last_key"] = f"max({table.surrogate_key})"
-        measured = write_measured(rows, path, measures, partition_by, omit=[_AFFECTED])
+        codec = self.warehouse.spark.conf.get(_CODEC_SETTING, _DEFAULT_CODEC)
+        measured = write_measured(rows, path, measures, partition_by, [_AFFECTED], codec)
 
         if partition_by:
             written = _part_folders(self.warehouse.folder, table.name, batch)

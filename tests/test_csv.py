@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import gzip
 from datetime import date
 from pathlib import Path
+from random import Random
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -31,6 +35,12 @@ def write(path: Path, text: str) -> None:
     path.write_bytes(text.encode())
 
 
+def in_blocks_of(spark, n_bytes: int):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", n_bytes)
+    return session
+
+
 def test_fields_are_unquoted_but_not_trimmed(spark):
     lines = ('1,007," a,""b""",c\\ \r', '"2",-3,"",\r', "3,4,é,in\rside")
     assert rows_of(valid(judged(spark, CAREGIVERS, *lines)), *CAREGIVERS.columns) == [
@@ -178,6 +188,80 @@ def test_an_unclosed_quote_leaves_the_loaded_table_as_it_was(warehouse, tmp_path
     assert rows_of(warehouse.read(source_table(CAREGIVERS))) == [(1, 1, None, None)]
 
 
+def test_lines_are_joined_without_storing_a_copy_of_them(spark, tmp_path):
+    expected = [(n, n, f"{n}\n{n}", None) for n in range(20_000)]
+    text = "head\n" + "".join(f'{n},{n},"{label}",\n' for n, _, label, _ in expected)
+    write(tmp_path / "file", text)
+    session = in_blocks_of(spark, 50_000)
+    records = read_csv(session, str(tmp_path / "file"), CAREGIVERS, CsvFormat(multiline=True))
+    assert rows_of(records) == expected
+    files = [Path(urlparse(file).path) for file in records.inputFiles()]
+    assert sum(file.stat().st_size for file in files if file.name != "file") < len(text) / 50
+
+
+@pytest.mark.parametrize(("block_bytes", "batch_rows"), [(19, 1), (97, 3), (1 << 27, 7)])
+def test_records_are_the_same_wherever_blocks_and_batches_end(
+    spark, tmp_path, block_bytes, batch_rows
+):
+    random, signs = Random(block_bytes), ["\n", "\r\n", '"', ",", "é", "a longer stretch of text"]
+    texts = ["".join(random.choices(signs, k=random.randint(1, 8))) for _ in range(90)]
+    records = [f'{n},{n},,"' + text.replace('"', '""') + '"' for n, text in enumerate(texts)]
+    header = '"' + "a long\n" * 20 + 'header"'
+    write(tmp_path / "unix", "\n".join([header, *records[:20]]))
+    write(tmp_path / "windows", "\r\n".join([header, *records[20:40], ""]))
+    write(tmp_path / "empty", "")
+    for n in range(40, 90, 10):
+        packed = gzip.compress("\n".join([header, *records[n : n + 10]]).encode())
+        (tmp_path / f"{n}.gz").write_bytes(packed)
+    session = in_blocks_of(spark, block_bytes)
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    session.conf.set("spark.sql.files.maxPartitionNum", 4)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    loaded = read_csv(session, str(tmp_path), CAREGIVERS, CsvFormat(multiline=True))
+    assert rows_of(loaded) == [(n, n, None, text) for n, text in enumerate(texts)]
+
+
+@pytest.mark.parametrize("block_bytes", [12, 1000])
+def test_a_record_may_have_just_the_most_lines(spark, tmp_path, block_bytes):
+    text = "\n".join(["line"] * 9)
+    write(tmp_path / "file", f'head\n1,1,,"{text}"\n2,2,,\n')
+    session = in_blocks_of(spark, block_bytes)
+
+    def read(most_lines: int) -> list[tuple]:
+        multiline = CsvFormat(multiline=True, most_lines=most_lines)
+        return rows_of(read_csv(session, str(tmp_path), CAREGIVERS, multiline))
+
+    assert read(9) == [(1, 1, None, text), (2, 2, None, None)]
+    with pytest.raises(SparkRuntimeException, match="unclosed quote"):
+        read(8)
+
+
+def test_an_unclosed_quote_in_the_header_does_not_hide_the_records(spark, tmp_path):
+    write(tmp_path / "file", '"head\n' + "1,1,,\n" * 5)
+    with pytest.raises(SparkRuntimeException, match="Bad record"):
+        rows_of(read_csv(spark, str(tmp_path), CAREGIVERS, CsvFormat(multiline=True)))
+
+
+def test_blocks_that_move_between_the_passes_are_an_error(spark, tmp_path):
+    write(tmp_path / "file", "head\n" + '1,1,,"a\nb"\n' * 9)
+    session = in_blocks_of(spark, 50)
+    records = read_csv(session, str(tmp_path), CAREGIVERS, CsvFormat(multiline=True))
+    session.conf.set("spark.sql.files.maxPartitionBytes", 100)
+    with pytest.raises(SparkRuntimeException, match="other blocks"):
+        rows_of(records)
+
+
+@pytest.mark.parametrize(("chosen", "stored"), [(None, "ZSTD"), ("snappy", "SNAPPY")])
+def test_tables_are_packed_with_zstd_unless_a_codec_is_chosen(spark, tmp_path, chosen, stored):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.parquet.compression.codec", chosen)
+    write(tmp_path / "CAREGIVERS.csv", "head\n1,1,,\n")
+    load_csv_folder(Warehouse(session, str(tmp_path / "warehouse")), str(tmp_path), [CAREGIVERS])
+    (file,) = tmp_path.glob("warehouse/source_caregivers/*/*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == stored
+
+
 def test_times_may_have_another_format(spark, tmp_path):
     write(tmp_path / "SERVICES.csv", "head\n1,2,3,31.01.2005 08:15,,\n")
     rows = read_csv(spark, str(tmp_path), SERVICES, CsvFormat(time_format="dd.MM.yyyy HH:mm"))
